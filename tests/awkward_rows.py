@@ -28,8 +28,8 @@ OFFSETS = [
     timedelta(minutes=minutes, microseconds=micros)
     for minutes, micros in [(0, 0), (0, 0), (0, 1), (0, -1), (5, 0), (-5, -1), (30, 0), (60, 1)]
 ]
-BLANKS = [None, "", "  ", "\t", " "]
-BAD_EMAILS = ["nope", "a@b", "a@b.example\n", "é@b.example", "a b@c.example", "K@b.example"]
+BLANKS = [None, "", "  ", "\t", "\N{NO-BREAK SPACE}"]
+BAD_EMAILS = ["nope", "a@b", "a@b.example\n", "é@b.example", "\N{KELVIN SIGN}@b.example"]
 NAMES = ["Ann Lee", " Ann \t Lee ", "ann\vlee", "Anne Lee", "Ann Leé", "Nan Lee", "Bo", "B", "😀 Bo"]
 USERNAMES = ["guest", "Guest ", "ÉQUIPE", "équipe", "Жук", "two words", "\U0001f600", "～"]
 BIRTH_DATES = [

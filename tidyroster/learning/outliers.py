@@ -1,9 +1,12 @@
 """Scoring accounts by how far they depart from the usual.
 
 Each account is measured on a few *signals* for which a high value is suspect. A signal's surprise
-is minus the logarithm of the share of accounts that reach its level, and the score is the sum of
-the surprises. This assumes no distribution and needs no labels, and one enormous account cannot
-mask the others as it would with means and variances.
+is minus the decimal logarithm of the share of accounts that reach its level. This assumes no
+distribution and needs no labels, and one enormous account cannot mask the others as it would with
+means and variances.
+
+Signals of one *aspect* rise together: a busy user also has more failed logins. So only the greatest
+surprise of each aspect counts, and the score is the sum of those three.
 """
 
 from __future__ import annotations
@@ -23,24 +26,19 @@ from tidyroster.operators.identity import comparable_username
 from tidyroster.operators.skew import over_group
 from tidyroster.sources.scratch import materialize
 
-SIGNALS = (
-    # Bots and service accounts.
-    "log_count",
-    "busiest_day",
-    "failed_logins",
-    # Test accounts.
-    "same_username",
-    "profile_defects",
-    # Faulty imports.
-    "role_count",
-    "division_count",
-    "broken_entries",
-    "profile_kilobytes",
-)
+ASPECTS = {
+    # Gives away bots and service accounts.
+    "activity": ("log_count", "busiest_day", "failed_logins", "broken_entries"),
+    # Gives away imports that ran more than once.
+    "assignments": ("role_count", "division_count"),
+    # Gives away test accounts and imports into the wrong columns.
+    "profile": ("same_username", "profile_defects", "profile_kilobytes"),
+}
+SIGNALS = tuple(signal for signals in ASPECTS.values() for signal in signals)
 
 FAILED_LOGIN_ACTION = "login_failed"
 
-# By default an account is unusual if its signals together are as rare as one in a thousand.
+# By default an account is unusual if its aspects together are as rare as one in a thousand.
 UNUSUAL_SCORE = 3.0
 
 # Values are graded on a logarithmic scale, so a signal has at most 256 levels.
@@ -122,7 +120,7 @@ def score_accounts(signals: DataFrame, unusual_score: float = UNUSUAL_SCORE) ->
             for signal, surprise in surprises.items()
         )
     )
-    score = sum(surprises.values())
+    score = sum(F.greatest(*map(surprises.get, aspect)) for aspect in ASPECTS.values())
     return signals.select(
         "id",
         score.alias("anomaly_score"),

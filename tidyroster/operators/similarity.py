@@ -54,7 +54,7 @@ def _cut(rows: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _buckets(texts: DataFrame, max_edits: int, crowd: int) -> DataFrame:
+def candidate_buckets(texts: DataFrame, max_edits: int, crowd: int = CROWD) -> DataFrame:
     """Bucket memberships, cut until each bucket has few anchors or nothing left to cut."""
     # Each text turns into a dozen rows, so even a small table is worth spreading out.
     rows = (
@@ -82,7 +82,7 @@ def close_pairs(texts: DataFrame, max_edits: int, crowd: int = CROWD) -> DataFra
     ``texts`` has the columns ``id``, ``block`` and ``text``, none of them null. Equal texts cannot
     be cut apart, so pass each text once per block.
     """
-    members = _buckets(texts.select("id", "block", "text"), max_edits, crowd)
+    members = candidate_buckets(texts.select("id", "block", "text"), max_edits, crowd)
     anchors = members.where("is_anchor").selectExpr(
         "bucket", "block", "id AS anchor_id", "text AS anchor_text"
     )
