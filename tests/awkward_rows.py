@@ -56,15 +56,21 @@ LABELS = {
     "user_divisions": ("division_name", ["Tech", " Tech ", "tech", "HR", "Field \t Ops", "ALL"]),
     "user_logs": ("action", ["login", " LOGIN ", "profile_updated", " Profile_Updated", "É"]),
 }
-CSV_FIELDS = [
-    ["1", "2", "9001", "9002", '"9003"', "-0009004", "9" * 19, "+9005", " 9006", "9007.0", "", '""'],
-    ["1001", "1001", '"7"', "-9223372036854775808", "", "", '""', "undefined"],
-    ["login", " x ", "", '""', '"a ""b"", c"', '"open', 'in"side', '"a"b', "line\nbreak", "a,b"],
-    [
-        *("2024-03-10 02:30:00", "2024-12-01 10:00:00.5", '"2024-02-29 00:00:00.123456"', "", ""),
-        *("2023-02-29 00:00:00", "2024-12-01 24:00:00", "2024-12-01 10:00:00.1234567", "2024-12-01"),
-    ],
+CSV_IDS = ["1", "2", "9001", "9002", '"9003"', "-009004", "9" * 19, "+5", " 6", "7.0", "", '""']
+CSV_USERS = ["1001", "1001", '"7"', "-9223372036854775808", "", "", '""', "undefined"]
+CSV_ACTIONS = ["login", " x ", "", '""', '"a ""b"", c"', '"open', 'a"b', '"a"b', "a\nb", "a,b"]
+CSV_TIMES = [
+    "2024-03-10 02:30:00",
+    "2024-12-01 10:00:00.5",
+    '"2024-02-29 00:00:00.123456"',
+    "",
+    "",
+    "2023-02-29 00:00:00",
+    "2024-12-01 24:00:00",
+    "2024-12-01 10:00:00.1234567",
+    "2024-12-01",
 ]
+CSV_FIELDS = [CSV_IDS, CSV_USERS, CSV_ACTIONS, CSV_TIMES]
 
 
 class _Draws(random.Random):
@@ -83,7 +89,8 @@ class _Draws(random.Random):
         return self.choices([sound, f" {sound.upper()} ", self.some(BAD_EMAILS, 0.5)], [6, 2, 2])[0]
 
     def username(self) -> str | None:
-        return self.choices(["guest", f"u{self.randrange(90)}", self.some(USERNAMES, 0.4)], [3, 5, 2])[0]
+        kinds = ["guest", f"u{self.randrange(90)}", self.some(USERNAMES, 0.4)]
+        return self.choices(kinds, [3, 5, 2])[0]
 
     def profile(self, auth_ids: list[int]) -> dict:
         return {
@@ -114,7 +121,9 @@ class _Draws(random.Random):
             "created_at": ["2024-03-10 02:30:00", "2024-03-10 02:30:00.5", "2024-03-10", None],
             "updated_at": ["2024-12-31 23:59:59", "2024-12-31 23:59:60", None],
         }
-        fields |= {key: self.choice(values) for key, values in optional.items() if self.random() < 0.2}
+        for key, values in optional.items():
+            if self.random() < 0.2:
+                fields[key] = self.choice(values)
         text = json.dumps(fields)
         spoiled = [None, "", text[:-1], text + "x", f"[{text}]", text[:-1] + ', "email": null}']
         return self.choices([text, '{"email": 1, ' + text[1:], self.choice(spoiled)], [8, 1, 1])[0]

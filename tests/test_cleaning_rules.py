@@ -140,7 +140,8 @@ def test_rows_without_a_user_go_only_when_nobody_survives(raw):
     deserted = replace(raw, auth=raw.auth.where("email = 'nope'"))
     emptied = cleaning.clean_tables(deserted, TODAY)
     assert [emptied[table].count() for table in CHILD_TABLES] == [0, 0, 0]
-    assert (5, "unknown_user") in values(removals.removed_rows(deserted)["user_logs"], "id", "reason")
+    removed = removals.removed_rows(deserted)["user_logs"]
+    assert (5, "unknown_user") in values(removed, "id", "reason")
 
 
 def test_one_pass_leaves_work_for_a_second(cleaned):
@@ -151,7 +152,8 @@ def test_one_pass_leaves_work_for_a_second(cleaned):
 
 def test_standardising_and_cleaning_credentials_are_idempotent(spark, awkward_export):
     tables = load_tables(spark, awkward_export)
-    users, auth = cleaning.standardize_user_fields(tables.users, TODAY), cleaning.clean_auth(tables.auth)
+    users = cleaning.standardize_user_fields(tables.users, TODAY)
+    auth = cleaning.clean_auth(tables.auth)
     assert bag(cleaning.standardize_user_fields(users, TODAY)) == bag(users)
     assert bag(cleaning.clean_auth(auth)) == bag(auth)
 
@@ -174,10 +176,18 @@ def test_long_phones_and_tied_duplicates_outlast_cleaning(cleaned):
     assert values(duplicates, "count") == [(1,), (1,)]
 
 
-@pytest.mark.parametrize("build", [profiles.user_profiles, profiles.user_profiles_correlated])
-def test_a_profile_has_a_row_for_each_role_and_division(raw, build):
+@pytest.mark.parametrize(
+    "profile",
+    [
+        profiles.user_profile,
+        lambda tables, user_id: profiles.user_profiles(tables).where(f"id = {user_id}"),
+        lambda tables, user_id: profiles.user_profiles_correlated(tables).where(f"id = {user_id}"),
+    ],
+    ids=["one user", "all users", "correlated"],
+)
+def test_a_profile_has_a_row_for_each_role_and_division(raw, profile):
     def look_up(user_id, *columns):
-        return bag(build(profiles.only_user(raw, user_id)).select(*columns))
+        return bag(profile(raw, user_id).select(*columns))
 
     counts = ("log_count", "role_count", "division_count")
     assert look_up(1, "email", *counts) == {("a@x.example", 3, 3, 3): 9}

@@ -51,7 +51,7 @@ def test_a_failed_run_publishes_nothing_and_resumes(spark, raw, store, awkward_e
         assert bag(spark.table(f"{database}.{table}")) == expected(awkward_export, statement)
     for stage, report in [("before", "orphan_users"), ("after", "final_quality_report")]:
         assert bag(resumed.report(stage, report)) == expected(awkward_export, report)
-    assert store.read("statistics").count() == 29
+    assert store.read("statistics/columns").count() == 29
     for monitor in ("data_quality_monitor", f"{database}.data_quality_monitor"):
         assert spark.table(monitor).first().total_rows == store.read("users").count()
     assert spark.sql("SELECT * FROM validate_user_data()").count() == 3
@@ -61,7 +61,7 @@ def test_a_failed_run_publishes_nothing_and_resumes(spark, raw, store, awkward_e
     assert files_under(store.folder.location) == finished
 
 
-def test_a_later_run_replaces_the_tables_and_keeps_the_first_backups(spark, raw, store, empty_export):
+def test_a_later_run_replaces_the_tables_but_not_the_backups(spark, raw, store, empty_export):
     CleaningRun(raw, store, TODAY).clean()
     CleaningRun(load_tables(spark, empty_export), store, date(2025, 1, 2)).clean()
     assert store.read("users").isEmpty()

@@ -10,7 +10,7 @@ from datetime import date, timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import bag, expected_rows
+from tests.support import bag, expected_rows, session_with
 from tidyroster.model import TABLE_NAMES
 from tidyroster.operators import estimates
 from tidyroster.queries import column_statistics
@@ -98,6 +98,14 @@ def test_sampled_defect_rates(spark, export):
             assert rate is None
 
 
+@pytest.mark.parametrize("query", ["approx_common_values", "approx_histogram_bounds"])
+def test_sketches_merge_when_most_tasks_are_empty(spark, awkward_export, query):
+    unmerged = {"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxPartitionBytes": "2000"}
+    estimate = getattr(column_statistics, query)
+    scattered = estimate(session_with(spark, unmerged), awkward_export)
+    assert bag(scattered) == bag(estimate(spark, awkward_export))
+
+
 def test_the_sample_does_not_depend_on_the_layout(spark, sample_export):
     users, today = read_table(spark, sample_export, "users"), date(2025, 1, 1)
     shuffled = estimates.sampled_defect_rates(users.repartition(5), today)

@@ -95,7 +95,11 @@ def test_csv_fields_follow_strict_quoting(spark):
 @pytest.mark.parametrize(
     ("kind", "sound", "unsound"),
     [
-        (T.LongType(), {"-007": -7, str(2**63 - 1): 2**63 - 1}, [str(2**63), "+1", "1 ", "1.0", "١"]),
+        (
+            T.LongType(),
+            {"-007": -7, str(2**63 - 1): 2**63 - 1},
+            [str(2**63), "+1", "1 ", "1.0", "١"],
+        ),
         (T.DateType(), {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-2-9", "0000-01-01"]),
         (
             T.TimestampNTZType(),
@@ -105,7 +109,8 @@ def test_csv_fields_follow_strict_quoting(spark):
     ],
 )
 def test_strict_cast_accepts_only_the_plain_form(spread_spark, kind, sound, unsound):
-    cast = evaluate(spread_spark, "string", [*sound, *unsound], lambda text: strict_cast(text, kind))
+    texts = [*sound, *unsound]
+    cast = evaluate(spread_spark, "string", texts, lambda text: strict_cast(text, kind))
     assert cast == [*sound.values(), *[None] * len(unsound)]
 
 
@@ -115,7 +120,8 @@ def test_times_do_not_depend_on_the_session_zone(spread_spark, moments):
 
     def convert(moment):
         micros = times.to_epoch_micros(moment)
-        return F.struct(micros, times.from_epoch_micros(micros) == moment, times.month_label(moment))
+        comes_back = times.from_epoch_micros(micros) == moment
+        return F.struct(micros, comes_back, times.month_label(moment))
 
     for moment, row in zip(moments, evaluate(spread_spark, "timestamp_ntz", moments, convert)):
         micros = (moment - datetime(1970, 1, 1)) // timedelta(microseconds=1)

@@ -36,11 +36,12 @@ def test_close_pairs_equal_a_comparison_of_all_pairs(spark, max_edits, crowd):
     draw = random.Random(max_edits)
     words = {"".join(draw.choices("aé😀", k=draw.randint(1, 9))) for _ in range(260)}
     texts = [(number, number % 2, word) for number, word in enumerate(sorted(words))]
-    close = [
-        (one, other, distance)
+    distances = [
+        (one, other, brute_force.edit_distance(word, rival))
         for (one, block, word), (other, other_block, rival) in combinations(texts, 2)
-        if block == other_block and (distance := brute_force.edit_distance(word, rival)) <= max_edits
+        if block == other_block
     ]
+    close = [pair for pair in distances if pair[2] <= max_edits]
     table = stored_frame(spark, "id bigint, block int, text string", texts)
     assert bag(close_pairs(table, max_edits, crowd)) == bag(close)
 
@@ -56,7 +57,9 @@ def test_a_shared_prefix_does_not_lead_to_comparing_all_pairs(spark):
 def test_first_come_follows_chains_of_clashes(either_spark):
     draw = random.Random(3)
     chain = [(f"chain{(link + 1) // 2}", f"chain{link // 2}") for link in range(50)]
-    others = [(draw.choice(["hot", f"e{draw.randrange(25)}"]), f"u{draw.randrange(25)}") for _ in chain]
+    others = [
+        (draw.choice(["hot", f"e{draw.randrange(25)}"]), f"u{draw.randrange(25)}") for _ in chain
+    ]
     mixed = [claim for pair in zip(chain, others) for claim in pair]
     claims = [(2**60 + number, *claim) for number, claim in enumerate(mixed)]
 

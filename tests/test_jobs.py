@@ -14,6 +14,7 @@ from tidyroster.operators import changes, cleaning, profiling
 from tidyroster.operators.constraints import broken_references
 from tidyroster.plans import log_loads, monitoring, profile_changes, signup_loads, user_counts
 from tidyroster.queries import cleaned_tables, duplicates, feeds
+from tidyroster.queries.defaults import TODAY
 from tidyroster.sources.catalog import parquet_relation
 from tidyroster.sources.parquet import read_table, table_path
 
@@ -55,9 +56,10 @@ def test_admitted_signups_load_without_new_duplicates(run, raw, store):
     signup_loads.append_signups(store, store.read(signup_loads.ACCEPTED))
     users, auth = store.read("users"), store.read("auth")
     assert users.count() > raw.users.count()
-    assert bag(profiling.duplicate_usernames(users)) == bag(profiling.duplicate_usernames(raw.users))
-    held_before = profiling.duplicate_emails(raw.users, raw.auth)
-    assert bag(profiling.duplicate_emails(users, auth)) == bag(held_before)
+    before = profiling.defect_reports(raw.users, raw.auth, TODAY)
+    after = profiling.defect_reports(users, auth, TODAY)
+    for report in ("duplicate_usernames", "duplicate_emails"):
+        assert bag(after[report]) == bag(before[report])
 
 
 def test_log_lines_are_loaded_once(run, raw, store):
@@ -99,7 +101,7 @@ def test_recleaning_equals_a_full_clean_of_the_merged_users(spark, run, raw, sto
     run(feeds.reclean_after_updates)
     feed = read_table(spark, awkward_export, "profile_updates")
     merged = changes.apply_changes(raw.users, changes.effective_changes(raw.users, feed))
-    full = cleaning.clean_users(merged, cleaning.surviving_users(merged, raw.auth), date(2025, 1, 1))
+    full = cleaning.clean_users(merged, cleaning.surviving_users(merged, raw.auth), TODAY)
     assert bag(store.read("users")) == bag(full)
     assert run(feeds.reclean_after_updates).isEmpty()
 
@@ -114,9 +116,15 @@ def test_recleaning_reaches_users_whom_the_batch_never_names(spark, make_export)
     export = make_export(
         auth=[{"id": 1, "email": "a@x.example"}],
         users=[{"id": n, **user(name, 2020 + n)} for n, name in enumerate(["ann", "Ann", "bo"])],
-        profile_updates=[{"change_id": 1, "change_type": "update", "user_id": 0, **user("BO", 2020)}],
+        profile_updates=[
+            {"change_id": 1, "change_type": "update", "user_id": 0, **user("BO", 2020)}
+        ],
     )
-    differences = [(0, "changed", "ann", "bo"), (1, "added", None, "ann"), (2, "removed", "bo", None)]
+    differences = [
+        (0, "changed", "ann", "bo"),
+        (1, "added", None, "ann"),
+        (2, "removed", "bo", None),
+    ]
     assert bag(feeds.reclean_after_updates(spark, export)) == bag(differences)
     assert bag(brute_force.reclean_after_updates(export)) == bag(differences)
 

@@ -28,7 +28,7 @@ KNOWN_COLUMNS = {
     "learn_account_dormancy": """
         SELECT id, NOT EXISTS (
             FROM user_logs l
-            WHERE user_id = users.id AND l.created_at >= '2024-10-01' AND l.created_at < '2025-01-01'
+            WHERE user_id = users.id AND date_trunc('quarter', l.created_at) = '2024-10-01'
         ) AS was_dormant
         FROM users WHERE created_at < '2024-10-01'""",
     "learn_missing_divisions": """
@@ -53,8 +53,9 @@ SOUND_PREDICTION = {
 
 def area_under_roc(scored):
     """From ``(score, label)`` pairs, by counting for each positive the negatives below it."""
-    positives, negatives = (sorted(s for s, label in scored if label is side) for side in (True, False))
-    below = sum(bisect_left(negatives, score) + bisect_right(negatives, score) for score in positives)
+    positives = [score for score, label in scored if label]
+    negatives = sorted(score for score, label in scored if label is False)
+    below = sum(bisect_left(negatives, hit) + bisect_right(negatives, hit) for hit in positives)
     return below / 2 / len(positives) / len(negatives)
 
 
@@ -64,7 +65,8 @@ def test_every_row_gets_a_prediction(request, spread_spark, fixture, query):
     export = request.getfixturevalue(fixture)
     result = getattr(predictions, query)(spread_spark, export)
     columns, rows = run_sql(export, KNOWN_COLUMNS[query])
-    assert bag(result.selectExpr(*columns, SOUND_PREDICTION[query])) == bag((*r, True) for r in rows)
+    checked = result.selectExpr(*columns, SOUND_PREDICTION[query])
+    assert bag(checked) == bag((*row, True) for row in rows)
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +90,8 @@ def test_the_matcher_ranks_held_out_pairs_well(trained, reviews):
     held_out = scored.where("held_out").join(reviews, "review_id")
     area = area_under_roc(held_out.select("match_probability", "same_person").collect())
     assert area >= 0.9
-    assert store.read(matcher.QUALITY_REPORT).first().area_under_roc == pytest.approx(area, abs=0.005)
+    reported = store.read(matcher.QUALITY_REPORT).first()
+    assert reported.area_under_roc == pytest.approx(area, abs=0.005)
 
 
 def test_held_out_verdicts_do_not_influence_the_matcher(trained, reviews, profiles, store):
@@ -125,14 +128,16 @@ def test_people_are_the_closure_of_all_matching_pairs(trained, profiles, persons
             evidence[pair] += model.weights[matcher.feature(field)]
             rarity[pair] += math.log(len(accounts) / (len(sharing) - 1))
     rare_enough = math.log(len(accounts) / people.MOST_COINCIDENCES)
-    matches = [p for p in evidence if evidence[p] + model.intercept > 0 and rarity[p] >= rare_enough]
+    convincing = (pair for pair in evidence if evidence[pair] + model.intercept > 0)
+    matches = [pair for pair in convincing if rarity[pair] >= rare_enough]
     assert persons == bag(brute_force.components((account.id for account in accounts), matches))
 
 
 def test_people_agree_with_the_held_out_verdicts(trained, reviews, persons):
     person = {account: person_id for account, person_id, _ in persons}
-    held_out = reviews.join(trained[1].where("held_out"), "review_id", "left_semi").dropna().collect()
-    right = [(person[r.user_id_a] == person[r.user_id_b]) == r.same_person for r in held_out]
+    held_out = reviews.join(trained[1].where("held_out"), "review_id", "left_semi")
+    verdicts = held_out.select("user_id_a", "user_id_b", "same_person").dropna().collect()
+    right = [(person[one] == person[other]) == verdict for one, other, verdict in verdicts]
     assert sum(right) / len(right) >= 0.85
 
 
@@ -141,7 +146,8 @@ def test_dormancy_is_predicted_from_earlier_data_alone(spark, sample_export, sto
     scored = dormancy.predict_dormancy(store, users, logs, date(2024, 10, 1))
     area = area_under_roc(scored.select("dormant_probability", "was_dormant").collect())
     assert area >= 0.75
-    assert store.read(dormancy.QUALITY_REPORT).first().area_under_roc == pytest.approx(area, abs=0.001)
+    reported = store.read(dormancy.QUALITY_REPORT).first()
+    assert reported.area_under_roc == pytest.approx(area, abs=0.001)
 
     earlier = logs.where("created_at < TIMESTAMP_NTZ '2024-10-01'")
     blind = dormancy.predict_dormancy(store, users, earlier, date(2024, 10, 1))
@@ -149,7 +155,8 @@ def test_dormancy_is_predicted_from_earlier_data_alone(spark, sample_export, sto
 
 
 def test_divisions_are_predicted_without_the_held_out_ones(spark, sample_export, store):
-    users, assigned, logs = read_tables(spark, sample_export, "users", "user_divisions", "user_logs")
+    users, logs = read_tables(spark, sample_export, "users", "user_logs")
+    assigned = read_table(spark, sample_export, "user_divisions")
     predicted = divisions.suggest_divisions(store, users, assigned, logs)
     tested = predicted.where("held_out AND known_division IS NOT NULL").collect()
     quality = store.read(divisions.QUALITY_REPORT).first()

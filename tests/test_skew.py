@@ -74,6 +74,11 @@ def test_spread_join_equals_a_join_and_is_balanced(facts, lookup, how):
     assert largest_share(spread) < FAIR_SHARE < largest_share(plain)
 
 
+def test_spread_join_matches_keys_of_different_widths(facts, lookup):
+    narrow = lookup.withColumn("key", F.col("key").cast("int"))
+    assert bag(spread_join(facts, narrow, ["key"], "inner")) == bag(facts.join(lookup, "key"))
+
+
 @pytest.mark.parametrize("keys", [["key"], ["key", "flag"]])
 def test_over_group_equals_a_window_and_is_balanced(facts, keys):
     totals = {"lowest": F.min("id"), "size": F.count("*")}
@@ -93,7 +98,11 @@ def test_along_order_carries_state_across_slices(facts):
         F.lead("moment").over(ordered),
         F.count_if("flag").over(ordered),
     )
-    columns = {"last": Previous("sparse"), "next": Following("moment"), "seen": RunningCount("flag")}
+    columns = {
+        "last": Previous("sparse"),
+        "next": Following("moment"),
+        "seen": RunningCount("flag"),
+    }
     sliced = along_order(facts, ["key"], ["moment", "id"], columns)
     assert bag(sliced) == bag(plain)
     assert largest_group_share(sliced, "seen") < FAIR_SHARE
@@ -109,9 +118,9 @@ def test_number_rows_counts_without_gaps(facts):
 def two_children(facts):
     """Key 7 is hot in both, and keys 1 and 3 in one each."""
 
-    def child(name, remainder, second_hot_key):
+    def child(name, remainder, also_hot):
         rows = facts.where(f"pmod(id, 20) = {remainder}")
-        return materialize(rows.selectExpr(f"coalesce(key, {second_hot_key}) AS key", f"id AS {name}"))
+        return materialize(rows.selectExpr(f"coalesce(key, {also_hot}) AS key", f"id AS {name}"))
 
     return [child("one", 0, 1), child("other", 1, 3)]
 

@@ -30,7 +30,7 @@ def database():
 def test_missing_and_mistyped_columns_are_refused(spark, make_export):
     export = make_export()
     pq.write_table(pa.table({"id": ["1"], "role": ["user"]}), f"{export}/user_roles.parquet")
-    with pytest.raises(SchemaMismatch, match=r"id should be bigint but is string.*user_id.*missing"):
+    with pytest.raises(SchemaMismatch, match="bigint but is string.*user_id.*missing"):
         load_checked_tables(spark, export)
 
 
@@ -60,7 +60,7 @@ def test_a_csv_record_that_does_not_fit_fails_the_read(spark, tmp_path, content)
         read_csv(spark, str(tmp_path), SCHEMAS["user_roles"]).select("user_id").collect()
 
 
-def test_setup_leaves_existing_tables_alone(spark, awkward_export, empty_export, database, tmp_path):
+def test_setup_spares_existing_tables(spark, awkward_export, empty_export, database, tmp_path):
     create_tables(spark, awkward_export, database, str(tmp_path))
     written = files_under(tmp_path)
     # A catalog that has forgotten a table gets it back from the files already loaded.

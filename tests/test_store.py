@@ -46,7 +46,8 @@ def test_upserts_apply_in_order_and_are_folded_in(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_CHANGE_PARTS", 3)
     store.publish({"table": pairs(spark, (1, "a"), (2, "b"), (3, "c"))})
     table = {1: "a", 2: "b", 3: "c"}
-    for written, deleted in [({1: "x", 4: "d"}, 2), ({2: "back"}, 4), ({1: None}, 9), ({4: "e"}, 1)]:
+    batches = [({1: "x", 4: "d"}, 2), ({2: "back"}, 4), ({1: None}, 9), ({4: "e"}, 1)]
+    for written, deleted in batches:
         changes = Changes("id", pairs(spark, *written.items()), pairs(spark, (deleted, "ignored")))
         store.publish(upsert={"table": changes})
         table = {key: value for key, value in (table | written).items() if key != deleted}
@@ -90,7 +91,7 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
 
 
 def test_materialized_rows_are_computed_once(spark):
-    drawn = materialize(spark.range(5).select(F.expr("java_method('java.lang.Math', 'random') AS x")))
+    drawn = materialize(spark.range(5).selectExpr("java_method('java.lang.Math', 'random') AS x"))
     assert bag(drawn) == bag(drawn.where("x IS NOT NULL"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from datetime import date, datetime
 from pathlib import Path
@@ -77,13 +78,22 @@ def test_shuffled_arrivals_with_crashes(spark, store, tmp_path, monkeypatch, awk
 def test_a_delete_outlasts_an_older_update_that_comes_later(spark, store, tmp_path):
     def arrive(change_id, change_type, day):
         change = {"change_id": change_id, "change_type": change_type, "user_id": 1}
-        deliver(tmp_path, "profile_updates", day, [{**change, "updated_at": datetime(2024, 12, day)}])
+        change["updated_at"] = datetime(2024, 12, day)
+        deliver(tmp_path, "profile_updates", day, [change])
         return streams.stream_profile_upserts(spark, str(tmp_path), store.folder.location).count()
 
     deliver(tmp_path, "users", "all", [{"id": 1}])
     assert [arrive(1, "delete", 2), arrive(2, "update", 1), arrive(3, "update", 3)] == [0, 0, 1]
 
 
+def test_a_file_counts_however_old_it_is_when_it_arrives(spark, store, tmp_path):
+    for user, written in [(1, datetime(2024, 12, 1)), (2, datetime(2023, 1, 1))]:
+        deliver(tmp_path, "users", user, [{"id": user}])
+        os.utime(tmp_path / "users.parquet" / f"{user}.parquet", (written.timestamp(),) * 2)
+        counts = streams.stream_quality_monitor(spark, str(tmp_path), store.folder.location)
+    assert counts.first().total_rows == 2
+
+
 def test_a_running_stream_publishes_after_every_batch(spark, store, tmp_path):
     (tmp_path / "users.parquet").mkdir()
     arriving = stream_table(spark, str(tmp_path), "users", batch_bytes=1)

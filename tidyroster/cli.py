@@ -17,8 +17,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyroster.model import AccountTables
-from tidyroster.operators import profiling, validation
-from tidyroster.operators.impact import DryRun
+from tidyroster.operators import cleaning, profiling, validation
 from tidyroster.plans.backups import restore_tables
 from tidyroster.plans.cleaning_run import CleaningRun
 from tidyroster.plans.database_cleaning import clean_database
@@ -82,8 +81,8 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if _is_published(spark, args.input):
         sizes = validation.table_sizes(tables)
     else:
-        sizes = DryRun(tables, args.today).sizes_after()
-    return validation.cleaning_summary(sizes, datetime.now())
+        sizes = cleaning.cleaned_sizes(tables)
+    return validation.cleaning_summary(sizes, args.now or datetime.now())
 
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -151,7 +150,10 @@ def build_parser() -> argparse.ArgumentParser:
     clean.add_argument("--run-name", help="a new name cleans the same input and date afresh")
 
     command("validate", _validate, "input", dated=True)
-    command("report", _report, "input", dated=True)
+
+    report = command("report", _report, "input")
+    report.add_argument("--now", type=datetime.fromisoformat, help="the time put on the report")
+
     command("restore", _restore, "output")
 
     database = command("clean-database", _clean_database, "url", dated=True)

@@ -76,7 +76,8 @@ def _filings(shared: DataFrame, sets: set[frozenset[str]], least_rarity: float)
         shared.selectExpr("*", f"inline(array({rules})) AS (used, spare)")
         .selectExpr("*", f"{rarity} - {least_rarity}D AS surplus", f"least({spare}) AS weakest")
         .where("surplus >= 0 AND (weakest IS NULL OR weakest > surplus)")
-        .selectExpr("id", *(f"{among('used', field, field, 'NULL')} AS {field}" for field in FIELDS))
+        .selectExpr("id", *(among("used", field, field, "NULL") for field in FIELDS))
+        .toDF("id", *FIELDS)
     )
 
 

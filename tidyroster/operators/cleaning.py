@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tidyroster.functions import rules
 from tidyroster.functions.text import empty_to_null, fold, is_blank, squeeze
 from tidyroster.model import LABELS, AccountTables
+from tidyroster.operators.frames import count_rows, stack
 from tidyroster.operators.skew import over_group, spread_join
 from tidyroster.sources.scratch import materialize
 
@@ -73,8 +74,8 @@ def drop_invalid_emails(auth: DataFrame) -> DataFrame:
     return auth.where(rules.is_email("email"))
 
 
-def dedupe_emails(auth: DataFrame) -> DataFrame:
-    return keep_oldest(auth, ["email"])
+def dedupe_emails(auth: DataFrame, *, sample_from: DataFrame | None = None) -> DataFrame:
+    return keep_oldest(auth, ["email"], sample_from=sample_from)
 
 
 def usable_credentials(auth: DataFrame) -> DataFrame:
@@ -83,7 +84,8 @@ def usable_credentials(auth: DataFrame) -> DataFrame:
 
 
 def clean_auth(auth: DataFrame) -> DataFrame:
-    return dedupe_emails(usable_credentials(auth))
+    """The oldest usable credential of each email, whether or not it has a user."""
+    return dedupe_emails(usable_credentials(auth), sample_from=normalize_emails(auth))
 
 
 # Users
@@ -174,23 +176,23 @@ def tidy_label(table: str, label: Column | None = None) -> Column:
     return _LABEL_FORMS[table](LABELS[table] if label is None else label)
 
 
-def mark_owned(
-    rows: DataFrame, survivors: DataFrame, *, row_key: Sequence[str] = ("id",)
-) -> DataFrame:
-    """Add ``is_owned``: the row's ``user_id`` is not known to be missing from ``survivors``.
+def _owners(survivors: DataFrame) -> DataFrame:
+    return survivors.selectExpr("id AS user_id", "true AS has_owner")
+
+
+def _may_be_owned(survivors: DataFrame) -> Column:
+    """After a left join to ``_owners``: the row's user is not known to be gone.
 
     A null ``user_id`` might be anyone's, so it passes as long as there is any user at all.
     """
-    owners = survivors.selectExpr("id AS user_id", "true AS is_owned")
-    anonymous = F.isnull("user_id") & survivors.exists()
-    joined = spread_join(rows, owners, ["user_id"], "left", row_key=row_key)
-    return joined.select(*rows.columns, F.coalesce("is_owned", anonymous).alias("is_owned"))
+    return F.coalesce("has_owner", F.isnull("user_id") & survivors.exists())
 
 
 def prune_child(table: str, rows: DataFrame, survivors: DataFrame) -> DataFrame:
     """Drop rows that have a blank label or belong to a user outside ``survivors``."""
     labelled = rows.where(~is_blank(LABELS[table]))
-    return mark_owned(labelled, survivors).where("is_owned").drop("is_owned")
+    joined = spread_join(labelled, _owners(survivors), ["user_id"], "left", sample_from=rows)
+    return joined.where(_may_be_owned(survivors)).select(rows.columns)
 
 
 def normalize_child(table: str, rows: DataFrame) -> DataFrame:
@@ -235,3 +237,16 @@ def clean_tables(raw: AccountTables, today: date) -> AccountTables:
     """One cleaning pass. Four tables depend on the surviving ids, so those are computed now."""
     survivors = materialize(surviving_users(raw.users, raw.auth))
     return AccountTables.from_reader(lambda table: clean_table(table, raw[table], survivors, today))
+
+
+def cleaned_sizes(raw: AccountTables) -> DataFrame:
+    """``(table_name, row_count)`` for the tables that a pass leaves, without building them."""
+    survivors = materialize(surviving_users(raw.users, raw.auth))
+    kept = {"auth": clean_auth(raw.auth), "users": survivors}
+    kept |= {table: clean_child(table, raw[table], survivors) for table in DEDUPLICATED_CHILDREN}
+    sizes = {table: count_rows(rows, "row_count") for table, rows in kept.items()}
+
+    by_user = labelled_rows("user_logs", raw.user_logs).groupBy("user_id").count()
+    owned = by_user.join(_owners(survivors), "user_id", "left").where(_may_be_owned(survivors))
+    sizes["user_logs"] = owned.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"))
+    return stack(sizes)

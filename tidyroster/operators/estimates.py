@@ -13,7 +13,7 @@ from tidyroster.functions.rules import user_defects
 from tidyroster.functions.times import from_epoch_micros, to_epoch_micros
 from tidyroster.model import AccountTables
 from tidyroster.operators.frames import stack
-from tidyroster.operators.statistics import per_column, size_figures
+from tidyroster.operators.statistics import per_column
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_BITS = 14
@@ -23,6 +23,10 @@ _KLL_SIZE = 8192
 
 # A frequent-items sketch of this size is never off by more than 0.05% of the rows.
 _TRACKED_VALUES = 8192
+_COMMON_SHARE = 0.0045
+
+# About the square root of the number of tasks in the largest scans.
+_MERGE_GROUPS = 1024
 
 # The key and label columns in which one very common value means a hot user or a placeholder.
 WATCHED_COLUMNS = {
@@ -34,67 +38,97 @@ WATCHED_COLUMNS = {
 }
 
 
+def _in_two_levels(rows: DataFrame, partials: Mapping[str, Column]) -> DataFrame:
+    """The ``partials`` aggregated over groups of tasks, for the caller to merge.
+
+    In one level, a single task would have to fetch the sketches of all others.
+    """
+    grouped = rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
+    return grouped.agg(*(partial.alias(name) for name, partial in partials.items())).drop("_group")
+
+
+def _total(counts: Column) -> Column:
+    return F.coalesce(F.sum(counts), F.lit(0))
+
+
 def approx_distinct_stats(tables: AccountTables) -> DataFrame:
     """Rows, nulls and the approximate number of distinct values for every column."""
 
-    def figures(column: str) -> dict[str, Column]:
+    def summary(column: str) -> Column:
         # Hashing first lets the sketch take dates, times and the empty string.
         sketch = F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _HLL_BITS)
-        estimate = F.least(F.hll_sketch_estimate(sketch), F.count(column))
-        return {**size_figures(column), "distinct_estimate": estimate}
+        return F.struct(
+            F.count("*").alias("rows"), F.count(column).alias("filled"), sketch.alias("sketch")
+        )
 
-    return stack({table: per_column(rows, figures) for table, rows in tables.by_name().items()})
+    def figures(column: str) -> dict[str, Column]:
+        partial = F.col(column)
+        rows, filled = _total(partial["rows"]), _total(partial["filled"])
+        estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg(partial["sketch"])), filled)
+        return {"row_count": rows, "null_count": rows - filled, "distinct_estimate": estimate}
+
+    def describe(rows: DataFrame) -> DataFrame:
+        summaries = _in_two_levels(rows, {column: summary(column) for column in rows.columns})
+        return per_column(summaries, figures)
+
+    return stack({table: describe(rows) for table, rows in tables.by_name().items()})
 
 
 def approx_histogram_bounds(tables: AccountTables) -> DataFrame:
     """For each table, the stored ``created_at`` values at the 101 whole percent points."""
+    partials = {
+        "value_count": F.count("*"),
+        "earliest": F.min("created_at"),
+        "latest": F.max("created_at"),
+        "ranks": F.kll_sketch_agg_bigint(to_epoch_micros(F.col("created_at")), _KLL_SIZE),
+    }
+    merged = [
+        F.sum("value_count").alias("value_count"),
+        F.min("earliest").alias("earliest"),
+        F.max("latest").alias("latest"),
+        F.kll_merge_agg_bigint("ranks", _KLL_SIZE).alias("ranks"),
+    ]
+    shares = F.lit([point / 100 for point in range(1, 100)])
+    inner = F.transform(F.kll_sketch_get_quantile_bigint("ranks", shares), from_epoch_micros)
+    points = F.concat(F.array("earliest"), inner, F.array("latest"))
 
     def bounds(rows: DataFrame) -> DataFrame:
-        times = rows.where("created_at IS NOT NULL")
-        summary = times.agg(
-            F.count("*").alias("value_count"),
-            F.min("created_at").alias("earliest"),
-            F.max("created_at").alias("latest"),
-            F.kll_sketch_agg_bigint(to_epoch_micros(F.col("created_at")), _KLL_SIZE).alias("ranks"),
-        )
-        shares = F.array(*(F.lit(point / 100) for point in range(1, 100)))
-        inner = F.transform(F.kll_sketch_get_quantile_bigint("ranks", shares), from_epoch_micros)
-        points = F.concat(F.array("earliest"), inner, F.array("latest"))
-        listed = summary.where("value_count > 0").select(
-            "value_count", F.posexplode(points).alias("percent_point", "bound_at")
+        return (
+            _in_two_levels(rows.where("created_at IS NOT NULL"), partials)
+            .agg(*merged)
+            .where("value_count > 0")
+            .select("value_count", F.posexplode(points).alias("percent_point", "bound_at"))
+            .select("percent_point", "value_count", "bound_at")
         )
-        return listed.select("percent_point", "value_count", "bound_at")
 
     return stack({table: bounds(rows) for table, rows in tables.by_name().items()})
 
 
 def approx_common_values(
-    tables: AccountTables,
-    least_share: float = 0.0045,
-    columns: Mapping[str, Sequence[str]] = WATCHED_COLUMNS,
+    tables: AccountTables, columns: Mapping[str, Sequence[str]] = WATCHED_COLUMNS
 ) -> DataFrame:
-    """The values estimated to fill at least ``least_share`` of a column's non-null rows.
+    """Every value that fills 0.5% of a column's non-null rows, and none that fills under 0.4%."""
 
-    Given the sketch's error, the default reports every value at 0.5% and none under 0.4%.
-    """
-    # No more values than this can reach the share, even overestimated and with null among them.
-    most_values = int(2 / least_share)
+    def summary(column: str) -> Column:
+        sketch = F.expr(f"approx_top_k_accumulate(string(`{column}`), {_TRACKED_VALUES})")
+        return F.struct(F.count(column).alias("filled"), sketch.alias("sketch"))
 
-    def common(table: str) -> DataFrame:
-        def figures(column: str) -> dict[str, Column]:
-            top = F.expr(f"approx_top_k(`{column}`, {most_values}, {_TRACKED_VALUES})")
-            as_text = top.cast("array<struct<common_value: string, count_estimate: bigint>>")
-            return {"filled_count": F.count(column), "top": as_text}
+    def summaries(table: str) -> DataFrame:
+        partials = {column: summary(column) for column in columns[table]}
+        return _in_two_levels(tables[table], partials).unpivot([], None, "column_name", "partial")
 
-        return (
-            per_column(tables[table].select(*columns[table]), figures)
-            .select("column_name", "filled_count", F.inline("top"))
-            .where("common_value IS NOT NULL")
-            .where(F.col("count_estimate") >= F.col("filled_count") * least_share)
-            .select("column_name", "common_value", "filled_count", "count_estimate")
+    merged = f"approx_top_k_combine(partial.sketch, {_TRACKED_VALUES})"
+    return (
+        stack({table: summaries(table) for table in columns})
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.sum("partial.filled").alias("filled_count"),
+            F.expr(f"approx_top_k_estimate({merged}, {_TRACKED_VALUES})").alias("tracked"),
         )
-
-    return stack({table: common(table) for table in columns})
+        .select("*", F.inline("tracked").alias("common_value", "count_estimate"))
+        .where(f"common_value IS NOT NULL AND count_estimate >= filled_count * {_COMMON_SHARE}")
+        .select("table_name", "column_name", "common_value", "filled_count", "count_estimate")
+    )
 
 
 def approx_active_users(logs: DataFrame, periods: Sequence[int] = (1, 7, 30)) -> DataFrame:

@@ -123,14 +123,10 @@ class DryRun:
 
         return stack({table: figures(table) for table in self._steps})
 
-    def sizes_after(self) -> DataFrame:
-        """``(table_name, row_count)`` for the tables that the pass would leave."""
-        return self.by_table().selectExpr("table_name", "rows_after AS row_count")
-
     def _trace(self, table: str) -> DataFrame:
         """Rows with ``weight``, an ``edited_in_<step>`` flag for each edit, and ``removed_in``."""
-        steps = self._steps[table]
-        rows = self._raw[table].withColumn("weight", F.lit(1))
+        steps, raw = self._steps[table], self._raw[table]
+        rows = raw.withColumn("weight", F.lit(1))
         if table == "user_logs":
             # Entries with the same user and action share their fate, so one stands for all.
             alike = rows.groupBy("user_id", "action")
@@ -138,7 +134,7 @@ class DryRun:
         if table == "auth":
             rows = removals.judge_credentials(rows)
         elif table in CHILD_TABLES:
-            rows = removals.judge_child(table, rows, self._judged_users)
+            rows = removals.judge_child(table, rows, self._judged_users, sample_from=raw)
         for edit in (step for step in steps if isinstance(step, _Edit)):
             fields = F.struct(*edit.columns)
             edited = edit.apply(rows.withColumn("_before", fields))

@@ -32,7 +32,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def judge_lines(parsed: DataFrame, logs: DataFrame) -> DataFrame:
-    """Add ``outcome`` to parsed lines. The first line with an id that ``logs`` lacks is inserted."""
+    """Add ``outcome`` to parsed lines. Of the lines with a new id, the first is inserted."""
     sound = parsed.where("id IS NOT NULL")
     # The log is only probed for the batch's ids, so a small batch never causes it to be shuffled.
     first_lines = sound.groupBy("id").agg(F.min("line_id").alias("first_line"))

@@ -13,8 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidyroster.operators.skew import HotKeys
-from tidyroster.session import shuffle_partitions
+from tidyroster.operators.skew import HotKeys, most_slices
 from tidyroster.sources.scratch import materialize
 
 
@@ -91,7 +90,7 @@ def along_order(
     if not hot:
         return rows.withColumns(windowed)
 
-    slice_count = min(sum(hot.slices_by_hash.values()), 4 * shuffle_partitions(rows.sparkSession))
+    slice_count = min(sum(hot.slices_by_hash.values()), most_slices(rows.sparkSession))
     ranges = rows.where(hot.test).repartitionByRange(slice_count, *keys, *order)
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     sliced = sliced.withColumn("_group", F.struct(*keys))

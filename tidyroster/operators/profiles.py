@@ -13,20 +13,34 @@ from tidyroster.operators.skew import fan_out, spread_join
 
 _CONTACT_COLUMNS = ("id", "username", "full_name", "birth_date", "bio", "address", "phone_number")
 _PAGE_COLUMNS = (
-    *("id", "username", "full_name", "birth_date", "bio", "long_bio", "profile_json", "address"),
-    *("phone_number", "created_at", "updated_at", "email", "role", "division_name"),
+    "id",
+    "username",
+    "full_name",
+    "birth_date",
+    "bio",
+    "long_bio",
+    "profile_json",
+    "address",
+    "phone_number",
+    "created_at",
+    "updated_at",
+    "email",
+    "role",
+    "division_name",
 )
 
 
 def user_emails(users: DataFrame, auth: DataFrame) -> DataFrame:
-    """``(id, email)`` for the users who have a credential.
-
-    Joining this back by id moves the wide user rows once, not once for each join key.
-    """
+    """``(id, email)`` for the users who have a credential."""
     links = users.select("id", "auth_id")
     return spread_join(links, credential_emails(auth), ["auth_id"], "inner").drop("auth_id")
 
 
+def _with_email(users: DataFrame, auth: DataFrame) -> DataFrame:
+    # Joined by id like everything else, the wide user rows are shuffled once and not once per key.
+    return users.join(user_emails(users, auth), "id", "left")
+
+
 def latest_divisions(divisions: DataFrame) -> DataFrame:
     """``(id, division_name)``: each user's assignment of highest id, the one entered last."""
     by_user = divisions.where("user_id IS NOT NULL").groupBy(F.col("user_id").alias("id"))
@@ -34,37 +48,43 @@ def latest_divisions(divisions: DataFrame) -> DataFrame:
 
 
 def _assignments(table: str, rows: DataFrame) -> DataFrame:
-    owned = rows.where("user_id IS NOT NULL")
-    return owned.selectExpr("user_id AS id", f"id AS {table}_id", LABELS[table])
-
-
-def _credential_of(user: DataFrame, auth: DataFrame) -> DataFrame:
-    """The credential of a single user. The subquery's value is pushed into the scan of ``auth``."""
-    return auth.where(F.col("id") == user.select("auth_id").scalar())
+    return rows.selectExpr("user_id AS id", f"id AS {table}_id", LABELS[table])
 
 
 def only_user(tables: AccountTables, user_id: int) -> AccountTables:
-    """The rows of one user in all five tables, as filters that reach the Parquet scans."""
+    """The rows of one user in all five tables, as filters that reach the Parquet scans.
+
+    That holds for ``auth`` too, whose scan waits for the subquery that finds the credential's id.
+    """
     user = tables.users.where(F.col("id") == user_id)
+    credential = tables.auth.where(F.col("id") == user.select("auth_id").scalar())
     owned = F.col("user_id") == user_id
-    children = {table: tables[table].where(owned) for table in CHILD_TABLES}
-    return AccountTables(_credential_of(user, tables.auth), user, **children)
+    return AccountTables(credential, user, *(tables[table].where(owned) for table in CHILD_TABLES))
 
 
-def _with_assignments(tables: AccountTables, counted: DataFrame) -> DataFrame:
-    reachable = counted.join(user_emails(tables.users, tables.auth), "id", "left")
+def _with_assignments(described: DataFrame, tables: AccountTables) -> DataFrame:
+    """Repeat users who have their email and counts for each pair of a role and a division."""
     children = [_assignments(table, tables[table]) for table in ("user_roles", "user_divisions")]
-    return fan_out(reachable, children, "id").select(
+    return fan_out(described, children, "id").selectExpr(
         *tables.users.columns, "email", "role", "division_name", *COUNT_COLUMNS.values()
     )
 
 
+def user_profile(tables: AccountTables, user_id: int) -> DataFrame:
+    """The rows of ``user_profiles`` for one user, whose email and counts are single values."""
+    own = only_user(tables, user_id)
+    details = {name: count_rows(own[table], name).scalar() for table, name in COUNT_COLUMNS.items()}
+    details["email"] = own.auth.select("email").scalar()
+    return _with_assignments(own.users.withColumns(details), own)
+
+
 def user_profiles(tables: AccountTables) -> DataFrame:
     """Each user with email and row counts, once for each pair of their roles and divisions.
 
     The counts are taken before any join, so the log never crosses the network row by row.
     """
-    return _with_assignments(tables, with_counts(tables.users, child_counts(tables.by_name())))
+    reachable = _with_email(tables.users, tables.auth)
+    return _with_assignments(with_counts(reachable, child_counts(tables.by_name())), tables)
 
 
 def user_profiles_correlated(tables: AccountTables) -> DataFrame:
@@ -79,15 +99,15 @@ def user_profiles_correlated(tables: AccountTables) -> DataFrame:
         column: tables[table].where(owned).select(F.count("*")).scalar()
         for table, column in COUNT_COLUMNS.items()
     }
-    return _with_assignments(tables, tables.users.alias("owner").withColumns(counts))
+    reachable = _with_email(tables.users, tables.auth)
+    return _with_assignments(reachable.alias("owner").withColumns(counts), tables)
 
 
 def user_latest_division(
     users: DataFrame, auth: DataFrame, roles: DataFrame, divisions: DataFrame
 ) -> DataFrame:
     """Each user's profile page: one row for each role, with only the division entered last."""
-    reachable = users.join(user_emails(users, auth), "id", "left")
-    placed = reachable.join(latest_divisions(divisions), "id", "left")
+    placed = _with_email(users, auth).join(latest_divisions(divisions), "id", "left")
     return fan_out(placed, [_assignments("user_roles", roles)], "id").select(*_PAGE_COLUMNS)
 
 

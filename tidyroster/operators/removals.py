@@ -58,12 +58,14 @@ def removed(judged: DataFrame) -> DataFrame:
     return judged.where("reason IS NOT NULL")
 
 
-def judge_child(table: str, rows: DataFrame, judged_users: DataFrame) -> DataFrame:
+def judge_child(
+    table: str, rows: DataFrame, judged_users: DataFrame, *, sample_from: DataFrame | None = None
+) -> DataFrame:
     """The raw rows of a child table with their ``reason``, given the stored ``judge_users``."""
     owners = judged_users.selectExpr("id AS user_id", "reason IS NULL AS owner_stays")
     anonymous = F.isnull("user_id") & staying(judged_users).exists()
     keyed = rows.withColumn("_label", cleaning.tidy_label(table))
-    marked = spread_join(keyed, owners, ["user_id"], "left")
+    marked = spread_join(keyed, owners, ["user_id"], "left", sample_from=sample_from)
     reasons = {
         "blank_label": is_blank(LABELS[table]),
         "user_removed": ~F.col("owner_stays"),

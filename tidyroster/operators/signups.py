@@ -8,6 +8,7 @@ from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, TimestampNTZType
 
 from tidyroster import model
 from tidyroster.functions import json_values
@@ -21,12 +22,14 @@ from tidyroster.sources.scratch import materialize
 
 # The keys that a payload may set, with the types of the columns that they fill.
 PAYLOAD_FIELDS = {
-    column: model.SCHEMAS[table][column].dataType
-    for table, columns in {
-        "auth": ("email", "password"),
-        "users": ("full_name", "username", "birth_date", "phone_number", "created_at", "updated_at"),
-    }.items()
-    for column in columns
+    "email": StringType(),
+    "password": StringType(),
+    "full_name": StringType(),
+    "username": StringType(),
+    "birth_date": DateType(),
+    "phone_number": StringType(),
+    "created_at": TimestampNTZType(),
+    "updated_at": TimestampNTZType(),
 }
 _DEFAULTED = ("created_at", "updated_at")
 
@@ -80,7 +83,7 @@ def judge_requests(requests: DataFrame, auth: DataFrame, users: DataFrame) -> Da
     A rejected request reserves neither its email nor its username. Values compare exactly as sent.
     """
     stored = {"email": auth, "username": users}
-    screened = requests.select(F.col("request_id").alias("id"), *stored, _own_fault().alias("fault"))
+    screened = requests.select("request_id", *stored, _own_fault()).toDF("id", *stored, "fault")
     sound = screened.where("fault IS NULL").drop("fault")
 
     claims = sound

@@ -1,13 +1,14 @@
 """All pairs of texts within a small edit distance, without comparing all pairs.
 
-Cut a text into one more segment than there are edits to spare. Any text that close must contain one
-of the segments unchanged and almost in place (Li, Deng, Wang and Feng, "Pass-Join", 2011). Texts
-therefore meet only in *buckets* of a shared segment. The same holds for what is left of two close
-texts once that segment is taken out, so a crowded bucket, such as that of a common first name, is
-cut again on the remainder, as often as needed. No pair is lost and no bucket is skipped.
+Texts meet in *buckets*, at first one for each block and length. A text is an *anchor* in its own
+bucket and a visitor in those where it may find a longer or shifted partner. Only a bucket with few
+anchors is compared directly.
 
-A text is an *anchor* in the buckets of its own segments, and a visitor in the buckets where it may
-find a longer or shifted partner.
+A crowded bucket is cut. If a text is divided into one more segment than there are edits to spare,
+any text that close must contain one of the segments unchanged and almost in place (Li, Deng, Wang
+and Feng, "Pass-Join", 2011), so each segment gets a bucket of its own. The same holds for what is
+left of two close texts once that segment is taken out. A bucket that is still crowded, such as that
+of a common first name, is therefore cut again, as often as needed. No pair is ever lost.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tidyroster.operators.frames import union_all
 from tidyroster.operators.skew import over_group, product_join
-from tidyroster.session import shuffle_partitions
 from tidyroster.sources.scratch import materialize
 
 # Up to this many anchors, comparing them with every visitor is cheaper than another cut.
@@ -46,7 +46,10 @@ def _cut(rows: DataFrame, max_edits: int) -> DataFrame:
         )
         .where("start >= 0 AND stop <= length(rest)")
         .selectExpr(
-            *("id", "block", "text", "gap"),
+            "id",
+            "block",
+            "text",
+            "gap",
             "xxhash64(bucket, segment, substr(rest, start + 1, stop - start)) AS bucket",
             "left(rest, start) || substr(rest, stop + 1) AS rest",
             "is_anchor AND shift = 0 AS is_anchor",
@@ -56,24 +59,22 @@ def _cut(rows: DataFrame, max_edits: int) -> DataFrame:
 
 def candidate_buckets(texts: DataFrame, max_edits: int, crowd: int = CROWD) -> DataFrame:
     """Bucket memberships, cut until each bucket has few anchors or nothing left to cut."""
-    # Each text turns into a dozen rows, so even a small table is worth spreading out.
-    rows = (
-        texts.repartition(shuffle_partitions(texts.sparkSession), "id")
-        .selectExpr("*", f"explode(sequence(0, {max_edits})) AS gap")
-        .selectExpr(
-            "*", "xxhash64(block, length(text) + gap) AS bucket", "text AS rest", "gap = 0 AS is_anchor"
-        )
+    rows = texts.selectExpr("*", f"explode(sequence(0, {max_edits})) AS gap").selectExpr(
+        "*",
+        "xxhash64(block, length(text) + gap) AS bucket",
+        "text AS rest",
+        "gap = 0 AS is_anchor",
     )
-    sizes = {"anchors": F.count_if("is_anchor"), "lowest": F.min("id"), "highest": F.max("id")}
+    sizes = {"anchors": F.count_if("is_anchor"), "members": F.count("*")}
     crowded = f"anchors > {crowd} AND length(rest) + gap > {max_edits}"
     settled = []
     while True:
-        sized = over_group(_cut(rows, max_edits), ["bucket"], sizes)
-        useful = materialize(sized.where("anchors > 0 AND lowest < highest"))
+        sized = over_group(rows, ["bucket"], sizes)
+        useful = materialize(sized.where("anchors > 0 AND members > 1").drop("members"))
         settled.append(useful.where(f"NOT ({crowded})"))
-        rows = useful.where(crowded)
-        if rows.isEmpty():
+        if useful.where(crowded).isEmpty():
             return union_all(settled)
+        rows = _cut(useful.where(crowded), max_edits)
 
 
 def close_pairs(texts: DataFrame, max_edits: int, crowd: int = CROWD) -> DataFrame:

@@ -13,9 +13,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidyroster.session import HOT_KEY_ROWS, shuffle_partitions
@@ -35,35 +35,43 @@ _SMALL_INPUT_FACTOR = 512
 _PRODUCT_FACTOR = 20
 
 
+def most_slices(spark: SparkSession) -> int:
+    """Enough slices to fill all tasks of a shuffle evenly."""
+    return _LEAST_SLICES * shuffle_partitions(spark)
+
+
 def _is_small(rows: DataFrame, hot_rows: int) -> bool:
     return input_bytes(rows) < hot_rows * _SMALL_INPUT_FACTOR
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heaviest values of the ``keys`` columns, and how many slices each should be cut into.
+    """The heaviest values of some key columns, and how many slices each should be cut into.
 
     Values are held as 64-bit hashes, so long, composite and null keys all cost the same.
+    ``hash_sql`` fixes the keys' types, so that both sides of a join hash a value alike.
     """
 
-    keys: Sequence[str]
-    slices_by_hash: Mapping[int, int]
+    hash_sql: str = ""
+    slices_by_hash: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], hot_rows: int | None = None) -> HotKeys:
+        """The keys with about ``hot_rows`` rows or more, by default the session's setting."""
         spark = rows.sparkSession
         hot_rows = hot_rows or HOT_KEY_ROWS.of(spark)
         if _is_small(rows, hot_rows):
-            return cls(keys, {})
+            return cls()
         share = min(1.0, _SAMPLED_ROWS / hot_rows)
         sample = rows.select(*keys).sample(share, seed=0)
-        weights = sample.groupBy(F.xxhash64(*keys).alias("key")).agg(
-            (F.count("*") / (share * hot_rows)).alias("weight")
-        )
+        typed_keys = ", ".join(f"CAST(`{key}` AS {kind})" for key, kind in sample.dtypes)
+        hash_sql = f"xxhash64({typed_keys})"
+        weight = F.count("*") / (share * hot_rows)
+        weights = sample.groupBy(F.expr(hash_sql)).agg(weight.alias("weight"))
         heaviest = weights.where("weight > 1").orderBy(F.desc("weight")).take(MAX_HOT_KEYS)
-        most = _LEAST_SLICES * shuffle_partitions(spark)
+        most = most_slices(spark)
         slices = {key: min(most, math.ceil(_LEAST_SLICES * weight)) for key, weight in heaviest}
-        return cls(keys, slices)
+        return cls(hash_sql, slices)
 
     def __bool__(self) -> bool:
         return bool(self.slices_by_hash)
@@ -71,9 +79,8 @@ class HotKeys:
     @property
     def test(self) -> Column:
         """True in the rows of a hot key; never null."""
-        columns = ", ".join(f"`{key}`" for key in self.keys)
         hashes = ", ".join(f"{value}L" for value in self.slices_by_hash)
-        return F.expr(f"xxhash64({columns}) IN ({hashes})")
+        return F.expr(f"{self.hash_sql} IN ({hashes})")
 
     def own_slice(self, row_key: Sequence[str]) -> Column:
         """The slice that a row falls in. A retried task assigns the same one."""
@@ -86,8 +93,7 @@ class HotKeys:
     @property
     def _slice_count(self) -> Column:
         entries = ", ".join(f"{value}L, {count}" for value, count in self.slices_by_hash.items())
-        counts = F.expr(f"map({entries})")
-        return F.when(self.test, counts[F.xxhash64(*self.keys)]).otherwise(1)
+        return F.when(self.test, F.expr(f"map({entries})[{self.hash_sql}]")).otherwise(1)
 
 
 def spread_join(
@@ -180,6 +186,7 @@ def fan_out(parents: DataFrame, children: Sequence[DataFrame], key: str) -> Data
     A parent gets one row for each combination of its rows in the child tables. Child rows are
     spread by their values, so keep a column in them that tells repeats apart.
     """
+    children = [child.where(F.isnotnull(key)) for child in children]
     grid = _Grid(children, [key])
     joined = grid.place(parents)
     for axis, child in enumerate(children):

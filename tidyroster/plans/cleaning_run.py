@@ -6,7 +6,7 @@ The input is never written to. Everything goes to one ``TableStore``:
     <table>             the five cleaned tables, always published together
     reports/before/*    the analysis and every finding in the raw tables
     reports/after/*     the analysis of the cleaned tables and the defects that remain
-    statistics          row, null and distinct counts of the cleaned columns
+    statistics/columns  row, null and estimated distinct counts of the cleaned columns
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import logging
 from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -28,9 +29,7 @@ from tidyroster.plans.backups import backup_tables, read_backups
 from tidyroster.sources.catalog import sql_name
 from tidyroster.sources.keyed_layout import cluster_tables
 from tidyroster.sources.store import Part, TableStore
-from tidyroster.threads import for_each
-
-STATISTICS = "statistics"
+from tidyroster.threads import for_each, together
 
 _log = logging.getLogger(__name__)
 
@@ -56,12 +55,11 @@ class CleaningRun:
 
     def clean(self) -> AccountTables:
         """Back up, clean and publish the tables, with reports before and after."""
-        self.back_up()
-        self._report("before", self._reports_before)
+        together(self.store.spark, self.back_up, self.report_before)
         self.clean_parents()
         self.clean_children()
         self.publish()
-        self._report("after", self._reports_after)
+        self.report_after()
         return self.cleaned()
 
     def clean_and_serve(self, database: str) -> DataFrame:
@@ -75,6 +73,13 @@ class CleaningRun:
         if created := backup_tables(self.raw, self.store):
             self.store.commit(notes=self._progress("backups", created))
 
+    def report_before(self) -> None:
+        def reports() -> dict[str, DataFrame]:
+            findings = profiling.defect_reports(self.raw.users, self.raw.auth, self.today)
+            return {"analysis": _analysis(self.raw), **findings}
+
+        self._store_once("reports/before", reports)
+
     def clean_parents(self) -> None:
         raw = self.raw
 
@@ -101,21 +106,35 @@ class CleaningRun:
             self.store.commit(parts, notes=self._progress("published", True))
             _log.info("run %s: published the cleaned tables", self.name)
 
+    def report_after(self) -> None:
+        def reports() -> dict[str, DataFrame]:
+            tables = self.cleaned()
+            return {
+                "analysis": _analysis(tables),
+                "final_quality_report": validation.final_quality_report(tables.users, self.today),
+                "remaining_duplicates": validation.remaining_duplicates(tables.users, tables.auth),
+            }
+
+        self._store_once("reports/after", reports)
+
     def serve(self, database: str) -> None:
         """Store statistics, and offer keyed tables and the standing checks in ``database``."""
         spark, cleaned = self.store.spark, self.cleaned()
-        if not self._recorded(STATISTICS):
-            statistics = {STATISTICS: approx_distinct_stats(cleaned)}
-            self.store.publish(statistics, notes=self._progress(STATISTICS, True))
-
         users, auth = sql_name(database, "users"), sql_name(database, "auth")
-        # A catalog that lives in memory forgets the tables along with the session.
-        if self._recorded("served_in") != database or not spark.catalog.tableExists(users):
-            cluster_tables(cleaned, database, self.store.folder.path("keyed"))
-            self.store.commit(notes=self._progress("served_in", database))
-        for scope in (database, None):
-            monitoring.register_quality_monitor(spark, users, database=scope)
-            monitoring.register_validation_check(spark, users, auth, database=scope)
+
+        def describe() -> None:
+            self._store_once("statistics", lambda: {"columns": approx_distinct_stats(cleaned)})
+
+        def lay_out() -> None:
+            # A catalog that lives in memory forgets the tables along with the session.
+            if self._recorded("served_in") != database or not spark.catalog.tableExists(users):
+                cluster_tables(cleaned, database, self.store.folder.path("keyed"))
+                self.store.commit(notes=self._progress("served_in", database))
+            for scope in (database, None):
+                monitoring.register_quality_monitor(spark, users, database=scope)
+                monitoring.register_validation_check(spark, users, auth, database=scope)
+
+        together(spark, describe, lay_out)
 
     def cleaned(self) -> AccountTables:
         """The tables that this run wrote."""
@@ -132,23 +151,11 @@ class CleaningRun:
         """The attempt, counted from 1, that finished the table; none while it is unfinished."""
         return self._recorded(table, {}).get("attempt")
 
-    def _reports_before(self) -> dict[str, DataFrame]:
-        findings = profiling.defect_reports(self.raw.users, self.raw.auth, self.today)
-        return {"analysis": _analysis(self.raw), **findings}
-
-    def _reports_after(self) -> dict[str, DataFrame]:
-        cleaned = self.cleaned()
-        return {
-            "analysis": _analysis(cleaned),
-            "final_quality_report": validation.final_quality_report(cleaned.users, self.today),
-            "remaining_duplicates": validation.remaining_duplicates(cleaned.users, cleaned.auth),
-        }
-
-    def _report(self, stage: str, build: Callable[[], Mapping[str, DataFrame]]) -> None:
-        if not self._recorded(f"reports/{stage}"):
-            reports = {f"reports/{stage}/{name}": rows for name, rows in build().items()}
-            self.store.publish(reports, notes=self._progress(f"reports/{stage}", True))
-            _log.info("run %s: stored the reports from %s cleaning", self.name, stage)
+    def _store_once(self, group: str, build: Callable[[], Mapping[str, DataFrame]]) -> None:
+        if not self._recorded(group):
+            tables = {f"{group}/{name}": rows for name, rows in build().items()}
+            self.store.publish(tables, notes=self._progress(group, True))
+            _log.info("run %s: stored %s", self.name, group)
 
     def _write_unfinished(self, builders: Mapping[str, Callable[[], DataFrame]]) -> None:
         def write(table: str) -> None:
@@ -167,8 +174,8 @@ class CleaningRun:
     def _finished_table(self, table: str) -> DataFrame:
         return self.store.read_parts([self._finished_part(table)])
 
-    def _recorded(self, step: str, default=None):
+    def _recorded(self, step: str, default: Any = None) -> Any:
         return self.store.note(f"run/{self.name}/{step}", default)
 
-    def _progress(self, step: str, value) -> dict:
+    def _progress(self, step: str, value: Any) -> dict[str, Any]:
         return {f"run/{self.name}/{step}": value, f"run/{self.name}/attempt": self.attempt}

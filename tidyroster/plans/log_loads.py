@@ -47,7 +47,7 @@ def archive_logs(entries: DataFrame, folder: str) -> None:
     """Add the entries that the archive lacks to the folders of their months.
 
     Only the months that the load has rows for are read, and their earlier files stay as they are.
-    A log is nearly in time order, so each task writes to few months and no shuffle is needed.
+    A log is nearly in time order, so a first load needs no shuffle: each task has few months.
     """
     spark = entries.sparkSession
     month = F.coalesce(month_label("created_at"), F.lit(UNKNOWN_MONTH))
@@ -55,7 +55,9 @@ def archive_logs(entries: DataFrame, folder: str) -> None:
     if Folder(spark, folder).exists("."):
         months = [row.log_month for row in fresh.select("log_month").distinct().collect()]
         archived = read_archive(spark, folder).where(F.col("log_month").isin(months))
-        fresh = fresh.join(archived, ["log_month", "id"], "left_anti").hint("rebalance", "log_month")
+        fresh = fresh.join(archived, ["log_month", "id"], "left_anti")
+        # The join has scattered the months. Rebalancing gathers them, and splits any that is large.
+        fresh = fresh.hint("rebalance", "log_month")
     fresh.write.mode("append").partitionBy("log_month").parquet(folder)
 
 

@@ -19,11 +19,12 @@ def create_tables(
     Rows are loaded unchanged, dirty ones too. A table enters the catalog only once its files are
     complete, and files from an earlier session are entered again without being reloaded.
     """
-    raw = load_checked_tables(spark, source)
     store = TableStore(spark, join_path(create_database(spark, database, location), "loaded"))
     names = {table: sql_name(database, table) for table in TABLE_NAMES}
     absent = [table for table, name in names.items() if not spark.catalog.tableExists(name)]
-    store.create_missing({table: raw[table] for table in absent})
+    if absent:
+        raw = load_checked_tables(spark, source)
+        store.create_missing({table: raw[table] for table in absent})
     for table in absent:
         [part] = store.parts(table)
         register_table(spark, names[table], store.folder.path(part.folder), SCHEMAS[table])

@@ -6,9 +6,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyroster.operators import profiling, validation
+from tidyroster.operators import cleaning, profiling, validation
 from tidyroster.operators.frames import stack
-from tidyroster.operators.impact import DryRun
 from tidyroster.operators.statistics import column_inventory
 from tidyroster.plans import stable_cleaning
 from tidyroster.plans.cleaning_run import CleaningRun
@@ -20,8 +19,10 @@ from tidyroster.sources.parquet import load_checked_tables, load_tables, read_ta
 def setup_account_tables(
     spark: SparkSession, folder: str, database: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Create and load the account tables that a database lacks, and list all their columns."""
-    tables = create_tables(spark, folder, database_name(database), output_folder(spark, output))
+    """Create and load the account tables, and list their columns as a second setup finds them."""
+    database = database_name(database)
+    create_tables(spark, folder, database, output_folder(spark, output))
+    tables = create_tables(spark, folder, database)
     return stack({table: column_inventory(rows) for table, rows in tables.by_name().items()})
 
 
@@ -66,5 +67,4 @@ def validate_patterns(spark: SparkSession, folder: str, today: date = TODAY) ->
 
 def cleaning_summary(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """The sizes that the five tables have after one cleaning pass, in one row."""
-    sizes = DryRun(load_tables(spark, folder), now.date()).sizes_after()
-    return validation.cleaning_summary(sizes, now)
+    return validation.cleaning_summary(cleaning.cleaned_sizes(load_tables(spark, folder)), now)

@@ -10,6 +10,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidyroster.model import AccountTables
 from tidyroster.operators import changes, cleaning
 from tidyroster.plans import log_loads, profile_changes, signup_loads
 from tidyroster.queries.defaults import NOW, TODAY, output_store
@@ -51,7 +52,8 @@ def merge_profile_updates(spark: SparkSession, folder: str, output: str | None =
 def cascade_user_deletes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the five tables without any row of a deleted user, and list the erased rows."""
     store = output_store(spark, output)
-    tables = store.read_accounts() if "users" in store else load_tables(spark, folder)
+    raw = load_tables(spark, folder)
+    tables = AccountTables.from_reader(lambda table: store.read_or(table, raw[table]))
     batch = read_table(spark, folder, "profile_updates")
     return profile_changes.erase_deleted_users(store, tables, batch)
 

@@ -11,7 +11,15 @@ from tidyroster.sources.parquet import load_tables, read_tables
 
 def user_profile_lookup(spark: SparkSession, folder: str, user_id: int = USER_ID) -> DataFrame:
     """One user's profile with email and counts, for each pair of their roles and divisions."""
-    return profiles.user_profiles(profiles.only_user(load_tables(spark, folder), user_id))
+    return profiles.user_profile(load_tables(spark, folder), user_id)
+
+
+def user_profile_lookup_correlated(
+    spark: SparkSession, folder: str, user_id: int = USER_ID
+) -> DataFrame:
+    """One user's profile again, with the counts written as correlated subqueries."""
+    own_rows = profiles.only_user(load_tables(spark, folder), user_id)
+    return profiles.user_profiles_correlated(own_rows)
 
 
 def user_profiles_all(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,7 +38,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     defaults = {
         "spark.app.name": "tidyroster",
         "spark.ui.enabled": "false",
-        # Recording the Python call site of every column triples the time to build a plan.
+        # Streaming state has a row for every user, which is too much for the executors' heaps.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        # Recording the Python call site of every column makes plans much slower to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()

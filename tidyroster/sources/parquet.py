@@ -35,7 +35,7 @@ def load_checked_tables(spark: SparkSession, folder: str) -> AccountTables:
     """``load_tables``, once the files are known to hold every declared column and type.
 
     Spark reads an absent column as nulls, which cleaning would take for missing values and delete
-    rows for. Jobs that write therefore start here.
+    rows for. The commands and the cleaning jobs therefore start here.
     """
     stored = for_each(
         spark, TABLE_NAMES, lambda name: dict(spark.read.parquet(table_path(folder, name)).dtypes)
@@ -59,7 +59,8 @@ def stream_table(
 
     ``batch_bytes`` is a soft limit on a micro-batch; without it a batch takes all new files.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark overlooks a late file that is a week older than the newest one.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses the path of a single file, but takes a glob that matches it.

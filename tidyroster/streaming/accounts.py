@@ -73,10 +73,8 @@ def upsert_profiles(
         candidates = changes.effective_changes(store.read("users"), batch)
         effective = materialize(candidates.join(applied, "id", "left").where(is_newer))
         profiles = Changes("id", changes.written_users(effective), changes.deleted_users(effective))
-        publish(
-            append=newly_invalid(store, batch),
-            upsert={"users": profiles, APPLIED_CHANGES: Changes("id", effective.select(*remembered))},
-        )
+        upserts = {"users": profiles, APPLIED_CHANGES: Changes("id", effective.select(*remembered))}
+        publish(append=newly_invalid(store, batch), upsert=upserts)
 
     nothing_applied = no_rows(changes.valid_changes(feed).select(*remembered))
     store.create_missing({"users": users, APPLIED_CHANGES: nothing_applied})

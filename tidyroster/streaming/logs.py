@@ -71,7 +71,9 @@ def count_user_logs(
         publish(upsert={LOG_COUNTS: Changes("user_id", changed)})
 
     store.create_missing({LOG_COUNTS: no_rows(summaries)})
-    return start_stream(summaries, store, LOG_COUNTS, apply, output_mode="update", interval=interval)
+    return start_stream(
+        summaries, store, LOG_COUNTS, apply, output_mode="update", interval=interval
+    )
 
 
 def hourly_quality(logs: DataFrame, users: DataFrame) -> DataFrame:

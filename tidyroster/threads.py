@@ -28,3 +28,8 @@ def for_each(
         # Each wrapper carries its own copy of the caller's properties, so none can be shared.
         running = {key: pool.submit(inheritable_thread_target(spark)(action), key) for key in keys}
     return {key: future.result() for key, future in running.items()}
+
+
+def together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run actions that do not depend on each other; see ``for_each``."""
+    for_each(spark, actions, lambda action: action())
