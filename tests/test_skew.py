@@ -134,6 +134,6 @@ def test_product_join_spreads_the_product_of_a_hot_key(two_children):
 
 def test_fan_out_equals_left_joins_and_is_balanced(lookup, two_children):
     left, right = two_children
-    spread = fan_out(lookup, two_children, "key")
+    spread = fan_out(lookup.select("key"), two_children, "key", [lookup])
     assert bag(spread) == bag(lookup.join(left, "key", "left").join(right, "key", "left"))
     assert largest_share(spread) < FAIR_SHARE

@@ -42,17 +42,26 @@ def test_a_reader_keeps_its_version(spark, store):
     assert bag(store.read("table")) == {(1, "new"): 1, (2, None): 1}
 
 
-def test_upserts_apply_in_order_and_are_folded_in(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_PARTS", 3)
-    store.publish({"table": pairs(spark, (1, "a"), (2, "b"), (3, "c"))})
-    table = {1: "a", 2: "b", 3: "c"}
-    batches = [({1: "x", 4: "d"}, 2), ({2: "back"}, 4), ({1: None}, 9), ({4: "e"}, 1)]
+@pytest.mark.parametrize(("size", "is_rewritten"), [(4, True), (20_000, False)])
+def test_changes_apply_in_order_and_are_folded(spark, store, monkeypatch, size, is_rewritten):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+    table = {key: f"value {key}" for key in range(size)}
+    log = list(table.items())
+    store.publish(dict.fromkeys(["table", "log"], pairs(spark, *log).coalesce(1)))
+    first_parts = {name: store.parts(name)[0] for name in store.names()}
+
+    batches = [({1: "x", -1: "d"}, 2), ({2: "back"}, -1), ({1: None}, 3), ({-1: "e"}, 1)]
     for written, deleted in batches:
-        changes = Changes("id", pairs(spark, *written.items()), pairs(spark, (deleted, "ignored")))
-        store.publish(upsert={"table": changes})
+        rows = pairs(spark, *written.items())
+        changes = Changes("id", rows, pairs(spark, (deleted, "ignored")))
+        store.publish(append={"log": rows}, upsert={"table": changes})
         table = {key: value for key, value in (table | written).items() if key != deleted}
-        assert bag(store.read("table")) == bag(table.items())
-        assert len(store.parts("table")) <= 3
+        log += written.items()
+        assert (bag(store.read("table")), bag(store.read("log"))) == (bag(table.items()), bag(log))
+
+    for name, first_part in first_parts.items():
+        assert len(store.parts(name)) <= 3
+        assert (store.parts(name)[0] != first_part) == is_rewritten
 
 
 def test_the_newest_of_many_releases_is_found(spark, store):

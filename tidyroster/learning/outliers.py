@@ -38,8 +38,8 @@ SIGNALS = tuple(signal for signals in ASPECTS.values() for signal in signals)
 
 FAILED_LOGIN_ACTION = "login_failed"
 
-# By default an account is unusual if its aspects together are as rare as one in a thousand.
-UNUSUAL_SCORE = 3.0
+# Were the aspects independent, one account in a hundred would reach this score (Fisher's method).
+UNUSUAL_SCORE = 3.65
 
 # Values are graded on a logarithmic scale, so a signal has at most 256 levels.
 _LEVELS_PER_DOUBLING = 4

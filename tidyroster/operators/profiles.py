@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyroster.model import CHILD_TABLES, COUNT_COLUMNS, LABELS, AccountTables
-from tidyroster.operators.counts import child_counts, with_counts
+from tidyroster.operators.counts import child_counts
 from tidyroster.operators.frames import count_rows, union_all
 from tidyroster.operators.profiling import credential_emails
 from tidyroster.operators.skew import fan_out, spread_join
@@ -31,16 +31,14 @@ _PAGE_COLUMNS = (
 
 
 def user_emails(users: DataFrame, auth: DataFrame) -> DataFrame:
-    """``(id, email)`` for the users who have a credential."""
+    """``(id, email)`` for the users who have a credential.
+
+    Joining this back by id, like all else, moves the wide user rows once and not once per join key.
+    """
     links = users.select("id", "auth_id")
     return spread_join(links, credential_emails(auth), ["auth_id"], "inner").drop("auth_id")
 
 
-def _with_email(users: DataFrame, auth: DataFrame) -> DataFrame:
-    # Joined by id like everything else, the wide user rows are shuffled once and not once per key.
-    return users.join(user_emails(users, auth), "id", "left")
-
-
 def latest_divisions(divisions: DataFrame) -> DataFrame:
     """``(id, division_name)``: each user's assignment of highest id, the one entered last."""
     by_user = divisions.where("user_id IS NOT NULL").groupBy(F.col("user_id").alias("id"))
@@ -62,20 +60,20 @@ def only_user(tables: AccountTables, user_id: int) -> AccountTables:
     return AccountTables(credential, user, *(tables[table].where(owned) for table in CHILD_TABLES))
 
 
-def _with_assignments(described: DataFrame, tables: AccountTables) -> DataFrame:
-    """Repeat users who have their email and counts for each pair of a role and a division."""
+def _assemble(users: DataFrame, tables: AccountTables, *details: DataFrame) -> DataFrame:
+    """The profile rows of ``users``, who have their email and counts or get them from details."""
     children = [_assignments(table, tables[table]) for table in ("user_roles", "user_divisions")]
-    return fan_out(described, children, "id").selectExpr(
-        *tables.users.columns, "email", "role", "division_name", *COUNT_COLUMNS.values()
-    )
+    counts = (f"coalesce({column}, 0) AS {column}" for column in COUNT_COLUMNS.values())
+    profiles = fan_out(users, children, "id", details)
+    return profiles.selectExpr(*tables.users.columns, "email", "role", "division_name", *counts)
 
 
 def user_profile(tables: AccountTables, user_id: int) -> DataFrame:
     """The rows of ``user_profiles`` for one user, whose email and counts are single values."""
     own = only_user(tables, user_id)
-    details = {name: count_rows(own[table], name).scalar() for table, name in COUNT_COLUMNS.items()}
-    details["email"] = own.auth.select("email").scalar()
-    return _with_assignments(own.users.withColumns(details), own)
+    values = {name: count_rows(own[table], name).scalar() for table, name in COUNT_COLUMNS.items()}
+    values["email"] = own.auth.select("email").scalar()
+    return _assemble(own.users.withColumns(values), own)
 
 
 def user_profiles(tables: AccountTables) -> DataFrame:
@@ -83,8 +81,8 @@ def user_profiles(tables: AccountTables) -> DataFrame:
 
     The counts are taken before any join, so the log never crosses the network row by row.
     """
-    reachable = _with_email(tables.users, tables.auth)
-    return _with_assignments(with_counts(reachable, child_counts(tables.by_name())), tables)
+    emails = user_emails(tables.users, tables.auth)
+    return _assemble(tables.users, tables, emails, child_counts(tables.by_name()))
 
 
 def user_profiles_correlated(tables: AccountTables) -> DataFrame:
@@ -99,16 +97,16 @@ def user_profiles_correlated(tables: AccountTables) -> DataFrame:
         column: tables[table].where(owned).select(F.count("*")).scalar()
         for table, column in COUNT_COLUMNS.items()
     }
-    reachable = _with_email(tables.users, tables.auth)
-    return _with_assignments(reachable.alias("owner").withColumns(counts), tables)
+    counted = tables.users.select("id").alias("owner").withColumns(counts)
+    return _assemble(tables.users, tables, user_emails(tables.users, tables.auth), counted)
 
 
 def user_latest_division(
     users: DataFrame, auth: DataFrame, roles: DataFrame, divisions: DataFrame
 ) -> DataFrame:
     """Each user's profile page: one row for each role, with only the division entered last."""
-    placed = _with_email(users, auth).join(latest_divisions(divisions), "id", "left")
-    return fan_out(placed, [_assignments("user_roles", roles)], "id").select(*_PAGE_COLUMNS)
+    details = [user_emails(users, auth), latest_divisions(divisions)]
+    return fan_out(users, [_assignments("user_roles", roles)], "id", details).select(*_PAGE_COLUMNS)
 
 
 def users_in_division(users: DataFrame, divisions: DataFrame, division: str) -> DataFrame:

@@ -180,15 +180,20 @@ def product_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     return grid.place(left, 0).join(grid.place(right, 1), grid.join_keys).drop(*grid.columns)
 
 
-def fan_out(parents: DataFrame, children: Sequence[DataFrame], key: str) -> DataFrame:
-    """Left-join ``parents``, which has one row per ``key``, to each of ``children`` in turn.
+def fan_out(
+    parents: DataFrame, children: Sequence[DataFrame], key: str, details: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """Left-join ``parents`` to its ``details`` and ``children``, shuffling each table once.
 
-    A parent gets one row for each combination of its rows in the child tables. Child rows are
-    spread by their values, so keep a column in them that tells repeats apart.
+    Parents and details have at most one row per ``key``. A parent gets a row for each combination
+    of its rows in the child tables. Those are spread by their values, so keep a column in them that
+    tells repeats apart.
     """
     children = [child.where(F.isnotnull(key)) for child in children]
     grid = _Grid(children, [key])
     joined = grid.place(parents)
+    for detail in details:
+        joined = joined.join(grid.place(detail), grid.join_keys, "left")
     for axis, child in enumerate(children):
         placed = grid.place(child, axis)
         if axis not in grid.axes:

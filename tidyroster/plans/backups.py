@@ -64,7 +64,7 @@ def restore_tables(store: TableStore) -> DataFrame:
 
     def verified_copy(table: str) -> Part:
         part = store.write(table, backups[table])
-        if fingerprint(store.read_parts([part])).first() != fingerprint(backups[table]).first():
+        if fingerprint(store.read_parts(part)).first() != fingerprint(backups[table]).first():
             raise RestoreRefused(f"the copy of {backup_name(table)} differs from it")
         return part
 

@@ -172,7 +172,7 @@ class CleaningRun:
         return Part(**finished["part"])
 
     def _finished_table(self, table: str) -> DataFrame:
-        return self.store.read_parts([self._finished_part(table)])
+        return self.store.read_parts(self._finished_part(table))
 
     def _recorded(self, step: str, default: Any = None) -> Any:
         return self.store.note(f"run/{self.name}/{step}", default)

@@ -73,15 +73,15 @@ def register_validation_check(
     offending_values = {
         "Invalid Email Format": f"""
             SELECT email AS value, sum(holders) AS holders
-            FROM {auth} JOIN (SELECT auth_id AS id, count(*) AS holders FROM {users} GROUP BY 1)
+            FROM {auth} JOIN (SELECT auth_id AS id, count(*) AS holders FROM profiles GROUP BY 1)
                 USING (id)
             WHERE {_BAD_EMAIL} GROUP BY 1""",
         "Invalid Phone Number": f"""
             SELECT phone_number AS value, count(*) AS holders
-            FROM {users} WHERE {_BAD_PHONE} GROUP BY 1""",
+            FROM profiles WHERE {_BAD_PHONE} GROUP BY 1""",
         "Future Birth Date": f"""
             SELECT string(birth_date) AS value, count(*) AS holders
-            FROM {users} WHERE birth_date > {day} GROUP BY 1""",
+            FROM profiles WHERE birth_date > {day} GROUP BY 1""",
     }
 
     def summary(issue: str, values: str) -> str:
@@ -93,5 +93,6 @@ def register_validation_check(
     spark.sql(f"""
         {_create("FUNCTION", VALIDATION_FUNCTION, database)}()
         RETURNS TABLE (issue_type STRING, issue_count BIGINT, sample_records STRING)
-        RETURN {" UNION ALL ".join(summary(*check) for check in offending_values.items())}
+        RETURN WITH profiles AS (SELECT auth_id, phone_number, birth_date FROM {users})
+        {" UNION ALL ".join(summary(*check) for check in offending_values.items())}
     """)

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tidyroster.model import AccountTables
+from tidyroster.model import TABLE_NAMES, AccountTables
 from tidyroster.operators import changes
 from tidyroster.operators.frames import stack
 from tidyroster.sources.scratch import materialize
@@ -36,9 +36,9 @@ def erase_deleted_users(store: TableStore, tables: AccountTables, batch: DataFra
     them until those are expired.
     """
     remaining, erased = changes.split_erased(tables, batch)
-    erased_ids = stack({table: rows.select("id") for table, rows in erased.by_name().items()})
+    erased_ids = materialize(stack({table: erased[table].select("id") for table in TABLE_NAMES}))
     store.publish(remaining.by_name(), append={ERASED_ROWS: erased_ids})
-    return store.read_parts(store.parts(ERASED_ROWS)[-1:])
+    return erased_ids
 
 
 def reclean_users(

@@ -45,7 +45,7 @@ def clean_until_stable(raw: AccountTables, store: TableStore, today: date) -> Da
         if not written:
             break
         parts |= written
-        tables = replace(tables, **{name: store.read_parts([parts[name]]) for name in written})
+        tables = replace(tables, **{name: store.read_parts(parts[name]) for name in written})
 
     untouched = [name for name in raw.by_name() if name not in parts]
     parts |= for_each(store.spark, untouched, lambda name: store.write(name, raw[name]))

@@ -21,7 +21,7 @@ def table_stats(
     store = output_store(spark, output)
     cleaned = clean_tables(load_tables(spark, folder), today)
     parts = for_each(spark, TABLE_NAMES, lambda table: store.write(table, cleaned[table]))
-    written = AccountTables.from_reader(lambda table: store.read_parts([parts[table]]))
+    written = AccountTables.from_reader(lambda table: store.read_parts(parts[table]))
     parts["table_stats"] = store.write("table_stats", statistics.table_stats(written))
     store.commit(parts)
     return store.read("table_stats")

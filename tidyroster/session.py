@@ -42,6 +42,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
+        # One job has several hundred stages, and loops and streams come back to the same ones.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording the Python call site of every column makes plans much slower to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

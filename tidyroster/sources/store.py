@@ -22,8 +22,8 @@ from tidyroster.model import AccountTables
 from tidyroster.sources.files import Folder
 from tidyroster.threads import for_each
 
-# A table is rewritten once this many sets of changes have piled up, so that reads stay cheap.
-MAX_CHANGE_PARTS = 32
+# Once a table has more parts than this, the newest are rewritten as one, so that reads stay cheap.
+MAX_PARTS = 32
 
 
 class Part(NamedTuple):
@@ -76,7 +76,7 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now; later releases do not affect the result."""
-        return self.read_parts(self.parts(name))
+        return self.read_parts(*self.parts(name))
 
     def read_or(self, name: str, initial: DataFrame) -> DataFrame:
         """The table if it has been published, and ``initial`` until then."""
@@ -90,19 +90,17 @@ class TableStore:
         """The five account tables, all from the same release."""
         release = self._newest()
         return AccountTables.from_reader(
-            lambda name: self.read_parts(self._parts_in(release, name))
+            lambda name: self.read_parts(*self._parts_in(release, name))
         )
 
-    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
+    def read_parts(self, *parts: Part) -> DataFrame:
+        """The rows that these parts make up, whether or not they are published."""
         rows = self._scan([part for part in parts if not part.key])
         changed = [part for part in parts if part.key]
         if not changed:
             return rows
-        key, changes = changed[0].key, self._scan(changed)
-        newest_first = Window.partitionBy(key).orderBy(F.desc("_sequence"))
-        ranked = changes.withColumn("_rank", F.row_number().over(newest_first))
-        current = ranked.where("_rank = 1 AND NOT _deleted").select(rows.columns)
-        return current.unionByName(rows.join(changes, key, "left_anti"))
+        current = self._last_changes(changed).where("NOT _deleted").select(rows.columns)
+        return current.unionByName(rows.join(self._scan(changed), changed[0].key, "left_anti"))
 
     def write(self, name: str, rows: DataFrame) -> Part:
         """Write rows to a new folder, which readers ignore until it is committed."""
@@ -111,22 +109,10 @@ class TableStore:
         return Part(folder, rows.schema.toNullable().toDDL(), self.folder.size(folder))
 
     def commit(
-        self,
-        replace: Mapping[str, Part] | None = None,
-        *,
-        extend: Mapping[str, Part] | None = None,
-        notes: Mapping[str, Any] | None = None,
+        self, replace: Mapping[str, Part] | None = None, *, notes: Mapping[str, Any] | None = None
     ) -> None:
-        """Make written parts and notes visible, in one step."""
-        with self._lock:
-            previous = self._newest()
-            tables = dict(previous["tables"])
-            for name, part in (replace or {}).items():
-                tables[name] = [part._asdict()]
-            for name, part in (extend or {}).items():
-                tables[name] = [*tables.get(name, []), part._asdict()]
-            release = {"tables": tables, "notes": {**previous["notes"], **(notes or {})}}
-            self.folder.create_text(_release_file(self._number + 1), json.dumps(release, indent=1))
+        """Make tables that were written earlier, and notes, visible in one step."""
+        self._release_parts({name: [part] for name, part in (replace or {}).items()}, notes)
 
     def publish(
         self,
@@ -150,11 +136,11 @@ class TableStore:
             return self.write(name, plain[name])
 
         written = for_each(self.spark, [*plain, *upsert], write)
-        replaced = {name: written.pop(name) for name in replace}
-        self.commit(replaced, extend=written, notes=notes)
-        for name in upsert:
-            if len(self.parts(name)) > MAX_CHANGE_PARTS:
-                self.publish({name: self.read(name)})
+        growing = {*append, *upsert}.intersection(self.names())
+        earlier = {name: self.parts(name) if name in growing else [] for name in written}
+        self._release_parts({name: [*earlier[name], written[name]] for name in written}, notes)
+        for name in growing:
+            self._fold_newest_parts(name)
 
     def create_missing(self, tables: Mapping[str, DataFrame]) -> list[str]:
         """Publish, each on its own, those tables that do not exist yet, and return their names."""
@@ -164,13 +150,44 @@ class TableStore:
         return missing
 
     def _write_changes(self, name: str, changes: Changes) -> Part:
+        if name not in self:
+            raise MissingTable(f"{name} must be published before its first upsert")
         rows = changes.rows.withColumn("_deleted", F.lit(False))
         if changes.deleted is not None:
             tombstones = changes.deleted.select(changes.key, F.lit(True).alias("_deleted"))
             rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        numbered = rows.withColumn("_sequence", F.lit(len(self.parts(name))))
+        numbered = rows.withColumn("_sequence", F.lit(self._number))
         return self.write(name, numbered)._replace(key=changes.key)
 
+    def _last_changes(self, parts: Sequence[Part]) -> DataFrame:
+        newest_first = Window.partitionBy(parts[0].key).orderBy(F.desc("_sequence"))
+        ranked = self._scan(parts).withColumn("_rank", F.row_number().over(newest_first))
+        return ranked.where("_rank = 1").drop("_rank")
+
+    def _fold_newest_parts(self, name: str) -> None:
+        parts = self.parts(name)
+        if len(parts) <= MAX_PARTS:
+            return
+        # A large old part is rewritten only once the later ones together outweigh it.
+        kept = MAX_PARTS // 2
+        while kept and parts[kept - 1].size <= sum(part.size for part in parts[kept:]):
+            kept -= 1
+        newest, key = parts[kept:], parts[kept].key
+        folded = self.write(name, self._last_changes(newest) if key else self.read_parts(*newest))
+        self._release_parts({name: [*parts[:kept], folded._replace(key=key)]})
+
+    def _release_parts(
+        self, tables: Mapping[str, Sequence[Part]], notes: Mapping[str, Any] | None = None
+    ) -> None:
+        listed = {name: [part._asdict() for part in parts] for name, parts in tables.items()}
+        with self._lock:
+            previous = self._newest()
+            release = {
+                "tables": {**previous["tables"], **listed},
+                "notes": {**previous["notes"], **(notes or {})},
+            }
+            self.folder.create_text(_release_file(self._number + 1), json.dumps(release, indent=1))
+
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
         paths = [self.folder.path(part.folder) for part in parts]
         return self.spark.read.schema(parts[0].schema).parquet(*paths)
