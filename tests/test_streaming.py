@@ -12,9 +12,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward_rows import awkward_tables
 from tests.support import bag, expected, write_rows
-from tidyroster import TableStore
 from tidyroster.plans.profile_changes import INVALID_CHANGES
 from tidyroster.queries import streams
+from tidyroster.sources.files import Folder
 from tidyroster.sources.parquet import stream_table
 from tidyroster.streaming import accounts, logs
 
@@ -35,14 +35,15 @@ def deliver(export: Path, table: str, name: object, rows: list[dict]) -> None:
 
 
 def crash_at_commit(monkeypatch, *, committed: bool) -> None:
-    commit = TableStore.commit
+    """Fail around the creation of a release file, which is the moment that a batch counts."""
+    commit = Folder.create_text
 
     def crash(*args, **kwargs):
         if committed:
             commit(*args, **kwargs)
         raise RuntimeError("made-up crash")
 
-    monkeypatch.setattr(TableStore, "commit", crash)
+    monkeypatch.setattr(Folder, "create_text", crash)
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)

@@ -97,7 +97,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     A cluster is named after its lowest id. A node without edges is a cluster of its own.
     """
     roots = materialize(_roots(edges)).withColumnRenamed("node", "id")
-    linked = over_group(roots, ["root"], {"cluster_id": F.min("id"), "cluster_size": F.count("*")})
+    clusters = roots.groupBy("root").agg(
+        F.min("id").alias("cluster_id"), F.count("*").alias("cluster_size")
+    )
+    linked = spread_join(roots, clusters, ["root"], "inner")
     return (
         nodes.select("id")
         .join(linked, "id", "left")

@@ -13,7 +13,7 @@ of a common first name, is therefore cut again, as often as needed. No pair is e
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyroster.operators.frames import union_all
@@ -46,10 +46,7 @@ def _cut(rows: DataFrame, max_edits: int) -> DataFrame:
         )
         .where("start >= 0 AND stop <= length(rest)")
         .selectExpr(
-            "id",
-            "block",
-            "text",
-            "gap",
+            *(column for column in rows.columns if column not in ("bucket", "rest", "is_anchor")),
             "xxhash64(bucket, segment, substr(rest, start + 1, stop - start)) AS bucket",
             "left(rest, start) || substr(rest, stop + 1) AS rest",
             "is_anchor AND shift = 0 AS is_anchor",
@@ -74,7 +71,13 @@ def candidate_buckets(texts: DataFrame, max_edits: int, crowd: int = CROWD) -> D
         settled.append(useful.where(f"NOT ({crowded})"))
         if useful.where(crowded).isEmpty():
             return union_all(settled)
-        rows = _cut(useful.where(crowded), max_edits)
+        rows = _cut(useful.where(crowded).drop("anchors"), max_edits)
+
+
+def _letter_set(text: str) -> Column:
+    """The characters of a text as bits. An edit sets at most one of them and clears at most one."""
+    bit = "shiftleft(1L, ascii(letter) % 64)"
+    return F.expr(f"aggregate(split({text}, ''), 0L, (bits, letter) -> bits | {bit})")
 
 
 def close_pairs(texts: DataFrame, max_edits: int, crowd: int = CROWD) -> DataFrame:
@@ -83,18 +86,24 @@ def close_pairs(texts: DataFrame, max_edits: int, crowd: int = CROWD) -> DataFra
     ``texts`` has the columns ``id``, ``block`` and ``text``, none of them null. Equal texts cannot
     be cut apart, so pass each text once per block.
     """
-    members = candidate_buckets(texts.select("id", "block", "text"), max_edits, crowd)
+    described = texts.select("id", "block", "text", _letter_set("text").alias("letters"))
+    members = candidate_buckets(described, max_edits, crowd)
     anchors = members.where("is_anchor").selectExpr(
-        "bucket", "block", "id AS anchor_id", "text AS anchor_text"
+        "bucket", "block", "id AS anchor_id", "text AS anchor_text", "letters AS anchor_letters"
+    )
+    everyone = members.select("bucket", "is_anchor", *described.columns)
+    # Two anchors meet twice, and most other candidates differ in too many letters. Testing both
+    # inside the expression makes sure that the costly distance comes last.
+    promising = F.expr(
+        "if(is_anchor, id > anchor_id, id != anchor_id)"
+        f" AND bit_count(letters ^ anchor_letters) <= {2 * max_edits}"
     )
-    visitors = members.select("bucket", "block", "id", "text")
     return (
-        product_join(anchors, visitors, ["bucket", "block"])
-        .where("id != anchor_id")
+        product_join(anchors, everyone, ["bucket", "block"])
         .select(
             F.least("id", "anchor_id").alias("id_a"),
             F.greatest("id", "anchor_id").alias("id_b"),
-            F.levenshtein("text", "anchor_text", max_edits).alias("distance"),
+            F.when(promising, F.levenshtein("text", "anchor_text", max_edits)).alias("distance"),
         )
         .where("distance >= 0")
         .distinct()

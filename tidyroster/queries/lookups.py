@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidyroster.operators import profiles
-from tidyroster.queries.defaults import DIVISION, USER_ID
+from tidyroster.queries.defaults import DIVISION, USER_ID, database_name, output_folder
+from tidyroster.sources.keyed_layout import Layout, write_keyed
 from tidyroster.sources.parquet import load_tables, read_tables
 
 
@@ -22,6 +24,20 @@ def user_profile_lookup_correlated(
     return profiles.user_profiles_correlated(own_rows)
 
 
+def stored_profile_lookup(
+    spark: SparkSession,
+    folder: str,
+    user_id: int = USER_ID,
+    output: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Store all profiles as the keyed table ``user_profiles``, where a lookup needs no join."""
+    tables = {"user_profiles": user_profiles_all(spark, folder)}
+    layouts = {"user_profiles": Layout("id")}
+    stored = write_keyed(tables, layouts, database_name(database), output_folder(spark, output))
+    return stored["user_profiles"].where(F.col("id") == user_id)
+
+
 def user_profiles_all(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's profile with email and counts, for each pair of their roles and divisions."""
     return profiles.user_profiles(load_tables(spark, folder))

@@ -11,22 +11,33 @@ bucket in one task when it groups or joins on the bucket key, and a hot user's b
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyroster.model import CHILD_TABLES, TABLE_NAMES, AccountTables
+from tidyroster.model import AccountTables
 from tidyroster.sources.catalog import create_database, replace_table, sql_name
 from tidyroster.sources.files import join_path
 from tidyroster.sources.sizes import input_bytes
 from tidyroster.threads import for_each
 
-BUCKET_KEYS = {"auth": "id", "users": "id", **dict.fromkeys(CHILD_TABLES, "user_id")}
-FILTERED_KEYS = {
-    "auth": ("email",),
-    "users": ("auth_id", "username"),
-    "user_divisions": ("division_name",),
+
+class Layout(NamedTuple):
+    """The ``key`` that a table is bucketed on, and the ``filtered`` columns with bloom filters."""
+
+    key: str
+    filtered: Sequence[str] = ()
+
+
+ACCOUNT_LAYOUTS = {
+    "auth": Layout("id", ["email"]),
+    "users": Layout("id", ["auth_id", "username"]),
+    "user_roles": Layout("user_id"),
+    "user_divisions": Layout("user_id", ["division_name"]),
+    "user_logs": Layout("user_id"),
 }
 
 _BUCKET_BYTES = 2**30
@@ -39,41 +50,53 @@ _BLOOM_OPTIONS = {
 }
 
 
-def bucket_count(tables: AccountTables) -> int:
+def _bucket_count(tables: Iterable[DataFrame]) -> int:
     """A power of two that leaves about a gigabyte in each bucket of the largest table."""
-    largest = max(input_bytes(rows) for rows in tables.by_name().values())
+    largest = max(map(input_bytes, tables))
     needed = min(_MOST_BUCKETS, max(_FEWEST_BUCKETS, largest / _BUCKET_BYTES))
     return 2 ** math.ceil(math.log2(needed))
 
 
-def _write(table: str, rows: DataFrame, name: str, path: str, buckets: int) -> None:
-    key = BUCKET_KEYS[table]
-    filters = {
-        f"parquet.bloom.filter.enabled#{column}": "true" for column in FILTERED_KEYS.get(table, ())
-    }
+def _write(rows: DataFrame, layout: Layout, name: str, path: str, buckets: int) -> None:
     # Ranges give each task a few whole buckets, or a share of one that a hot key has inflated.
-    bucket = F.pmod(F.hash(key), F.lit(buckets))
-    writer = rows.repartitionByRange(bucket, key, "id").write.options(**_BLOOM_OPTIONS, **filters)
-    writer.bucketBy(buckets, key).sortBy(key).saveAsTable(name, "parquet", path=path)
-
-
-def cluster_tables(
-    tables: AccountTables, database: str, location: str, buckets: int | None = None
-) -> AccountTables:
-    """Write the tables under ``location`` in the keyed layout, as catalog tables of ``database``.
-
-    An earlier version of a table goes on serving until all five new ones are written.
+    # The rows of one key are divided by the partition that they come from.
+    bucket = F.pmod(F.hash(layout.key), F.lit(buckets))
+    traced = rows.withColumn("_origin", F.spark_partition_id())
+    arranged = traced.repartitionByRange(bucket, layout.key, "_origin").drop("_origin")
+    filters = {f"parquet.bloom.filter.enabled#{column}": "true" for column in layout.filtered}
+    writer = arranged.write.options(**_BLOOM_OPTIONS, **filters)
+    writer.bucketBy(buckets, layout.key).sortBy(layout.key).saveAsTable(name, "parquet", path=path)
+
+
+def write_keyed(
+    tables: Mapping[str, DataFrame],
+    layouts: Mapping[str, Layout],
+    database: str,
+    location: str,
+    buckets: int | None = None,
+) -> dict[str, DataFrame]:
+    """Write tables under ``location`` in their layouts, as catalog tables of ``database``.
+
+    An earlier version of a table goes on serving until all new ones are written.
     """
-    spark = tables.spark
+    spark = next(iter(tables.values())).sparkSession
     create_database(spark, database, location)
-    buckets = buckets or bucket_count(tables)
+    buckets = buckets or _bucket_count(tables.values())
     version = uuid4().hex
 
     def write(table: str) -> str:
         draft = sql_name(database, f"{table}_{version}")
-        _write(table, tables[table], draft, join_path(location, table, version), buckets)
+        _write(tables[table], layouts[table], draft, join_path(location, table, version), buckets)
         return draft
 
-    for table, draft in for_each(spark, TABLE_NAMES, write).items():
+    for table, draft in for_each(spark, tables, write).items():
         replace_table(spark, sql_name(database, table), draft)
-    return AccountTables.from_reader(lambda table: spark.table(sql_name(database, table)))
+    return {table: spark.table(sql_name(database, table)) for table in tables}
+
+
+def cluster_tables(
+    tables: AccountTables, database: str, location: str, buckets: int | None = None
+) -> AccountTables:
+    """``write_keyed`` for the five account tables."""
+    keyed = write_keyed(tables.by_name(), ACCOUNT_LAYOUTS, database, location, buckets)
+    return AccountTables(**keyed)

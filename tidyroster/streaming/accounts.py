@@ -13,9 +13,8 @@ from tidyroster.operators.frames import no_rows
 from tidyroster.operators.skew import spread_join
 from tidyroster.operators.validation import defect_counts
 from tidyroster.plans.profile_changes import newly_invalid
-from tidyroster.sources.scratch import materialize
 from tidyroster.sources.store import Changes, TableStore
-from tidyroster.streaming.batches import Publish, start_stream
+from tidyroster.streaming.batches import Publish, cached, start_stream
 
 QUALITY_COUNTERS = "quality_counters"
 APPLIED_CHANGES = "applied_profile_changes"
@@ -49,9 +48,11 @@ def keep_oldest_credentials(
         arrived = cleaning.usable_credentials(batch).withColumn("is_stored", F.lit(False))
         stored = store.read("auth").withColumn("is_stored", F.lit(True))
         rivals = spread_join(stored, arrived.select("email").distinct(), ["email"], "left_semi")
-        judged = materialize(cleaning.mark_newer_duplicates(rivals.unionByName(arrived), ["email"]))
-        kept = judged.where("NOT is_stored AND NOT is_newer").select(auth.columns)
-        publish(upsert={"auth": Changes("id", kept, judged.where("is_stored AND is_newer"))})
+        contest = cleaning.mark_newer_duplicates(rivals.unionByName(arrived), ["email"])
+        with cached(contest) as judged:
+            kept = judged.where("NOT is_stored AND NOT is_newer").select(auth.columns)
+            withdrawn = judged.where("is_stored AND is_newer")
+            publish(upsert={"auth": Changes("id", kept, withdrawn)})
 
     store.create_missing({"auth": no_rows(auth)})
     return start_stream(auth, store, "auth", apply, interval=interval)
@@ -71,10 +72,13 @@ def upsert_profiles(
         applied = store.read(APPLIED_CHANGES).select("id", changes.precedence().alias("applied"))
         is_newer = F.isnull("applied") | (changes.precedence() > F.col("applied"))
         candidates = changes.effective_changes(store.read("users"), batch)
-        effective = materialize(candidates.join(applied, "id", "left").where(is_newer))
-        profiles = Changes("id", changes.written_users(effective), changes.deleted_users(effective))
-        upserts = {"users": profiles, APPLIED_CHANGES: Changes("id", effective.select(*remembered))}
-        publish(append=newly_invalid(store, batch), upsert=upserts)
+        with cached(candidates.join(applied, "id", "left").where(is_newer)) as effective:
+            written, deleted = changes.written_users(effective), changes.deleted_users(effective)
+            upserts = {
+                "users": Changes("id", written, deleted),
+                APPLIED_CHANGES: Changes("id", effective.select(*remembered)),
+            }
+            publish(append=newly_invalid(store, batch), upsert=upserts)
 
     nothing_applied = no_rows(changes.valid_changes(feed).select(*remembered))
     store.create_missing({"users": users, APPLIED_CHANGES: nothing_applied})

@@ -8,7 +8,8 @@ No stream here uses a watermark: an entry has to count however late it is.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,15 @@ from tidyroster.sources.store import TableStore
 Publish = Callable[..., None]
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for several uses in one batch. Spark recomputes what a lost executor held."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def start_stream(
     stream: DataFrame,
     store: TableStore,

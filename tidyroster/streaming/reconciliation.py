@@ -14,9 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidyroster.operators.activity import activity_slots, near_activity
 from tidyroster.operators.cleaning import tidy_label
 from tidyroster.operators.frames import no_rows
-from tidyroster.sources.scratch import materialize
 from tidyroster.sources.store import Changes, TableStore
-from tidyroster.streaming.batches import Publish, start_stream
+from tidyroster.streaming.batches import Publish, cached, start_stream
 
 UNLOGGED_UPDATES = "unlogged_updates"
 LOGGED_SLOTS = "profile_update_slots"
@@ -39,16 +38,16 @@ def flag_unlogged_updates(
         return near_activity(candidates, "updated_at", "change_id", slots, TOLERANCE)
 
     def apply(batch: DataFrame, publish: Publish) -> None:
-        arrived = materialize(batch)
-        new_slots = activity_slots(arrived, TOLERANCE)
-        new_updates = arrived.where("change_id IS NOT NULL").select(updates.columns).distinct()
-        all_slots = store.read(LOGGED_SLOTS).unionByName(new_slots)
-        flagged = new_updates.join(logged(new_updates, all_slots), "change_id", "left_anti")
-        cleared = logged(store.read(UNLOGGED_UPDATES), new_slots)
-        publish(
-            append={LOGGED_SLOTS: new_slots},
-            upsert={UNLOGGED_UPDATES: Changes("change_id", flagged, cleared)},
-        )
+        with cached(batch) as arrived:
+            new_slots = activity_slots(arrived, TOLERANCE)
+            new_updates = arrived.where("change_id IS NOT NULL").select(updates.columns).distinct()
+            all_slots = store.read(LOGGED_SLOTS).unionByName(new_slots)
+            flagged = new_updates.join(logged(new_updates, all_slots), "change_id", "left_anti")
+            cleared = logged(store.read(UNLOGGED_UPDATES), new_slots)
+            publish(
+                append={LOGGED_SLOTS: new_slots},
+                upsert={UNLOGGED_UPDATES: Changes("change_id", flagged, cleared)},
+            )
 
     no_slots = activity_slots(no_rows(entries), TOLERANCE)
     store.create_missing({UNLOGGED_UPDATES: no_rows(updates), LOGGED_SLOTS: no_slots})
