@@ -143,6 +143,11 @@ def test_relinked_users_all_have_a_cleaned_credential(run, raw, store, awkward_e
     assert profiling.orphan_users(store.read("users"), cleaning.clean_auth(raw.auth)).isEmpty()
 
 
+def test_default_roles_are_granted_once(run):
+    granted = bag(run(duplicates.grant_default_roles))
+    assert bag(run(duplicates.grant_default_roles)) == granted
+
+
 def test_merging_accounts_loses_no_child_row(run, raw, store):
     accounts = run(duplicates.merge_duplicate_accounts)
     survivors = dict(bag(store.read("merged_ids")).keys())

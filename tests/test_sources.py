@@ -80,6 +80,8 @@ def test_keyed_tables_keep_all_rows_and_prune_buckets(
 
     assert all(bag(keyed[table]) == bag(raw[table]) for table in TABLE_NAMES)
     assert first_version.items() <= files_under(tmp_path).items()
+    details = spark.sql(f"DESCRIBE EXTENDED {database}.user_logs").where("col_name = 'Statistics'")
+    assert "900 rows" in details.first().data_type
     tasks = keyed.user_logs.where("user_id = 1001")._jdf.queryExecution().toRdd().partitions()
     opened = sum(len(task.files()) for task in tasks)
     assert 0 < opened <= len(keyed.user_logs.inputFiles()) - 7

@@ -77,6 +77,10 @@ def test_a_release_file_is_never_replaced(store):
     assert store.folder.read_text("release.json") == "first"
 
 
+def test_a_relative_location_is_made_absolute(spark):
+    assert TableStore(spark, "not/created").folder.location == f"file:{Path.cwd()}/not/created"
+
+
 def test_a_lost_file_is_noticed(spark, store):
     part = store.write("table", pairs(spark, (1, "a")))
     assert store.is_intact(part)

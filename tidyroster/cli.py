@@ -175,4 +175,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tidyroster").setLevel(logging.INFO)
-    args.run(build_session(), args).show(args.show, truncate=80)
+    result = args.run(build_session(), args)
+    result.orderBy(result.columns).show(args.show, truncate=80)

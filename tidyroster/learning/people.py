@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyroster.learning.logistic import LogisticModel
@@ -58,26 +58,37 @@ def _shared_values(profiles: DataFrame, population: int) -> DataFrame:
     return shared.groupBy("id").agg(*columns)
 
 
+def _rules(sets: set[frozenset[str]]) -> Column:
+    """Each set as two bit masks: its ``used`` fields, and the ``spare`` ones among them.
+
+    A field is spare if the set is still convincing without it.
+    """
+
+    def masks(fields: frozenset[str]) -> str:
+        used = sum(_BITS[field] for field in fields)
+        spare = sum(_BITS[field] for field in fields if fields - {field} in sets)
+        return f"struct({used} AS used, {spare} AS spare)"
+
+    return F.expr(f"array({', '.join(sorted(map(masks, sets)))})")
+
+
 def _filings(shared: DataFrame, sets: set[frozenset[str]], least_rarity: float) -> DataFrame:
     """One row for each account and smallest passing set, with the fields outside it as null."""
 
-    def rule(fields: frozenset[str]) -> str:
-        spare = (field for field in fields if fields - {field} in sets)
-        return f"struct({sum(map(_BITS.get, fields))}, {sum(map(_BITS.get, spare))})"
-
-    def among(mask: str, field: str, value: str, otherwise: str) -> str:
-        return f"if({mask} & {_BITS[field]} > 0, {value}, {otherwise})"
+    def has(mask: str, field: str) -> Column:
+        return F.col(mask).bitwiseAND(_BITS[field]) > 0
 
-    # A rule is two bit masks: its fields, and those that the matcher could do without.
-    rules = ", ".join(sorted(map(rule, sets)))
-    rarity = " + ".join(among("used", field, f"{field}_rarity", "0") for field in FIELDS)
-    spare = ", ".join(among("spare", field, f"{field}_rarity", "NULL") for field in FIELDS)
+    rarities = {field: F.col(f"{field}_rarity") for field in FIELDS}
+    attainable = sum(F.coalesce(rarity, F.lit(0)) for rarity in rarities.values())
+    # This is null, and fails every test, if the account lacks one of the used fields.
+    attained = sum(F.when(has("used", field), rarities[field]).otherwise(0) for field in FIELDS)
+    weakest_spare = F.least(*(F.when(has("spare", field), rarities[field]) for field in FIELDS))
+    could_be_smaller = F.coalesce(attained - weakest_spare >= least_rarity, F.lit(False))
     return (
-        shared.selectExpr("*", f"inline(array({rules})) AS (used, spare)")
-        .selectExpr("*", f"{rarity} - {least_rarity}D AS surplus", f"least({spare}) AS weakest")
-        .where("surplus >= 0 AND (weakest IS NULL OR weakest > surplus)")
-        .selectExpr("id", *(among("used", field, field, "NULL") for field in FIELDS))
-        .toDF("id", *FIELDS)
+        shared.where(attainable >= least_rarity)
+        .select("*", F.inline(_rules(sets)))
+        .where((attained >= least_rarity) & ~could_be_smaller)
+        .select("id", *(F.when(has("used", field), F.col(field)).alias(field) for field in FIELDS))
     )
 
 

@@ -1,7 +1,7 @@
 """The cleaning steps, and the pass that applies them to all five tables.
 
-Each step returns its first argument's table with the schema unchanged. Order matters, and a pass is
-not idempotent: users are checked against credentials *before* duplicate credentials go, so a pass
+Each step returns the table that it is given, with the schema unchanged. Order matters, and a pass
+is not idempotent: users are checked against credentials *before* duplicate credentials go, so it
 can leave users without one. ``plans.stable_cleaning`` and ``operators.repairs`` deal with those.
 
     auth      normalise > drop malformed > keep oldest

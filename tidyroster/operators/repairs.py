@@ -1,17 +1,22 @@
-"""Repairs that keep what plain cleaning would strand or delete."""
+"""Repairs that keep what plain cleaning would strand or delete, or fill what it leaves empty."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyroster.functions.text import fold, is_blank
 from tidyroster.operators import cleaning
+from tidyroster.operators.inserts import append_with_defaults
 from tidyroster.operators.skew import over_group, spread_join
 
 # The details that a merged account takes from the oldest member who has them.
 MERGED_FIELDS = ("full_name", "birth_date", "address", "phone_number")
 
+DEFAULT_ROLE = "user"
+
 
 def _seniority() -> Column:
     """Orders rows from oldest to newest, those without a time last, ties by id."""
@@ -74,3 +79,13 @@ def repoint(rows: DataFrame, merges: DataFrame) -> DataFrame:
     """A child table with the rows of merged users handed to their survivor."""
     moved = spread_join(rows, merges.withColumnRenamed("id", "user_id"), ["user_id"], "left")
     return moved.withColumn("user_id", F.coalesce("survivor_id", "user_id")).select(rows.columns)
+
+
+def grant_default_roles(
+    users: DataFrame, roles: DataFrame, now: datetime | None = None
+) -> DataFrame:
+    """``roles`` with a new grant of ``DEFAULT_ROLE`` for each user without a usable role."""
+    holders = cleaning.labelled_rows("user_roles", roles).select("user_id").distinct()
+    lacking = users.selectExpr("id AS user_id").join(holders, "user_id", "left_anti")
+    grants = lacking.withColumn("role", F.lit(DEFAULT_ROLE))
+    return append_with_defaults(roles, grants, "user_id", now)

@@ -14,8 +14,8 @@ from tidyroster import model
 from tidyroster.functions import json_values
 from tidyroster.functions.labels import first_label
 from tidyroster.functions.strict import strict_cast
-from tidyroster.functions.times import time_literal
 from tidyroster.operators.first_come import first_come_winners
+from tidyroster.operators.inserts import TIME_COLUMNS, fill_omitted, insert_time, last_id
 from tidyroster.operators.ordered import number_rows
 from tidyroster.operators.skew import spread_join
 from tidyroster.sources.scratch import materialize
@@ -31,7 +31,6 @@ PAYLOAD_FIELDS = {
     "created_at": TimestampNTZType(),
     "updated_at": TimestampNTZType(),
 }
-_DEFAULTED = ("created_at", "updated_at")
 
 
 def parse_requests(signups: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -41,7 +40,6 @@ def parse_requests(signups: DataFrame, now: datetime | None = None) -> DataFrame
     its fields also fit their types. An omitted time becomes ``now``, by default the current time;
     an explicit null stays null.
     """
-    clock = F.localtimestamp() if now is None else time_literal(now)
     requests = signups.dropDuplicates(["request_id"])
     opened = requests.withColumn("members", json_values.members(json_values.parse_value("payload")))
     sent = opened.select(
@@ -52,8 +50,8 @@ def parse_requests(signups: DataFrame, now: datetime | None = None) -> DataFrame
 
     def typed(field: str) -> Column:
         value = strict_cast(json_values.as_string(F.col(f"sent_{field}")), PAYLOAD_FIELDS[field])
-        if field in _DEFAULTED:
-            return F.when(F.isnull(f"sent_{field}"), clock).otherwise(value)
+        if field in TIME_COLUMNS:
+            return F.when(F.isnull(f"sent_{field}"), insert_time(now)).otherwise(value)
         return value
 
     def fits(field: str) -> Column:
@@ -107,28 +105,17 @@ def judge_requests(requests: DataFrame, auth: DataFrame, users: DataFrame) -> Da
     )
 
 
-def _last_id(rows: DataFrame) -> Column:
-    return rows.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-
-
 def assign_ids(requests: DataFrame, auth: DataFrame, users: DataFrame) -> DataFrame:
     """Add ``user_id`` and ``auth_id``, continuing both tables' ids in ``request_id`` order."""
     place = F.col("place")
-    ids = {"user_id": _last_id(users) + place, "auth_id": _last_id(auth) + place}
+    ids = {"user_id": last_id(users) + place, "auth_id": last_id(auth) + place}
     return number_rows(requests, "request_id", "place").withColumns(ids).drop("place")
 
 
 def account_rows(numbered: DataFrame) -> dict[str, DataFrame]:
     """The ``auth`` and ``users`` rows for requests with ids; what no payload sets is null."""
-
-    def rows_for(table: str, id_column: str) -> DataFrame:
-        schema = model.SCHEMAS[table]
-        given = numbered.withColumn("id", F.col(id_column))
-        unset = {
-            column.name: F.lit(None).cast(column.dataType)
-            for column in schema
-            if column.name not in given.columns
-        }
-        return given.withColumns(unset).select(schema.names)
-
-    return {"auth": rows_for("auth", "auth_id"), "users": rows_for("users", "user_id")}
+    id_columns = {"auth": "auth_id", "users": "user_id"}
+    return {
+        table: fill_omitted(numbered.withColumn("id", F.col(column)), model.SCHEMAS[table])
+        for table, column in id_columns.items()
+    }

@@ -1,15 +1,15 @@
-"""Finding and repairing accounts that belong together."""
+"""Finding accounts that belong together, and repairing accounts."""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyroster.model import CHILD_TABLES
-from tidyroster.operators import identity
+from tidyroster.operators import identity, repairs
 from tidyroster.plans import account_repairs
-from tidyroster.queries.defaults import TODAY, output_store
+from tidyroster.queries.defaults import NOW, TODAY, output_store
 from tidyroster.sources.parquet import read_table, read_tables
 
 
@@ -21,6 +21,17 @@ def relink_stranded_users(
     return account_repairs.relink_stranded_users(output_store(spark, output), users, auth, today)
 
 
+def grant_default_roles(
+    spark: SparkSession, folder: str, output: str | None = None, now: datetime = NOW
+) -> DataFrame:
+    """Publish the role grants with a new, numbered and dated one for each user who has none."""
+    users, roles = read_tables(spark, folder, "users", "user_roles")
+    store = output_store(spark, output)
+    granted = repairs.grant_default_roles(users, store.read_or("user_roles", roles), now)
+    store.publish({"user_roles": granted})
+    return store.read("user_roles")
+
+
 def merge_duplicate_accounts(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:

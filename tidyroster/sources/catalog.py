@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from tidyroster.sources.files import Folder
+
 
 def sql_name(*parts: str) -> str:
     """A qualified SQL identifier, quoted so that any text is safe in it."""
@@ -25,7 +27,7 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
     if location is None:
         spark.sql(statement)
     else:
-        spark.sql(f"{statement} LOCATION :location", args={"location": location})
+        spark.sql(f"{statement} LOCATION :path", args={"path": Folder(spark, location).location})
     return spark.catalog.getDatabase(sql_name(database)).locationUri
 
 

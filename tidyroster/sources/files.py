@@ -15,10 +15,12 @@ class Folder:
     """A folder on shared storage. Its methods take names relative to it."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.location = str(location)
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._path_class(self.location).getFileSystem(settings)
+        given = self._path_class(str(location))
+        self._files = given.getFileSystem(settings)
+        # Spark's catalog would take a relative path as relative to its warehouse.
+        self.location = self._files.makeQualified(given).toString()
 
     def path(self, name: str) -> str:
         return join_path(self.location, name)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidyroster.model import AccountTables
 from tidyroster.sources.catalog import create_database, replace_table, sql_name
-from tidyroster.sources.files import join_path
+from tidyroster.sources.files import Folder
 from tidyroster.sources.sizes import input_bytes
 from tidyroster.threads import for_each
 
@@ -77,16 +77,18 @@ def write_keyed(
 ) -> dict[str, DataFrame]:
     """Write tables under ``location`` in their layouts, as catalog tables of ``database``.
 
-    An earlier version of a table goes on serving until all new ones are written.
+    The catalog learns their sizes, for planning joins. An earlier version of a table goes on
+    serving until all new ones are written.
     """
     spark = next(iter(tables.values())).sparkSession
     create_database(spark, database, location)
     buckets = buckets or _bucket_count(tables.values())
-    version = uuid4().hex
+    folder, version = Folder(spark, location), uuid4().hex
 
     def write(table: str) -> str:
         draft = sql_name(database, f"{table}_{version}")
-        _write(tables[table], layouts[table], draft, join_path(location, table, version), buckets)
+        _write(tables[table], layouts[table], draft, folder.path(f"{table}/{version}"), buckets)
+        spark.sql(f"ANALYZE TABLE {draft} COMPUTE STATISTICS")
         return draft
 
     for table, draft in for_each(spark, tables, write).items():
