@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from hypothesis import HealthCheck, settings
@@ -13,6 +14,7 @@ from pyspark.sql import SparkSession
 from tests.awkward_rows import awkward_tables
 from tests.support import SPREAD_SETTINGS, session_with, write_export
 from tidyroster import TableStore, build_session
+from tidyroster.sources.jdbc import Database
 
 # Each example is a Spark job over a whole list of values, so a few examples go a long way.
 settings.register_profile(
@@ -81,3 +83,16 @@ def empty_export(make_export: Callable[..., str]) -> str:
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def database(spark: SparkSession) -> Database:
+    """A new Derby database inside the session's own JVM, which writes no log file."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    return Database(f"jdbc:derby:memory:{uuid4().hex};create=true", connections=4)
+
+
+@pytest.fixture
+def catalog_db() -> str:
+    """The name of a catalog database that does not exist yet."""
+    return f"test_{uuid4().hex}"

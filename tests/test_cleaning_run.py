@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
-from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,7 +31,7 @@ def assert_same_rows(tables, others):
         assert bag(tables[table]) == bag(others[table]), table
 
 
-def test_a_failed_run_publishes_nothing_and_resumes(spark, raw, store, awkward_export):
+def test_a_failed_run_publishes_nothing_and_resumes(spark, raw, store, awkward_export, catalog_db):
     backups.backup_tables(raw, store)
     first_backups = files_under(store.folder.location)
     failing = F.when(F.col("id") > 900, F.raise_error("made-up failure")).otherwise(F.col("action"))
@@ -41,23 +40,22 @@ def test_a_failed_run_publishes_nothing_and_resumes(spark, raw, store, awkward_e
         CleaningRun(damaged, store, TODAY).clean()
     assert not set(TABLE_NAMES) & set(store.names())
 
-    database = f"test_{uuid4().hex}"
     resumed = CleaningRun(raw, TableStore(spark, store.folder.location), TODAY)
-    analysis = bag(resumed.clean_and_serve(database))
+    analysis = bag(resumed.clean_and_serve(catalog_db))
     assert [resumed.written_in_attempt(table) for table in TABLE_NAMES] == [1, 1, 1, 1, 2]
     assert first_backups.items() <= files_under(store.folder.location).items()
     for table, statement in CLEANED.items():
         assert bag(store.read(table)) == expected(awkward_export, statement)
-        assert bag(spark.table(f"{database}.{table}")) == expected(awkward_export, statement)
+        assert bag(spark.table(f"{catalog_db}.{table}")) == expected(awkward_export, statement)
     for stage, report in [("before", "orphan_users"), ("after", "final_quality_report")]:
         assert bag(resumed.report(stage, report)) == expected(awkward_export, report)
     assert store.read("statistics/columns").count() == 29
-    for monitor in ("data_quality_monitor", f"{database}.data_quality_monitor"):
+    for monitor in ("data_quality_monitor", f"{catalog_db}.data_quality_monitor"):
         assert spark.table(monitor).first().total_rows == store.read("users").count()
     assert spark.sql("SELECT * FROM validate_user_data()").count() == 3
 
     finished = files_under(store.folder.location)
-    assert bag(CleaningRun(raw, store, TODAY).clean_and_serve(database)) == analysis
+    assert bag(CleaningRun(raw, store, TODAY).clean_and_serve(catalog_db)) == analysis
     assert files_under(store.folder.location) == finished
 
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 import pytest
 from pyspark.errors import AnalysisException
 
 from tests.support import bag, expected, expected_rows, files_under
+from tidyroster import load_tables
 from tidyroster.cli import main
 
 
@@ -32,9 +31,8 @@ def test_read_only_commands_report_findings_and_change_nothing(command, awkward_
     assert files_under(awkward_export) == untouched
 
 
-def test_clean_then_report_then_restore(command, awkward_export, tmp_path):
-    database = f"test_{uuid4().hex}"
-    printed = command("clean", awkward_export, tmp_path, "--database", database)
+def test_clean_then_report_then_restore(command, awkward_export, tmp_path, catalog_db):
+    printed = command("clean", awkward_export, tmp_path, "--database", catalog_db)
     survivors = str(expected(awkward_export, "clean_users").total())
     assert ["after", "table_rows", "users", survivors] in printed
     assert command("report", tmp_path)[0][1] == survivors
@@ -42,10 +40,28 @@ def test_clean_then_report_then_restore(command, awkward_export, tmp_path):
     assert command("report", tmp_path)[0][1] == "131"
 
 
-def test_setup_loads_a_database(spark, command, awkward_export):
-    database = f"test_{uuid4().hex}"
-    assert ["users", "131"] in command("setup", awkward_export, database)
-    assert spark.table(f"{database}.user_logs").count() == 900
+def test_setup_loads_a_database(spark, command, awkward_export, catalog_db):
+    assert ["users", "131"] in command("setup", awkward_export, catalog_db)
+    assert spark.table(f"{catalog_db}.user_logs").count() == 900
+
+
+def test_a_relational_database_is_exported_and_cleaned(
+    spark, command, awkward_export, database, tmp_path
+):
+    for table, rows in load_tables(spark, awkward_export).by_name().items():
+        database.load(rows, table)
+    assert ["users", "131"] in command("export", database.url, tmp_path)
+    assert command("analyze", tmp_path) == command("analyze", awkward_export)
+    survivors = str(expected(awkward_export, "clean_users").total())
+    assert command("clean-database", database.url)[-1][:3] == ["users", "131", survivors]
+
+
+def test_log_files_are_ingested(spark, command, empty_export, store, tmp_path):
+    store.publish(load_tables(spark, empty_export).by_name())
+    (tmp_path / "logs.csv").write_text("id,user_id,action,created_at\n7,1,first,\n7,1,second,\n")
+    outcomes = command("ingest", tmp_path / "logs.csv", store.folder.location)
+    assert outcomes == [["inserted", "1"], ["malformed", "1"], ["repeated", "1"]]
+    assert bag(store.read("user_logs")) == {(7, 1, "first", None): 1}
 
 
 def test_a_query_takes_parameters_and_saves_its_result(spark, command, awkward_export, tmp_path):

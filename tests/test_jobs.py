@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from tests import brute_force
-from tests.support import CLEANED, bag, expected, files_under, write_rows
+from tests.support import CLEANED, bag, expected, files_under, session_with, write_rows
 from tidyroster import load_tables
 from tidyroster.model import CHILD_TABLES, SCHEMAS, TABLE_NAMES
 from tidyroster.operators import changes, cleaning, profiling
@@ -76,6 +76,16 @@ def test_log_lines_are_loaded_once(run, raw, store):
     assert contents(store) == stored
 
 
+def test_lines_of_split_files_are_numbered_in_order(spark, tmp_path):
+    lines = [(f"logs_{n // 200}.csv", f"{n},1,résumé," if n % 7 else "") for n in range(600)]
+    for file_name, text in lines:
+        with (tmp_path / file_name).open("a", encoding="utf-8") as file:
+            print(text, file=file)
+    small_splits = session_with(spark, {"spark.sql.files.maxPartitionBytes": "700"})
+    numbered = [(number, *line) for number, line in enumerate(lines, 1)]
+    assert bag(log_loads.read_log_files(small_splits, str(tmp_path))) == bag(numbered)
+
+
 def test_replaying_profile_changes_changes_nothing(run, store):
     run(feeds.merge_profile_updates)
     stored = contents(store)

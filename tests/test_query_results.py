@@ -49,7 +49,7 @@ def results(request, spark, export, export_name):
 
     cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
     selected = [case["name"] for case in cases if case.get("export_name") == export_name]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(run, name) for name in selected}
     pool.shutdown(cancel_futures=True)
 

@@ -22,11 +22,6 @@ from tidyroster.sources.parquet import SchemaMismatch, load_checked_tables
 HOSTILE_TEXT = st.none() | st.text('\\nrb0N",# \t\n\r\0\x01﻿ é😀', max_size=6) | st.text()
 
 
-@pytest.fixture
-def database():
-    return f"test_{uuid4().hex}"
-
-
 def test_missing_and_mistyped_columns_are_refused(spark, make_export):
     export = make_export()
     pq.write_table(pa.table({"id": ["1"], "role": ["user"]}), f"{export}/user_roles.parquet")
@@ -60,36 +55,36 @@ def test_a_csv_record_that_does_not_fit_fails_the_read(spark, tmp_path, content)
         read_csv(spark, str(tmp_path), SCHEMAS["user_roles"]).select("user_id").collect()
 
 
-def test_setup_spares_existing_tables(spark, awkward_export, empty_export, database, tmp_path):
-    create_tables(spark, awkward_export, database, str(tmp_path))
+def test_setup_spares_existing_tables(spark, awkward_export, empty_export, catalog_db, tmp_path):
+    create_tables(spark, awkward_export, catalog_db, str(tmp_path))
     written = files_under(tmp_path)
     # A catalog that has forgotten a table gets it back from the files already loaded.
-    spark.sql(f"DROP TABLE {database}.users")
-    tables, raw = create_tables(spark, empty_export, database), load_tables(spark, awkward_export)
+    spark.sql(f"DROP TABLE {catalog_db}.users")
+    tables, raw = create_tables(spark, empty_export, catalog_db), load_tables(spark, awkward_export)
     assert files_under(tmp_path) == written
     assert all(bag(tables[table]) == bag(raw[table]) for table in TABLE_NAMES)
 
 
 def test_keyed_tables_keep_all_rows_and_prune_buckets(
-    spark, awkward_export, empty_export, database, tmp_path
+    spark, awkward_export, empty_export, catalog_db, tmp_path
 ):
-    cluster_tables(load_tables(spark, empty_export), database, str(tmp_path))
+    cluster_tables(load_tables(spark, empty_export), catalog_db, str(tmp_path))
     first_version = files_under(tmp_path)
     raw = load_tables(spark, awkward_export)
-    keyed = cluster_tables(raw, database, str(tmp_path), buckets=8)
+    keyed = cluster_tables(raw, catalog_db, str(tmp_path), buckets=8)
 
     assert all(bag(keyed[table]) == bag(raw[table]) for table in TABLE_NAMES)
     assert first_version.items() <= files_under(tmp_path).items()
-    details = spark.sql(f"DESCRIBE EXTENDED {database}.user_logs").where("col_name = 'Statistics'")
-    assert "900 rows" in details.first().data_type
+    details = spark.sql(f"DESCRIBE EXTENDED {catalog_db}.user_logs")
+    assert "900 rows" in details.where("col_name = 'Statistics'").first().data_type
     tasks = keyed.user_logs.where("user_id = 1001")._jdf.queryExecution().toRdd().partitions()
     opened = sum(len(task.files()) for task in tasks)
     assert 0 < opened <= len(keyed.user_logs.inputFiles()) - 7
 
 
-def test_a_managed_table_is_never_replaced(spark, empty_export, database, tmp_path):
-    spark.sql(f"CREATE DATABASE {database}")
-    spark.range(3).write.saveAsTable(f"{database}.auth")
+def test_a_managed_table_is_never_replaced(spark, empty_export, catalog_db, tmp_path):
+    spark.sql(f"CREATE DATABASE {catalog_db}")
+    spark.range(3).write.saveAsTable(f"{catalog_db}.auth")
     with pytest.raises(ValueError, match="not an external table"):
-        cluster_tables(load_tables(spark, empty_export), database, str(tmp_path))
-    assert spark.table(f"{database}.auth").count() == 3
+        cluster_tables(load_tables(spark, empty_export), catalog_db, str(tmp_path))
+    assert spark.table(f"{catalog_db}.auth").count() == 3

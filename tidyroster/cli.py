@@ -20,7 +20,8 @@ from tidyroster.model import AccountTables
 from tidyroster.operators import cleaning, profiling, validation
 from tidyroster.plans.backups import restore_tables
 from tidyroster.plans.cleaning_run import CleaningRun
-from tidyroster.plans.database_cleaning import clean_database
+from tidyroster.plans.database_cleaning import clean_database, export_database
+from tidyroster.plans.log_loads import ingest_log_lines, read_log_files
 from tidyroster.plans.setup import create_tables
 from tidyroster.queries.registry import QUERIES
 from tidyroster.session import build_session
@@ -38,6 +39,7 @@ _QUERY_PARAMETERS = {
     "database": str,
     "user_id": int,
     "division": str,
+    "interval": str,
 }
 
 
@@ -91,11 +93,25 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return touched.groupBy("table_name", "restore_action").count()
 
 
+def _database(args: argparse.Namespace) -> Database:
+    password = os.environ.get(PASSWORD_VARIABLE)
+    return Database(args.url, args.user, password, connections=args.connections)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """copy the tables of a relational database to a new folder, as INPUT for other commands"""
+    return validation.table_sizes(export_database(spark, _database(args), args.folder))
+
+
 def _clean_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """clean the tables of a relational database into other tables beside them"""
-    password = os.environ.get(PASSWORD_VARIABLE)
-    database = Database(args.url, args.user, password, connections=args.connections)
-    return clean_database(spark, database, args.today, args.suffix)
+    return clean_database(spark, _database(args), args.today, args.suffix)
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """add the entries in CSV log files to the published log"""
+    judged = ingest_log_lines(TableStore(spark, args.output), read_log_files(spark, args.files))
+    return judged.groupBy("outcome").count()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -155,11 +171,14 @@ def build_parser() -> argparse.ArgumentParser:
     report.add_argument("--now", type=datetime.fromisoformat, help="the time put on the report")
 
     command("restore", _restore, "output")
+    command("ingest", _ingest, "files", "output")
 
-    database = command("clean-database", _clean_database, "url", dated=True)
-    database.add_argument("--user", help=f"the password is read from ${PASSWORD_VARIABLE}")
-    database.add_argument("--suffix", default="_clean", help="ends the names of the target tables")
-    database.add_argument("--connections", type=int, default=8, help="for each table")
+    export = command("export", _export, "url", "folder")
+    in_database = command("clean-database", _clean_database, "url", dated=True)
+    in_database.add_argument("--suffix", default="_clean", help="ends the target tables' names")
+    for connecting in (export, in_database):
+        connecting.add_argument("--user", help=f"the password is read from ${PASSWORD_VARIABLE}")
+        connecting.add_argument("--connections", type=int, default=8, help="for each table")
 
     query = command("query", _query)
     query.epilog = _query_list()
@@ -172,6 +191,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command and print its result."""
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tidyroster").setLevel(logging.INFO)

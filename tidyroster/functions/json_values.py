@@ -56,6 +56,7 @@ def as_string(value: Column) -> Column:
 
 
 def is_missing_or_null(value: Column) -> Column:
+    """True for an absent member and for the JSON value ``null``."""
     return value.isNull() | (value == "null")
 
 

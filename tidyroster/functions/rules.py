@@ -21,10 +21,12 @@ EARLIEST_BIRTH_DATE = date(1900, 1, 1)
 
 
 def is_email(text: Column | str) -> Column:
+    """Whether the whole text is an email address; upper case passes and padding does not."""
     return F.rlike(text, F.lit(EMAIL_PATTERN))
 
 
 def is_phone(text: Column | str) -> Column:
+    """Whether the whole text is an optional plus sign and 10 to 15 digits."""
     return F.rlike(text, F.lit(PHONE_PATTERN))
 
 
@@ -48,6 +50,7 @@ def phone_characters(text: Column | str) -> Column:
 
 
 def has_enough_digits(text: Column | str) -> Column:
+    """Whether a phone number is long enough for cleaning to keep it."""
     return F.length(digits(text)) >= MIN_PHONE_DIGITS
 
 

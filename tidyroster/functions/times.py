@@ -21,6 +21,7 @@ def time_sql(moment: datetime) -> str:
 
 
 def time_literal(moment: datetime) -> Column:
+    """``moment`` as a wall-clock time; ``lit`` would place it in a time zone."""
     return F.expr(time_sql(moment))
 
 
@@ -39,9 +40,11 @@ def month_label(time: Column | str) -> Column:
 
 
 def to_epoch_micros(time: Column) -> Column:
+    """The microseconds on the wall clock since the start of 1970."""
     seconds = (time - time_literal(_EPOCH)).cast("decimal(19, 6)")
     return (seconds * _MICROS_PER_SECOND).cast("bigint")
 
 
 def from_epoch_micros(micros: Column) -> Column:
+    """The inverse of ``to_epoch_micros``."""
     return time_literal(_EPOCH) + duration(timedelta(microseconds=1)) * micros

@@ -66,6 +66,7 @@ def compare_pairs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def feature(field: str) -> str:
+    """The name of the column, and of the model's weight, for agreement on a field."""
     return f"agrees_on_{field}"
 
 

@@ -67,6 +67,7 @@ def written_users(effective: DataFrame) -> DataFrame:
 
 
 def deleted_users(effective: DataFrame) -> DataFrame:
+    """The ids that effective deletes name, whether or not such users exist."""
     return effective.where("change_type = 'delete'").select("id")
 
 

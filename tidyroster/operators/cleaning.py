@@ -66,6 +66,7 @@ def keep_oldest(
 
 
 def normalize_emails(auth: DataFrame) -> DataFrame:
+    """Trim emails and put them in lower case."""
     return auth.withColumn("email", fold("email"))
 
 
@@ -75,6 +76,7 @@ def drop_invalid_emails(auth: DataFrame) -> DataFrame:
 
 
 def dedupe_emails(auth: DataFrame, *, sample_from: DataFrame | None = None) -> DataFrame:
+    """Keep the oldest credential of each email. Users of the others are not re-pointed."""
     return keep_oldest(auth, ["email"], sample_from=sample_from)
 
 
@@ -92,6 +94,7 @@ def clean_auth(auth: DataFrame) -> DataFrame:
 
 
 def strip_phone_chars(users: DataFrame) -> DataFrame:
+    """Reduce phones to their digits and plus signs."""
     return users.withColumn("phone_number", rules.phone_characters("phone_number"))
 
 
@@ -102,14 +105,17 @@ def null_short_phones(users: DataFrame) -> DataFrame:
 
 
 def normalize_usernames(users: DataFrame) -> DataFrame:
+    """Trim usernames and put them in lower case; inner spaces stay."""
     return users.withColumn("username", fold("username"))
 
 
 def normalize_full_names(users: DataFrame) -> DataFrame:
+    """Tidy the white space in names, and leave their case alone."""
     return users.withColumn("full_name", squeeze("full_name"))
 
 
 def null_invalid_birth_dates(users: DataFrame, today: date) -> DataFrame:
+    """Clear birth dates after ``today`` or before 1900; the user stays."""
     plausible = ~rules.is_bad_birth_date("birth_date", today)
     return users.withColumn("birth_date", F.when(plausible, F.col("birth_date")))
 
@@ -126,6 +132,7 @@ def drop_orphan_users(users: DataFrame, auth: DataFrame) -> DataFrame:
 
 
 def dedupe_usernames(users: DataFrame, *, sample_from: DataFrame | None = None) -> DataFrame:
+    """Keep the oldest user of each username."""
     return keep_oldest(users, ["username"], sample_from=sample_from)
 
 
@@ -134,6 +141,7 @@ def is_incomplete_user() -> Column:
 
 
 def drop_incomplete_users(users: DataFrame) -> DataFrame:
+    """Drop users whose name or username is blank."""
     return users.where(~is_incomplete_user())
 
 
@@ -196,6 +204,7 @@ def prune_child(table: str, rows: DataFrame, survivors: DataFrame) -> DataFrame:
 
 
 def normalize_child(table: str, rows: DataFrame) -> DataFrame:
+    """Replace a child table's label by its ``tidy_label``."""
     return rows.withColumn(LABELS[table], tidy_label(table))
 
 

@@ -24,6 +24,7 @@ def comparable_text(column: str) -> Column:
 
 
 def comparable_username() -> Column:
+    """The username as cleaning leaves it; null if it is blank."""
     return empty_to_null(fold("username"))
 
 

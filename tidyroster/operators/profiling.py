@@ -29,6 +29,7 @@ def _count_holders(emails: DataFrame, name: str) -> DataFrame:
 
 
 def user_row_count(users: DataFrame) -> DataFrame:
+    """``(table_name, total_rows)`` for ``users``."""
     return stack({"users": count_rows(users, "total_rows")})
 
 
@@ -56,6 +57,7 @@ def null_profile_users(users: DataFrame) -> DataFrame:
 
 
 def duplicate_usernames(users: DataFrame) -> DataFrame:
+    """Usernames that several users hold; blank ones count, and null does not."""
     return count_by(users, "username", "duplicate_count").where("duplicate_count > 1")
 
 
@@ -72,21 +74,25 @@ def duplicate_emails(users: DataFrame, auth: DataFrame) -> DataFrame:
 
 
 def invalid_emails(users: DataFrame, auth: DataFrame) -> DataFrame:
+    """``(id, username, email)`` for each user whose credential has a malformed email."""
     malformed = credential_emails(auth).where(rules.is_bad_email("email"))
     holders = users.select("id", "username", "auth_id")
     return spread_join(holders, malformed, ["auth_id"], "inner").drop("auth_id")
 
 
 def invalid_email_count(users: DataFrame, auth: DataFrame) -> DataFrame:
+    """The number of ``invalid_emails``, without listing them."""
     malformed = held_emails(users, auth).where(rules.is_bad_email("email"))
     return _count_holders(malformed, "invalid_emails")
 
 
 def invalid_phones(users: DataFrame) -> DataFrame:
+    """``(id, username, phone_number)`` for each user with a malformed phone, empty included."""
     return users.where(rules.is_bad_phone("phone_number")).select("id", "username", "phone_number")
 
 
 def invalid_birth_dates(users: DataFrame, today: date) -> DataFrame:
+    """``(id, username, birth_date)`` for each user born after ``today`` or before 1900."""
     implausible = rules.is_bad_birth_date("birth_date", today)
     return users.where(implausible).select("id", "username", "birth_date")
 

@@ -51,10 +51,12 @@ def judge_users(users: DataFrame, auth: DataFrame) -> DataFrame:
 
 
 def staying(judged: DataFrame) -> DataFrame:
+    """The judged rows that cleaning keeps."""
     return judged.where("reason IS NULL").drop("reason")
 
 
 def removed(judged: DataFrame) -> DataFrame:
+    """The judged rows that cleaning removes, with their reason."""
     return judged.where("reason IS NOT NULL")
 
 

@@ -60,16 +60,19 @@ def remaining_duplicates(users: DataFrame, auth: DataFrame) -> DataFrame:
 
 
 def email_status_sample(users: DataFrame, auth: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
+    """The users of lowest id whose email is malformed."""
     offenders = profiling.invalid_emails(users, auth)
     return offenders.withColumn("email_status", F.lit("Invalid")).orderBy("id").limit(size)
 
 
 def phone_status_sample(users: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
+    """The users of lowest id whose phone is malformed."""
     offenders = profiling.invalid_phones(users)
     return offenders.withColumn("phone_status", F.lit("Invalid")).orderBy("id").limit(size)
 
 
 def birth_date_status_sample(users: DataFrame, today: date, size: int = SAMPLE_SIZE) -> DataFrame:
+    """The users of lowest id whose birth date is impossible, and on which side."""
     status = F.when(F.col("birth_date") > today, "Future Date").otherwise("Too Old")
     offenders = profiling.invalid_birth_dates(users, today)
     return offenders.withColumn("date_status", status).orderBy("id").limit(size)

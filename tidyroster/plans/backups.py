@@ -37,6 +37,7 @@ def backup_tables(tables: AccountTables, store: TableStore) -> list[str]:
 
 
 def read_backups(store: TableStore) -> AccountTables:
+    """The five snapshots, under the names of the tables that they were taken from."""
     return AccountTables.from_reader(lambda table: store.read(backup_name(table)))
 
 

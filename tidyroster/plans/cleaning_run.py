@@ -70,10 +70,13 @@ class CleaningRun:
         return stack({stage: self.report(stage, "analysis") for stage in stages}, "stage")
 
     def back_up(self) -> None:
+        """Snapshot the raw tables, unless this or an earlier run has done so."""
         if created := backup_tables(self.raw, self.store):
             self.store.commit(notes=self._progress("backups", created))
 
     def report_before(self) -> None:
+        """Store the analysis of the raw tables and all findings in them."""
+
         def reports() -> dict[str, DataFrame]:
             findings = profiling.defect_reports(self.raw.users, self.raw.auth, self.today)
             return {"analysis": _analysis(self.raw), **findings}
@@ -81,6 +84,7 @@ class CleaningRun:
         self._store_once("reports/before", reports)
 
     def clean_parents(self) -> None:
+        """Clean ``auth`` and ``users``; readers do not see them yet."""
         raw = self.raw
 
         def users() -> DataFrame:
@@ -107,6 +111,8 @@ class CleaningRun:
             _log.info("run %s: published the cleaned tables", self.name)
 
     def report_after(self) -> None:
+        """Store the analysis of the cleaned tables and the defects that remain."""
+
         def reports() -> dict[str, DataFrame]:
             tables = self.cleaned()
             return {
@@ -141,6 +147,7 @@ class CleaningRun:
         return AccountTables.from_reader(self._finished_table)
 
     def report(self, stage: str, name: str) -> DataFrame:
+        """The store's newest report of that name from ``before`` or ``after`` cleaning."""
         return self.store.read(f"reports/{stage}/{name}")
 
     def reconciliation(self) -> DataFrame:

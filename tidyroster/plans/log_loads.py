@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tidyroster.functions.times import month_label
 from tidyroster.model import SCHEMAS
 from tidyroster.operators.log_lines import judge_lines, parse_lines
+from tidyroster.operators.ordered import number_rows
 from tidyroster.sources.files import Folder
 from tidyroster.sources.scratch import materialize
 from tidyroster.sources.store import TableStore
@@ -20,6 +21,19 @@ _LOG_COLUMNS = SCHEMAS["user_logs"].names
 _ARCHIVE_SCHEMA = StructType([*SCHEMAS["user_logs"], StructField("log_month", StringType())])
 
 
+def read_log_files(spark: SparkSession, files: str) -> DataFrame:
+    """The lines of a folder or glob of files as ``log_lines``, numbered by path and position."""
+    position = F.struct(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("serial"),
+    )
+    lines = spark.read.text(files).select(
+        position.alias("position"), "_metadata.file_name", F.col("value").alias("line_text")
+    )
+    return number_rows(lines, "position", "line_id").select(SCHEMAS["log_lines"].names)
+
+
 def ingest_log_lines(store: TableStore, lines: DataFrame) -> DataFrame:
     """Append the new, sound lines to the store's ``user_logs`` and quarantine the malformed ones.
 

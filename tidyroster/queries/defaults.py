@@ -20,6 +20,7 @@ DIVISION = "Tech"
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
+    """The given folder, or a new one in the shared working space."""
     return output or scratch_folder(spark, "output")
 
 

@@ -1,7 +1,7 @@
-"""The streaming jobs, run until they have caught up with the files of an export.
+"""The streaming jobs, reading the files of an export as they appear.
 
-Each returns the table that it keeps. Given the same ``output`` again, it resumes and reads only
-the files that were added since.
+Each catches up, stops and returns the table that it keeps. Given the same ``output`` again, it
+resumes with the files added since. With an ``interval`` such as ``"1 minute"`` it keeps running.
 """
 
 from __future__ import annotations
@@ -15,66 +15,76 @@ from tidyroster.sources.parquet import read_table, read_tables, stream_table
 from tidyroster.streaming import accounts, logs, reconciliation
 
 
-def stream_clean_logs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_clean_logs(
+    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Clean log entries as they arrive, and quarantine those that cleaning would remove."""
     store = output_store(spark, output)
     entries = stream_table(spark, folder, "user_logs")
-    logs.clean_logs(entries, *read_tables(spark, folder, "users", "auth"), store).awaitTermination()
+    users, auth = read_tables(spark, folder, "users", "auth")
+    logs.clean_logs(entries, users, auth, store, interval).awaitTermination()
     return store.read(logs.CLEAN_LOGS)
 
 
 def stream_user_log_counts(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep each user's log count, first and last time and last action current."""
     store = output_store(spark, output)
-    logs.count_user_logs(stream_table(spark, folder, "user_logs"), store).awaitTermination()
+    entries = stream_table(spark, folder, "user_logs")
+    logs.count_user_logs(entries, store, interval).awaitTermination()
     return store.read(logs.LOG_COUNTS)
 
 
 def stream_hourly_log_quality(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Count blank actions and missing or unknown users for each hour of the arriving log."""
     store = output_store(spark, output)
-    entries = stream_table(spark, folder, "user_logs")
-    logs.monitor_hours(entries, read_table(spark, folder, "users"), store).awaitTermination()
+    entries, users = stream_table(spark, folder, "user_logs"), read_table(spark, folder, "users")
+    logs.monitor_hours(entries, users, store, interval).awaitTermination()
     return store.read(logs.HOURLY_QUALITY)
 
 
 def stream_quality_monitor(
-    spark: SparkSession, folder: str, output: str | None = None, today: date = TODAY
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    interval: str | None = None,
+    today: date = TODAY,
 ) -> DataFrame:
     """Keep the quality monitor's counters current as users arrive."""
     store = output_store(spark, output)
-    accounts.monitor_users(stream_table(spark, folder, "users"), store, today).awaitTermination()
+    users = stream_table(spark, folder, "users")
+    accounts.monitor_users(users, store, today, interval).awaitTermination()
     return store.read(accounts.QUALITY_COUNTERS)
 
 
 def stream_oldest_credentials(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Clean credentials as they arrive, keeping the oldest of each email whenever it comes."""
     store = output_store(spark, output)
-    accounts.keep_oldest_credentials(stream_table(spark, folder, "auth"), store).awaitTermination()
+    auth = stream_table(spark, folder, "auth")
+    accounts.keep_oldest_credentials(auth, store, interval).awaitTermination()
     return store.read("auth").select("id", "email", "created_at")
 
 
 def stream_profile_upserts(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Apply profile changes to the users as they arrive, late, repeated or out of order."""
     store = output_store(spark, output)
-    feed = stream_table(spark, folder, "profile_updates")
-    accounts.upsert_profiles(feed, read_table(spark, folder, "users"), store).awaitTermination()
+    feed, users = stream_table(spark, folder, "profile_updates"), read_table(spark, folder, "users")
+    accounts.upsert_profiles(feed, users, store, interval).awaitTermination()
     return store.read("users")
 
 
 def stream_unlogged_updates(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Flag profile updates for which no log entry has arrived."""
     store = output_store(spark, output)
     feed, entries = (stream_table(spark, folder, name) for name in ("profile_updates", "user_logs"))
-    reconciliation.flag_unlogged_updates(feed, entries, store).awaitTermination()
+    reconciliation.flag_unlogged_updates(feed, entries, store, interval).awaitTermination()
     return store.read(reconciliation.UNLOGGED_UPDATES)

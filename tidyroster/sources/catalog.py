@@ -32,6 +32,7 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
 
 
 def register_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+    """Enter an existing Parquet folder in the catalog."""
     spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
 

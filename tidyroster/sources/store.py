@@ -61,6 +61,7 @@ class TableStore:
         return name in self.names()
 
     def names(self) -> list[str]:
+        """The tables in the newest release."""
         return sorted(self._newest()["tables"])
 
     def note(self, key: str, default: Any = None) -> Any:
@@ -68,6 +69,7 @@ class TableStore:
         return self._newest()["notes"].get(key, default)
 
     def parts(self, name: str) -> list[Part]:
+        """The folders that make up a table, oldest first."""
         return self._parts_in(self._newest(), name)
 
     def is_intact(self, part: Part) -> bool:
