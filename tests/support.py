@@ -102,6 +102,12 @@ def expected_rows(export: str, name: str) -> list[dict]:
     return [dict(zip(columns, row)) for row in rows]
 
 
+def local_path(location: str | Path) -> Path:
+    return Path(str(location).removeprefix("file:"))
+
+
 def files_under(folder: str | Path) -> dict[Path, int]:
     """Every file with the time it was last written, to show that nothing was touched."""
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    files = [path for path in local_path(folder).rglob("*") if path.is_file()]
+    assert files, f"nothing to compare in {folder}"
+    return {path: path.stat().st_mtime_ns for path in files}

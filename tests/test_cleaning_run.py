@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import CLEANED, bag, expected, files_under
+from tests.support import CLEANED, bag, expected, files_under, local_path
 from tidyroster import TableStore, load_tables
 from tidyroster.model import TABLE_NAMES
 from tidyroster.operators.cleaning import clean_tables
@@ -94,7 +93,7 @@ def test_restoring_refuses_missing_and_damaged_backups(raw, store):
     with pytest.raises(backups.RestoreRefused, match="auth_backup is missing"):
         backups.restore_tables(store)
     backups.backup_tables(raw, store)
-    next(Path(store.folder.path("user_logs_backup")).rglob("part-*")).write_bytes(b"cut")
+    next(local_path(store.folder.path("user_logs_backup")).rglob("part-*")).write_bytes(b"cut")
     with pytest.raises(backups.RestoreRefused, match="user_logs_backup is incomplete"):
         backups.restore_tables(store)
 

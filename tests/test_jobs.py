@@ -111,7 +111,7 @@ def test_recleaning_equals_a_full_clean_of_the_merged_users(spark, run, raw, sto
     run(feeds.reclean_after_updates)
     feed = read_table(spark, awkward_export, "profile_updates")
     merged = changes.apply_changes(raw.users, changes.effective_changes(raw.users, feed))
-    full = cleaning.clean_users(merged, cleaning.surviving_users(merged, raw.auth), TODAY)
+    full = cleaning.clean_users(merged, cleaning.find_survivors(merged, raw.auth), TODAY)
     assert bag(store.read("users")) == bag(full)
     assert run(feeds.reclean_after_updates).isEmpty()
 

@@ -20,11 +20,11 @@ SHUFFLES = {
     "profile_json_census": 1,
     "user_sessions": 2,
     "division_history": 2,
+    "clean_users": 2,
     "clean_logs": 2,
     "clean_roles": 2,
     "approx_active_users": 2,
     "activity_by_division_at_time": 3,
-    "clean_users": 5,
     "user_profiles_all": 7,
 }
 

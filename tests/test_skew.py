@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import SPREAD_SETTINGS, bag, session_with
+from tidyroster.operators.id_sets import IdSet
 from tidyroster.operators.ordered import Following, Previous, RunningCount, along_order, number_rows
 from tidyroster.operators.skew import HotKeys, fan_out, over_group, product_join, spread_join
 from tidyroster.sources.scratch import materialize
@@ -79,6 +80,12 @@ def test_spread_join_matches_keys_of_different_widths(facts, lookup):
     assert bag(spread_join(facts, narrow, ["key"], "inner")) == bag(facts.join(lookup, "key"))
 
 
+def test_an_id_set_equals_a_join_and_is_balanced(facts, lookup):
+    kept = IdSet(lookup.selectExpr("key AS id")).keep(facts, "key")
+    assert bag(kept) == bag(facts.join(lookup, "key", "left_semi").select(facts.columns))
+    assert largest_share(kept) < FAIR_SHARE
+
+
 @pytest.mark.parametrize("keys", [["key"], ["key", "flag"]])
 def test_over_group_equals_a_window_and_is_balanced(facts, keys):
     totals = {"lowest": F.min("id"), "size": F.count("*")}

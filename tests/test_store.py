@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, session_with
+from tests.support import bag, frame, local_path, session_with
 from tidyroster import TableStore
 from tidyroster.sources import store as store_module
 from tidyroster.sources.scratch import materialize, scratch_folder
@@ -84,7 +84,7 @@ def test_a_relative_location_is_made_absolute(spark):
 def test_a_lost_file_is_noticed(spark, store):
     part = store.write("table", pairs(spark, (1, "a")))
     assert store.is_intact(part)
-    next(Path(store.folder.path(part.folder)).glob("part-*")).unlink()
+    next(local_path(store.folder.path(part.folder)).glob("part-*")).unlink()
     assert not store.is_intact(part)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidyroster.functions.text import fold
 from tidyroster.model import CHILD_TABLES, SCHEMAS, AccountTables
 from tidyroster.operators import cleaning
+from tidyroster.operators.id_sets import MEMBER, IdSet
 from tidyroster.operators.ordered import Following, RunningCount, along_order
 from tidyroster.operators.skew import spread_join
 from tidyroster.operators.statistics import compare_by_id
@@ -73,7 +74,7 @@ def deleted_users(effective: DataFrame) -> DataFrame:
 
 def apply_changes(users: DataFrame, effective: DataFrame) -> DataFrame:
     """``users`` after its ``effective_changes``, which are read twice."""
-    return users.join(effective, "id", "left_anti").unionByName(written_users(effective))
+    return IdSet(effective).exclude(users).unionByName(written_users(effective))
 
 
 def profile_history(users: DataFrame, changes: DataFrame) -> DataFrame:
@@ -111,21 +112,15 @@ def split_erased(tables: AccountTables, changes: DataFrame) -> tuple[AccountTabl
     A credential goes with its last user. Inserts and updates are not applied.
     """
     deleted = deleted_users(effective_changes(tables.users, changes))
-    gone = materialize(tables.users.select("id", "auth_id").join(deleted, "id", "left_semi"))
-    still_used = tables.users.join(gone, "id", "left_anti").select("auth_id").distinct()
-    freed = materialize(gone.select("auth_id").distinct().join(still_used, "auth_id", "left_anti"))
-    owners = gone.selectExpr("id AS user_id")
+    gone = IdSet(deleted.join(tables.users, "id", "left_semi"))
+    holders = gone.mark(tables.users, "id").groupBy(F.col("auth_id").alias("id"))
+    freed = IdSet(holders.agg(F.bool_and(MEMBER).alias("is_freed")).where("is_freed"))
 
-    def select(how: str) -> AccountTables:
-        return AccountTables(
-            auth=tables.auth.join(freed.toDF("id"), "id", how),
-            users=tables.users.join(gone, "id", how),
-            **{name: spread_join(tables[name], owners, ["user_id"], how) for name in CHILD_TABLES},
-        )
-
-    remaining = select("left_anti")
-    in_order = AccountTables.from_reader(lambda name: remaining[name].select(tables[name].columns))
-    return in_order, select("left_semi")
+    links = {"auth": (freed, "id"), "users": (gone, "id")}
+    links |= dict.fromkeys(CHILD_TABLES, (gone, "user_id"))
+    remaining = {name: ids.exclude(tables[name], column) for name, (ids, column) in links.items()}
+    erased = {name: ids.keep(tables[name], column) for name, (ids, column) in links.items()}
+    return AccountTables(**remaining), AccountTables(**erased)
 
 
 def cleaned_differences(
@@ -142,9 +137,8 @@ def cleaned_differences(
     given_up = holdings.join(effective, "id", "left_semi").select("username")
     contested = given_up.union(written.select(fold("username"))).distinct()
     rivals = spread_join(holdings, contested, ["username"], "left_semi")
-    affected = materialize(rivals.select("id").union(effective.select("id")).distinct())
+    affected = IdSet(rivals.select("id").union(effective.select("id")))
 
-    merged = materialize(apply_changes(users.join(affected, "id", "left_semi"), effective))
-    after = cleaning.clean_users(merged, cleaning.surviving_users(merged, auth), today)
-    before = cleaned.join(affected, "id", "left_semi")
-    return compare_by_id(before, after).where("change_kind IS NOT NULL")
+    merged = materialize(apply_changes(affected.keep(users), effective))
+    after = cleaning.clean_users(merged, cleaning.find_survivors(merged, auth), today)
+    return compare_by_id(affected.keep(cleaned), after).where("change_kind IS NOT NULL")

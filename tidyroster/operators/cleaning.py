@@ -23,8 +23,8 @@ from tidyroster.functions import rules
 from tidyroster.functions.text import empty_to_null, fold, is_blank, squeeze
 from tidyroster.model import LABELS, AccountTables
 from tidyroster.operators.frames import count_rows, stack
+from tidyroster.operators.id_sets import MEMBER, WORD, IdSet, with_word
 from tidyroster.operators.skew import over_group, spread_join
-from tidyroster.sources.scratch import materialize
 
 # Division names keep their case; roles and actions do not.
 _LABEL_FORMS = {"user_roles": fold, "user_divisions": squeeze, "user_logs": fold}
@@ -164,16 +164,20 @@ def deciding_fields(users: DataFrame) -> DataFrame:
 
 
 def surviving_users(users: DataFrame, auth: DataFrame) -> DataFrame:
-    """The ids of the users that cleaning keeps. Bios and JSON stay out of both shuffles."""
+    """The ``deciding_fields`` of the users who stay. Bios and JSON are in neither shuffle."""
     candidates = deciding_fields(users)
     credentialed = drop_orphan_users(candidates, usable_credentials(auth))
-    oldest = dedupe_usernames(credentialed, sample_from=candidates)
-    return drop_incomplete_users(oldest).select("id")
+    return drop_incomplete_users(dedupe_usernames(credentialed, sample_from=candidates))
 
 
-def clean_users(users: DataFrame, survivors: DataFrame, today: date) -> DataFrame:
-    """The standardised rows of the users in ``survivors``; see ``surviving_users``."""
-    return standardize_user_fields(users, today).join(survivors, "id", "left_semi")
+def find_survivors(users: DataFrame, auth: DataFrame) -> IdSet:
+    """The ids of the ``surviving_users``, on which four of the five tables depend."""
+    return IdSet(surviving_users(users, auth))
+
+
+def clean_users(users: DataFrame, survivors: IdSet, today: date) -> DataFrame:
+    """The standardised rows of the survivors."""
+    return standardize_user_fields(survivors.keep(users), today)
 
 
 # Roles, divisions and logs
@@ -184,23 +188,16 @@ def tidy_label(table: str, label: Column | None = None) -> Column:
     return _LABEL_FORMS[table](LABELS[table] if label is None else label)
 
 
-def _owners(survivors: DataFrame) -> DataFrame:
-    return survivors.selectExpr("id AS user_id", "true AS has_owner")
-
-
-def _may_be_owned(survivors: DataFrame) -> Column:
-    """After a left join to ``_owners``: the row's user is not known to be gone.
-
-    A null ``user_id`` might be anyone's, so it passes as long as there is any user at all.
-    """
-    return F.coalesce("has_owner", F.isnull("user_id") & survivors.exists())
+def _drop_orphans(rows: DataFrame, survivors: IdSet, sample_from: DataFrame) -> DataFrame:
+    # A null user_id might be anyone's, so it passes as long as there is any user at all.
+    anonymous = F.isnull("user_id") & survivors.has_any()
+    marked = survivors.mark(rows, "user_id", sample_from=sample_from)
+    return marked.where(F.col(MEMBER) | anonymous).drop(MEMBER)
 
 
-def prune_child(table: str, rows: DataFrame, survivors: DataFrame) -> DataFrame:
+def prune_child(table: str, rows: DataFrame, survivors: IdSet) -> DataFrame:
     """Drop rows that have a blank label or belong to a user outside ``survivors``."""
-    labelled = rows.where(~is_blank(LABELS[table]))
-    joined = spread_join(labelled, _owners(survivors), ["user_id"], "left", sample_from=rows)
-    return joined.where(_may_be_owned(survivors)).select(rows.columns)
+    return _drop_orphans(rows.where(~is_blank(LABELS[table])), survivors, sample_from=rows)
 
 
 def normalize_child(table: str, rows: DataFrame) -> DataFrame:
@@ -222,18 +219,21 @@ def labelled_rows(table: str, rows: DataFrame) -> DataFrame:
     return normalize_child(table, rows.where(~is_blank(LABELS[table])))
 
 
-def clean_child(table: str, rows: DataFrame, survivors: DataFrame) -> DataFrame:
-    """Clean one child table. ``survivors`` is read twice, so pass a stored table."""
-    kept = normalize_child(table, prune_child(table, rows, survivors))
+def clean_child(table: str, rows: DataFrame, survivors: IdSet) -> DataFrame:
+    """Prune and normalise one child table, and drop its repeats unless it is the log."""
     if table not in DEDUPLICATED_CHILDREN:
-        return kept
-    return dedupe_child(table, kept, sample_from=normalize_child(table, rows))
+        return normalize_child(table, prune_child(table, rows, survivors))
+    # The word follows from user_id. As a further key it lets one shuffle serve both steps.
+    keyed = with_word(rows, "user_id")
+    kept = normalize_child(table, prune_child(table, keyed, survivors))
+    keys = [WORD, "user_id", LABELS[table]]
+    return keep_oldest(kept, keys, sample_from=normalize_child(table, keyed)).drop(WORD)
 
 
 # The whole pass
 
 
-def clean_table(table: str, rows: DataFrame, survivors: DataFrame, today: date) -> DataFrame:
+def clean_table(table: str, rows: DataFrame, survivors: IdSet, today: date) -> DataFrame:
     """The cleaned form of any one of the five tables."""
     if table == "auth":
         return clean_auth(rows)
@@ -243,19 +243,20 @@ def clean_table(table: str, rows: DataFrame, survivors: DataFrame, today: date)
 
 
 def clean_tables(raw: AccountTables, today: date) -> AccountTables:
-    """One cleaning pass. Four tables depend on the surviving ids, so those are computed now."""
-    survivors = materialize(surviving_users(raw.users, raw.auth))
+    """One cleaning pass. The survivors are found now, and the tables themselves are lazy."""
+    survivors = find_survivors(raw.users, raw.auth)
     return AccountTables.from_reader(lambda table: clean_table(table, raw[table], survivors, today))
 
 
 def cleaned_sizes(raw: AccountTables) -> DataFrame:
     """``(table_name, row_count)`` for the tables that a pass leaves, without building them."""
-    survivors = materialize(surviving_users(raw.users, raw.auth))
-    kept = {"auth": clean_auth(raw.auth), "users": survivors}
+    survivors = find_survivors(raw.users, raw.auth)
+    kept = {"auth": clean_auth(raw.auth)}
     kept |= {table: clean_child(table, raw[table], survivors) for table in DEDUPLICATED_CHILDREN}
     sizes = {table: count_rows(rows, "row_count") for table, rows in kept.items()}
+    sizes["users"] = survivors.size("row_count")
 
     by_user = labelled_rows("user_logs", raw.user_logs).groupBy("user_id").count()
-    owned = by_user.join(_owners(survivors), "user_id", "left").where(_may_be_owned(survivors))
+    owned = _drop_orphans(by_user.withColumn("id", F.col("user_id")), survivors, raw.user_logs)
     sizes["user_logs"] = owned.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"))
     return stack(sizes)

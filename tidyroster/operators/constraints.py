@@ -13,6 +13,7 @@ from tidyroster.functions.labels import all_labels, first_label
 from tidyroster.functions.times import time_literal
 from tidyroster.model import AccountTables
 from tidyroster.operators.frames import count_by, stack, union_all
+from tidyroster.operators.id_sets import IdSet
 from tidyroster.operators.skew import spread_join
 
 
@@ -82,14 +83,13 @@ def constraint_audit(tables: AccountTables) -> DataFrame:
 
 def broken_references(tables: AccountTables) -> DataFrame:
     """Rows whose parent is missing, and credentials that do not belong to exactly one user."""
+    parents = {parent: IdSet(tables[parent]) for parent in model.PARENT_TABLES}
 
     def parentless(table: str) -> DataFrame:
         column, parent = model.FOREIGN_KEYS[table]
-        links = tables[table].selectExpr("id", f"{column} AS missing_id")
-        parents = tables[parent].selectExpr("id AS missing_id")
-        problem = first_label({"null_reference": F.isnull("missing_id")}, "dangling_reference")
-        broken = spread_join(links, parents, ["missing_id"], "left_anti")
-        return broken.select("id", problem.alias("problem"), "missing_id")
+        problem = first_label({"null_reference": F.isnull(column)}, "dangling_reference")
+        broken = parents[parent].exclude(tables[table], column)
+        return broken.select("id", problem.alias("problem"), F.col(column).alias("missing_id"))
 
     usage = count_by(tables.users, "auth_id", "holders").withColumnRenamed("auth_id", "id")
     misuse = first_label({"unused": F.isnull("holders"), "shared": F.col("holders") > 1})

@@ -20,11 +20,6 @@ from tidyroster.sources.scratch import materialize
 SUBTOTAL = "ALL"
 
 
-def _cleaned_names(users: DataFrame, auth: DataFrame) -> DataFrame:
-    survivors = cleaning.surviving_users(users, auth)
-    return cleaning.deciding_fields(users).join(survivors, "id", "left_semi")
-
-
 def _current_divisions(divisions: DataFrame) -> DataFrame:
     labelled = cleaning.labelled_rows("user_divisions", divisions.where("user_id IS NOT NULL"))
     return latest_divisions(cleaning.dedupe_child("user_divisions", labelled))
@@ -47,7 +42,7 @@ def user_directory(raw: AccountTables) -> DataFrame:
         .agg(F.sort_array(F.collect_set("role")).alias("roles"))
     )
     return (
-        _cleaned_names(raw.users, raw.auth)
+        cleaning.surviving_users(raw.users, raw.auth)
         .join(user_emails(raw.users, cleaning.clean_auth(raw.auth)), "id", "left")
         .join(role_lists, "id", "left")
         .join(_current_divisions(raw.user_divisions), "id", "left")
@@ -73,7 +68,7 @@ def division_role_headcounts(
     Besides their own labels, all users get a null label that stands for "any". One join then
     yields every level, and plain counts take the place of distinct ones.
     """
-    survivors = materialize(cleaning.surviving_users(users, auth))
+    survivors = materialize(cleaning.surviving_users(users, auth).select("id"))
 
     def memberships(table: str, rows: DataFrame) -> DataFrame:
         held = survivors.join(_distinct_labels(table, rows), "id", "left").fillna("")
@@ -101,7 +96,7 @@ def top_users_per_division(
     division arrives as a short list.
     """
     members = (
-        _cleaned_names(users, auth)
+        cleaning.surviving_users(users, auth)
         .join(_current_divisions(divisions), "id")
         .join(_activity(logs), "id", "left")
         .fillna(0, ["log_count"])

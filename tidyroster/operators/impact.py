@@ -17,6 +17,7 @@ from tidyroster.functions.labels import differs
 from tidyroster.model import CHILD_TABLES, LABELS, AccountTables
 from tidyroster.operators import cleaning, removals
 from tidyroster.operators.frames import stack, union_all
+from tidyroster.operators.id_sets import IdSet
 from tidyroster.sources.scratch import materialize
 
 
@@ -82,11 +83,11 @@ class DryRun:
         self._raw = raw
         self._steps = _steps(today)
         self._judged_users = materialize(removals.judge_users(raw.users, raw.auth))
+        self._owners = removals.owners(self._judged_users)
 
-    @property
-    def survivors(self) -> DataFrame:
-        """The ids of the users who would stay."""
-        return removals.staying(self._judged_users)
+    def survivors(self) -> IdSet:
+        """The users who would stay."""
+        return IdSet(removals.staying(self._judged_users))
 
     def by_step(self) -> DataFrame:
         """``(step_number, table_name, rows_in, rows_changed, rows_removed)`` for each step."""
@@ -134,7 +135,7 @@ class DryRun:
         if table == "auth":
             rows = removals.judge_credentials(rows)
         elif table in CHILD_TABLES:
-            rows = removals.judge_child(table, rows, self._judged_users, sample_from=raw)
+            rows = removals.judge_child(table, rows, self._owners, sample_from=raw)
         for edit in (step for step in steps if isinstance(step, _Edit)):
             fields = F.struct(*edit.columns)
             edited = edit.apply(rows.withColumn("_before", fields))

@@ -65,7 +65,7 @@ def quality_scorecard(
 ) -> DataFrame:
     """Users, users with issues and users that cleaning removes, by division and sign-up month."""
     flagged = user_issue_list(users, auth, today).selectExpr("id", "true AS has_issue").distinct()
-    staying = cleaning.surviving_users(users, auth).withColumn("stays", F.lit(True))
+    staying = cleaning.surviving_users(users, auth).selectExpr("id", "true AS stays")
     facts = (
         users.join(latest_divisions(divisions), "id", "left")
         .join(flagged, "id", "left")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidyroster.functions.labels import first_label
 from tidyroster.functions.strict import csv_fields, strict_cast
 from tidyroster.model import SCHEMAS
+from tidyroster.operators.id_sets import IdSet
 from tidyroster.operators.skew import spread_join
 
 _SCHEMA = SCHEMAS["user_logs"]
@@ -34,10 +35,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def judge_lines(parsed: DataFrame, logs: DataFrame) -> DataFrame:
     """Add ``outcome`` to parsed lines. Of the lines with a new id, the first is inserted."""
     sound = parsed.where("id IS NOT NULL")
-    # The log is only probed for the batch's ids, so a small batch never causes it to be shuffled.
     first_lines = sound.groupBy("id").agg(F.min("line_id").alias("first_line"))
-    loaded = logs.join(first_lines, "id", "left_semi")
-    new_ids = first_lines.join(loaded, "id", "left_anti")
+    # The log is filtered down to the batch's ids first, so that it does not take part in the join.
+    new_ids = first_lines.join(IdSet(sound).keep(logs), "id", "left_anti")
     outcomes = {
         "already_loaded": F.isnull("first_line"),
         "repeated": F.col("line_id") > F.col("first_line"),

@@ -14,6 +14,7 @@ from tidyroster.functions.text import fold, is_blank
 from tidyroster.model import CHILD_TABLES, LABELS, AccountTables
 from tidyroster.operators import cleaning
 from tidyroster.operators.frames import stack
+from tidyroster.operators.id_sets import MEMBER, IdSet
 from tidyroster.operators.skew import spread_join
 from tidyroster.sources.scratch import materialize
 
@@ -60,18 +61,22 @@ def removed(judged: DataFrame) -> DataFrame:
     return judged.where("reason IS NOT NULL")
 
 
+def owners(judged_users: DataFrame) -> IdSet:
+    """All users, with the subset ``owner_stays``."""
+    return IdSet(judged_users, owner_stays=F.isnull("reason"))
+
+
 def judge_child(
-    table: str, rows: DataFrame, judged_users: DataFrame, *, sample_from: DataFrame | None = None
+    table: str, rows: DataFrame, users: IdSet, *, sample_from: DataFrame | None = None
 ) -> DataFrame:
-    """The raw rows of a child table with their ``reason``, given the stored ``judge_users``."""
-    owners = judged_users.selectExpr("id AS user_id", "reason IS NULL AS owner_stays")
-    anonymous = F.isnull("user_id") & staying(judged_users).exists()
+    """The raw rows of a child table with their ``reason``, given the ``owners`` as ``users``."""
+    anonymous = F.isnull("user_id") & users.has_any("owner_stays")
     keyed = rows.withColumn("_label", cleaning.tidy_label(table))
-    marked = spread_join(keyed, owners, ["user_id"], "left", sample_from=sample_from)
+    marked = users.mark(keyed, "user_id", sample_from=sample_from)
     reasons = {
         "blank_label": is_blank(LABELS[table]),
-        "user_removed": ~F.col("owner_stays"),
-        "unknown_user": F.isnull("owner_stays") & ~anonymous,
+        "user_removed": F.col(MEMBER) & ~F.col("owner_stays"),
+        "unknown_user": ~F.col(MEMBER) & ~anonymous,
     }
     if table in cleaning.DEDUPLICATED_CHILDREN:
         marked = cleaning.mark_newer_duplicates(
@@ -84,10 +89,11 @@ def judge_child(
 def removed_rows(raw: AccountTables) -> dict[str, DataFrame]:
     """For each table, the rows that cleaning removes, with their raw values and the reason."""
     judged_users = materialize(judge_users(raw.users, raw.auth))
+    users = owners(judged_users)
     judged = {
         "auth": judge_credentials(raw.auth),
-        "users": raw.users.join(judged_users, "id"),
-        **{table: judge_child(table, raw[table], judged_users) for table in CHILD_TABLES},
+        "users": raw.users.join(removed(judged_users), "id"),
+        **{table: judge_child(table, raw[table], users) for table in CHILD_TABLES},
     }
     return {table: removed(rows) for table, rows in judged.items()}
 

@@ -164,7 +164,7 @@ class _Grid:
         self._partitions = shuffle_partitions(spark)
 
     def place(self, table: DataFrame, own_axis: int | None = None) -> DataFrame:
-        """Send a table's rows to their cells. One that is no axis goes to all of its key's cells."""
+        """Send a table's rows to their cells: all of their key's, if the table is no axis."""
         if not self.axes:
             return table
         placed = table

@@ -19,8 +19,7 @@ def relink_stranded_users(
     store: TableStore, users: DataFrame, auth: DataFrame, today: date
 ) -> DataFrame:
     """Publish the cleaned users so that each has a cleaned credential; list those re-pointed."""
-    survivors = materialize(cleaning.surviving_users(users, auth))
-    cleaned = cleaning.clean_users(users, survivors, today)
+    cleaned = cleaning.clean_users(users, cleaning.find_survivors(users, auth), today)
     stranded = materialize(repairs.stranded_users(cleaned, auth))
     store.publish({"users": repairs.relink(cleaned, stranded)})
     return stranded

@@ -23,6 +23,7 @@ from tidyroster.model import CHILD_TABLES, TABLE_NAMES, AccountTables
 from tidyroster.operators import cleaning, profiling, validation
 from tidyroster.operators.estimates import approx_distinct_stats
 from tidyroster.operators.frames import stack
+from tidyroster.operators.id_sets import IdSet
 from tidyroster.operators.statistics import reconcile
 from tidyroster.plans import monitoring
 from tidyroster.plans.backups import backup_tables, read_backups
@@ -88,14 +89,14 @@ class CleaningRun:
         raw = self.raw
 
         def users() -> DataFrame:
-            survivors = cleaning.surviving_users(raw.users, raw.auth)
+            survivors = cleaning.find_survivors(raw.users, raw.auth)
             return cleaning.clean_users(raw.users, survivors, self.today)
 
         self._write_unfinished({"auth": partial(cleaning.clean_auth, raw.auth), "users": users})
 
     def clean_children(self) -> None:
         """Clean roles, divisions and logs against the users that ``clean_parents`` wrote."""
-        survivors = self._finished_table("users").select("id")
+        survivors = IdSet(self._finished_table("users"))
         self._write_unfinished(
             {
                 table: partial(cleaning.clean_child, table, self.raw[table], survivors)

@@ -25,9 +25,12 @@ def _clean_once(
     dry_run = DryRun(tables, today)
     impact = materialize(dry_run.by_table())
     altered = [row.table_name for row in impact.where("rows_removed + rows_changed > 0").collect()]
+    if not altered:
+        return impact, {}
+    survivors = dry_run.survivors()
 
     def write(name: str) -> Part:
-        return store.write(name, clean_table(name, tables[name], dry_run.survivors, today))
+        return store.write(name, clean_table(name, tables[name], survivors, today))
 
     return impact, for_each(store.spark, altered, write)
 

@@ -12,7 +12,6 @@ from tidyroster.operators.impact import DryRun
 from tidyroster.operators.statistics import table_totals
 from tidyroster.queries.defaults import TODAY, output_store
 from tidyroster.sources.parquet import load_tables, read_table, read_tables
-from tidyroster.sources.scratch import materialize
 
 
 def clean_auth(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,12 +27,12 @@ def standardize_user_fields(spark: SparkSession, folder: str, today: date = TODA
 def clean_users(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Standardised users who have a usable credential and both names, the oldest per username."""
     users, auth = read_tables(spark, folder, "users", "auth")
-    return cleaning.clean_users(users, cleaning.surviving_users(users, auth), today)
+    return cleaning.clean_users(users, cleaning.find_survivors(users, auth), today)
 
 
 def _clean_child(spark: SparkSession, folder: str, table: str) -> DataFrame:
     rows, users, auth = read_tables(spark, folder, table, "users", "auth")
-    return cleaning.clean_child(table, rows, materialize(cleaning.surviving_users(users, auth)))
+    return cleaning.clean_child(table, rows, cleaning.find_survivors(users, auth))
 
 
 def clean_roles(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +62,9 @@ def final_quality_report(spark: SparkSession, folder: str, today: date = TODAY)
 
 def remaining_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """How many usernames and emails are still duplicated after cleaning."""
-    return validation.remaining_duplicates(clean_users(spark, folder), clean_auth(spark, folder))
+    users, auth = read_tables(spark, folder, "users", "auth")
+    survivors = cleaning.surviving_users(users, auth)
+    return validation.remaining_duplicates(survivors, cleaning.clean_auth(auth))
 
 
 def cleaning_step_impact(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:

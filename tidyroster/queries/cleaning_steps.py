@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyroster.operators import cleaning
+from tidyroster.operators.id_sets import IdSet
 from tidyroster.queries.defaults import TODAY
 from tidyroster.sources.parquet import read_table
-from tidyroster.sources.scratch import materialize
 
 
 def normalize_emails(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +74,7 @@ def drop_incomplete_users(spark: SparkSession, folder: str, today: date = TODAY)
 
 
 def _prune(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    survivors = materialize(drop_incomplete_users(spark, folder).select("id"))
+    survivors = IdSet(drop_incomplete_users(spark, folder))
     return cleaning.prune_child(table, read_table(spark, folder, table), survivors)
 
 

@@ -73,6 +73,6 @@ def reclean_after_updates(
     users, auth, batch = read_tables(spark, folder, "users", "auth", "profile_updates")
     store = output_store(spark, output)
     if "users" not in store:
-        survivors = cleaning.surviving_users(users, auth)
+        survivors = cleaning.find_survivors(users, auth)
         store.publish({"users": cleaning.clean_users(users, survivors, today)})
     return profile_changes.reclean_users(store, users, auth, batch, today)

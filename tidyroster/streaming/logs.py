@@ -13,7 +13,6 @@ from tidyroster.functions.times import slot_start
 from tidyroster.operators import cleaning, removals
 from tidyroster.operators.counts import add_counts
 from tidyroster.operators.frames import no_rows
-from tidyroster.sources.scratch import materialize
 from tidyroster.sources.store import Changes, TableStore
 from tidyroster.streaming.batches import Publish, start_stream
 
@@ -34,10 +33,10 @@ def clean_logs(
 
     The raw ``users`` and ``auth`` tables are judged once, when the stream starts.
     """
-    judged_users = materialize(removals.judge_users(users, auth))
+    owners = removals.owners(removals.judge_users(users, auth))
 
     def split(entries: DataFrame) -> dict[str, DataFrame]:
-        judged = removals.judge_child("user_logs", entries, judged_users)
+        judged = removals.judge_child("user_logs", entries, owners)
         accepted = cleaning.normalize_child("user_logs", removals.staying(judged))
         return {CLEAN_LOGS: accepted, REJECTED_LOGS: removals.removed(judged)}
 
