@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidyroster.functions.text import fold
 from tidyroster.model import CHILD_TABLES, SCHEMAS, AccountTables
 from tidyroster.operators import cleaning
-from tidyroster.operators.id_sets import MEMBER, IdSet
+from tidyroster.operators.id_sets import MEMBER, IdSet, anti_join
 from tidyroster.operators.ordered import Following, RunningCount, along_order
 from tidyroster.operators.skew import spread_join
 from tidyroster.operators.statistics import compare_by_id
@@ -74,7 +74,7 @@ def deleted_users(effective: DataFrame) -> DataFrame:
 
 def apply_changes(users: DataFrame, effective: DataFrame) -> DataFrame:
     """``users`` after its ``effective_changes``, which are read twice."""
-    return IdSet(effective).exclude(users).unionByName(written_users(effective))
+    return anti_join(users, effective).unionByName(written_users(effective))
 
 
 def profile_history(users: DataFrame, changes: DataFrame) -> DataFrame:

@@ -23,8 +23,8 @@ from tidyroster.functions import rules
 from tidyroster.functions.text import empty_to_null, fold, is_blank, squeeze
 from tidyroster.model import LABELS, AccountTables
 from tidyroster.operators.frames import count_rows, stack
-from tidyroster.operators.id_sets import MEMBER, WORD, IdSet, with_word
-from tidyroster.operators.skew import over_group, spread_join
+from tidyroster.operators.id_sets import MEMBER, WORD, IdSet, semi_join, with_word
+from tidyroster.operators.skew import over_group
 
 # Division names keep their case; roles and actions do not.
 _LABEL_FORMS = {"user_roles": fold, "user_divisions": squeeze, "user_logs": fold}
@@ -127,8 +127,7 @@ def clean_bios(users: DataFrame) -> DataFrame:
 
 def drop_orphan_users(users: DataFrame, auth: DataFrame) -> DataFrame:
     """Drop users whose ``auth_id`` is null or names no row of ``auth``."""
-    credentials = auth.selectExpr("id AS auth_id")
-    return spread_join(users, credentials, ["auth_id"], "left_semi").select(users.columns)
+    return semi_join(users, auth, "auth_id")
 
 
 def dedupe_usernames(users: DataFrame, *, sample_from: DataFrame | None = None) -> DataFrame:
@@ -164,7 +163,7 @@ def deciding_fields(users: DataFrame) -> DataFrame:
 
 
 def surviving_users(users: DataFrame, auth: DataFrame) -> DataFrame:
-    """The ``deciding_fields`` of the users who stay. Bios and JSON are in neither shuffle."""
+    """The ``deciding_fields`` of the users who stay. Bios and JSON are not even read."""
     candidates = deciding_fields(users)
     credentialed = drop_orphan_users(candidates, usable_credentials(auth))
     return drop_incomplete_users(dedupe_usernames(credentialed, sample_from=candidates))
@@ -183,9 +182,9 @@ def clean_users(users: DataFrame, survivors: IdSet, today: date) -> DataFrame:
 # Roles, divisions and logs
 
 
-def tidy_label(table: str, label: Column | None = None) -> Column:
-    """The cleaned form of a child table's label, by default that of its own label column."""
-    return _LABEL_FORMS[table](LABELS[table] if label is None else label)
+def tidy_label(table: str) -> Column:
+    """The cleaned form of a child table's label column."""
+    return _LABEL_FORMS[table](LABELS[table])
 
 
 def _drop_orphans(rows: DataFrame, survivors: IdSet, sample_from: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidyroster.operators.skew import spread_join
 from tidyroster.sources.scratch import materialize
+from tidyroster.sources.sizes import fits_broadcast
 
 MEMBER = "is_member"
 WORD = "_word"
@@ -37,8 +38,9 @@ class IdSet:
     def __init__(self, members: DataFrame, **subsets: Column) -> None:
         tests = {MEMBER: F.lit(True), **subsets}
         packed = (F.bit_or(F.when(test, _bit("id"))).alias(name) for name, test in tests.items())
-        self._names = list(tests)
+        # Spark cannot foresee how well ids pack. It learns the true size from the written table.
         self._words = materialize(with_word(members, "id").groupBy(WORD).agg(*packed))
+        self._names = list(tests)
 
     def mark(
         self, rows: DataFrame, column: str, *, sample_from: DataFrame | None = None
@@ -72,3 +74,19 @@ class IdSet:
     def size(self, name: str) -> DataFrame:
         """One row with the number of ids."""
         return self._words.agg(F.coalesce(F.sum(F.bit_count(MEMBER)), F.lit(0)).alias(name))
+
+
+def semi_join(rows: DataFrame, members: DataFrame, column: str = "id") -> DataFrame:
+    """The rows whose ``column`` is an id of ``members``, which are packed only if they are many."""
+    ids = members.selectExpr(f"id AS {column}")
+    if fits_broadcast(ids):
+        return rows.join(ids, column, "left_semi").select(rows.columns)
+    return IdSet(members).keep(rows, column)
+
+
+def anti_join(rows: DataFrame, members: DataFrame, column: str = "id") -> DataFrame:
+    """The rows that ``semi_join`` leaves out."""
+    ids = members.selectExpr(f"id AS {column}")
+    if fits_broadcast(ids):
+        return rows.join(ids, column, "left_anti").select(rows.columns)
+    return IdSet(members).exclude(rows, column)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidyroster.functions.labels import first_label
 from tidyroster.functions.strict import csv_fields, strict_cast
 from tidyroster.model import SCHEMAS
-from tidyroster.operators.id_sets import IdSet
+from tidyroster.operators.id_sets import semi_join
 from tidyroster.operators.skew import spread_join
 
 _SCHEMA = SCHEMAS["user_logs"]
@@ -37,7 +37,7 @@ def judge_lines(parsed: DataFrame, logs: DataFrame) -> DataFrame:
     sound = parsed.where("id IS NOT NULL")
     first_lines = sound.groupBy("id").agg(F.min("line_id").alias("first_line"))
     # The log is filtered down to the batch's ids first, so that it does not take part in the join.
-    new_ids = first_lines.join(IdSet(sound).keep(logs), "id", "left_anti")
+    new_ids = first_lines.join(semi_join(logs, sound), "id", "left_anti")
     outcomes = {
         "already_loaded": F.isnull("first_line"),
         "repeated": F.col("line_id") > F.col("first_line"),

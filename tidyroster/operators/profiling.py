@@ -11,6 +11,7 @@ from tidyroster.functions import rules
 from tidyroster.functions.labels import counters
 from tidyroster.functions.text import is_blank
 from tidyroster.operators.frames import count_by, count_rows, stack, union_all
+from tidyroster.operators.id_sets import anti_join
 from tidyroster.operators.skew import spread_join
 
 
@@ -99,9 +100,7 @@ def invalid_birth_dates(users: DataFrame, today: date) -> DataFrame:
 
 def orphan_users(users: DataFrame, auth: DataFrame) -> DataFrame:
     """Users whose ``auth_id`` is null or names no credential."""
-    holders = users.select("id", "username", "auth_id")
-    orphans = spread_join(holders, auth.selectExpr("id AS auth_id"), ["auth_id"], "left_anti")
-    return orphans.select(holders.columns)
+    return anti_join(users.select("id", "username", "auth_id"), auth, "auth_id")
 
 
 def defect_reports(users: DataFrame, auth: DataFrame, today: date) -> dict[str, DataFrame]:

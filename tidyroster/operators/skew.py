@@ -28,8 +28,8 @@ MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS = 50
 _LEAST_SLICES = 4
 
-# An input is small while its files hold under this many bytes for each row of a hot key.
-_SMALL_INPUT_FACTOR = 128
+# An input is small below this many bytes for each row of a hot key: 4 MB by default.
+_SMALL_INPUT_FACTOR = 200
 
 # Where both sides of a join repeat a key the output is their product, so keys are hot sooner.
 _PRODUCT_FACTOR = 20
