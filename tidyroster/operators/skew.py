@@ -31,8 +31,8 @@ _LEAST_SLICES = 4
 # An input is small below this many bytes for each row of a hot key: 4 MB by default.
 _SMALL_INPUT_FACTOR = 200
 
-# Where both sides of a join repeat a key the output is their product, so keys are hot sooner.
-_PRODUCT_FACTOR = 20
+# Where both sides of a join repeat a key the output is their product, so both limits are lower.
+_PRODUCT_FACTOR = 8
 
 
 def most_slices(spark: SparkSession) -> int:
@@ -40,8 +40,8 @@ def most_slices(spark: SparkSession) -> int:
     return _LEAST_SLICES * shuffle_partitions(spark)
 
 
-def _is_small(rows: DataFrame) -> bool:
-    return input_bytes(rows) < HOT_KEY_ROWS.of(rows.sparkSession) * _SMALL_INPUT_FACTOR
+def _is_small(rows: DataFrame, hot_rows: int) -> bool:
+    return input_bytes(rows) < hot_rows * _SMALL_INPUT_FACTOR
 
 
 @dataclass(frozen=True)
@@ -58,10 +58,10 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], hot_rows: int | None = None) -> HotKeys:
         """The keys with about ``hot_rows`` rows or more, by default the session's setting."""
-        if _is_small(rows):
-            return cls()
         spark = rows.sparkSession
         hot_rows = hot_rows or HOT_KEY_ROWS.of(spark)
+        if _is_small(rows, hot_rows):
+            return cls()
         share = min(1.0, _SAMPLED_ROWS / hot_rows)
         sample = rows.select(*keys).sample(share, seed=0)
         typed_keys = ", ".join(f"CAST(`{key}` AS {kind})" for key, kind in sample.dtypes)
@@ -112,7 +112,7 @@ def spread_join(
     repeated for each salt. ``sample_from`` is a cheaper DataFrame in which the same keys are hot.
     """
     sampled = rows if sample_from is None else sample_from
-    if _is_small(sampled) or fits_broadcast(lookup):
+    if _is_small(sampled, HOT_KEY_ROWS.of(rows.sparkSession)) or fits_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
     hot = HotKeys.find(sampled, keys)
     if not hot:
