@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyroster.llm.arrays import text_slices
+from tidyroster.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -51,18 +52,18 @@ def learn_languages(
 ) -> LanguageModel:
     """Build a dictionary for each ``lang`` that has a ``text`` with a word in it.
 
-    The sample is about ``sample_documents`` documents of each language, chosen by the hash of their
-    text. Copies count once, and rows with a null in either column are skipped. With no usable row
-    the model knows no language.
+    The sample is the ``sample_documents`` distinct texts of each language with the least hashes. Rows
+    with a null in either column are skipped, and with no usable row the model knows no language.
     """
-    rows = labelled.select("lang", "text").dropna()
-    sizes = dict(labelled.select("lang").dropna().groupBy("lang").count().take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
+    rows = labelled.select("lang", "text").dropna().withColumn("draw", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    drawn = rows.select("lang", "draw").distinct().withColumn("place", place)
+    last_draws = materialize(
+        drawn.where(F.col("place") <= sample_documents).groupBy("lang").agg(F.max("draw").alias("last"))
+    )
+    if last_draws.count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    if not sizes:
-        return LanguageModel({})
-    size = F.create_map(*(F.lit(value) for entry in sizes.items() for value in entry))[F.col("lang")]
-    sample = rows.where(F.pmod(F.xxhash64("text"), size) < sample_documents).distinct()
+    sample = rows.join(F.broadcast(last_draws), "lang").where("draw <= last").distinct()
 
     # No more words than this can fit, which lets each task drop the rest before the shuffle.
     commonest = Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("word"), "word")
