@@ -77,11 +77,12 @@ def test_pushed_predicates_spare_the_payloads_of_other_records(spark, tmp_path):
         read(None)
 
 
-def test_one_query_s_filter_does_not_leak_into_the_next(spark, tmp_path):
+@pytest.mark.parametrize(("where", "count"), [(None, 3), ("record_type != 'metadata'", 2)])
+def test_the_filter_of_one_query_does_not_leak_into_the_next(spark, tmp_path, where, count):
     (tmp_path / "a.warc").write_bytes(b"".join(FOREIGN_RECORDS))
-    records = read_warc(spark, str(tmp_path))
+    records = read_warc(spark, str(tmp_path), where=where)
     assert records.where("record_type = 'resource'").count() == 1
-    assert records.count() == 3
+    assert records.count() == count
 
 
 def test_files_roll_over_and_are_dealt_to_partitions(spark, tmp_path):
@@ -91,7 +92,8 @@ def test_files_roll_over_and_are_dealt_to_partitions(spark, tmp_path):
     (tmp_path / "failed-attempt.warc.gz.draft").write_bytes(b"half")
     assert bag(read_warc(spark, str(tmp_path), records.columns)) == bag(rows)
 
-    reader = WarcReader(StructType(), {"path": str(tmp_path), "partition_bytes": "4000"})
+    options = {"path": str(tmp_path), "partition_bytes": "4000", "push_filters": "true"}
+    reader = WarcReader(StructType(), options)
     dealt = [partition.paths for partition in reader.partitions()]
     assert sorted(sum(dealt, [])) == sorted(map(str, tmp_path.glob("*.warc.gz")))
     assert 1 < len(dealt) < len(sum(dealt, []))

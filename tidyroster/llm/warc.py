@@ -25,6 +25,7 @@ import pyarrow as pa
 import pyarrow.fs as fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -71,14 +72,21 @@ def read_warc(
     columns: Sequence[str] = COLUMNS,
     where: Column | str | None = None,
 ) -> DataFrame:
-    """The records of an archive, or of all ``.warc`` and ``.warc.gz`` files under a folder."""
+    """The records of an archive, or of all ``.warc`` and ``.warc.gz`` files under a folder.
+
+    ``where`` is pushed down, and filters added later are not. Spark 4.1 keeps what was last pushed
+    into a Python source for all queries on that DataFrame, which would lose rows. For the same reason
+    the bare format takes predicates only with the option ``push_filters``.
+    """
     register(spark)
     records = spark.read.format("warc").schema(_schema(columns)).load(
         path,
         partition_bytes=spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(),
         min_partitions=spark.sparkContext.defaultParallelism,
+        push_filters=where is not None,
     )
-    return records if where is None else records.where(where)
+    # Spark moves no filter past one that is not deterministic.
+    return records if where is None else records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, *, file_bytes: int = 128 << 20, level: int = 3) -> None:
@@ -155,14 +163,15 @@ class WarcReader(datasource.DataSourceReader):
         self._path = options["path"]
         self._partition_bytes = int(options.get("partition_bytes", 128 << 20))
         self._min_partitions = int(options.get("min_partitions", 1))
+        self._push_filters = options.get("push_filters", "").lower() == "true"
         self._predicates: list[datasource.Filter] = []
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
         left_to_spark = []
         for predicate in filters:
             tested = predicate.child if isinstance(predicate, datasource.Not) else predicate
-            on_block = tested.attribute[0] in BLOCK_COLUMNS
-            (left_to_spark if on_block else self._predicates).append(predicate)
+            taken = self._push_filters and tested.attribute[0] not in BLOCK_COLUMNS
+            (self._predicates if taken else left_to_spark).append(predicate)
         return left_to_spark
 
     def partitions(self) -> list[Archives]:
