@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,6 +13,21 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def files_version(spark: SparkSession, locations: Iterable[str]) -> str:
+    """A digest of the path, length and modification time of every file at or under the locations."""
+    path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    pending, states = [path_class(location) for location in locations], []
+    while pending:
+        path = pending.pop()
+        for entry in path.getFileSystem(settings).listStatus(path):
+            if entry.isDirectory():
+                pending.append(entry.getPath())
+            else:
+                states.append((str(entry.getPath()), entry.getLen(), entry.getModificationTime()))
+    return sha256(repr(sorted(states)).encode()).hexdigest()[:16]
+
+
 class Folder:
     """A folder on shared storage. Its methods take names relative to it."""
 
@@ -50,5 +67,9 @@ class Folder:
         if self.exists(name) or not self._files.rename(draft, self._hadoop_path(name)):
             raise FileExistsError(self.path(name))
 
+    def remove(self) -> None:
+        """Delete the folder with all that is in it. Only for working folders made in this run."""
+        self._files.delete(self._path_class(self.location), True)
+
     def _hadoop_path(self, name: str):
         return self._path_class(self.path(name))

@@ -1,33 +1,30 @@
-"""Working space in the shared folder that ``spark.checkpoint.dir`` names.
+"""Working space in the shared folder that ``spark.checkpoint.dir`` names, or else in the warehouse.
 
-Nothing here is ever deleted, because lazy results may still read it. Each application works in a
-folder named after its id, which can be expired once the application has ended.
+Each application works in a folder named after its id. Lazy results may still read what is there, so
+nothing goes unless the application asks for it with ``discard_steps``.
 """
 
 from __future__ import annotations
 
-import tempfile
-from functools import cache
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyroster.sources.files import join_path
+from tidyroster.sources.files import Folder, join_path
 
-
-@cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="tidyroster-")
+# The folders of intermediate results that this process has made, by application.
+_steps: dict[str, list[str]] = defaultdict(list)
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return _single_machine_folder()
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or join_path(spark.conf.get("spark.sql.warehouse.dir"), "tidyroster-scratch")
+    )
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -36,6 +33,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return join_path(_shared_folder(spark), application, f"{purpose}-{uuid4().hex}")
 
 
+def step_folder(spark: SparkSession) -> str:
+    """A ``scratch_folder`` for an intermediate result, which ``discard_steps`` removes."""
+    folder = scratch_folder(spark, "step")
+    _steps[spark.sparkContext.applicationId].append(folder)
+    return folder
+
+
+@contextmanager
+def discard_steps(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the intermediate results made meanwhile; some of them hold passwords.
+
+    Outputs and backups stay. Use it around all that the application does at the time, and be done
+    with lazy results before it ends.
+    """
+    made = _steps[spark.sparkContext.applicationId]
+    earlier = len(made)
+    try:
+        yield
+    finally:
+        while len(made) > earlier:
+            Folder(spark, made.pop()).remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, and return a scan of the written result.
 
@@ -43,6 +63,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     columnar, and Spark knows its true size when it plans later joins.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
+    folder = step_folder(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
