@@ -49,10 +49,11 @@ class IdSet:
 
         The rows of a hot id are spread by their own ``id``.
         """
-        sampled = with_word(rows if sample_from is None else sample_from, column)
-        joined = spread_join(
-            with_word(rows, column), self._words, [WORD], "left", sample_from=sampled
-        )
+        return self._look_up(rows, column, "left", rows if sample_from is None else sample_from)
+
+    def _look_up(self, rows: DataFrame, column: str, how: str, sample_from: DataFrame) -> DataFrame:
+        sampled = with_word(sample_from, column)
+        joined = spread_join(with_word(rows, column), self._words, [WORD], how, sample_from=sampled)
         flags = (
             F.coalesce(F.col(name).bitwiseAND(_bit(column)) != 0, F.lit(False)).alias(name)
             for name in self._names
@@ -61,7 +62,7 @@ class IdSet:
 
     def keep(self, rows: DataFrame, column: str = "id") -> DataFrame:
         """The rows whose ``column`` is in the set."""
-        return self.mark(rows, column).where(MEMBER).drop(*self._names)
+        return self._look_up(rows, column, "inner", rows).where(MEMBER).drop(*self._names)
 
     def exclude(self, rows: DataFrame, column: str = "id") -> DataFrame:
         """The rows whose ``column`` is null or not in the set."""

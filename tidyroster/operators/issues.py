@@ -9,26 +9,27 @@ from pyspark.sql import functions as F
 
 from tidyroster.functions import rules
 from tidyroster.functions.labels import all_labels
+from tidyroster.functions.text import fold
 from tidyroster.functions.times import month_label
 from tidyroster.operators import cleaning, profiling
 from tidyroster.operators.frames import union_all
 from tidyroster.operators.profiles import latest_divisions
 from tidyroster.operators.skew import over_group, spread_join
+from tidyroster.sources.scratch import materialize
 
 
 def _list(rows: DataFrame, issues: dict[str, Column]) -> DataFrame:
     return rows.select("id", F.explode(all_labels(issues)).alias("issue"))
 
 
-def _field_issues(users: DataFrame, today: date) -> DataFrame:
+def _field_issues(today: date) -> dict[str, Column]:
     defects = rules.user_defects(today)
-    issues = {
+    return {
         "missing_full_name": defects["null_full_name"],
         "missing_username": defects["null_username"],
         "invalid_phone": defects["invalid_phone"],
         "invalid_birth_date": defects["invalid_birth_date"],
     }
-    return _list(users, issues)
 
 
 def _username_issues(users: DataFrame) -> DataFrame:
@@ -37,39 +38,54 @@ def _username_issues(users: DataFrame) -> DataFrame:
     return holders.select("id", F.lit("duplicate_username").alias("issue"))
 
 
-def _credential_issues(users: DataFrame, auth: DataFrame) -> DataFrame:
+def _with_credential_findings(users: DataFrame, auth: DataFrame) -> DataFrame:
+    """Add what ``_credential_issues`` tests, and whether cleaning can use the credential."""
     emails = profiling.held_emails(users, auth)
     shared = over_group(emails, ["email"], {"all_holders": F.sum("holders")}, sample_from=auth)
     findings = shared.select(
         "auth_id",
         F.expr("email IS NOT NULL AND all_holders > 1").alias("is_shared"),
         rules.is_bad_email("email").alias("is_malformed"),
+        rules.is_email(fold("email")).alias("is_usable"),
     )
-    issues = {
+    return spread_join(users, findings, ["auth_id"], "left")
+
+
+def _credential_issues() -> dict[str, Column]:
+    return {
         "orphan": F.isnull("is_shared"),
         "duplicate_email": F.col("is_shared"),
         "invalid_email": F.col("is_malformed"),
     }
-    return _list(spread_join(users.select("id", "auth_id"), findings, ["auth_id"], "left"), issues)
 
 
 def user_issue_list(users: DataFrame, auth: DataFrame, today: date) -> DataFrame:
     """``(id, issue)`` for every check that a user fails, with values tested as stored."""
-    return union_all(
-        [_field_issues(users, today), _username_issues(users), _credential_issues(users, auth)]
-    )
+    credentials = _list(_with_credential_findings(users, auth), _credential_issues())
+    return union_all([_list(users, _field_issues(today)), _username_issues(users), credentials])
 
 
 def quality_scorecard(
     users: DataFrame, auth: DataFrame, divisions: DataFrame, today: date
 ) -> DataFrame:
     """Users, users with issues and users that cleaning removes, by division and sign-up month."""
-    flagged = user_issue_list(users, auth, today).selectExpr("id", "true AS has_issue").distinct()
-    staying = cleaning.surviving_users(users, auth).selectExpr("id", "true AS stays")
+    # All but the contests for usernames is decided first, and kept as one narrow table.
+    issues = all_labels(_field_issues(today) | _credential_issues())
+    flagged = _with_credential_findings(users, auth).withColumn("is_flawed", F.size(issues) > 0)
+    judged = materialize(
+        cleaning.normalize_full_names(flagged).select(
+            *("id", "username", "created_at", "is_usable", "is_flawed"),
+            fold("username").alias("folded"),
+            cleaning.is_incomplete_user().alias("is_incomplete"),
+        )
+    )
+    ranked = cleaning.mark_newer_duplicates(judged, ["folded"], among=F.col("is_usable"))
+    repeated = profiling.duplicate_usernames(judged)
     facts = (
-        users.join(latest_divisions(divisions), "id", "left")
-        .join(flagged, "id", "left")
-        .join(staying, "id", "left")
+        spread_join(ranked, repeated, ["username"], "left", sample_from=judged)
+        .join(latest_divisions(divisions), "id", "left")
+        .withColumn("has_issue", F.expr("is_flawed OR duplicate_count IS NOT NULL"))
+        .withColumn("is_removed", F.expr("is_usable IS NOT TRUE OR is_newer OR is_incomplete"))
     )
     dimensions = {
         "division": F.coalesce(cleaning.tidy_label("user_divisions"), F.lit("")),
@@ -77,12 +93,12 @@ def quality_scorecard(
     }
     return (
         facts.withColumns(dimensions)
-        .unpivot(["has_issue", "stays"], list(dimensions), "dimension", "group_name")
+        .unpivot(["has_issue", "is_removed"], list(dimensions), "dimension", "group_name")
         .groupBy("dimension", "group_name")
         .agg(
             F.count("*").alias("user_count"),
-            F.count("has_issue").alias("users_with_issues"),
-            F.count_if(F.isnull("stays")).alias("users_removed"),
+            F.count_if("has_issue").alias("users_with_issues"),
+            F.count_if("is_removed").alias("users_removed"),
         )
         .withColumn("issue_rate", F.col("users_with_issues") / F.col("user_count"))
     )

@@ -6,7 +6,8 @@ and adaptive execution splits a skewed join only in some plan shapes. The operat
 such *hot keys* in a sample and treat them apart. The sample only decides where rows are processed:
 every row takes part, and the result is the same whichever keys are found.
 
-Looking costs one narrow scan when the operator is called. Small inputs skip it.
+Looking costs one narrow scan when the operator is called. It is skipped if the whole input is counted
+to fit one task. Joins that multiply rows never skip it, and count every key exactly.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidyroster.session import HOT_KEY_ROWS, shuffle_partitions
-from tidyroster.sources.sizes import fits_broadcast, input_bytes
+from tidyroster.operators.frames import union_all
+from tidyroster.session import HOT_KEY_ROWS, TASK_ROWS, shuffle_partitions
+from tidyroster.sources.scratch import materialize
+from tidyroster.sources.sizes import fits_broadcast, input_bytes, input_rows
 
 # Any key outside the heaviest thousand has under a thousandth of the rows and needs no help.
 MAX_HOT_KEYS = 1_000
@@ -28,20 +31,24 @@ MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS = 50
 _LEAST_SLICES = 4
 
-# An input is small below this many bytes for each row of a hot key: 4 MB by default.
+# An input's rows are counted below this many bytes for each row of a hot key: 4 MB by default.
 _SMALL_INPUT_FACTOR = 200
 
-# Where both sides of a join repeat a key the output is their product, so both limits are lower.
-_PRODUCT_FACTOR = 8
-
 
 def most_slices(spark: SparkSession) -> int:
     """Enough slices to fill all tasks of a shuffle evenly."""
     return _LEAST_SLICES * shuffle_partitions(spark)
 
 
-def _is_small(rows: DataFrame, hot_rows: int) -> bool:
-    return input_bytes(rows) < hot_rows * _SMALL_INPUT_FACTOR
+def _fits_one_task(rows: DataFrame) -> bool:
+    spark = rows.sparkSession
+    few_bytes = input_bytes(rows) < HOT_KEY_ROWS.of(spark) * _SMALL_INPUT_FACTOR
+    return few_bytes and input_rows(rows) <= TASK_ROWS.of(spark)
+
+
+def _hash_sql(rows: DataFrame, keys: Sequence[str]) -> str:
+    kinds = dict(rows.dtypes)
+    return f"xxhash64({', '.join(f'CAST(`{key}` AS {kinds[key]})' for key in keys)})"
 
 
 @dataclass(frozen=True)
@@ -56,16 +63,14 @@ class HotKeys:
     slices_by_hash: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], hot_rows: int | None = None) -> HotKeys:
-        """The keys with about ``hot_rows`` rows or more, by default the session's setting."""
-        spark = rows.sparkSession
-        hot_rows = hot_rows or HOT_KEY_ROWS.of(spark)
-        if _is_small(rows, hot_rows):
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """The keys with about ``HOT_KEY_ROWS`` rows or more."""
+        if _fits_one_task(rows):
             return cls()
+        spark = rows.sparkSession
+        hot_rows, hash_sql = HOT_KEY_ROWS.of(spark), _hash_sql(rows, keys)
         share = min(1.0, _SAMPLED_ROWS / hot_rows)
         sample = rows.select(*keys).sample(share, seed=0)
-        typed_keys = ", ".join(f"CAST(`{key}` AS {kind})" for key, kind in sample.dtypes)
-        hash_sql = f"xxhash64({typed_keys})"
         weight = F.count("*") / (share * hot_rows)
         weights = sample.groupBy(F.expr(hash_sql)).agg(weight.alias("weight"))
         heaviest = weights.where("weight > 1").orderBy(F.desc("weight")).take(MAX_HOT_KEYS)
@@ -112,7 +117,7 @@ def spread_join(
     repeated for each salt. ``sample_from`` is a cheaper DataFrame in which the same keys are hot.
     """
     sampled = rows if sample_from is None else sample_from
-    if _is_small(sampled, HOT_KEY_ROWS.of(rows.sparkSession)) or fits_broadcast(lookup):
+    if _fits_one_task(sampled) or fits_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
     hot = HotKeys.find(sampled, keys)
     if not hot:
@@ -131,18 +136,51 @@ def over_group(
 ) -> DataFrame:
     """Add aggregates of each row's whole group as columns. Null is a key like any other.
 
-    Ordinary groups go through a window. The rows of hot groups are not shuffled at all: their
-    totals, one row for each of at most ``MAX_HOT_KEYS`` keys, are broadcast to them.
+    Ordinary groups go through a window. Hot groups pass through it in slices, and look their totals
+    up in a broadcast table with one row for each of at most ``MAX_HOT_KEYS`` keys.
     """
-    group = Window.partitionBy(*keys)
-    windowed = {name: total.over(group) for name, total in totals.items()}
+
+    def windowed(*group: Column | str) -> dict[str, Column]:
+        return {name: total.over(Window.partitionBy(*group)) for name, total in totals.items()}
+
     hot = HotKeys.find(rows if sample_from is None else sample_from, keys)
     if not hot:
-        return rows.withColumns(windowed)
-    crowded = rows.where(hot.test).withColumn("_group", F.struct(*keys))
-    summary = crowded.groupBy("_group").agg(*(total.alias(name) for name, total in totals.items()))
-    summed = crowded.join(F.broadcast(summary), "_group").drop("_group")
-    return rows.where(~hot.test).withColumns(windowed).unionByName(summed)
+        return rows.withColumns(windowed(*keys))
+    # The totals are stored, or a chain of such steps would double its scans with each link.
+    whole = F.struct(*(total.alias(name) for name, total in totals.items())).alias("_whole")
+    summary = materialize(rows.where(hot.test).groupBy(F.struct(*keys).alias("_group")).agg(whole))
+    own_slice = hot.own_slice(["id"] if "id" in rows.columns else rows.columns)
+    chosen = {name: F.expr(f"if(_whole IS NULL, `{name}`, _whole.`{name}`)") for name in totals}
+    return (
+        rows.withColumns(windowed(*keys, own_slice))
+        .join(F.broadcast(summary), F.struct(*keys) == F.col("_group"), "left")
+        .withColumns(chosen)
+        .drop("_group", "_whole")
+    )
+
+
+def _large_products(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[HotKeys]:
+    """For each table, how to slice the keys whose rows in all tables multiply to a hot key's worth."""
+    spark, hash_sql = tables[0].sparkSession, _hash_sql(tables[0], keys)
+    hot_rows, most = HOT_KEY_ROWS.of(spark), most_slices(spark)
+    tagged = union_all(
+        table.dropna(subset=list(keys)).selectExpr(f"{hash_sql} AS key", f"{axis} AS axis")
+        for axis, table in enumerate(tables)
+    )
+    factors = [f"greatest(count_if(axis = {axis}), 1)" for axis in range(len(tables))]
+    products = tagged.groupBy("key").agg(
+        F.expr(f"1D * {' * '.join(factors)} AS product"), F.expr(f"array({', '.join(factors)})")
+    )
+    largest = products.where(F.col("product") > hot_rows).orderBy(F.desc("product"))
+
+    slices: list[dict[int, int]] = [{} for _ in tables]
+    for key, product, sizes in largest.take(MAX_HOT_KEYS):
+        # Halving the longest side keeps the cells near to square, which repeats the fewest rows.
+        cuts = [1] * len(tables)
+        while math.prod(cuts) < min(most, product, _LEAST_SLICES * product / hot_rows):
+            axis = max(range(len(tables)), key=lambda axis: sizes[axis] / cuts[axis])
+            slices[axis][key] = cuts[axis] = 2 * cuts[axis]
+    return [HotKeys(hash_sql, own) for own in slices]
 
 
 class _Grid:
@@ -154,10 +192,7 @@ class _Grid:
 
     def __init__(self, tables: Sequence[DataFrame], keys: Sequence[str]) -> None:
         spark = tables[0].sparkSession
-        hot_rows = HOT_KEY_ROWS.of(spark)
-        if len(tables) > 1:
-            hot_rows = math.ceil(hot_rows / _PRODUCT_FACTOR)
-        found = [HotKeys.find(table, keys, hot_rows) for table in tables]
+        found = _large_products(tables, keys) if tables[1:] else [HotKeys.find(tables[0], keys)]
         self.axes = {axis: hot for axis, hot in enumerate(found) if hot}
         self.columns = [f"_cell{axis}" for axis in self.axes]
         self.join_keys = [*keys, *self.columns]

@@ -2,13 +2,45 @@
 
 from __future__ import annotations
 
+import math
+from contextlib import closing
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 
+_MOST_FOOTERS = 16
+
+
+def _inputs(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(index) for index in range(leaves.size())]
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of everything that the plan of ``rows`` reads, as known from file listings."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
+    return sum(leaf.stats().sizeInBytes() for leaf in _inputs(rows))
+
+
+def input_rows(rows: DataFrame) -> float:
+    """The rows of the largest input of the plan; infinite unless a few Parquet footers tell."""
+    spark = rows.sparkSession
+    path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    reader_class = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+
+    def file_rows(uri: str) -> int:
+        with closing(reader_class.open(settings, path_class(unquote(uri)))) as reader:
+            return reader.getRecordCount()
+
+    def leaf_rows(leaf) -> float:
+        if (known := leaf.maxRows()).isDefined():
+            return known.get()
+        if leaf.nodeName() != "LogicalRelation" or str(leaf.relation()) != "parquet":
+            return math.inf
+        files = leaf.relation().inputFiles()
+        return sum(map(file_rows, files)) if len(files) <= _MOST_FOOTERS else math.inf
+
+    return max(map(leaf_rows, _inputs(rows)))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
