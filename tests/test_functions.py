@@ -43,6 +43,9 @@ def evaluate(spark, kind, inputs, expression):
 
 @given(st.lists(json_texts(), min_size=40, max_size=40))
 def test_json_is_read_as_the_standard_says(spark, texts):
+    # The long number is more than Spark's own parser takes.
+    texts = [*texts, *(f'{{"a": {text}, "a": 1{"0" * 1000}, "b": {text}}}' for text in texts)]
+
     def describe(text):
         value = json_values.parse_value(text)
         return F.struct(json_values.kind(value), json_values.typed_paths(value))
@@ -60,11 +63,12 @@ def test_json_text_cannot_imitate_the_end_marker(spark):
 
 def test_long_and_deep_json_is_read_whole(spark):
     texts = [json.dumps({"long": '"\\' * 200_000}), '{"a":' * 200 + "1" + "}" * 200]
+    texts += ['{"a":' * 1010 + "{}" + "}" * 1010, '{"a":' * 1010 + "{}" + "}" * 1009 + "]"]
 
     def paths(text):
         return F.size(json_values.typed_paths(json_values.parse_value(text)))
 
-    assert evaluate(spark, "string", texts, paths) == [1, 200]
+    assert evaluate(spark, "string", texts, paths) == [1, 200, 1010, None]
 
 
 @pytest.mark.parametrize(

@@ -6,6 +6,10 @@ every string in the text is given a one-letter mark before ``from_json`` sees it
 character of a parsed *value* then tells its type, and an unmarked string appended to the text is
 an end marker that the text cannot imitate.
 
+Spark's parser also gives up on valid text with very long numbers, keys or strings, or with very deep
+nesting. A rejected text that is long enough for that is read a second time, token by token. This is
+slower, and has no limits.
+
 Values are opaque outside this module: get one from ``parse_value`` or ``member`` and read it with
 ``kind`` or ``as_string``.
 """
@@ -22,20 +26,91 @@ _END = "end"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 _STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The tightest of the parser's limits, on the digits of a number and on the depth of nesting.
+_PARSER_LIMIT = 1000
+
+# Opens an object that was read by tokens, whose members must be read the same way.
+_OVERSIZED = "{\t"
+
+_SPACE = r"[ \t\r\n]*+"
+_TOKEN = (
+    r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+    r"|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false|null|[\[\]{}:,]"
+)
+
+# The grammar as a stack of what is expected: a Value, a Key, a Colon, the start of an Array or an
+# Object, or the rest of an array or an object. A token's first character replaces the top.
+_VALUE_STARTS = {**dict.fromkeys('"-0123456789tfn', ""), "[": "A", "{": "O"}
+_GRAMMAR = {
+    **{f"V{start}": inside for start, inside in _VALUE_STARTS.items()},
+    **{f"A{start}": f"{inside}a" for start, inside in _VALUE_STARTS.items()},
+    **{"A]": "", "a,": "Va", "a]": "", "O}": "", 'O"': "CVo", "o,": "KCVo", "o}": ""},
+    **{'K"': "", "C:": ""},
+}
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, evaluating ``value`` once however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
 
 
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+
+
+def _value_of(tokens: Column) -> Column:
+    """The value that some well-formed tokens spell."""
+    listed = F.concat(F.lit("["), tokens[0], F.lit("]"))
+    string = F.from_json(listed, "array<string>", {"maxStringLen": str(2**31 - 1)})[0]
+    other = F.regexp_replace(F.array_join(tokens, ""), r"\A\{", _OVERSIZED)
+    return F.when(tokens[0].startswith('"'), string).otherwise(other)
+
+
+def _parse_by_tokens(text: Column) -> Column:
+    rules = ", ".join(f"'{seen}', '{expected}'" for seen, expected in _GRAMMAR.items())
+
+    def step(stack: Column, token: Column) -> Column:
+        seen = F.concat(stack.substr(1, 1), token.substr(1, 1))
+        return F.concat(F.expr(f"map({rules})")[seen], F.substr(stack, F.lit(2)))
+
+    def checked(tokens: Column) -> Column:
+        return F.when(F.aggregate(tokens, F.lit("V"), step) == "", _value_of(tokens))
+
+    only_tokens = text.rlike(rf"\A(?:{_SPACE}(?:{_TOKEN}))*+{_SPACE}\z")
+    return F.when(only_tokens, _let(_tokens(text), checked))
+
+
+def _members_by_tokens(tokens: Column) -> Column:
+    def step(walk: Column, at: Column) -> Column:
+        token = F.element_at(tokens, at)
+        depth = walk["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        ends_member = (walk["depth"] == 1) & token.isin(",", "}") & (at > 2)
+        cuts = F.when(ends_member, F.array_append(walk["cuts"], at)).otherwise(walk["cuts"])
+        return F.struct(depth.alias("depth"), cuts.alias("cuts"))
+
+    def entry(before: Column, after: Column) -> Column:
+        key = _let(F.slice(tokens, before + 1, 1), _value_of)
+        value = _let(F.slice(tokens, before + 3, after - before - 3), _value_of)
+        return F.struct(key.alias("key"), value.alias("value"))
+
+    def entries(cuts: Column) -> Column:
+        count = F.size(cuts) - 1
+        return F.zip_with(F.slice(cuts, 1, count), F.slice(cuts, 2, count), entry)
+
+    opened = F.expr("struct(1 AS depth, CAST(array(1) AS array<int>) AS cuts)")
+    return _let(F.aggregate(F.sequence(F.lit(2), F.size(tokens)), opened, step)["cuts"], entries)
+
+
 def parse_value(text: Column | str) -> Column:
     """The value that the text holds; null unless it is exactly one RFC 8259 value."""
     marked = F.regexp_replace(text, _STRING_TOKEN, f'"{_MARK}$1')
     wrapped = F.concat(F.lit("["), marked, F.lit(f',"{_END}"]'))
-    return _let(
-        F.from_json(wrapped, "array<string>", _STANDARD_ONLY),
-        lambda items: F.when(F.get(items, 1) == _END, F.coalesce(items[0], F.lit("null"))),
-    )
+
+    def value(items: Column) -> Column:
+        parsed = F.when(F.get(items, 1) == _END, F.coalesce(items[0], F.lit("null")))
+        return parsed.when(F.length(text) >= _PARSER_LIMIT, _let(marked, _parse_by_tokens))
+
+    return _let(F.from_json(wrapped, "array<string>", _STANDARD_ONLY), value)
 
 
 def kind(value: Column) -> Column:
@@ -62,10 +137,14 @@ def is_missing_or_null(value: Column) -> Column:
 
 def members(value: Column) -> Column:
     """The members of an object, for use with ``member``; null for every other kind of value."""
-    text = F.when(value.startswith("{"), value)
-    entries = F.map_entries(F.from_json(text, "map<string, string>", _STANDARD_ONLY))
+
+    def entries(text: Column) -> Column:
+        parsed = F.map_entries(F.from_json(text, "map<string, string>", _STANDARD_ONLY))
+        by_tokens = F.when(text.startswith(_OVERSIZED), _let(_tokens(text), _members_by_tokens))
+        return by_tokens.when(text.startswith("{"), parsed)
+
     return F.transform(
-        entries,
+        _let(value, entries),
         lambda entry: F.struct(
             F.substr(entry["key"], F.lit(2)).alias("key"),
             F.coalesce(entry["value"], F.lit("null")).alias("value"),
