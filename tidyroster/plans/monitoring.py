@@ -61,13 +61,12 @@ def register_validation_check(
     *,
     today: date | None = None,
     database: str | None = None,
-    max_values: int | None = None,
 ) -> None:
     """Register the table function ``validate_user_data()``, in ``database`` or for the session.
 
     It gives one row for each of three format issues, with the number of offending users and their
-    distinct values in one sorted text. That text grows with the data. ``max_values`` shortens it
-    and leaves the counts exact; ``operators.profiling`` lists all offenders as rows.
+    distinct values in one sorted text. That text grows with the data; ``operators.profiling``
+    lists the same offenders as rows.
     """
     day = "current_date()" if today is None else f"DATE '{today}'"
     offending_values = {
@@ -85,10 +84,7 @@ def register_validation_check(
     }
 
     def summary(issue: str, values: str) -> str:
-        listed = _VALUE_LIST
-        if max_values is not None:
-            listed = f"(SELECT {listed} FROM ({values} ORDER BY value LIMIT {max_values:d}))"
-        return f"SELECT '{issue}', coalesce(sum(holders), 0), {listed} FROM ({values})"
+        return f"SELECT '{issue}', coalesce(sum(holders), 0), {_VALUE_LIST} FROM ({values})"
 
     spark.sql(f"""
         {_create("FUNCTION", VALIDATION_FUNCTION, database)}()
