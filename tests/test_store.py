@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, frame, local_path, session_with
 from tidyroster import TableStore
 from tidyroster.sources import store as store_module
-from tidyroster.sources.scratch import materialize, scratch_folder
+from tidyroster.sources.scratch import discard_steps, materialize, scratch_folder
 from tidyroster.sources.store import Changes, MissingTable
 from tidyroster.threads import for_each
 
@@ -64,6 +65,27 @@ def test_changes_apply_in_order_and_are_folded(spark, store, monkeypatch, size,
         assert (store.parts(name)[0] != first_part) == is_rewritten
 
 
+@pytest.mark.parametrize("size", [0, 20_000])
+def test_any_mix_of_appends_and_changes_equals_a_dictionary(spark, store, monkeypatch, size):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 4)
+    draw, table = random.Random(size), {key: f"value {key}" for key in range(size)}
+    store.publish({"table": pairs(spark, *table.items()).coalesce(1)})
+    for step in range(7):
+        upsert, append = {}, {}
+        if step % 3 != 1:
+            written, *deleted = draw.sample(range(5), 3)
+            gone = pairs(spark, *((key, None) for key in deleted))
+            upsert["table"] = Changes("id", pairs(spark, (written, f"put {step}")), gone)
+            table = {key: table[key] for key in table if key not in deleted} | {written: f"put {step}"}
+        if step % 3:
+            added = {key: f"added {step}" for key in draw.sample(range(5), 4) if key not in table}
+            append["table"] = pairs(spark, *added.items())
+            table |= added
+        store.publish(append=append, upsert=upsert)
+        assert bag(store.read("table")) == bag(table.items())
+        assert len(store.parts("table")) <= 4
+
+
 def test_the_newest_of_many_releases_is_found(spark, store):
     for number in range(1, 20):
         store.commit(notes={"number": number})
@@ -88,19 +110,22 @@ def test_a_lost_file_is_noticed(spark, store):
     assert not store.is_intact(part)
 
 
-def session_on(master, checkpoint_folder):
-    context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
-    return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": checkpoint_folder})
-
-
-def test_scratch_space_is_in_the_shared_folder():
-    assert scratch_folder(session_on("yarn", "hdfs:///shared"), "x").startswith("hdfs:///shared/")
+@pytest.mark.parametrize("named", ["hdfs:///shared", None])
+def test_scratch_space_is_in_the_shared_folder_or_the_warehouse(named):
+    context = SimpleNamespace(applicationId="app", getCheckpointDir=lambda: None)
+    settings = {"spark.checkpoint.dir": named, "spark.sql.warehouse.dir": "hdfs:///warehouse"}
+    session = SimpleNamespace(sparkContext=context, conf=settings)
+    assert scratch_folder(session, "x").startswith(f"{named or 'hdfs:///warehouse'}/")
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_never_falls_back_to_a_local_folder(master):
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(session_on(master, None), "x")
+def test_only_the_steps_made_meanwhile_are_discarded(spark):
+    earlier = materialize(pairs(spark, (1, "a")))
+    with discard_steps(spark):
+        step = materialize(earlier)
+        output = TableStore(spark, scratch_folder(spark, "output"))
+        output.publish({"table": step})
+    assert not local_path(step.inputFiles()[0]).parent.exists()
+    assert bag(output.read("table")) == bag(earlier) == {(1, "a"): 1}
 
 
 def test_materialized_rows_are_computed_once(spark):

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import groupby
 from threading import RLock
 from typing import Any, NamedTuple
 from uuid import uuid4
@@ -36,7 +38,11 @@ class Part(NamedTuple):
 
 
 class Changes(NamedTuple):
-    """Rows to add or replace and keys to delete; a key occurs at most once in both together."""
+    """Rows to add or replace and keys to delete; a key occurs at most once in both together.
+
+    ``key`` is a column or an SQL expression, the same for all of a table's changes. They affect every
+    row published earlier with that key, and none that is appended later.
+    """
 
     key: str
     rows: DataFrame
@@ -85,8 +91,11 @@ class TableStore:
         return self.read(name) if name in self else initial
 
     def unseen(self, name: str, rows: DataFrame, *keys: str) -> DataFrame:
-        """Those ``rows`` whose ``keys`` the table does not hold yet."""
-        return rows.join(self.read(name), list(keys), "left_anti") if name in self else rows
+        """Those ``rows`` whose ``keys`` the table does not hold yet; null equals null."""
+        if name not in self:
+            return rows
+        seen = self.read(name).select(F.struct(*keys).alias("_seen"))
+        return rows.join(seen, F.struct(*keys) == F.col("_seen"), "left_anti")
 
     def read_accounts(self) -> AccountTables:
         """The five account tables, all from the same release."""
@@ -97,12 +106,10 @@ class TableStore:
 
     def read_parts(self, *parts: Part) -> DataFrame:
         """The rows that these parts make up, whether or not they are published."""
-        rows = self._scan([part for part in parts if not part.key])
-        changed = [part for part in parts if part.key]
-        if not changed:
-            return rows
-        current = self._last_changes(changed).where("NOT _deleted").select(rows.columns)
-        return current.unionByName(rows.join(self._scan(changed), changed[0].key, "left_anti"))
+        rows = self._appended_rows(parts)
+        if changed := [part for part in parts if part.key]:
+            return rows.union(self._last_changes(changed).where("NOT _deleted").select(rows.columns))
+        return rows
 
     def write(self, name: str, rows: DataFrame) -> Part:
         """Write rows to a new folder, which readers ignore until it is committed."""
@@ -126,21 +133,20 @@ class TableStore:
     ) -> None:
         """Replace, append to and upsert into tables, all or nothing.
 
-        Appends and upserts write only the given rows. A table takes one of the two, not both, and
-        it must exist before its first upsert.
+        Appends and upserts write only the given rows. If a table gets both, the upsert comes first.
+        A table must exist before its first upsert.
         """
         replace, append, upsert = replace or {}, append or {}, upsert or {}
         plain = {**replace, **append}
 
-        def write(name: str) -> Part:
-            if name in upsert:
-                return self._write_changes(name, upsert[name])
-            return self.write(name, plain[name])
+        def write(name: str) -> list[Part]:
+            parts = [self._write_changes(name, upsert[name])] if name in upsert else []
+            return [*parts, self.write(name, plain[name])] if name in plain else parts
 
-        written = for_each(self.spark, [*plain, *upsert], write)
+        written = for_each(self.spark, {**plain, **upsert}, write)
         growing = {*append, *upsert}.intersection(self.names())
         earlier = {name: self.parts(name) if name in growing else [] for name in written}
-        self._release_parts({name: [*earlier[name], written[name]] for name in written}, notes)
+        self._release_parts({name: earlier[name] + written[name] for name in written}, notes)
         for name in growing:
             self._fold_newest_parts(name)
 
@@ -154,15 +160,30 @@ class TableStore:
     def _write_changes(self, name: str, changes: Changes) -> Part:
         if name not in self:
             raise MissingTable(f"{name} must be published before its first upsert")
-        rows = changes.rows.withColumn("_deleted", F.lit(False))
+        key = f"{changes.key} AS _key"
+        rows = changes.rows.selectExpr("*", key, "false AS _deleted")
         if changes.deleted is not None:
-            tombstones = changes.deleted.select(changes.key, F.lit(True).alias("_deleted"))
+            tombstones = changes.deleted.selectExpr(key, "true AS _deleted")
             rows = rows.unionByName(tombstones, allowMissingColumns=True)
         numbered = rows.withColumn("_sequence", F.lit(self._number))
         return self.write(name, numbered)._replace(key=changes.key)
 
+    def _appended_rows(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows of the plain parts that no later part changes."""
+        pieces, later_changes = [], []
+        for key, run in groupby(reversed(parts), lambda part: part.key):
+            if key:
+                later_changes += run
+                continue
+            rows = self._scan(list(run)[::-1])
+            if later_changes:
+                same_key = F.expr(later_changes[0].key) == F.col("_key")
+                rows = rows.join(self._scan(later_changes).select("_key"), same_key, "left_anti")
+            pieces.append(rows)
+        return reduce(lambda upper, lower: upper.unionByName(lower), reversed(pieces))
+
     def _last_changes(self, parts: Sequence[Part]) -> DataFrame:
-        newest_first = Window.partitionBy(parts[0].key).orderBy(F.desc("_sequence"))
+        newest_first = Window.partitionBy("_key").orderBy(F.desc("_sequence"))
         ranked = self._scan(parts).withColumn("_rank", F.row_number().over(newest_first))
         return ranked.where("_rank = 1").drop("_rank")
 
@@ -174,9 +195,14 @@ class TableStore:
         kept = MAX_PARTS // 2
         while kept and parts[kept - 1].size <= sum(part.size for part in parts[kept:]):
             kept -= 1
-        newest, key = parts[kept:], parts[kept].key
-        folded = self.write(name, self._last_changes(newest) if key else self.read_parts(*newest))
-        self._release_parts({name: [*parts[:kept], folded._replace(key=key)]})
+        # The changes go on affecting the kept parts. Rows that they have been applied to follow them.
+        folded, newest = parts[:kept], parts[kept:]
+        changed = [part for part in newest if part.key]
+        if changed and kept:
+            folded.append(self.write(name, self._last_changes(changed))._replace(key=changed[0].key))
+        if changed != newest:
+            folded.append(self.write(name, self._appended_rows(newest) if kept else self.read(name)))
+        self._release_parts({name: folded})
 
     def _release_parts(
         self, tables: Mapping[str, Sequence[Part]], notes: Mapping[str, Any] | None = None
