@@ -78,6 +78,8 @@ def bag(rows: DataFrame | Iterable[Iterable]) -> Counter:
     def comparable(value):
         if isinstance(value, float):
             return round(value, 9)
+        if isinstance(value, dict):
+            return tuple(value.values())
         return tuple(value) if isinstance(value, list) else value
 
     return Counter(tuple(map(comparable, row)) for row in rows)
@@ -92,6 +94,10 @@ def run_sql(export: str, sql: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
+def sql_types(export: str, sql: str) -> list[str]:
+    return [column[1] for column in run_sql(export, f"DESCRIBE {sql}")[1]]
+
+
 def expected(export: str, name: str) -> Counter:
     """The rows of one of the library's SQL statements."""
     return bag(run_sql(export, statement(name))[1])

@@ -82,7 +82,10 @@ def test_lines_of_split_files_are_numbered_in_order(spark, tmp_path):
         with (tmp_path / file_name).open("a", encoding="utf-8") as file:
             print(text, file=file)
     small_splits = session_with(spark, {"spark.sql.files.maxPartitionBytes": "700"})
-    numbered = [(number, *line) for number, line in enumerate(lines, 1)]
+    numbered = [
+        (number + 1, f"file:{tmp_path}/{file_name}", text, number % 200 + 1)
+        for number, (file_name, text) in enumerate(lines)
+    ]
     assert bag(log_loads.read_log_files(small_splits, str(tmp_path))) == bag(numbered)
 
 
@@ -203,7 +206,7 @@ def test_standing_checks_see_new_rows_and_the_live_clock(spark, tmp_path, empty_
     users, auth = parquet_relation(str(folder)), parquet_relation(table_path(empty_export, "auth"))
     monitoring.register_quality_monitor(spark, users, now=datetime(2000, 1, 1))
     monitoring.register_quality_monitor(spark, users)
-    monitoring.register_validation_check(spark, users, auth, max_values=2)
+    monitoring.register_validation_check(spark, users, auth)
     before = spark.table("data_quality_monitor").first()
 
     unborn = date.today() + timedelta(days=2)
@@ -214,6 +217,6 @@ def test_standing_checks_see_new_rows_and_the_live_clock(spark, tmp_path, empty_
     assert after.last_checked > before.last_checked > datetime(2000, 1, 1)
     assert set(bag(spark.sql("SELECT * FROM validate_user_data()"))) == {
         ("Invalid Email Format", 0, None),
-        ("Invalid Phone Number", 3, "a, b"),
+        ("Invalid Phone Number", 3, "a, b, c"),
         ("Future Birth Date", 3, str(unborn)),
     }

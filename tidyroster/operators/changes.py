@@ -106,13 +106,14 @@ def profile_history(users: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def split_erased(tables: AccountTables, changes: DataFrame) -> tuple[AccountTables, AccountTables]:
+def split_erased(
+    tables: AccountTables, effective: DataFrame
+) -> tuple[AccountTables, AccountTables]:
     """The rows that remain, and the rows that go, when deleted users are erased everywhere.
 
     A credential goes with its last user. Inserts and updates are not applied.
     """
-    deleted = deleted_users(effective_changes(tables.users, changes))
-    gone = IdSet(deleted.join(tables.users, "id", "left_semi"))
+    gone = IdSet(deleted_users(effective).join(tables.users, "id", "left_semi"))
     holders = gone.mark(tables.users, "id").groupBy(F.col("auth_id").alias("id"))
     freed = IdSet(holders.agg(F.bool_and(MEMBER).alias("is_freed")).where("is_freed"))
 
@@ -124,14 +125,13 @@ def split_erased(tables: AccountTables, changes: DataFrame) -> tuple[AccountTabl
 
 
 def cleaned_differences(
-    users: DataFrame, auth: DataFrame, cleaned: DataFrame, changes: DataFrame, today: date
+    users: DataFrame, auth: DataFrame, cleaned: DataFrame, effective: DataFrame, today: date
 ) -> DataFrame:
-    """How ``changes`` to raw ``users`` alter their ``cleaned`` form, as by ``compare_by_id``.
+    """How ``effective`` changes to raw ``users`` alter their ``cleaned`` form, by ``compare_by_id``.
 
     Users affect one another only through a shared username. So only the changed users are cleaned
     again, together with all who hold a username that one of those gave up or took.
     """
-    effective = materialize(effective_changes(users, changes))
     written = written_users(effective)
     holdings = users.select("id", fold("username").alias("username"))
     given_up = holdings.join(effective, "id", "left_semi").select("username")

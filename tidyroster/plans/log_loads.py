@@ -10,6 +10,7 @@ from tidyroster.functions.times import month_label
 from tidyroster.model import SCHEMAS
 from tidyroster.operators.log_lines import judge_lines, parse_lines
 from tidyroster.operators.ordered import number_rows
+from tidyroster.operators.skew import spread_join
 from tidyroster.sources.files import Folder
 from tidyroster.sources.scratch import materialize
 from tidyroster.sources.store import TableStore
@@ -22,31 +23,39 @@ _ARCHIVE_SCHEMA = StructType([*SCHEMAS["user_logs"], StructField("log_month", St
 
 
 def read_log_files(spark: SparkSession, files: str) -> DataFrame:
-    """The lines of a folder or glob of files as ``log_lines``, numbered by path and position."""
+    """The lines of a folder or glob of files as ``log_lines``, numbered by path and position.
+
+    ``file_name`` is the whole path, and a further column ``line_number`` counts within each file.
+    """
     position = F.struct(
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("serial"),
     )
-    lines = spark.read.text(files).select(
-        position.alias("position"), "_metadata.file_name", F.col("value").alias("line_text")
+    lines = spark.read.text(files).select(position.alias("position"), "value")
+    numbered = number_rows(lines, "position", "line_id").selectExpr(
+        "line_id", "position.file_path AS file_name", "value AS line_text"
     )
-    return number_rows(lines, "position", "line_id").select(SCHEMAS["log_lines"].names)
+    starts = numbered.groupBy("file_name").agg(F.min("line_id").alias("first_line"))
+    placed = spread_join(numbered, materialize(starts), ["file_name"], "inner", row_key=["line_id"])
+    return placed.selectExpr(*numbered.columns, "line_id - first_line + 1 AS line_number")
 
 
 def ingest_log_lines(store: TableStore, lines: DataFrame) -> DataFrame:
     """Append the new, sound lines to the store's ``user_logs`` and quarantine the malformed ones.
 
-    Returns each line's outcome and parsed values. Loading the same lines again adds nothing.
+    Returns each line's outcome and parsed values. Loading the same lines again adds nothing. The
+    quarantine knows a line by its file, its text and its ``line_number``, or else its ``line_id``.
     """
     parsed = materialize(parse_lines(lines))
     entries = parsed.select("line_id", *_LOG_COLUMNS)
     judged = materialize(judge_lines(entries, store.read("user_logs")))
-    malformed = parsed.where("id IS NULL").select(lines.columns)
+    place = "line_number" if "line_number" in lines.columns else "line_id"
+    malformed = parsed.where("id IS NULL").selectExpr(f"{place} AS line_id", "file_name", "line_text")
     store.publish(
         append={
             "user_logs": judged.where("outcome = 'inserted'").select(_LOG_COLUMNS),
-            MALFORMED_LINES: store.unseen(MALFORMED_LINES, malformed, "line_id", "file_name"),
+            MALFORMED_LINES: store.unseen(MALFORMED_LINES, malformed, *malformed.columns),
         }
     )
     return judged.select("line_id", "outcome", *_LOG_COLUMNS)

@@ -1,19 +1,25 @@
-"""Applying a batch of the profile change feed to stored tables."""
+"""Applying a batch of the profile change feed to stored tables.
+
+Each job remembers the last change that it applied to each user. That keeps an older change in a
+later batch from reviving a deleted user or winning a tie, so the batches' boundaries do not matter.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidyroster.model import TABLE_NAMES, AccountTables
 from tidyroster.operators import changes
-from tidyroster.operators.frames import stack
+from tidyroster.operators.frames import no_rows, stack
 from tidyroster.sources.scratch import materialize
 from tidyroster.sources.store import Changes, TableStore
 
 INVALID_CHANGES = "quarantine/profile_updates"
 ERASED_ROWS = "reports/erased_rows"
+RAW_USERS = "raw_users"
 
 
 def newly_invalid(store: TableStore, batch: DataFrame) -> dict[str, DataFrame]:
@@ -22,10 +28,24 @@ def newly_invalid(store: TableStore, batch: DataFrame) -> dict[str, DataFrame]:
     return {INVALID_CHANGES: store.unseen(INVALID_CHANGES, invalid, "change_id")}
 
 
+def _new_changes(
+    store: TableStore, job: str, users: DataFrame, batch: DataFrame
+) -> tuple[DataFrame, dict[str, Changes]]:
+    """The effective changes that outrank those ``job`` has applied, and the upsert that notes them."""
+    memory = f"applied_changes/{job}"
+    candidates = changes.effective_changes(users, batch)
+    remembered = ("id", changes.precedence().alias("applied"))
+    store.create_missing({memory: no_rows(candidates.select(*remembered))})
+    is_newer = F.isnull("applied") | (changes.precedence() > F.col("applied"))
+    effective = materialize(candidates.join(store.read(memory), "id", "left").where(is_newer))
+    return effective, {memory: Changes("id", effective.select(*remembered))}
+
+
 def merge_updates(store: TableStore, users: DataFrame, batch: DataFrame) -> DataFrame:
     """Publish and return ``users`` with the batch merged in; invalid changes are quarantined."""
-    merged = changes.apply_changes(users, materialize(changes.effective_changes(users, batch)))
-    store.publish({"users": merged}, append=newly_invalid(store, batch))
+    effective, noted = _new_changes(store, "merge", users, batch)
+    merged = changes.apply_changes(users, effective)
+    store.publish({"users": merged}, append=newly_invalid(store, batch), upsert=noted)
     return store.read("users")
 
 
@@ -33,26 +53,27 @@ def erase_deleted_users(store: TableStore, tables: AccountTables, batch: DataFra
     """Publish the five tables without the users that the batch deletes; list the erased rows.
 
     The rows leave the published tables only. Backups and the folders of earlier releases keep
-    them until those are expired.
+    them until those are expired. No later batch brings an erased user back.
     """
-    remaining, erased = changes.split_erased(tables, batch)
+    effective, noted = _new_changes(store, "erase", tables.users, batch)
+    remaining, erased = changes.split_erased(tables, effective)
     erased_ids = materialize(stack({table: erased[table].select("id") for table in TABLE_NAMES}))
-    store.publish(remaining.by_name(), append={ERASED_ROWS: erased_ids})
+    store.publish(remaining.by_name(), append={ERASED_ROWS: erased_ids}, upsert=noted)
     return erased_ids
 
 
-def reclean_users(
-    store: TableStore, raw_users: DataFrame, auth: DataFrame, batch: DataFrame, today: date
-) -> DataFrame:
-    """Update the store's ``users``, the cleaned form of ``raw_users``, for a batch of changes.
+def reclean_users(store: TableStore, auth: DataFrame, batch: DataFrame, today: date) -> DataFrame:
+    """Apply a batch to the store's ``RAW_USERS`` and to ``users``, their cleaned form, together.
 
     Only the differences are written. They are returned with the old and the new username.
     """
-    published = store.read("users")
-    differences = materialize(changes.cleaned_differences(raw_users, auth, published, batch, today))
+    raw, published = store.read(RAW_USERS), store.read("users")
+    effective, noted = _new_changes(store, "reclean", raw, batch)
+    differences = materialize(changes.cleaned_differences(raw, auth, published, effective, today))
     present = differences.where("change_kind != 'removed'").select("id", "after.*")
     removed = differences.where("change_kind = 'removed'")
-    store.publish(upsert={"users": Changes("id", present, removed)})
+    merged = Changes("id", changes.written_users(effective), changes.deleted_users(effective))
+    store.publish(upsert={"users": Changes("id", present, removed), RAW_USERS: merged, **noted})
     return differences.selectExpr(
         "id", "change_kind", "before.username AS old_username", "after.username AS new_username"
     )

@@ -11,6 +11,7 @@ from tidyroster.operators.profiling import credential_emails
 from tidyroster.sources.scratch import materialize
 from tidyroster.sources.store import TableStore
 
+DECISIONS = "signup_decisions"
 ACCEPTED = "accepted_signups"
 REJECTED = "quarantine/rejected_signups"
 LOADED = "loaded_signups"
@@ -22,19 +23,29 @@ def admit_signups(
 ) -> DataFrame:
     """Split a batch into the requests that the constraints admit and the rest.
 
-    The accepted ones are published in the batch's own format, ready for ``append_signups``.
+    The accepted ones are added to a table in the batch's own format, ready for ``append_signups``.
+    What an earlier batch had accepted is taken, and a request that comes again keeps its outcome.
     Returns ``(request_id, outcome)``.
     """
     requests = materialize(signups.parse_requests(batch))
-    outcomes = materialize(signups.judge_requests(requests, auth, users))
-    judged = requests.select(batch.columns).join(outcomes, "request_id")
+    fresh = store.unseen(DECISIONS, requests, "request_id")
+    emails, usernames = auth.select("email"), users.select("username")
+    if DECISIONS in store:
+        reserved = store.read(DECISIONS).where("outcome = 'accepted'")
+        emails = emails.union(reserved.select("email"))
+        usernames = usernames.union(reserved.select("username"))
+
+    outcomes = materialize(signups.judge_requests(fresh, emails, usernames))
+    judged = requests.join(outcomes, "request_id")
     store.publish(
-        {
-            ACCEPTED: judged.where("outcome = 'accepted'").drop("outcome"),
-            REJECTED: judged.where("outcome != 'accepted'"),
+        append={
+            DECISIONS: judged.select("request_id", "outcome", "email", "username"),
+            ACCEPTED: judged.where("outcome = 'accepted'").select(batch.columns),
+            REJECTED: judged.where("outcome != 'accepted'").select(*batch.columns, "outcome"),
         }
     )
-    return outcomes
+    decided = store.read(DECISIONS).select("request_id", "outcome")
+    return decided.join(requests, "request_id", "left_semi")
 
 
 def append_signups(store: TableStore, batch: DataFrame, now: datetime | None = None) -> None:

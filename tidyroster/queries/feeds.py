@@ -75,4 +75,5 @@ def reclean_after_updates(
     if "users" not in store:
         survivors = cleaning.find_survivors(users, auth)
         store.publish({"users": cleaning.clean_users(users, survivors, today)})
-    return profile_changes.reclean_users(store, users, auth, batch, today)
+    store.create_missing({profile_changes.RAW_USERS: users})
+    return profile_changes.reclean_users(store, auth, batch, today)
