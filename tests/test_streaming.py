@@ -6,12 +6,14 @@ import os
 import random
 from datetime import date, datetime
 from pathlib import Path
+from threading import current_thread, main_thread
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_rows import awkward_tables
 from tests.support import bag, expected, write_rows
+from tidyroster import TableStore
 from tidyroster.plans.profile_changes import INVALID_CHANGES
 from tidyroster.queries import streams
 from tidyroster.sources.files import Folder
@@ -87,6 +89,51 @@ def test_a_delete_outlasts_an_older_update_that_comes_later(spark, store, tmp_pa
     assert [arrive(1, "delete", 2), arrive(2, "update", 1), arrive(3, "update", 3)] == [0, 0, 1]
 
 
+def numbered_rows(numbers: range) -> dict[str, list[dict]]:
+    """A made-up user, credential, change and log entry for each number."""
+    noon = datetime(2024, 12, 1, 12)
+    change = {"change_type": "update", "updated_at": noon}
+    entry = {"action": "profile_updated", "created_at": noon}
+    return {
+        "users": [{"id": n} for n in numbers],
+        "auth": [{"id": n, "email": f"{n}@x.example", "created_at": noon} for n in numbers],
+        "profile_updates": [{"change_id": n, "user_id": n, **change} for n in numbers],
+        "user_logs": [{"id": n, "user_id": 2 * n, **entry} for n in numbers],
+    }
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "rows"),
+    [
+        ("stream_oldest_credentials", "auth", 1010),
+        ("stream_profile_upserts", "users", 1010),
+        ("stream_unlogged_updates", "unlogged_updates", 505),
+    ],
+)
+def test_a_batch_reads_none_of_the_stored_rows(spark, store, tmp_path, monkeypatch, name, table, rows):
+    def catch_up(numbers):
+        for source, arrived in numbered_rows(numbers).items():
+            deliver(tmp_path, source, numbers.start, arrived)
+        return getattr(streams, name)(spark, str(tmp_path), store.folder.location)
+
+    def read_outside_batches(self, *parts):
+        is_own_table = parts[0].folder.startswith(f"{table}/")
+        assert current_thread() is main_thread() or not is_own_table
+        return read_parts(self, *parts)
+
+    catch_up(range(1000))
+    read_parts = TableStore.read_parts
+    monkeypatch.setattr(TableStore, "read_parts", read_outside_batches)
+    assert catch_up(range(1000, 1010)).count() == rows
+
+
+def test_a_backlog_is_worked_off_in_batches_of_the_given_size(spark, store, tmp_path):
+    for user in range(3):
+        deliver(tmp_path, "users", user, [{"id": user}])
+    streams.stream_quality_monitor(spark, str(tmp_path), store.folder.location, batch_bytes=1)
+    assert store.note(f"stream/{accounts.QUALITY_COUNTERS}") == 2
+
+
 def test_a_file_counts_however_old_it_is_when_it_arrives(spark, store, tmp_path):
     for user, written in [(1, datetime(2024, 12, 1)), (2, datetime(2023, 1, 1))]:
         deliver(tmp_path, "users", user, [{"id": user}])

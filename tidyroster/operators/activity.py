@@ -11,7 +11,6 @@ from tidyroster.functions.labels import differs
 from tidyroster.functions.times import duration, month_label, slot_start, time_literal
 from tidyroster.operators.cleaning import normalize_child, tidy_label
 from tidyroster.operators.ordered import Following, Previous, along_order
-from tidyroster.operators.skew import spread_join
 
 SESSION_GAP = timedelta(minutes=30)
 REVIEW_PERIOD = timedelta(days=90)
@@ -120,20 +119,3 @@ def activity_by_division(logs: DataFrame, divisions: DataFrame) -> DataFrame:
         .groupBy(month_label("month").alias("log_month"), "division_name")
         .agg(F.sum("count").alias("log_count"), F.count("user_id").alias("user_count"))
     )
-
-
-def near_activity(
-    events: DataFrame, time: str, row_key: str, slots: DataFrame, reach: timedelta
-) -> DataFrame:
-    """The ``row_key`` of each event whose user has an entry within ``reach`` of its ``time``.
-
-    ``slots`` are ``activity_slots`` of that same length. The range around an event touches three
-    slots, and is long enough to hold the first or last entry of any that it shares an entry with.
-    """
-    step = duration(reach)
-    earliest, latest = F.col(time) - step, F.col(time) + step
-    probes = events.withColumn("probe", F.explode(F.array(earliest, F.col(time), latest)))
-    probes = probes.withColumn("slot", slot_start("probe", reach))
-    met = spread_join(probes, slots, ["user_id", "slot"], "inner", row_key=[row_key])
-    close = F.col("first_at").between(earliest, latest) | F.col("last_at").between(earliest, latest)
-    return met.where(close).select(row_key).distinct()

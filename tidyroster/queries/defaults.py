@@ -18,6 +18,9 @@ NOW = datetime(2025, 1, 1)
 USER_ID = 1001
 DIVISION = "Tech"
 
+# How much of a backlog a stream takes at a time.
+BATCH_BYTES = 8 * 2**30
+
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The given folder, or a new one in the shared working space."""

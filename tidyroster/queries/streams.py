@@ -2,6 +2,7 @@
 
 Each catches up, stops and returns the table that it keeps. Given the same ``output`` again, it
 resumes with the files added since. With an ``interval`` such as ``"1 minute"`` it keeps running.
+A backlog is worked off in batches of about ``batch_bytes`` from each table.
 """
 
 from __future__ import annotations
@@ -10,38 +11,51 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyroster.queries.defaults import TODAY, output_store
+from tidyroster.queries.defaults import BATCH_BYTES, TODAY, output_store
 from tidyroster.sources.parquet import read_table, read_tables, stream_table
 from tidyroster.streaming import accounts, logs, reconciliation
 
 
 def stream_clean_logs(
-    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Clean log entries as they arrive, and quarantine those that cleaning would remove."""
     store = output_store(spark, output)
-    entries = stream_table(spark, folder, "user_logs")
+    entries = stream_table(spark, folder, "user_logs", batch_bytes)
     users, auth = read_tables(spark, folder, "users", "auth")
     logs.clean_logs(entries, users, auth, store, interval).awaitTermination()
     return store.read(logs.CLEAN_LOGS)
 
 
 def stream_user_log_counts(
-    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep each user's log count, first and last time and last action current."""
     store = output_store(spark, output)
-    entries = stream_table(spark, folder, "user_logs")
+    entries = stream_table(spark, folder, "user_logs", batch_bytes)
     logs.count_user_logs(entries, store, interval).awaitTermination()
     return store.read(logs.LOG_COUNTS)
 
 
 def stream_hourly_log_quality(
-    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Count blank actions and missing or unknown users for each hour of the arriving log."""
     store = output_store(spark, output)
-    entries, users = stream_table(spark, folder, "user_logs"), read_table(spark, folder, "users")
+    entries = stream_table(spark, folder, "user_logs", batch_bytes)
+    users = read_table(spark, folder, "users")
     logs.monitor_hours(entries, users, store, interval).awaitTermination()
     return store.read(logs.HOURLY_QUALITY)
 
@@ -52,39 +66,54 @@ def stream_quality_monitor(
     output: str | None = None,
     interval: str | None = None,
     today: date = TODAY,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep the quality monitor's counters current as users arrive."""
     store = output_store(spark, output)
-    users = stream_table(spark, folder, "users")
+    users = stream_table(spark, folder, "users", batch_bytes)
     accounts.monitor_users(users, store, today, interval).awaitTermination()
     return store.read(accounts.QUALITY_COUNTERS)
 
 
 def stream_oldest_credentials(
-    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Clean credentials as they arrive, keeping the oldest of each email whenever it comes."""
     store = output_store(spark, output)
-    auth = stream_table(spark, folder, "auth")
+    auth = stream_table(spark, folder, "auth", batch_bytes)
     accounts.keep_oldest_credentials(auth, store, interval).awaitTermination()
     return store.read("auth").select("id", "email", "created_at")
 
 
 def stream_profile_upserts(
-    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Apply profile changes to the users as they arrive, late, repeated or out of order."""
     store = output_store(spark, output)
-    feed, users = stream_table(spark, folder, "profile_updates"), read_table(spark, folder, "users")
+    feed = stream_table(spark, folder, "profile_updates", batch_bytes)
+    users = read_table(spark, folder, "users")
     accounts.upsert_profiles(feed, users, store, interval).awaitTermination()
     return store.read("users")
 
 
 def stream_unlogged_updates(
-    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Flag profile updates for which no log entry has arrived."""
     store = output_store(spark, output)
-    feed, entries = (stream_table(spark, folder, name) for name in ("profile_updates", "user_logs"))
+    feed = stream_table(spark, folder, "profile_updates", batch_bytes)
+    entries = stream_table(spark, folder, "user_logs", batch_bytes)
     reconciliation.flag_unlogged_updates(feed, entries, store, interval).awaitTermination()
     return store.read(reconciliation.UNLOGGED_UPDATES)

@@ -13,11 +13,11 @@ from tidyroster.operators.frames import no_rows
 from tidyroster.operators.skew import spread_join
 from tidyroster.operators.validation import defect_counts
 from tidyroster.plans.profile_changes import newly_invalid
-from tidyroster.sources.store import Changes, TableStore
-from tidyroster.streaming.batches import Publish, cached, start_stream
+from tidyroster.sources.store import Changes, Part, TableStore
+from tidyroster.streaming.batches import Publish, cached, has_published, start_stream
+from tidyroster.threads import for_each
 
 QUALITY_COUNTERS = "quality_counters"
-APPLIED_CHANGES = "applied_profile_changes"
 
 
 def monitor_users(
@@ -41,21 +41,50 @@ def keep_oldest_credentials(
     """Keep the store's ``auth`` equal to the cleaned form of all credentials seen so far.
 
     An older credential that arrives late withdraws those kept before it. Any number of rows can tie
-    for one email, so the stored table is the state, and not a row in Spark's state store.
+    for one email, so they are withdrawn by that email, and the stream's state holds only times and
+    counts. No batch reads the stored table, which must therefore start out empty.
     """
+    usable = cleaning.usable_credentials(auth)
+    # Each email has a tally for each moment, and one without a moment that covers them all.
+    tallies = (
+        usable.where("created_at IS NOT NULL")
+        .selectExpr("email", "created_at", "explode(array(NULL, created_at)) AS moment")
+        .groupBy("email", "moment")
+        .agg(F.min("created_at").alias("earliest"), F.count("*").alias("seen"))
+    )
 
     def apply(batch: DataFrame, publish: Publish) -> None:
-        arrived = cleaning.usable_credentials(batch).withColumn("is_stored", F.lit(False))
-        stored = store.read("auth").withColumn("is_stored", F.lit(True))
-        rivals = spread_join(stored, arrived.select("email").distinct(), ["email"], "left_semi")
-        contest = cleaning.mark_newer_duplicates(rivals.unionByName(arrived), ["email"])
-        with cached(contest) as judged:
-            kept = judged.where("NOT is_stored AND NOT is_newer").select(auth.columns)
-            withdrawn = judged.where("is_stored AND is_newer")
-            publish(upsert={"auth": Changes("id", kept, withdrawn)})
-
-    store.create_missing({"auth": no_rows(auth)})
-    return start_stream(auth, store, "auth", apply, interval=interval)
+        with cached(batch) as rows:
+            arrived, tallied = rows.where("seen IS NULL"), rows.where("seen IS NOT NULL")
+            firsts = tallied.groupBy("email").agg(
+                F.min("earliest").alias("earliest"), F.min_by("seen", "moment").alias("seen")
+            )
+            judged = spread_join(arrived.select(auth.columns), firsts, ["email"], "left")
+            oldest = judged.where("created_at = earliest")
+            # The earliest moment is new if this batch has all the rows ever seen with it.
+            overtaken = oldest.groupBy("email", "created_at", "seen").count().where("count = seen")
+            kept = judged.where("created_at IS NULL OR created_at = earliest").select(auth.columns)
+            withdrawals = Changes("if(created_at IS NULL, NULL, email)", no_rows(kept), overtaken)
+            publish(upsert={"auth": withdrawals}, append={"auth": kept})
+
+    created = store.create_missing({"auth": no_rows(auth)})
+    if not (created or has_published(store, "auth") or store.read("auth").isEmpty()):
+        raise ValueError(f"{store.folder.location} has credentials that this stream did not put there")
+    both = usable.unionByName(tallies, allowMissingColumns=True)
+    return start_stream(both, store, "auth", apply, output_mode="update", interval=interval)
+
+
+def _stored_times(store: TableStore) -> DataFrame:
+    """A stream of ``(id, updated_at)`` from each part of the store's ``users``, once."""
+    folder, columns = "_checkpoints/stored_users", "id bigint, updated_at timestamp_ntz"
+
+    def hand_over(part: Part) -> None:
+        if not store.folder.exists(f"{folder}/{part.folder}/_SUCCESS"):
+            times = store.spark.read.schema(columns).parquet(store.folder.path(part.folder))
+            times.dropna().write.parquet(store.folder.path(f"{folder}/{part.folder}"), "append")
+
+    for_each(store.spark, store.parts("users"), hand_over)
+    return store.spark.readStream.schema(columns).parquet(store.folder.path(f"{folder}/users/*"))
 
 
 def upsert_profiles(
@@ -63,23 +92,27 @@ def upsert_profiles(
 ) -> StreamingQuery:
     """Apply the change feed to the store's ``users``, which starts as a copy of ``users``.
 
-    The last change applied to each user is remembered in a table of its own. That is what keeps an
-    older change, arriving late, from reviving a deleted user or from winning a tie.
+    The stream's state has the precedence of each user's deciding change, or of the stored row until a
+    change outranks it. So no batch reads the stored table, and an older change that arrives late
+    neither revives a deleted user nor wins a tie.
     """
-    remembered = ("id", "updated_at", "change_id")
+    store.create_missing({"users": users})
+    delivered = changes.valid_changes(feed).select("id", "updated_at", "change_id")
+    # A stored row has no change_id, which ranks it below the changes at the same instant.
+    ranked = delivered.unionByName(_stored_times(store), allowMissingColumns=True)
+    leading = ranked.groupBy(F.col("id").alias("user_id")).agg(
+        F.max(changes.precedence()).alias("leader")
+    )
 
     def apply(batch: DataFrame, publish: Publish) -> None:
-        applied = store.read(APPLIED_CHANGES).select("id", changes.precedence().alias("applied"))
-        is_newer = F.isnull("applied") | (changes.precedence() > F.col("applied"))
-        candidates = changes.effective_changes(store.read("users"), batch)
-        with cached(candidates.join(applied, "id", "left").where(is_newer)) as effective:
+        with cached(batch) as rows:
+            arrived = rows.where("leader IS NULL").drop("leader")
+            deciding = rows.where("leader.change_id IS NOT NULL").select("leader.change_id")
+            once = changes.valid_changes(arrived).dropDuplicates(["change_id"])
+            effective = once.join(deciding, "change_id", "left_semi")
             written, deleted = changes.written_users(effective), changes.deleted_users(effective)
-            upserts = {
-                "users": Changes("id", written, deleted),
-                APPLIED_CHANGES: Changes("id", effective.select(*remembered)),
-            }
-            publish(append=newly_invalid(store, batch), upsert=upserts)
-
-    nothing_applied = no_rows(changes.valid_changes(feed).select(*remembered))
-    store.create_missing({"users": users, APPLIED_CHANGES: nothing_applied})
-    return start_stream(feed, store, "users", apply, interval=interval)
+            upsert = {"users": Changes("id", written, deleted)}
+            publish(append=newly_invalid(store, arrived), upsert=upsert)
+
+    both = feed.unionByName(leading, allowMissingColumns=True)
+    return start_stream(both, store, "users", apply, output_mode="update", interval=interval)

@@ -30,6 +30,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _note(name: str) -> str:
+    return f"stream/{name}"
+
+
+def has_published(store: TableStore, name: str) -> bool:
+    """Whether the stream called ``name`` has applied any batch to the store."""
+    return store.note(_note(name)) is not None
+
+
 def start_stream(
     stream: DataFrame,
     store: TableStore,
@@ -44,7 +53,7 @@ def start_stream(
     With an ``interval`` such as ``"1 minute"`` it runs until it is stopped. Without one it ends
     when it has caught up, which suits a scheduled job.
     """
-    note = f"stream/{name}"
+    note = _note(name)
 
     def handle(batch: DataFrame, number: int) -> None:
         if number > store.note(note, -1):

@@ -9,16 +9,16 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidyroster.operators.activity import activity_slots, near_activity
+from tidyroster.functions.times import duration, slot_start
 from tidyroster.operators.cleaning import tidy_label
 from tidyroster.operators.frames import no_rows
 from tidyroster.sources.store import Changes, TableStore
 from tidyroster.streaming.batches import Publish, cached, start_stream
 
 UNLOGGED_UPDATES = "unlogged_updates"
-LOGGED_SLOTS = "profile_update_slots"
 
 UPDATE_ACTION = "profile_updated"
 TOLERANCE = timedelta(minutes=5)
@@ -29,27 +29,37 @@ def flag_unlogged_updates(
 ) -> StreamingQuery:
     """Keep a table of the updates that have no matching log entry within ``TOLERANCE``.
 
-    Of the log, only the first and last such entry per user and slot of time is kept.
+    The stream's state has a row for each user and slot of that length, with the slot's updates and
+    the bounds of what entries cover there. A batch touches only the slots that it has rows for.
     """
     updates = feed.where("change_type = 'update'").select("change_id", "user_id", "updated_at")
     entries = logs.where(tidy_label("user_logs") == UPDATE_ACTION).select("user_id", "created_at")
 
-    def logged(candidates: DataFrame, slots: DataFrame) -> DataFrame:
-        return near_activity(candidates, "updated_at", "change_id", slots, TOLERANCE)
+    # An entry covers the end of the slot before its own, all of its own, and the start of the next.
+    logged, reach = F.col("created_at"), duration(TOLERANCE)
+    sides = F.posexplode(F.array(logged - reach, logged, logged + reach)).alias("side", "moment")
+    covers = entries.dropna().select("user_id", "created_at", sides)
+    claims = updates.dropna().selectExpr(
+        "user_id", "updated_at AS moment", "struct(change_id, updated_at) AS claim"
+    )
+    slots = (
+        claims.unionByName(covers, allowMissingColumns=True)
+        .withColumn("slot", slot_start("moment", TOLERANCE))
+        .groupBy("user_id", "slot")
+        .agg(
+            F.collect_set("claim").alias("claims"),
+            F.min(F.when(F.col("side") == 0, logged - reach)).alias("covered_from"),
+            F.max(F.when(F.col("side") > 0, logged + reach)).alias("covered_until"),
+        )
+    )
 
     def apply(batch: DataFrame, publish: Publish) -> None:
-        with cached(batch) as arrived:
-            new_slots = activity_slots(arrived, TOLERANCE)
-            new_updates = arrived.where("change_id IS NOT NULL").select(updates.columns).distinct()
-            all_slots = store.read(LOGGED_SLOTS).unionByName(new_slots)
-            flagged = new_updates.join(logged(new_updates, all_slots), "change_id", "left_anti")
-            cleared = logged(store.read(UNLOGGED_UPDATES), new_slots)
-            publish(
-                append={LOGGED_SLOTS: new_slots},
-                upsert={UNLOGGED_UPDATES: Changes("change_id", flagged, cleared)},
-            )
-
-    no_slots = activity_slots(no_rows(entries), TOLERANCE)
-    store.create_missing({UNLOGGED_UPDATES: no_rows(updates), LOGGED_SLOTS: no_slots})
-    both = updates.dropna().unionByName(entries.dropna(), allowMissingColumns=True)
-    return start_stream(both, store, UNLOGGED_UPDATES, apply, interval=interval)
+        with cached(batch.select("*", F.inline("claims")).drop("claims")) as touched:
+            covered = "coalesce(updated_at >= covered_from OR updated_at <= covered_until, false)"
+            flagged = touched.where(f"NOT {covered}").select(updates.columns)
+            publish(upsert={UNLOGGED_UPDATES: Changes("change_id", flagged, touched.where(covered))})
+
+    store.create_missing({UNLOGGED_UPDATES: no_rows(updates)})
+    return start_stream(
+        slots, store, UNLOGGED_UPDATES, apply, output_mode="update", interval=interval
+    )
