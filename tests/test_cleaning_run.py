@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import CLEANED, bag, expected, files_under, local_path
+from tests.support import CLEANED, bag, expected, files_under, local_path, write_rows
 from tidyroster import TableStore, load_tables
 from tidyroster.model import TABLE_NAMES
 from tidyroster.operators.cleaning import clean_tables
@@ -16,6 +16,7 @@ from tidyroster.operators.constraints import broken_references
 from tidyroster.plans import backups
 from tidyroster.plans.cleaning_run import CleaningRun
 from tidyroster.plans.stable_cleaning import clean_until_stable
+from tidyroster.queries import commands
 
 TODAY = date(2025, 1, 1)
 
@@ -49,6 +50,8 @@ def test_a_failed_run_publishes_nothing_and_resumes(spark, raw, store, awkward_e
     for stage, report in [("before", "orphan_users"), ("after", "final_quality_report")]:
         assert bag(resumed.report(stage, report)) == expected(awkward_export, report)
     assert store.read("statistics/columns").count() == 29
+    described = dict(spark.sql(f"DESCRIBE EXTENDED {catalog_db}.user_logs user_id").collect())
+    assert int(described["distinct_count"]) > 0
     for monitor in ("data_quality_monitor", f"{catalog_db}.data_quality_monitor"):
         assert spark.table(monitor).first().total_rows == store.read("users").count()
     assert spark.sql("SELECT * FROM validate_user_data()").count() == 3
@@ -65,6 +68,23 @@ def test_a_later_run_replaces_the_tables_but_not_the_backups(spark, raw, store,
     assert_same_rows(backups.read_backups(store), raw)
 
 
+def test_a_changed_export_or_a_restore_is_cleaned_again(spark, store, make_export):
+    # The credential is made up for the test.
+    export = make_export(auth=[{"id": 1, "email": "a@x.example"}])
+
+    def clean(names=None):
+        if names:
+            users = [{"id": n, "auth_id": 1, "full_name": "N", "username": one} for n, one in names]
+            write_rows(local_path(export) / "users.parquet", "users", users)
+        figures = commands.run_cleaning_script(spark, export, store.folder.location)
+        return figures.where("table_name = 'users'").first()[1:], store.read("users").count()
+
+    assert clean([(1, "a"), (2, "")]) == ((2, 1, 0, 1), 1)
+    backups.restore_tables(store)
+    assert clean() == ((2, 1, 0, 1), 1)
+    assert clean([(1, "a"), (2, "B"), (3, "c")]) == ((3, 0, 1, 3), 3)
+
+
 def test_unfinished_tables_cannot_be_published(raw, store):
     with pytest.raises(RuntimeError, match="has not cleaned auth"):
         CleaningRun(raw, store, TODAY).publish()

@@ -12,22 +12,25 @@ The input is never written to. Everything goes to one ``TableStore``:
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 from functools import partial
 from typing import Any
+from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from tidyroster.model import CHILD_TABLES, TABLE_NAMES, AccountTables
+from tidyroster.model import TABLE_NAMES, AccountTables
 from tidyroster.operators import cleaning, profiling, validation
 from tidyroster.operators.estimates import approx_distinct_stats
 from tidyroster.operators.frames import stack
 from tidyroster.operators.id_sets import IdSet
 from tidyroster.operators.statistics import reconcile
 from tidyroster.plans import monitoring
-from tidyroster.plans.backups import backup_tables, read_backups
+from tidyroster.plans.backups import backup_name, backup_tables
 from tidyroster.sources.catalog import sql_name
+from tidyroster.sources.files import files_version
 from tidyroster.sources.keyed_layout import cluster_tables
 from tidyroster.sources.store import Part, TableStore
 from tidyroster.threads import for_each, together
@@ -40,40 +43,47 @@ def _analysis(tables: AccountTables) -> DataFrame:
     return profiling.analyze_quality(tables.users, tables.auth).unionByName(sizes)
 
 
+def _input_version(raw: AccountTables) -> str:
+    """The same for the same input files. Rows that come from no file are new every time."""
+    files = []
+    for rows in raw.by_name().values():
+        own = rows.inputFiles()
+        if not own and not rows.isEmpty():
+            return uuid4().hex
+        files += map(unquote, own)
+    return files_version(raw.users.sparkSession, files)
+
+
 class CleaningRun:
     """One cleaning of ``raw`` into ``store``, which can be started again after any failure.
 
-    Each finished piece of work is recorded in the store under the run's ``name``, by default its
-    date. Another attempt under that name does only what is left; a new name cleans afresh.
+    Each finished piece of work is recorded in the store. Another attempt with the same input files,
+    date and ``name`` does only what is left, and publishes again whatever has been replaced since.
+    If any of the three differs, it cleans afresh.
     """
 
-    def __init__(
-        self, raw: AccountTables, store: TableStore, today: date, name: str | None = None
-    ) -> None:
+    def __init__(self, raw: AccountTables, store: TableStore, today: date, name: str = "clean") -> None:
         self.raw, self.store, self.today = raw, store, today
-        self.name = name or today.isoformat()
+        self._input = _input_version(raw)
+        self.name = f"{name}-{today}-{self._input}"
         self.attempt = self._recorded("attempt", 0) + 1
 
     def clean(self) -> AccountTables:
         """Back up, clean and publish the tables, with reports before and after."""
-        together(self.store.spark, self.back_up, self.report_before)
-        self.clean_parents()
-        self.clean_children()
-        self.publish()
-        self.report_after()
+        self._clean_and_then(self.report_after)
         return self.cleaned()
 
     def clean_and_serve(self, database: str) -> DataFrame:
         """The whole job. Returns the analysis of the tables before and after, by ``stage``."""
-        self.clean()
-        self.serve(database)
+        self._clean_and_then(self.report_after, partial(self.serve, database))
         stages = ("before", "after")
         return stack({stage: self.report(stage, "analysis") for stage in stages}, "stage")
 
     def back_up(self) -> None:
         """Snapshot the raw tables, unless this or an earlier run has done so."""
         if created := backup_tables(self.raw, self.store):
-            self.store.commit(notes=self._progress("backups", created))
+            sources = {f"source/{backup}": self._input for backup in created}
+            self.store.commit(notes=self._progress("backups", created) | sources)
 
     def report_before(self) -> None:
         """Store the analysis of the raw tables and all findings in them."""
@@ -84,32 +94,27 @@ class CleaningRun:
 
         self._store_once("reports/before", reports)
 
-    def clean_parents(self) -> None:
-        """Clean ``auth`` and ``users``; readers do not see them yet."""
-        raw = self.raw
+    def clean_tables(self, tables: Iterable[str] = TABLE_NAMES) -> None:
+        """Clean those of the tables that are unfinished; readers do not see them yet."""
+        unfinished = [table for table in tables if not self._recorded(table)]
+        if not unfinished:
+            return
+        if self._recorded("users"):
+            survivors = IdSet(self._finished_table("users"))
+        else:
+            survivors = cleaning.find_survivors(self.raw.users, self.raw.auth)
 
-        def users() -> DataFrame:
-            survivors = cleaning.find_survivors(raw.users, raw.auth)
-            return cleaning.clean_users(raw.users, survivors, self.today)
-
-        self._write_unfinished({"auth": partial(cleaning.clean_auth, raw.auth), "users": users})
+        def write(table: str) -> None:
+            rows = cleaning.clean_table(table, self.raw[table], survivors, self.today)
+            finished = {"part": self.store.write(table, rows)._asdict(), "attempt": self.attempt}
+            self.store.commit(notes=self._progress(table, finished))
+            _log.info("run %s: cleaned %s", self.name, table)
 
-    def clean_children(self) -> None:
-        """Clean roles, divisions and logs against the users that ``clean_parents`` wrote."""
-        survivors = IdSet(self._finished_table("users"))
-        self._write_unfinished(
-            {
-                table: partial(cleaning.clean_child, table, self.raw[table], survivors)
-                for table in CHILD_TABLES
-            }
-        )
+        for_each(self.store.spark, unfinished, write)
 
     def publish(self) -> None:
         """Show the five finished tables to readers, in one step."""
-        if not self._recorded("published"):
-            parts = {table: self._finished_part(table) for table in TABLE_NAMES}
-            self.store.commit(parts, notes=self._progress("published", True))
-            _log.info("run %s: published the cleaned tables", self.name)
+        self._show({table: self._finished_part(table) for table in TABLE_NAMES})
 
     def report_after(self) -> None:
         """Store the analysis of the cleaned tables and the defects that remain."""
@@ -134,9 +139,10 @@ class CleaningRun:
 
         def lay_out() -> None:
             # A catalog that lives in memory forgets the tables along with the session.
-            if self._recorded("served_in") != database or not spark.catalog.tableExists(users):
+            served = f"served/{database}"
+            if self.store.note(served) != self.name or not spark.catalog.tableExists(users):
                 cluster_tables(cleaned, database, self.store.folder.path("keyed"))
-                self.store.commit(notes=self._progress("served_in", database))
+                self.store.commit(notes={served: self.name})
             for scope in (database, None):
                 monitoring.register_quality_monitor(spark, users, database=scope)
                 monitoring.register_validation_check(spark, users, auth, database=scope)
@@ -152,27 +158,44 @@ class CleaningRun:
         return self.store.read(f"reports/{stage}/{name}")
 
     def reconciliation(self) -> DataFrame:
-        """The backups and the cleaned tables compared row by row, both as they were written."""
-        return reconcile(read_backups(self.store), self.cleaned())
+        """The backups and the cleaned tables compared row by row, both as they were written.
+
+        Where the first backup holds another input, this run's own input stands in for it.
+        """
+
+        def before(table: str) -> DataFrame:
+            is_own = self.store.note(f"source/{backup_name(table)}") == self._input
+            return self.store.read(backup_name(table)) if is_own else self.raw[table]
+
+        return reconcile(AccountTables.from_reader(before), self.cleaned())
 
     def written_in_attempt(self, table: str) -> int | None:
         """The attempt, counted from 1, that finished the table; none while it is unfinished."""
         return self._recorded(table, {}).get("attempt")
 
-    def _store_once(self, group: str, build: Callable[[], Mapping[str, DataFrame]]) -> None:
-        if not self._recorded(group):
-            tables = {f"{group}/{name}": rows for name, rows in build().items()}
-            self.store.publish(tables, notes=self._progress(group, True))
-            _log.info("run %s: stored %s", self.name, group)
+    def _clean_and_then(self, *follow_ups: Callable[[], None]) -> None:
+        def back_up_and_clean() -> None:
+            self.back_up()
+            self.clean_tables()
 
-    def _write_unfinished(self, builders: Mapping[str, Callable[[], DataFrame]]) -> None:
-        def write(table: str) -> None:
-            part = self.store.write(table, builders[table]())
-            finished = {"part": part._asdict(), "attempt": self.attempt}
-            self.store.commit(notes=self._progress(table, finished))
-            _log.info("run %s: cleaned %s", self.name, table)
+        together(self.store.spark, back_up_and_clean, self.report_before)
+        self.publish()
+        together(self.store.spark, *follow_ups)
 
-        for_each(self.store.spark, (name for name in builders if not self._recorded(name)), write)
+    def _store_once(self, group: str, build: Callable[[], Mapping[str, DataFrame]]) -> None:
+        if recorded := self._recorded(group):
+            self._show({name: Part(*part) for name, part in recorded.items()})
+            return
+        tables = {f"{group}/{name}": rows for name, rows in build().items()}
+        parts = for_each(self.store.spark, tables, lambda name: self.store.write(name, tables[name]))
+        self.store.commit(parts, notes=self._progress(group, parts))
+        _log.info("run %s: stored %s", self.name, group)
+
+    def _show(self, parts: Mapping[str, Part]) -> None:
+        live = {name: self.store.parts(name) for name in parts if name in self.store}
+        if live != {name: [part] for name, part in parts.items()}:
+            self.store.commit(parts)
+            _log.info("run %s: published %s", self.name, ", ".join(parts))
 
     def _finished_part(self, table: str) -> Part:
         if not (finished := self._recorded(table)):

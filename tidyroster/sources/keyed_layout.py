@@ -77,8 +77,8 @@ def write_keyed(
 ) -> dict[str, DataFrame]:
     """Write tables under ``location`` in their layouts, as catalog tables of ``database``.
 
-    The catalog learns their sizes, for planning joins. An earlier version of a table goes on
-    serving until all new ones are written.
+    The catalog learns their sizes and the statistics of their keys, for planning joins. An earlier
+    version of a table goes on serving until all new ones are written.
     """
     spark = next(iter(tables.values())).sparkSession
     create_database(spark, database, location)
@@ -88,7 +88,8 @@ def write_keyed(
     def write(table: str) -> str:
         draft = sql_name(database, f"{table}_{version}")
         _write(tables[table], layouts[table], draft, folder.path(f"{table}/{version}"), buckets)
-        spark.sql(f"ANALYZE TABLE {draft} COMPUTE STATISTICS")
+        keys = ", ".join(map(sql_name, [layouts[table].key, *layouts[table].filtered]))
+        spark.sql(f"ANALYZE TABLE {draft} COMPUTE STATISTICS FOR COLUMNS {keys}")
         return draft
 
     for table, draft in for_each(spark, tables, write).items():
