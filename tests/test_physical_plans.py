@@ -31,9 +31,9 @@ SHUFFLES = {
 
 @pytest.fixture(scope="module")
 def plan_of(spark, sample_export):
-    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    unbroadcast = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
-    def plan_of(name):
+    def plan_of(name, session=unbroadcast):
         with redirect_stdout(StringIO()) as printed:
             QUERIES[name](session, sample_export).explain("formatted")
         return printed.getvalue()
@@ -58,8 +58,22 @@ def test_a_lookup_filters_every_table_in_its_scan(plan_of):
     assert all("EqualTo(id,1001)" in scan for scan in scans(plan, "users"))
     assert all(re.search("PushedFilters.*EqualTo.id,", scan) for scan in scans(plan, "auth"))
     for table in ("user_roles", "user_divisions", "user_logs"):
-        assert scans(plan, table)
-        assert all("EqualTo(user_id,1001)" in scan for scan in scans(plan, table))
+        [scan] = scans(plan, table)
+        assert "EqualTo(user_id,1001)" in scan
+
+
+def test_a_lookup_runs_no_job_beforehand(spread_spark, sample_export):
+    jobs = spread_spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    before = jobs()
+    QUERIES["user_profile_lookup"](spread_spark, sample_export)
+    assert jobs() == before
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "most"), [("clean_auth", "auth", 1), ("quality_scorecard", "users", 0)]
+)
+def test_hot_keys_do_not_multiply_the_scans(plan_of, spread_spark, query, table, most):
+    assert len(scans(plan_of(query, spread_spark), table)) <= most
 
 
 def test_profiles_read_one_column_of_the_log(plan_of):

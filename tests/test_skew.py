@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from tests.support import SPREAD_SETTINGS, bag, session_with
 from tidyroster.operators.id_sets import IdSet
 from tidyroster.operators.ordered import Following, Previous, RunningCount, along_order, number_rows
 from tidyroster.operators.skew import HotKeys, fan_out, over_group, product_join, spread_join
+from tidyroster.queries import duplicates, lookups
 from tidyroster.sources.scratch import materialize
 
 ROWS = 12_000
@@ -68,6 +71,10 @@ def test_a_small_input_is_not_scanned(spark):
     assert not HotKeys.find(unreadable, ["key"])
 
 
+def test_a_hot_key_is_found_however_well_it_compresses(spark):
+    assert HotKeys.find(materialize(spark.range(1_000_000).selectExpr("7 AS key")), ["key"])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spread_join_equals_a_join_and_is_balanced(facts, lookup, how):
     plain, spread = facts.join(lookup, "key", how), spread_join(facts, lookup, ["key"], how)
@@ -144,3 +151,30 @@ def test_fan_out_equals_left_joins_and_is_balanced(lookup, two_children):
     spread = fan_out(lookup.select("key"), two_children, "key", [lookup])
     assert bag(spread) == bag(lookup.join(left, "key", "left").join(right, "key", "left"))
     assert largest_share(spread) < FAIR_SHARE
+
+
+@pytest.fixture(scope="module")
+def crowded_export(make_export):
+    """Small files: one user with 4,000 roles and 4,000 divisions, and 2,000 namesakes."""
+    namesake = {"full_name": "Same Name", "birth_date": date(1970, 1, 1)}
+    return make_export(
+        users=[{"id": number, **namesake} for number in range(2_000)],
+        user_roles=[{"id": number, "user_id": 1001, "role": "user"} for number in range(4_000)],
+        user_divisions=[{"id": n, "user_id": 1001, "division_name": str(n)} for n in range(4_000)],
+    )
+
+
+@pytest.mark.parametrize(
+    ("query", "rows"),
+    [
+        (lookups.user_profiles_all, 16_001_999),
+        (lookups.user_profile_correlated, 16_001_999),
+        (lookups.user_profile_lookup, 16_000_000),
+        (lookups.user_profile_lookup_correlated, 16_000_000),
+        (duplicates.near_duplicate_users, 1_999_000),
+    ],
+)
+def test_a_large_product_of_small_tables_is_spread_by_default(spark, crowded_export, query, rows):
+    sizes = dict(query(spark, crowded_export).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(sizes.values()) == rows
+    assert max(sizes.values()) < rows / 3

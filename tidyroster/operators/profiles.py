@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +12,10 @@ from tidyroster.model import CHILD_TABLES, COUNT_COLUMNS, LABELS, AccountTables
 from tidyroster.operators.counts import child_counts
 from tidyroster.operators.frames import count_rows, union_all
 from tidyroster.operators.profiling import credential_emails
-from tidyroster.operators.skew import fan_out, spread_join
+from tidyroster.operators.skew import fan_out, most_slices, spread_join
+from tidyroster.session import shuffle_partitions
 
+_PAIRED_TABLES = ("user_roles", "user_divisions")
 _CONTACT_COLUMNS = ("id", "username", "full_name", "birth_date", "bio", "address", "phone_number")
 _PAGE_COLUMNS = (
     "id",
@@ -60,20 +65,76 @@ def only_user(tables: AccountTables, user_id: int) -> AccountTables:
     return AccountTables(credential, user, *(tables[table].where(owned) for table in CHILD_TABLES))
 
 
-def _assemble(users: DataFrame, tables: AccountTables, *details: DataFrame) -> DataFrame:
-    """The profile rows of ``users``, who have their email and counts or get them from details."""
-    children = [_assignments(table, tables[table]) for table in ("user_roles", "user_divisions")]
+def _assemble(tables: AccountTables, *details: DataFrame) -> DataFrame:
+    """The profile rows of all users, who get their email and counts from the ``details``."""
+    children = [_assignments(table, tables[table]) for table in _PAIRED_TABLES]
     counts = (f"coalesce({column}, 0) AS {column}" for column in COUNT_COLUMNS.values())
-    profiles = fan_out(users, children, "id", details)
+    profiles = fan_out(tables.users, children, "id", details)
     return profiles.selectExpr(*tables.users.columns, "email", "role", "division_name", *counts)
 
 
+def _tally(user: DataFrame, own: AccountTables) -> DataFrame:
+    """At most one row: the ``user`` with email, the counts that it lacks, and its tallied labels.
+
+    Each table is scanned once and nothing is joined. What meets in one task grows only with the
+    user's distinct labels: a tally is ``(label, slice, count)``, or a single null label.
+    """
+    slices = math.isqrt(most_slices(user.sparkSession))
+    uncounted = {table: name for table, name in COUNT_COLUMNS.items() if name not in user.columns}
+    email = own.auth.select("email").scalar().alias("email")
+    facts = user.select(F.struct("*", email).alias("profile"))
+    for table in sorted({*_PAIRED_TABLES, *uncounted}):
+        columns = [f"'{table}' AS source"]
+        if table in _PAIRED_TABLES:
+            columns += [f"{LABELS[table]} AS label", f"pmod(hash(id), {slices}) AS slice"]
+        facts = facts.unionByName(own[table].selectExpr(*columns), allowMissingColumns=True)
+
+    def tallies(table: str) -> str:
+        found = f"collect_list(struct(label, slice, count)) FILTER (WHERE source = '{table}')"
+        nothing = "array(struct(string(NULL) AS label, 0 AS slice, 1L AS count))"
+        return f"if(size({found}) > 0, {found}, {nothing}) AS {table}"
+
+    counts = [f"sum(if(source = '{table}', count, 0)) AS {name}" for table, name in uncounted.items()]
+    return (
+        facts.groupBy(facts.columns)
+        .count()
+        .coalesce(1)
+        .selectExpr("first(profile, true) AS profile", *counts, *map(tallies, _PAIRED_TABLES))
+        .where("profile IS NOT NULL")
+        .selectExpr("profile.*", *uncounted.values(), *_PAIRED_TABLES)
+    )
+
+
+def _one_profile(user: DataFrame, own: AccountTables) -> DataFrame:
+    """The profile rows of one user. Each pair of slices is multiplied out in a task of its own."""
+
+    def each_slice(table: str) -> str:
+        of_slice = f"one -> filter({table}, tally -> tally.slice = one)"
+        return f"explode(transform(array_distinct({table}.slice), {of_slice})) AS some_{table}"
+
+    def each_label(table: str) -> str:
+        repeated = "tally -> array_repeat(tally.label, int(tally.count))"
+        return f"explode(flatten(transform(some_{table}, {repeated}))) AS {LABELS[table]}"
+
+    details, counts = [*own.users.columns, "email"], COUNT_COLUMNS.values()
+    return (
+        _tally(user, own)
+        .selectExpr(*details, *counts, *map(each_slice, _PAIRED_TABLES))
+        .repartition(shuffle_partitions(user.sparkSession))
+        .selectExpr(*details, *map(each_label, _PAIRED_TABLES), *counts)
+    )
+
+
 def user_profile(tables: AccountTables, user_id: int) -> DataFrame:
-    """The rows of ``user_profiles`` for one user, whose email and counts are single values."""
+    """The rows of ``user_profiles`` for one user."""
     own = only_user(tables, user_id)
-    values = {name: count_rows(own[table], name).scalar() for table, name in COUNT_COLUMNS.items()}
-    values["email"] = own.auth.select("email").scalar()
-    return _assemble(own.users.withColumns(values), own)
+    return _one_profile(own.users, own)
+
+
+def user_profile_correlated(tables: AccountTables, user_id: int) -> DataFrame:
+    """The rows of ``user_profiles_correlated`` for one user."""
+    own = only_user(tables, user_id)
+    return _one_profile(_with_correlated_counts(own.users, own), own)
 
 
 def user_profiles(tables: AccountTables) -> DataFrame:
@@ -82,23 +143,27 @@ def user_profiles(tables: AccountTables) -> DataFrame:
     The counts are taken before any join, so the log never crosses the network row by row.
     """
     emails = user_emails(tables.users, tables.auth)
-    return _assemble(tables.users, tables, emails, child_counts(tables.by_name()))
-
+    return _assemble(tables, emails, child_counts(tables.by_name()))
 
-def user_profiles_correlated(tables: AccountTables) -> DataFrame:
-    """``user_profiles`` with the counts written as correlated subqueries.
 
-    In a row-at-a-time database this is the slow way. Spark rewrites each subquery into an
-    aggregate and a join, so queries written like this can be moved over as they are.
-    """
+def _with_correlated_counts(users: DataFrame, tables: AccountTables) -> DataFrame:
     # Unqualified, ``id`` would bind to the child table's own id.
     owned = F.col("user_id") == F.col("owner.id").outer()
     counts = {
         column: tables[table].where(owned).select(F.count("*")).scalar()
         for table, column in COUNT_COLUMNS.items()
     }
-    counted = tables.users.select("id").alias("owner").withColumns(counts)
-    return _assemble(tables.users, tables, user_emails(tables.users, tables.auth), counted)
+    return users.alias("owner").withColumns(counts)
+
+
+def user_profiles_correlated(tables: AccountTables) -> DataFrame:
+    """``user_profiles`` with the counts written as correlated subqueries.
+
+    In a row-at-a-time database this is the slow way. Spark rewrites each subquery into an
+    aggregate and a join, so queries written like this can be moved over as they are.
+    """
+    counted = _with_correlated_counts(tables.users.select("id"), tables)
+    return _assemble(tables, user_emails(tables.users, tables.auth), counted)
 
 
 def user_latest_division(

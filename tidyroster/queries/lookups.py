@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tidyroster.model import TABLE_NAMES
 from tidyroster.operators import profiles
-from tidyroster.queries.defaults import DIVISION, USER_ID, database_name, output_folder
-from tidyroster.sources.keyed_layout import Layout, write_keyed
-from tidyroster.sources.parquet import load_tables, read_tables
+from tidyroster.plans import profile_serving
+from tidyroster.queries.defaults import DIVISION, USER_ID, output_folder
+from tidyroster.sources.files import files_version
+from tidyroster.sources.parquet import load_tables, read_tables, table_path
 
 
 def user_profile_lookup(spark: SparkSession, folder: str, user_id: int = USER_ID) -> DataFrame:
@@ -20,8 +21,7 @@ def user_profile_lookup_correlated(
     spark: SparkSession, folder: str, user_id: int = USER_ID
 ) -> DataFrame:
     """One user's profile again, with the counts written as correlated subqueries."""
-    own_rows = profiles.only_user(load_tables(spark, folder), user_id)
-    return profiles.user_profiles_correlated(own_rows)
+    return profiles.user_profile_correlated(load_tables(spark, folder), user_id)
 
 
 def stored_profile_lookup(
@@ -31,11 +31,13 @@ def stored_profile_lookup(
     output: str | None = None,
     database: str | None = None,
 ) -> DataFrame:
-    """Store all profiles as the keyed table ``user_profiles``, where a lookup needs no join."""
-    tables = {"user_profiles": user_profiles_all(spark, folder)}
-    layouts = {"user_profiles": Layout("id")}
-    stored = write_keyed(tables, layouts, database_name(database), output_folder(spark, output))
-    return stored["user_profiles"].where(F.col("id") == user_id)
+    """One user's profile from a keyed table of all, which is rewritten when the export changes."""
+    version = files_version(spark, [table_path(folder, table) for table in TABLE_NAMES])
+    database = database or f"profiles_{version}"
+    if profile_serving.stored_version(spark, database) != version:
+        tables, location = load_tables(spark, folder), output_folder(spark, output)
+        profile_serving.store_profiles(tables, database, location, version)
+    return profile_serving.stored_profile(spark, database, user_id)
 
 
 def user_profiles_all(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,10 +50,11 @@ def user_profile_correlated(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.user_profiles_correlated(load_tables(spark, folder))
 
 
-def user_latest_division(spark: SparkSession, folder: str) -> DataFrame:
-    """Every user's profile page: each of their roles, with the division entered last."""
-    tables = read_tables(spark, folder, "users", "auth", "user_roles", "user_divisions")
-    return profiles.user_latest_division(*tables)
+def user_latest_division(spark: SparkSession, folder: str, user_id: int | None = None) -> DataFrame:
+    """The profile page of one user or of all: each role, with the division entered last."""
+    tables = load_tables(spark, folder)
+    own = tables if user_id is None else profiles.only_user(tables, user_id)
+    return profiles.user_latest_division(own.users, own.auth, own.user_roles, own.user_divisions)
 
 
 def users_in_division(spark: SparkSession, folder: str, division: str = DIVISION) -> DataFrame:
