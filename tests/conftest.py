@@ -54,14 +54,20 @@ def either_spark(request: pytest.FixtureRequest) -> SparkSession:
     return request.getfixturevalue("spark" if request.param == "plain" else "spread_spark")
 
 
+def _given_export(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_export() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _given_export("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_export() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _given_export("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -36,6 +36,8 @@ def test_clean_then_report_then_restore(command, awkward_export, tmp_path, catal
     survivors = str(expected(awkward_export, "clean_users").total())
     assert ["after", "table_rows", "users", survivors] in printed
     assert command("report", tmp_path)[0][1] == survivors
+    [(user_id, *_), *_] = expected(awkward_export, "clean_users")
+    assert {row[0] for row in command("lookup", catalog_db, user_id)} == {str(user_id)}
     command("restore", tmp_path)
     assert command("report", tmp_path)[0][1] == "131"
 
@@ -53,6 +55,9 @@ def test_a_relational_database_is_exported_and_cleaned(
     assert ["users", "131"] in command("export", database.url, tmp_path)
     assert command("analyze", tmp_path) == command("analyze", awkward_export)
     survivors = str(expected(awkward_export, "clean_users").total())
+    assert command("analyze", database.url) == command("analyze", awkward_export)
+    assert command("validate", database.url) == command("validate", awkward_export)
+    assert command("report", database.url)[0][1] == survivors
     assert command("clean-database", database.url)[-1][:3] == ["users", "131", survivors]
 
 

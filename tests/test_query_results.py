@@ -6,12 +6,13 @@ on, and on empty tables.
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests import brute_force
-from tests.support import SPREAD_SETTINGS, bag, run_sql, session_with
+from tests.support import SPREAD_SETTINGS, bag, run_sql, session_with, sql_types
 from tidyroster.queries.registry import QUERIES
 from tidyroster.queries.sql import statement, statement_names
 
@@ -45,7 +46,7 @@ def results(request, spark, export, export_name):
 
     def run(name):
         rows = QUERIES[name](session_with(spark, SETTINGS[export_name]), export)
-        return rows.columns, bag(rows)
+        return rows.dtypes, bag(rows)
 
     cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
     selected = [case["name"] for case in cases if case.get("export_name") == export_name]
@@ -54,10 +55,18 @@ def results(request, spark, export, export_name):
     pool.shutdown(cancel_futures=True)
 
 
+def family(kind):
+    """A Spark or DuckDB type under one name. DuckDB widens sums, so all whole numbers are one."""
+    kind = re.sub(r"(.*)\[\]", r"array<\1>", kind.lower()).removesuffix("_ntz")
+    return re.sub("bigint|hugeint|integer", "int", kind).replace("varchar", "string")
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_query_equals_its_statement(results, export, name):
     columns, rows = run_sql(export, statement(name))
-    assert results[name].result() == (columns, bag(rows))
+    types, found = results[name].result()
+    assert (list(dict(types)), found) == (columns, bag(rows))
+    assert [family(kind) for _, kind in types] == list(map(family, sql_types(export, statement(name))))
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCED)

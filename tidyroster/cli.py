@@ -1,7 +1,8 @@
 """Check, clean and query user-account tables.
 
 Findings never fail a command; any error does. INPUT is a folder with one <table>.parquet for each
-table. For analyze, validate and report it may also be the OUTPUT of an earlier clean.
+table. For analyze, validate and report it may also be the OUTPUT of an earlier clean, or the
+jdbc: address of a database.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,13 +20,15 @@ from tidyroster.model import AccountTables
 from tidyroster.operators import cleaning, profiling, validation
 from tidyroster.plans.backups import restore_tables
 from tidyroster.plans.cleaning_run import CleaningRun
-from tidyroster.plans.database_cleaning import clean_database, export_database
+from tidyroster.plans.database_cleaning import clean_database, export_database, read_database
 from tidyroster.plans.log_loads import ingest_log_lines, read_log_files
+from tidyroster.plans.profile_serving import keyed_profile
 from tidyroster.plans.setup import create_tables
 from tidyroster.queries.registry import QUERIES
 from tidyroster.session import build_session
 from tidyroster.sources.jdbc import Database
 from tidyroster.sources.parquet import load_checked_tables
+from tidyroster.sources.scratch import discard_steps
 from tidyroster.sources.store import TableStore
 
 PASSWORD_VARIABLE = "DB_PASSWORD"
@@ -40,17 +42,24 @@ _QUERY_PARAMETERS = {
     "user_id": int,
     "division": str,
     "interval": str,
+    "batch_bytes": int,
 }
 
 
 def _is_published(spark: SparkSession, location: str) -> bool:
-    return "users" in TableStore(spark, location)
+    return not location.startswith("jdbc:") and "users" in TableStore(spark, location)
 
 
-def _open(spark: SparkSession, location: str) -> AccountTables:
-    if _is_published(spark, location):
-        return TableStore(spark, location).read_accounts()
-    return load_checked_tables(spark, location)
+def _database(url: str, args: argparse.Namespace) -> Database:
+    return Database(url, args.user, os.environ.get(PASSWORD_VARIABLE), connections=args.connections)
+
+
+def _open(spark: SparkSession, args: argparse.Namespace) -> AccountTables:
+    if args.input.startswith("jdbc:"):
+        return read_database(spark, _database(args.input, args))
+    if _is_published(spark, args.input):
+        return TableStore(spark, args.input).read_accounts()
+    return load_checked_tables(spark, args.input)
 
 
 def _setup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -60,26 +69,25 @@ def _setup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _analyze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """count missing values and malformed emails, and show duplicated usernames"""
-    tables = _open(spark, args.input)
+    tables = _open(spark, args)
     return profiling.analyze_quality(tables.users, tables.auth)
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """back up, clean and publish the tables; the same arguments resume a run that stopped"""
-    name = args.run_name or f"{args.today}-{sha256(args.input.encode()).hexdigest()[:8]}"
     raw, store = load_checked_tables(spark, args.input), TableStore(spark, args.output)
-    return CleaningRun(raw, store, args.today, name).clean_and_serve(args.database)
+    return CleaningRun(raw, store, args.today, args.run_name).clean_and_serve(args.database)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """show the first users with a malformed email, phone or birth date"""
-    tables = _open(spark, args.input)
+    tables = _open(spark, args)
     return validation.validate_patterns(tables.users, tables.auth, args.today)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """show the sizes of the tables after cleaning; raw tables are cleaned as a dry run"""
-    tables = _open(spark, args.input)
+    tables = _open(spark, args)
     if _is_published(spark, args.input):
         sizes = validation.table_sizes(tables)
     else:
@@ -93,19 +101,19 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return touched.groupBy("table_name", "restore_action").count()
 
 
-def _database(args: argparse.Namespace) -> Database:
-    password = os.environ.get(PASSWORD_VARIABLE)
-    return Database(args.url, args.user, password, connections=args.connections)
+def _lookup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """show one user's profile from the keyed tables that a clean serves"""
+    return keyed_profile(spark, args.database, args.user_id)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """copy the tables of a relational database to a new folder, as INPUT for other commands"""
-    return validation.table_sizes(export_database(spark, _database(args), args.folder))
+    return validation.table_sizes(export_database(spark, _database(args.url, args), args.folder))
 
 
 def _clean_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """clean the tables of a relational database into other tables beside them"""
-    return clean_database(spark, _database(args), args.today, args.suffix)
+    return clean_database(spark, _database(args.url, args), args.today, args.suffix)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -159,24 +167,25 @@ def build_parser() -> argparse.ArgumentParser:
     setup = command("setup", _setup, "input", "database")
     setup.add_argument("--location", help="folder of a new database (default: the warehouse)")
 
-    command("analyze", _analyze, "input")
+    analyze = command("analyze", _analyze, "input")
 
     clean = command("clean", _clean, "input", "output", dated=True)
     clean.add_argument("--database", default="clean_accounts", help="serves the cleaned tables")
-    clean.add_argument("--run-name", help="a new name cleans the same input and date afresh")
+    clean.add_argument("--run-name", default="clean", help="a new name cleans the same input afresh")
 
-    command("validate", _validate, "input", dated=True)
+    validate = command("validate", _validate, "input", dated=True)
 
     report = command("report", _report, "input")
     report.add_argument("--now", type=datetime.fromisoformat, help="the time put on the report")
 
+    command("lookup", _lookup, "database").add_argument("user_id", type=int, metavar="USER_ID")
     command("restore", _restore, "output")
     command("ingest", _ingest, "files", "output")
 
     export = command("export", _export, "url", "folder")
     in_database = command("clean-database", _clean_database, "url", dated=True)
     in_database.add_argument("--suffix", default="_clean", help="ends the target tables' names")
-    for connecting in (export, in_database):
+    for connecting in (analyze, validate, report, export, in_database):
         connecting.add_argument("--user", help=f"the password is read from ${PASSWORD_VARIABLE}")
         connecting.add_argument("--connections", type=int, default=8, help="for each table")
 
@@ -195,5 +204,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tidyroster").setLevel(logging.INFO)
-    result = args.run(build_session(), args)
-    result.orderBy(result.columns).show(args.show, truncate=80)
+    spark = build_session()
+    with discard_steps(spark):
+        result = args.run(spark, args)
+        result.orderBy(result.columns).show(args.show, truncate=80)
