@@ -21,7 +21,8 @@ VOCABULARIES = {
 
 
 def say(lang, seed, words=60):
-    return ("" if lang == "cc" else " ").join(random.Random(seed).choices(VOCABULARIES[lang], k=words))
+    space = "" if lang == "cc" else " "
+    return space.join(random.Random(seed).choices(VOCABULARIES[lang], k=words))
 
 
 def learn(spark, rows, **options):
@@ -31,12 +32,14 @@ def learn(spark, rows, **options):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(lang, say(lang, seed)) for lang in VOCABULARIES for seed in range(40)]
-    return learn(spark, [*rows, *[rows[0]] * 50, (None, "unlabelled"), ("dd", None), ("ee", " 12 ")])
+    useless = [(None, "unlabelled"), ("dd", None), ("ee", " 12 ")]
+    return learn(spark, [*rows, *[rows[0]] * 50, *useless])
 
 
 def test_unseen_texts_get_their_language_however_they_are_styled(spark, model):
-    assert list(model.dictionaries) == list(VOCABULARIES)
+    assert sorted(model.dictionaries) == list(VOCABULARIES)
     cases = [(lang, say(lang, seed, 20)) for lang in VOCABULARIES for seed in range(100, 110)]
+    cases += [(lang, max(VOCABULARIES[lang], key=len)) for lang in ("aa", "bb")]
     cases.append(("aa", say("aa", 0).upper().replace(" ", "!! ")))
     cases.append(("bb", f"{say('aa', 0, 20)} {say('bb', 0, 50_000)}"))
     rows = documents(spark, [(doc_id, text) for doc_id, (_, text) in enumerate(cases)])
@@ -59,10 +62,10 @@ def test_only_texts_without_letters_are_undetermined(spark, model):
     assert {row.doc_id for row in found if row.lang_pred == "und"} == {9001, 9002, 9003, None}
 
 
-def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
-    twins = language.LanguageModel({"zz": b" same words here ", "yy": b" same words here "})
+def test_a_tie_goes_to_the_commoner_language_and_is_rejected(spark):
+    twins = learn(spark, [("yy", "same words"), ("zz", "same words"), ("zz", "Same words!")])
     found = language.identify_languages(documents(spark, [(1, "same words")]), twins)
-    assert bag(found) == bag([(1, "yy", 0.0, 0.0, True)])
+    assert bag(found) == bag([(1, "zz", 0.0, 0.0, True)])
 
 
 def test_nothing_to_learn_from_or_to_judge(spark, model):
@@ -73,7 +76,7 @@ def test_nothing_to_learn_from_or_to_judge(spark, model):
 
 def test_a_language_of_mostly_copies_is_still_learned(spark):
     rows = [("aa", say("aa", 0))] * 500 + [("bb", None)] * 500 + [("bb", say("bb", 0))]
-    assert list(learn(spark, rows, sample_documents=3).dictionaries) == ["aa", "bb"]
+    assert sorted(learn(spark, rows, sample_documents=3).dictionaries) == ["aa", "bb"]
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, sample_export):

@@ -28,6 +28,9 @@ _BLOCK_BYTES = 2048
 _LEVEL = 6
 _SHORTEST_MATCH = 4
 
+# Follows each block. Without it a few words would be stored as they are, alike in all languages.
+_FILLER = bytes(64)
+
 # Longer runs of letters, as in scripts without spaces, enter a dictionary in pieces of this size.
 _ENTRY_BYTES = 24
 
@@ -37,7 +40,7 @@ _VERDICT = "lang_pred string, score double, margin double, rejected boolean"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The raw dictionary of each language."""
+    """The raw dictionary of each language, the commonest language first."""
 
     dictionaries: Mapping[str, bytes]
 
@@ -52,18 +55,20 @@ def learn_languages(
 ) -> LanguageModel:
     """Build a dictionary for each ``lang`` that has a ``text`` with a word in it.
 
-    The sample is the ``sample_documents`` distinct texts of each language with the least hashes. Rows
-    with a null in either column are skipped, and with no usable row the model knows no language.
+    The sample is the ``sample_documents`` distinct texts of each language with the least hashes.
+    Rows with a null in either column are skipped, and with no usable row the model knows no
+    language.
     """
     rows = labelled.select("lang", "text").dropna().withColumn("draw", F.xxhash64("text"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     drawn = rows.select("lang", "draw").distinct().withColumn("place", place)
-    last_draws = materialize(
-        drawn.where(F.col("place") <= sample_documents).groupBy("lang").agg(F.max("draw").alias("last"))
-    )
-    if last_draws.count() > MAX_LANGUAGES:
+    taken = drawn.where(F.col("place") <= sample_documents).groupBy("lang")
+    quotas = materialize(taken.agg(F.count("*").alias("texts"), F.max("draw").alias("last")))
+    # The more texts a language has, the lower the hash at which its sample is full.
+    languages = quotas.orderBy(F.desc("texts"), "last", "lang").take(MAX_LANGUAGES + 1)
+    if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    sample = rows.join(F.broadcast(last_draws), "lang").where("draw <= last").distinct()
+    sample = rows.join(F.broadcast(quotas), "lang").where("draw <= last").distinct()
 
     # No more words than this can fit, which lets each task drop the rest before the shuffle.
     commonest = Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("word"), "word")
@@ -79,8 +84,9 @@ def learn_languages(
     )
     # The end of a dictionary is the cheapest to refer to, so the commonest words go last.
     ordered = F.sort_array(F.collect_list(F.struct("place", "word")), asc=False)["word"]
-    contents = chosen.groupBy("lang").agg(ordered).collect()
-    return LanguageModel({lang: b" ".join([b"", *words, b""]) for lang, words in sorted(contents)})
+    words = dict(chosen.groupBy("lang").agg(ordered).collect())
+    known = (row.lang for row in languages if row.lang in words)
+    return LanguageModel({lang: b" ".join([b"", *words[lang], b""]) for lang in known})
 
 
 def _dictionary_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,20 +122,21 @@ def _judge(
     if not compressors or not any(map(str.isalpha, text or "")):
         return UNDETERMINED, 0.0, 0.0, True
     data = b" ".join([b"", *_distinct_words(text), b""])
-    blocks = [data[start : start + _BLOCK_BYTES] for start in range(0, len(data), _BLOCK_BYTES)]
-    sizes = sorted((sum(map(len, map(pack, blocks))), lang) for lang, pack in compressors.items())
-    smallest, lang = sizes[0]
-    margin = 1 - smallest / sizes[1][0] if len(sizes) > 1 else 1.0
-    return lang, margin and margin / (margin + min_margin), margin, margin < min_margin
+    blocks = [data[at : at + _BLOCK_BYTES] + _FILLER for at in range(0, len(data), _BLOCK_BYTES)]
+    sizes = {lang: sum(map(len, map(compress, blocks))) for lang, compress in compressors.items()}
+    best, *others = sorted(sizes, key=sizes.get)
+    margin = 1 - sizes[best] / sizes[others[0]] if others else 1.0
+    score = margin / (margin + min_margin) if margin else 0.0
+    return best, score, margin, margin < min_margin
 
 
 def language_of(text: Column | str, model: LanguageModel, min_margin: float = 0.01) -> Column:
     """A struct ``(lang_pred, score, margin, rejected)`` for each whole text.
 
-    ``margin`` is the share of the runner-up's size that the best dictionary saves, or 1 if the model
-    has one language. The text is rejected below ``min_margin``, where ``score``, from 0 to 1, passes
-    one half. A tie goes to the first language in the alphabet, with margin 0. A text that is null or
-    has no letter is ``und`` and rejected, as is every text if the model knows no language.
+    ``margin`` is the share of the runner-up's size that the best dictionary saves, or 1 if the
+    model has one language. The text is rejected below ``min_margin``, where ``score``, from 0 to 1,
+    passes one half. A tie goes to the commoner language, with margin 0. A text that is null or has
+    no letter is ``und`` and rejected, as is every text if the model knows no language.
     """
 
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
