@@ -14,7 +14,13 @@ from tokenizers import Tokenizer
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import frame, read_rows
 from tidyroster.llm import tokens
-from tidyroster.llm.packing import Limits, fill_bins, pack_conversations, pack_documents
+from tidyroster.llm.packing import (
+    Limits,
+    as_sequences,
+    fill_bins,
+    pack_conversations,
+    pack_documents,
+)
 from tidyroster.llm.queries import TOKENIZER_FILE, packed_sequences
 from tidyroster.llm.tokens import TokenEncoder, read_tokenizer
 
@@ -50,7 +56,7 @@ def assert_within(pieces, limits):
 def placed_tokens(pieces):
     """``(example, place, id, bears loss)`` for every packed token."""
     return Counter(
-        (piece[0], piece.start + place, token, bool(piece.loss_mask[place // 8] >> place % 8 & 1))
+        (piece[0], piece.start + place, token, bool(piece.loss_mask[place]))
         for piece in pieces
         for place, token in enumerate(np.frombuffer(piece.token_ids, "<u4").tolist())
     )
@@ -61,7 +67,8 @@ def test_the_encoder_gives_the_ids_of_whole_texts(monkeypatch, name):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 300)
     parts = [*"    \n\t\r'st1.<é😀中\x00\x1c\x85\xa0 　", "the", "'ll", "<|endoftext|>"]
     draw = random.Random(0)
-    encoder, tokenizer = TokenEncoder(read_tokenizer(name)), Tokenizer.from_str(read_tokenizer(name))
+    contents = read_tokenizer(name)
+    encoder, tokenizer = TokenEncoder(contents), Tokenizer.from_str(contents)
     assert encoder.cuts_at_spaces == (name == TOKENIZER_FILE)
     for size in [0, 1, *[200] * 20]:
         texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(size)]
@@ -78,10 +85,13 @@ def test_the_dot_product_pairs_complementary_examples():
 def test_every_token_of_odd_rows_is_packed_once(spark, definition, ids_of):
     rows = [*odd_rows(), *((doc_id, "") for doc_id in range(30))]
     limits = Limits(tokens=512, segments=4, loss_tokens=512)
-    pieces = pack_documents(documents(spark, rows), definition, 0, limits, pool_tokens=9_000).collect()
+    table = documents(spark, rows)
+    pieces = pack_documents(table, definition, 0, limits, pool_tokens=9_000).collect()
     assert_within(pieces, limits)
     assert placed_tokens(pieces) == Counter(
-        (doc_id, place, token, True) for doc_id, text in rows for place, token in enumerate(ids_of(text))
+        (doc_id, place, token, True)
+        for doc_id, text in rows
+        for place, token in enumerate(ids_of(text))
     )
 
 
@@ -105,6 +115,16 @@ def test_only_answers_bear_loss_and_all_three_limits_hold(spark, definition, ids
     assert placed_tokens(pieces) == expected
 
 
+def test_pieces_are_joined_into_padded_sequences(spark, definition, ids_of):
+    rows = [(1, 0, "user", "a b"), (1, 1, "assistant", "c"), (2, 0, "user", "d")]
+    turns = frame(spark, TURNS, rows)
+    [sequence] = as_sequences(pack_conversations(turns, definition, 0), 9, pad_id=70_000).collect()
+    assert sequence.segment_lengths == [5, 2]
+    ids = [*ids_of("a b"), *ids_of("c"), *ids_of("d"), 70_000, 70_000]
+    assert np.frombuffer(sequence.token_ids, "<u4").tolist() == ids
+    assert list(sequence.loss_mask) == [0, 0, 0, 1, 1, 0, 0, 0, 0]
+
+
 def test_an_endless_conversation_becomes_several_examples(spark, definition):
     turns = frame(spark, TURNS, [(1, turn, "user", "hi") for turn in range(100)])
     pieces = pack_conversations(turns, definition, 0, example_turns=10).collect()

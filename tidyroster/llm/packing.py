@@ -5,7 +5,7 @@ one at a time with the piece whose demands have the largest weighted dot product
 (Panigrahy, Talwar, Uyeda and Wieder, "Heuristics for Vector Bin Packing", 2011).
 
 Each task tokenizes its own rows and packs them in pools of bounded size, so documents are never
-shuffled. A pool wastes less than one sequence more than a single large one would.
+shuffled.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -82,12 +82,12 @@ def pack_documents(
 ) -> DataFrame:
     """Pack each document's ids, followed by ``end_id``. Every token bears loss.
 
-    ``tokenizer`` is a definition from ``tokens.read_tokenizer``. Only an example that exceeds a limit
-    on its own is cut. Returns a row per piece:
+    ``tokenizer`` is a definition from ``tokens.read_tokenizer``. Only an example that exceeds a
+    limit on its own is cut. Returns a row per piece:
 
     - ``doc_id``, ``start`` and ``length`` say which of the document's ``example_tokens`` it holds;
-    - ``token_ids`` has them as little-endian 32-bit numbers, and ``loss_mask`` one bit for each,
-      lowest bit first, of which ``loss_tokens`` are set;
+    - ``token_ids`` has them as little-endian 32-bit numbers, and ``loss_mask`` a byte for each,
+      which is 1 for the ``loss_tokens`` that bear loss;
     - ``sequence_id`` and ``offset`` say where it lies. Offsets have no gaps; sequence ids do.
 
     A null or empty text is the single token ``end_id``. Repeated rows are packed as often as they
@@ -119,8 +119,8 @@ def pack_conversations(
 
     Turns follow each other in order of ``turn`` (nulls first), then role and text. Each ends with
     ``end_id``, and bears loss if its role is in ``loss_roles``; a null role bears none. Every
-    ``example_turns`` turn numbers start a new example, so that an endless conversation is spread over
-    tasks. Repeated rows count once, and a turn without a ``conv_id`` is an example of its own.
+    ``example_turns`` turn numbers start a new example, so that an endless conversation is spread
+    over tasks. Repeated rows count once, and a turn without a ``conv_id`` is an example of its own.
     """
 
     def examples(batches: Iterable[pa.RecordBatch]) -> Iterator[Example]:
@@ -177,11 +177,30 @@ def pack_examples(
     return rows.mapInArrow(pack, from_arrow_schema(schema))
 
 
+def as_sequences(pieces: DataFrame, length: int, pad_id: int) -> DataFrame:
+    """``(sequence_id, segment_lengths, token_ids, loss_mask)``: the pieces joined up.
+
+    Each sequence is filled up to ``length`` tokens with ``pad_id``, which bears no loss.
+    """
+    parts = F.sort_array(F.collect_list(F.struct("offset", "length", "token_ids", "loss_mask")))
+
+    def joined(column: str, padding: bytes) -> Column:
+        whole = F.aggregate(parts[column], F.lit(b""), lambda so_far, part: F.concat(so_far, part))
+        size = F.greatest(F.length(whole), F.lit(length * len(padding)))
+        return F.rpad(whole, size, F.lit(padding)).alias(column)
+
+    return pieces.groupBy("sequence_id").agg(
+        parts["length"].alias("segment_lengths"),
+        joined("token_ids", np.array(pad_id, ID_TYPE).tobytes()),
+        joined("loss_mask", b"\0"),
+    )
+
+
 def fill_bins(demands: Sequence[tuple[int, ...]], capacity: Sequence[int]) -> list[list[int]]:
     """Deal items to bins by the dot-product heuristic; each bin lists its items' indexes.
 
-    Every item must fit an empty bin and demand some of the first resource. A resource weighs as much
-    as the number of bins that it alone would fill, so the scarcest one steers the choice.
+    Every item must fit an empty bin and demand some of the first resource. A resource weighs as
+    much as the number of bins that it alone would fill, so the scarcest one steers the choice.
     """
     bins = []
     waiting: dict[tuple[int, ...], list[int]] = defaultdict(list)
@@ -223,9 +242,8 @@ def _cut(example: Example, limits: Limits) -> Iterator[_Piece]:
         if loss > limits.loss_tokens:
             mask, loss = mask[: np.flatnonzero(mask)[limits.loss_tokens]], limits.loss_tokens
         stop = start + len(mask)
-        bits = np.packbits(mask, bitorder="little").tobytes()
         stored = ids[start:stop].astype(ID_TYPE, copy=False).tobytes()
-        yield _Piece(example_id, start, len(mask), loss, len(ids), stored, bits)
+        yield _Piece(example_id, start, len(mask), loss, len(ids), stored, mask.tobytes())
         start = stop
 
 
