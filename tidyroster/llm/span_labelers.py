@@ -15,30 +15,32 @@ from pyspark.sql import functions as F
 
 # Common given names and surnames in English, French, German and Spanish.
 GIVEN_NAMES = """
-    alice ana andreas anna anne antonio barbara bob camille carlos carmen charles claire daniel david
-    elena elizabeth emily emma francisco françois hans isabel jacques james jane javier jean jennifer
-    jessica john jose joseph josé juan julia jürgen karen klaus laura linda lucía luis lukas manuel
-    maria marie mary maría michael michel miguel monika nathalie nicolas patricia paul pedro peter
-    petra philippe pierre richard robert sabine sarah sophie stefan susan thomas ursula william
+    alice ana andreas anna anne antonio barbara bob camille carlos carmen charles claire daniel
+    david elena elizabeth emily emma francisco françois hans isabel jacques james jane javier jean
+    jennifer jessica john jose joseph josé juan julia jürgen karen klaus laura linda lucía luis
+    lukas manuel maria marie mary maría michael michel miguel monika nathalie nicolas patricia paul
+    pedro peter petra philippe pierre richard robert sabine sarah sophie stefan susan thomas ursula
+    william
 """.split()
 SURNAMES = """
     anderson becker bernard brown davis doe dubois dupont durand fernández fischer garcia garcía
     gonzález hoffmann johnson jones laurent lefebvre leroy lópez martin martínez meyer miller moreau
-    müller pérez rodríguez schmidt schneider schulz smith sánchez taylor wagner weber williams wilson
+    müller pérez rodríguez schmidt schneider schulz smith sánchez taylor wagner weber williams
+    wilson
 """.split()
 
 # Words that make a capitalised phrase the name of a work, a body or a place.
 NOT_PERSONS = """
-    act airport avenue bank church city college commons company corporation county foundation general
-    gmbh hospital hotel inc institute international lake licence license ltd museum national park
-    press public river road saint san school software states street united university version
+    act airport avenue bank church city college commons company corporation county foundation
+    general gmbh hospital hotel inc institute international lake licence license ltd museum national
+    park press public river road saint san school software states street united university version
 """.split()
 
 STREET_WORDS = "avenue ave boulevard blvd court drive lane place road rd street st way".split()
 MAIL_PROVIDERS = "aol gmail gmx hotmail icloud orange outlook proton protonmail yahoo".split()
 
 # How the access keys of some widely used services begin.
-KEY_PREFIXES = ("AIza", "AKIA", "ghp_", "github_pat_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-")
+KEY_PREFIXES = "AIza AKIA ghp_ github_pat_ glpat- sk- sk_live_ xoxb- xoxp-".split()
 
 # Words that announce each kind of data, and words that announce a harmless number.
 CUES = {
@@ -120,7 +122,7 @@ _KEY_CHARACTER = "[A-Za-z0-9_+/-]"
 SHAPES = (
     Shape("email", rf"{_MAILBOX}@{_LABEL}(?:\.{_LABEL})++", "at", _always, certain=True),
     Shape("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", "digit", _octets_fit, certain=True),
-    Shape("card", "[0-9](?:[ -]?[0-9])++", "digit", _is_card_number, certain=True),
+    Shape("card", "[0-9](?:[ -]?[0-9]){12,}+", "digit", _is_card_number, certain=True),
     Shape("phone", r"\+[0-9][ ().0-9-]+[0-9]", "digit", _is_phone_number, certain=True),
     Shape(
         "email",
@@ -137,15 +139,19 @@ SHAPES = (
     ),
     Shape(
         "phone",
-        r"(?<![0-9-])(?:\+[0-9]{1,3} )?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9])",
+        r"(?<![0-9-])(?:\+[0-9]{1,3} )?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])"
+        r"[0-9]{3}[.-][0-9]{4}(?![0-9])",
         "digit",
         _is_phone_number,
     ),
     Shape("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b", "digit", _is_iban),
-    Shape("national_id", "(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?!-?[0-9])", "digit", _is_issued_id),
+    Shape(
+        "national_id", "(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?!-?[0-9])", "digit", _is_issued_id
+    ),
     Shape(
         "secret",
-        f"(?<!{_KEY_CHARACTER})(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z]){_KEY_CHARACTER}{{16,}}+",
+        f"(?<!{_KEY_CHARACTER})(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])"
+        f"{_KEY_CHARACTER}{{16,}}+",
         "digit",
     ),
     Shape(
