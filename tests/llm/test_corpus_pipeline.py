@@ -18,7 +18,7 @@ def say(lang, seed, words=120):
 
 
 def write_corpus(spark, folder, rows, items):
-    full = [(doc_id, text, lang, None, text and len(text) or None, 7) for doc_id, text, lang in rows]
+    full = [(doc_id, text, lang, None, len(text or "") or None, 7) for doc_id, text, lang in rows]
     frame(spark, COLUMNS, full).coalesce(2).write.parquet(f"{folder}/documents.parquet")
     frame(spark, "item_id bigint, text string", items).write.parquet(f"{folder}/benchmark.parquet")
 
@@ -28,13 +28,15 @@ def test_each_stage_does_its_part(spark, tmp_path):
     clean = [(doc_id, say(lang, doc_id), lang) for doc_id, lang in enumerate(["aa", "bb"] * 20)]
     # The address is made up.
     private = (53, f"{say('bb', 53)} jo@example.com", None)
-    planted = [(50, "12345", "aa"), (51, clean[0][1] + "\n", "aa"), (52, f"{say('aa', 52)} {item}", "aa")]
+    planted = [(50, "12345", "aa"), (51, clean[0][1] + "\n", "aa")]
+    planted.append((52, f"{say('aa', 52)} {item}", "aa"))
     write_corpus(spark, tmp_path, [*clean, clean[1], *planted, private], [(1, item)])
 
     pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
-    written = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+    names = [name for name, _ in corpus_pipeline.STAGES[:-1]]
+    written = [spark.read.parquet(f"{tmp_path}/out/{name}") for name in names]
     assert all(stage.dtypes == frame(spark, COLUMNS, []).dtypes for stage in written)
-    left = [sorted(row.doc_id for row in stage.where("doc_id >= 50").collect()) for stage in written]
+    left = [sorted(row[0] for row in stage.where("doc_id >= 50").collect()) for stage in written]
     assert left == [[51, 52, 53], [52, 53], [53], [53]]
 
     final = [*clean, (53, f"{say('bb', 53)} [EMAIL]", None)]

@@ -46,7 +46,8 @@ def test_running_karp_rabin_gives_the_greedy_tiles(min_match):
         pattern = draw.choices([-5, 1, 1, 1, 2**62], k=draw.randrange(70))
         cuts = [sorted(draw.choices(range(70), k=2)) for _ in range(3)]
         text = [token for start, stop in cuts for token in pattern[start:stop]]
-        assert sorted(greedy_tiles(pattern, text, min_match)) == plain_tiles(pattern, text, min_match)
+        found = greedy_tiles(pattern, text, min_match)
+        assert sorted(found) == plain_tiles(pattern, text, min_match)
 
 
 def test_reordered_and_restyled_items_are_caught(spark):

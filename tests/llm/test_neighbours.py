@@ -20,7 +20,7 @@ def embeddings(spark, rows):
 
 def brute_force(vectors, query_ids, k):
     for query_id in query_ids:
-        scores = {i: float(np.dot(vectors[query_id], own)) for i, own in vectors.items() if i != query_id}
+        scores = {i: float(np.dot(vectors[query_id], vectors[i])) for i in vectors if i != query_id}
         for rank, vec_id in enumerate(sorted(scores, key=lambda i: (-scores[i], i))[:k], 1):
             yield query_id, rank, vec_id, scores[vec_id]
 
@@ -63,7 +63,7 @@ def test_ties_among_mass_copies_go_to_the_smallest_ids(spark):
 
 def test_unusable_rows_take_no_part_and_few_candidates_all_come_back(spark):
     vectors = {0: [1.0, 0.0], 1: [-2.0, 1.0], 2: [0.5, 3.0], 3: [0.5, -3.0]}
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0] * 3]
     rows = [*vectors.items(), *vectors.items(), *enumerate(unusable, 10), (None, [9.0, 9.0])]
     table = embeddings(spark, rows)
     assert bag(nearest_neighbours(table, table, 20)) == bag(brute_force(vectors, vectors, 20))
@@ -76,7 +76,8 @@ def test_no_candidates(spark, rows):
 
 
 def test_the_query_reaches_its_recall_with_exact_scores(spark, large_export):
-    vectors = {row["vec_id"]: np.array(row["embedding"]) for row in read_rows(large_export, "embeddings")}
+    stored = read_rows(large_export, "embeddings")
+    vectors = {row["vec_id"]: np.array(row["embedding"]) for row in stored}
     exact = list(brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 20 == 0], 20))
     found = embedding_neighbours(spark, large_export).collect()
     assert bag(row[:2] for row in found) == bag(row[:2] for row in exact)

@@ -43,7 +43,8 @@ def certain_spans(text):
 
 
 def test_certain_spans_equal_the_plain_patterns(spark):
-    parts = [*"@@..+-( )\n😀é_a1", "a@b.c", "10.0.", "255", "256", "0007", "1.2.3.4", "+1 555", "9" * 12]
+    parts = [*"@@..+-( )\n😀é_a1", "a@b.c", "10.0.", "255", "256", "0007", "1.2.3.4"]
+    parts += ["+1 555", "9" * 12]
     parts += ["4111 1111 1111 1111", "4111-1111-1111-1112", "+49 (30) 1234-567"]
     draw = random.Random(0)
     rows = [(doc_id, "".join(draw.choices(parts, k=draw.randrange(25)))) for doc_id in range(1500)]
@@ -81,13 +82,14 @@ def test_the_labelers_add_what_the_certain_patterns_miss(spark):
     rows = [*enumerate(cases), *((100 + copy, harmless[copy % 3]) for copy in range(3000))]
     redacted = redact_personal_data(documents(spark, rows))
     assert not re.search("Python|Pandas|Arrow", executed_plan(redacted))
-    assert {row.doc_id: row.text for row in redacted.collect()} == {i: cases[text] for i, text in rows}
+    assert bag(row[:2] for row in redacted.collect()) == bag((i, cases[text]) for i, text in rows)
 
 
 def test_odd_rows_and_long_runs(spark):
     many = [f"{prose(number, number % 40)} 🙂" for number in range(3000)]
     unchanged = [*odd_rows(), (1, "7" * 100_000), (2, "1 " * 50_000), (3, "a" * 100_000 + "@")]
-    changed = [(4, " x@example.com\n".join(many)), (None, "x@example.com"), *[(9007, "x@example.com")] * 2]
+    changed = [(doc_id, "x@example.com") for doc_id in (None, 9007, 9007)]
+    changed.append((4, " x@example.com\n".join(many)))
     expected = [(doc_id, text.replace("x@example.com", "[EMAIL]")) for doc_id, text in changed]
     changed.append((5, "a@b" + ".c" * 50_000))
     redacted = redact_personal_data(documents(spark, unchanged + changed))

@@ -39,7 +39,8 @@ def test_partitions_sum_to_one_ridge_fit_that_learns_a_curved_rule(spark):
     rows = [(doc_id, prose(doc_id, length)) for doc_id, length in lengths.items()]
     statistics = materialize(text_statistics(documents(spark, rows)))
     taught = [(doc_id, label) for doc_id, label in good.items() if doc_id % 3]
-    model = learn_quality(statistics, labels(spark, [*taught, taught[0], (0, None), (None, 1), (999, 0)]))
+    odd_labels = [taught[0], (0, None), (None, 1), (999, 0)]
+    model = learn_quality(statistics, labels(spark, taught + odd_labels))
 
     described = dict(statistics.collect())
     design = model.features(pa.array([described[doc_id] for doc_id, _ in taught]))

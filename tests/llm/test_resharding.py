@@ -34,7 +34,8 @@ def test_the_flow_solves_assignment_problems():
         arcs += [arc for i in range(5) for arc in (Arc("in", i, 1), Arc(~i, "out", 1))]
         flows = min_cost_flow(arcs, "in", "out")
         best = min(sum(row[j] for row, j in zip(costs, order)) for order in permutations(range(5)))
-        assert (sum(flows[:25]), sum(flow * arc.cost for flow, arc in zip(flows, arcs))) == (5, best)
+        assert sum(flows[:25]) == 5
+        assert sum(flow * arc.cost for flow, arc in zip(flows, arcs)) == best
 
 
 def test_plans_move_only_the_surplus_and_cross_zones_only_if_they_must():

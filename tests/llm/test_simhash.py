@@ -35,7 +35,8 @@ def groups_of(values, links):
 
 
 def close(values, distance):
-    return [(a, b) for a, b in combinations(values, 2) if ((a ^ b) & ALL_BITS).bit_count() <= distance]
+    pairs = combinations(values, 2)
+    return [(a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= distance]
 
 
 def brute_force(rows):
@@ -90,7 +91,8 @@ def test_odd_rows_and_mass_copies(either_spark):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     a, b, c, d = (prose(seed, 80) for seed in "abcd")
-    rows = [(5, a), (3, a.replace("a", "A")), (None, a), (7, b), (7, b), (7, c), (None, d), (9, None)]
+    rows = [(5, a), (3, a.replace("a", "A")), (None, a), (7, b), (7, b), (7, c), (None, d)]
+    rows.append((9, None))
     kept = simhash.drop_near_duplicates(documents(spark, [*rows, (10, "")]))
     assert bag(kept) == bag(with_clashing([rows[1], *rows[4:]]))
 

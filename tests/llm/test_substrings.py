@@ -66,7 +66,8 @@ def test_matching_statistics_equal_brute_force(depth):
 
     def longest(at):
         ahead = probe[at : at + depth].split(bytes([BREAK]))[0]
-        return max(n for n in range(len(ahead) + 1) if any(ahead[:n] in one for one in passages[:5]))
+        lengths = range(len(ahead) + 1)
+        return max(n for n in lengths if any(ahead[:n] in earlier for earlier in passages[:5]))
 
     index = FMIndex(text.astype(np.int32), owners, depth)
     found = index.matching_statistics(np.array(list(probe)), np.full(len(probe), 5))

@@ -20,7 +20,8 @@ from tidyroster.llm.warc_records import encode_record, read_records
 
 FETCHED_AT = datetime(2024, 5, 6)
 FOREIGN_RECORDS = [
-    b"WARC/1.0\r\nWARC-Type: warcinfo\r\ncontent-length: 4\r\nNote: two\r\n lines\r\n\r\ninfo\r\n\r\n",
+    b"WARC/1.0\r\nWARC-Type: warcinfo\r\ncontent-length: 4\r\nNote: two\r\n lines\r\n\r\n"
+    + b"info\r\n\r\n",
     b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: 12\r\n\r\n\r\n\r\nWARC/1.0\r\n\r\n",
     b"WARC/1.0\r\nWARC-Type: metadata\r\nContent-Length: 0\r\n\r\n\r\n\r\n",
 ]
@@ -41,7 +42,8 @@ def pages(spark, rows):
     ids=["plain", "one member", "a member per record"],
 )
 def test_archives_of_other_writers(archive):
-    assert [read() for _, read in read_records(io.BytesIO(archive))] == [b"info", b"\r\n\r\nWARC/1.0", b""]
+    blocks = [read() for _, read in read_records(io.BytesIO(archive))]
+    assert blocks == [b"info", b"\r\n\r\nWARC/1.0", b""]
     notes = [headers.get("note") for headers, _ in read_records(io.BytesIO(archive))]
     assert notes == ["two lines", None, None]
 
@@ -63,12 +65,13 @@ def test_damaged_archives_are_refused(damaged):
 def test_pushed_predicates_spare_the_payloads_of_other_records(spark, tmp_path):
     # The video's checksum is deliberately spoiled, so inflating it to its end fails.
     video = encode_record({"WARC-Type": "resource"}, random.Random(0).randbytes(50_000), 3)
-    notes = [encode_record({"WARC-Type": "metadata", "Lang": lang}, b"n", 3) for lang in ("en", "fr")]
+    en, fr = (encode_record({"WARC-Type": "metadata", "Lang": x}, b"n", 3) for x in ("en", "fr"))
     bare = encode_record({"WARC-Type": "metadata"}, b"bare", 3)
-    (tmp_path / "a.warc.gz").write_bytes(b"".join([notes[0], video[:-8] + bytes(8), notes[1], bare]))
+    (tmp_path / "a.warc.gz").write_bytes(b"".join([en, video[:-8] + bytes(8), fr, bare]))
 
     def read(where, columns=("record_type", "lang", "content_length", "payload")):
-        return sorted(row.lang or "" for row in read_warc(spark, str(tmp_path), columns, where).collect())
+        records = read_warc(spark, str(tmp_path), columns, where)
+        return sorted(row.lang or "" for row in records.collect())
 
     assert read("record_type = 'metadata' AND NOT lang <=> 'en'") == ["", "fr"]
     assert read("lang NOT IN ('fr', 'de') AND content_length < 9 AND payload = X'6E'") == ["en"]
@@ -86,8 +89,10 @@ def test_the_filter_of_one_query_does_not_leak_into_the_next(spark, tmp_path, wh
 
 
 def test_files_roll_over_and_are_dealt_to_partitions(spark, tmp_path):
-    rows = [("resource", f"<urn:{n}>", "2024-05-06T00:00:00Z", prose(n, 50).encode()) for n in range(40)]
-    records = frame(spark, "record_type string, record_id string, date string, payload binary", rows)
+    date = "2024-05-06T00:00:00Z"
+    rows = [("resource", f"<urn:{n}>", date, prose(n, 50).encode()) for n in range(40)]
+    columns = "record_type string, record_id string, date string, payload binary"
+    records = frame(spark, columns, rows)
     write_warc(records.coalesce(1), str(tmp_path), file_bytes=1000)
     (tmp_path / "failed-attempt.warc.gz.draft").write_bytes(b"half")
     assert bag(read_warc(spark, str(tmp_path), records.columns)) == bag(rows)
@@ -109,7 +114,9 @@ def test_odd_pages_come_back_and_copies_are_stored_once(either_spark, tmp_path):
 
     originals = {"": 2, tricky: 3, long: 4, "copy": 39}
     expected = [
-        (page_id, url, *(("response", None) if page_id == original else ("revisit", original)), html or "")
+        (page_id, url, "response", None, html or "")
+        if page_id == original
+        else (page_id, url, "revisit", original, html or "")
         for page_id, url, html in rows
         for original in [originals[html or ""]]
     ]

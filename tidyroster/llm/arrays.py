@@ -81,7 +81,7 @@ def text_slices(
 def sorted_groups(
     batches: Iterable[pa.RecordBatch], *keys: str
 ) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
-    """Like ``itertools.groupby``, for batches sorted by non-null ``keys``. No group is held whole."""
+    """Like ``itertools.groupby``, for batches sorted by non-null ``keys``; no group is held."""
 
     def runs() -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -132,8 +132,8 @@ class _RangeMinimum:
 class FMIndex:
     """An index of ``text``, for matches of up to ``depth`` symbols.
 
-    ``text`` uses all of ``1..k`` for words and ends each passage with ``BREAK``. ``owners`` has, for
-    each symbol, the place of its document in the order of precedence.
+    ``text`` uses all of ``1..k`` for words and ends each passage with ``BREAK``. ``owners`` has,
+    for each symbol, the place of its document in the order of precedence.
     """
 
     def __init__(self, text: np.ndarray, owners: np.ndarray, depth: int) -> None:

@@ -70,7 +70,7 @@ class KMeansTree:
         return leaves
 
     def best_bins_first(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves, lazily, by the largest inner product that their branch can be expected to hold."""
+        """All leaves, lazily, by the largest inner product that their branch may well hold."""
         direction = query / np.abs(query).max()
         direction /= np.linalg.norm(direction)
         queue = [(0.0, 0)]

@@ -1,8 +1,8 @@
 """Finding benchmark items in documents, even if their passages were reordered.
 
 A *seed* is ``min_match`` consecutive tokens. Every tile is made of seeds that the document and the
-item share, so the corpus is read once and only its *excerpts* go on: the tokens under seeds that the
-benchmark may have. Excerpts are joined to items on seeds, and each pair is tiled.
+item share, so the corpus is read once and only its *excerpts* go on: the tokens under seeds that
+the benchmark may have. Excerpts are joined to items on seeds, and each pair is tiled.
 
 A stock phrase in many items and many documents would pair them all. An item is therefore joined
 without its commonest seeds, as long as these together could not cover enough of it.
@@ -42,10 +42,10 @@ def find_leaks(
 ) -> DataFrame:
     """``(doc_id, contaminated, n_items, item_id, coverage, tiles)`` for every input row.
 
-    Tokens are runs of letters and digits, in lower case. An item of ``benchmark (item_id, text)`` has
-    leaked into a document if tiles of ``min_match`` tokens or more cover ``min_coverage`` of its
-    tokens. ``n_items`` counts such items; the last three columns describe the best covered one, the
-    smallest id on a tie. A clean document has coverage 0 and no item or tiles.
+    Tokens are runs of letters and digits, in lower case. An item of ``benchmark (item_id, text)``
+    has leaked into a document if tiles of ``min_match`` tokens or more cover ``min_coverage`` of
+    its tokens. ``n_items`` counts such items; the last three columns describe the best covered one,
+    the smallest id on a tie. A clean document has coverage 0 and no item or tiles.
 
     Null, empty and shorter texts match nothing, on either side. Items with equal texts count once,
     under their smallest id. Repeated rows and rows without an id are judged like any other, other

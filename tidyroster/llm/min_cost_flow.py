@@ -20,8 +20,8 @@ class Arc(NamedTuple):
 def min_cost_flow(arcs: Sequence[Arc], source: Hashable, sink: Hashable) -> list[int]:
     """The flow on each arc.
 
-    Each phase finds the cheapest paths, and of those the shortest, and fills them all. The number of
-    phases thus follows the distinct path costs and lengths, and not the number of nodes.
+    Each phase finds the cheapest paths, and of those the shortest, and fills them all. The number
+    of phases thus follows the distinct path costs and lengths, and not the number of nodes.
     """
     # Edge 2i is what is left of arc i, and edge 2i + 1 takes its flow back.
     heads = [end for arc in arcs for end in (arc.head, arc.tail)]

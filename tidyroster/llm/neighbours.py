@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by inner product, at a calibrated recall.
 
 A k-means tree is fitted on a bounded sample, and every vector is filed under a leaf. A query visits
-leaves best bin first. How many it visits is calibrated: some queries are answered by brute force, and
-the visits widen until they find enough of those answers. Clustered data thus gets a narrow search and
-shapeless data a wide one.
+leaves best bin first. How many it visits is calibrated: some queries are answered by brute force,
+and the visits widen until they find enough of those answers. Clustered data thus gets a narrow
+search and shapeless data a wide one.
 
 Neighbouring leaves form *blocks* of bounded size, and a crowded leaf is dealt over several. Queries
 travel to the blocks with their leaves, so neither side is broadcast or held whole.
@@ -33,6 +33,9 @@ _VISIT = "block int, is_query boolean, vec_id bigint, embedding array<double>, l
 # A block is scored against this many queries at a time.
 _QUERY_ROWS = 256
 
+# Queries are routed in portions that give at most about this many copies of them.
+_ROUTED_ROWS = 4096
+
 
 @dataclass(frozen=True)
 class VectorIndex:
@@ -53,7 +56,7 @@ def nearest_neighbours(
     sample_rows: int = 16_384,
     block_rows: int = 8_192,
 ) -> DataFrame:
-    """``(query_id, rank, vec_id, score)``: the ``k`` nearest found for each query, or all there are.
+    """``(query_id, rank, vec_id, score)``: each query's ``k`` nearest found, or all there are.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. The score is the inner
     product in double precision, ties go to the smaller id, and a query never finds its own id.
@@ -190,7 +193,7 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Router:
-    """Walks the tree for each query, and addresses it to the blocks of the leaves that it visits."""
+    """Walks the tree for each query, and addresses it to the blocks of the leaves it visits."""
 
     tree: KMeansTree
     leaf_sizes: np.ndarray
@@ -200,8 +203,8 @@ class _Router:
     k: int
 
     def route(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = max(1, 16 * _QUERY_ROWS // int(self.first_block[-1] + self.block_counts[-1] + 16))
-        for batch in row_slices(batches, rows):
+        blocks = int(self.first_block[-1] + self.block_counts[-1])
+        for batch in row_slices(batches, min(_QUERY_ROWS, math.ceil(_ROUTED_ROWS / blocks))):
             visited = list(map(self._visit, _matrix(batch["embedding"])))
             leaves = np.concatenate(visited)
             copies = self.block_counts[leaves]

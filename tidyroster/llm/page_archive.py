@@ -33,9 +33,9 @@ def archive_pages(
 
     The payload is the html in UTF-8, empty if that is null. Among equal payloads of at least
     ``min_revisit_bytes``, the page with the largest id is a ``response`` and the others are
-    ``revisit`` records that refer to it. A null id is the smallest, and rows that tie for the largest
-    are all responses. A null id or url leaves its header out, other columns are ignored, and an empty
-    table gives an empty folder.
+    ``revisit`` records that refer to it. A null id is the smallest, and rows that tie for the
+    largest are all responses. A null id or url leaves its header out, other columns are ignored,
+    and an empty table gives an empty folder.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     key = F.struct("page_id", F.unhex(F.sha2(payload, 256)).alias("content"))
@@ -43,7 +43,9 @@ def archive_pages(
 
     # Revisits are decided on digests alone, and only the pages that are revisits are listed.
     keys = materialize(keyed.where(F.length("payload") >= min_revisit_bytes).select("key.*"))
-    latest = keys.groupBy("content").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
+    latest = keys.groupBy("content").agg(
+        F.max("page_id").alias("original"), F.count("*").alias("n")
+    )
     revisits = materialize(
         spread_join(keys, latest.where("n > 1"), ["content"], "inner", row_key=["page_id"])
         .where("page_id IS DISTINCT FROM original")
@@ -80,19 +82,25 @@ def read_pages(spark: SparkSession, path: str, **measures: Column) -> DataFrame:
     the binary ``payload`` are given, they take the place of ``html`` and no payload is shuffled.
     """
     measures = measures or {"html": F.col("payload").cast("string")}
-    shared = ["record_type", "page_id", "target_uri"]
     page = [F.col("page_id").cast("bigint"), F.col("target_uri").alias("url"), "record_type"]
+
+    def records_of(record_type: str, *more: str) -> DataFrame:
+        columns = ["record_type", "page_id", "target_uri", *more]
+        return read_warc(spark, path, columns, F.col("record_type") == record_type)
+
     responses = materialize(
-        read_warc(spark, path, [*shared, "record_id", "payload"], "record_type = 'response'").select(
+        records_of("response", "record_id", "payload").select(
             *page, "record_id", *(measure.alias(name) for name, measure in measures.items())
         )
     )
     revisits = materialize(
-        read_warc(spark, path, [*shared, "refers_to"], "record_type = 'revisit'").select(
+        records_of("revisit", "refers_to").select(
             *page, F.col("refers_to").alias("record_id")
         )
     )
     originals = responses.select("record_id", F.col("page_id").alias("refers_to"), *measures)
-    resolved = spread_join(revisits, originals.distinct(), ["record_id"], "left", row_key=["page_id"])
+    resolved = spread_join(
+        revisits, originals.distinct(), ["record_id"], "left", row_key=["page_id"]
+    )
     records = resolved.unionByName(responses, allowMissingColumns=True)
     return records.select("page_id", "url", "record_type", "refers_to", *measures)

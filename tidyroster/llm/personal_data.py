@@ -26,20 +26,20 @@ _CHUNK_CHARACTERS = 2048
 def find_personal_data(documents: DataFrame, min_probability: float = 0.6) -> DataFrame:
     """``(doc_id, spans)`` for every input row.
 
-    A span is ``(start, end, kind, certain, probability)``, in code points and with the end excluded.
-    Spans are in order of position. Certain ones may overlap across kinds; any other is left out if
-    it lies within another span. A null or empty text has no spans. Repeated rows and rows without an
-    id get their own, other columns are ignored, and an empty table gives no rows.
+    A span is ``(start, end, kind, certain, probability)``, in code points and with the end
+    excluded. Spans are in order of position. Certain ones may overlap across kinds; any other is
+    left out if it lies within another span. A null or empty text has no spans. Repeated rows and
+    rows without an id get their own, other columns are ignored, and an empty table gives no rows.
     """
     found = documents.select(document_key()).join(_spans(documents, min_probability), "key", "left")
     return found.select("key.doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def redact_personal_data(documents: DataFrame, min_probability: float = 0.6) -> DataFrame:
-    """The same rows, with each span of ``find_personal_data`` replaced by a tag such as ``[EMAIL]``.
+    """The same rows, with a tag such as ``[EMAIL]`` for each span of ``find_personal_data``.
 
-    Overlapping spans get one tag, that of the first. Texts without spans, null ones included, and all
-    other columns are unchanged.
+    Overlapping spans get one tag, that of the first. Texts without spans, null ones included, and
+    all other columns are unchanged.
     """
     joined, findings = with_findings(documents, _spans(documents, min_probability))
     text, spans = F.col("text"), F.col(f"{findings}.spans")
@@ -53,8 +53,8 @@ def _candidates(documents: DataFrame) -> DataFrame:
     signed = documents.select(document_key(), text).withColumns(span_labelers.signs(text))
     matched = signed.withColumns(
         {
-            f"values{at}": F.when(F.col(shape.sign), F.regexp_extract_all(text, F.lit(shape.pattern), 0))
-            for at, shape in enumerate(SHAPES)
+            f"values{at}": F.when(F.col(sign), F.regexp_extract_all(text, F.lit(pattern), 0))
+            for at, (_, pattern, sign, *_) in enumerate(SHAPES)
         }
     )
 
@@ -111,7 +111,7 @@ def _spans(documents: DataFrame, min_probability: float) -> DataFrame:
         .where("certain OR end > reached")
     )
     cut = F.struct(F.col("reached").alias("start"), F.col("start").alias("end"), "kind")
-    tail = F.struct(F.max("end").alias("start"), F.lit(None).alias("end"), F.lit(None).alias("kind"))
+    tail = F.expr("struct(max(`end`) AS start, NULL AS `end`, NULL AS kind)")
     span = F.struct("start", "end", "kind", "certain", "probability")
     cuts = F.sort_array(F.collect_list(F.when(F.expr("start >= reached"), cut)))
     return spans.groupBy("key").agg(

@@ -4,7 +4,7 @@ Random Fourier features (Rahimi and Recht, 2007) turn a Gaussian kernel into a f
 columns, so the regression needs only their normal equations, which each partition sums for itself.
 Isotonic regression then maps scores to probabilities. It is fitted on leave-one-out scores, which
 ridge regression gives in closed form, so no label has to be set aside for it. All labelled rows are
-used, and what reaches the driver does not grow with them.
+used, and only sums of a fixed size leave the executors.
 """
 
 from __future__ import annotations
@@ -70,7 +70,8 @@ def learn_quality(
 
     A label is 1 for good and 0 for bad; several for one document are averaged. Null labels and ids,
     and labels of unknown documents, are skipped. With no label left every score is 0.5. With
-    ``bandwidth`` 1, the kernel's width is the typical distance of a document from the corpus's mean.
+    ``bandwidth`` 1, the kernel's width is the typical distance of a document from the corpus's
+    mean.
     """
     spreads = statistics.select(
         *(F.stddev_pop(F.col("statistics")[at]) for at in range(STATISTICS))
@@ -100,7 +101,7 @@ def score_quality(statistics: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def isotonic_fit(points: Iterable[tuple[float, float, float]]) -> tuple[list[float], list[float]]:
-    """Pool adjacent violators among ``(x, y, weight)`` in order of x; give each pool's mean x and y."""
+    """Pool adjacent violators among ``(x, y, weight)`` in order of x; give the pools' means."""
     pools: list[np.ndarray] = []
     for x, y, weight in points:
         pool = np.array([x * weight, y * weight, weight])

@@ -63,7 +63,7 @@ WITH payloads AS (
 SELECT page_id, strlen(payload) AS payload_bytes,
        array_to_string([
            'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
-               1 + (('0x' || substr(digest, 1 + 5 * (i // 4), 5))::BIGINT >> (15 - 5 * (i % 4))) % 32
+               1 + (('0x' || substr(digest, i // 4 * 5 + 1, 5))::BIGINT >> (15 - i % 4 * 5)) % 32
            ] FOR i IN range(32)
        ], '') AS payload_digest,
        CASE WHEN page_id = original THEN 'response' ELSE 'revisit' END AS record_type,
@@ -91,7 +91,8 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Turn the files of ``documents`` into eight shards of equal bytes, and read them back."""
     layout = resharding.file_layout(spark, table_path(folder, "documents"))
-    layout = resharding.reshard(spark, layout, layout.even_capacities(8), output_folder(spark, output))
+    capacities = layout.even_capacities(8)
+    layout = resharding.reshard(spark, layout, capacities, output_folder(spark, output))
     placed = resharding.read_layout(spark, layout).select("row.doc_id", "row.text", "shard", "slot")
     return placed.select(
         "doc_id",
@@ -111,7 +112,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_corpus_table(spark, folder, "labels").where(~held_out)
     scores = quality.score_quality(statistics, quality.learn_quality(statistics, labels))
     predicted = (F.col("score") >= 0.5).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:

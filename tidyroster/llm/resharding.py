@@ -3,7 +3,7 @@
 A *layout* lists the Parquet files of each shard. A minimum-cost flow from the old shards' sizes to
 the new capacities says how many bytes go from where to where, and each such transfer becomes one
 block of consecutive rows. Only files that lose rows are rewritten; the new layout refers to the
-others where they lie. The driver handles one entry per file and per shard, and never a row.
+others where they lie. Planning handles one entry per file and per shard, and never a row.
 """
 
 from __future__ import annotations
@@ -61,7 +61,8 @@ class Layout:
     def load(cls, spark: SparkSession, folder: str) -> Layout:
         """The layout that ``reshard`` left in its output folder."""
         stored = json.loads(Folder(spark, folder).read_text(_MANIFEST))
-        return cls(StructType.fromJson(stored["schema"]), [ShardFile(*one) for one in stored["files"]])
+        files = [ShardFile(*file) for file in stored["files"]]
+        return cls(StructType.fromJson(stored["schema"]), files)
 
     def sizes(self) -> Counter[int]:
         """The size of each shard."""
@@ -82,14 +83,14 @@ def text_size() -> Column:
 
 
 def file_layout(spark: SparkSession, path: str, size: Column | None = None) -> Layout:
-    """An unpartitioned Parquet table as one shard per file that has rows, in order of their names."""
+    """An unpartitioned Parquet table as one shard per file with rows, in order of their names."""
     table = spark.read.parquet(path)
     files = _measure(table, F.lit(0), text_size() if size is None else size)
     return Layout(table.schema, [file._replace(shard=shard) for shard, file in enumerate(files)])
 
 
 def read_layout(spark: SparkSession, layout: Layout) -> DataFrame:
-    """``(shard, slot, row)``: each row as a struct, and its place in its shard, from 0 without gaps."""
+    """``(shard, slot, row)``: each row as a struct, and its gapless place in its shard, from 0."""
     filled: Counter[int] = Counter()
     places = []
     for file in layout.files:
@@ -144,9 +145,10 @@ def reshard(
 ) -> Layout:
     """Carry out ``plan_transfers``: write the changed files and the new layout to a new folder.
 
-    ``size`` is a row's size as the layout was measured: positive, and by default ``text_size``. Rows
-    are never cut. Each goes where its middle falls, so a shard can miss its planned size by half a
-    row at each end of a block, and a text that outweighs a shard leaves its neighbours short.
+    ``size`` is a row's size as the layout was measured: positive, and by default ``text_size``.
+    Rows are never cut. Each goes where its middle falls, so a shard can miss its planned size by
+    half a row at each end of a block, and a text that outweighs a shard leaves its neighbours
+    short.
 
     Rows are moved as they are, whatever their columns, nulls or repeats, and an empty layout stays
     empty. No file is changed or deleted. The layout is written last, so a failed run leaves none.
@@ -168,7 +170,7 @@ def reshard(
 
 
 def _pair_up(givers: Iterable[tuple], takers: Iterable[tuple]) -> Iterator[tuple]:
-    """``(giver, taker, amount)``: two lists of ``(name, amount)`` with one total, laid side by side."""
+    """``(giver, taker, amount)``: two lists of ``(name, amount)`` with one total, side by side."""
     waiting = deque(takers)
     for giver, left in givers:
         while left:
@@ -244,7 +246,7 @@ def _target_at(position: Column) -> Column:
 
 
 def _listing(spark: SparkSession, columns: str, entries: Iterable[tuple]) -> DataFrame:
-    """A table with one row per file. Spark knows its size, and broadcasts it only if that allows."""
+    """A table with one row per file. Spark knows its size, and broadcasts it only if it fits."""
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, entry)) for entry in entries]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
@@ -261,7 +263,8 @@ def _scan(
     rows = spark.read.schema(schema).parquet(*(_literal_path(unquote(uri)) for uri in uris))
     origin = rows.metadataColumn("_metadata")
     content = F.struct("*").alias("row") if content is None else content
-    return rows.select(origin["file_path"].alias("uri"), origin["row_index"].alias("number"), content)
+    uri, number = origin["file_path"].alias("uri"), origin["row_index"].alias("number")
+    return rows.select(uri, number, content)
 
 
 def _measure(table: DataFrame, shard: Column, size: Column) -> list[ShardFile]:

@@ -1,14 +1,15 @@
 """Near duplicates by SimHash fingerprints and pivot distance tables.
 
-The *pivot table* holds each fingerprint's Hamming distances to 64 reference fingerprints. By the
-triangle inequality two fingerprints are at least as far apart as their rows differ in any column, so
-a pair is discarded by its largest difference and only the survivors are verified.
-
-The table also says which fingerprints must meet in one task. Each pivot has a *twin* that differs in
-two bits, so a fingerprint's *tilt*, its distance to the pivot less that to the twin, depends on these
-two bits alone. Fingerprints within ``d`` bits thus differ in at most ``d`` tilts. With the tilts dealt
-to bands, they agree on all but ``d`` bands, and a *cell* for each choice of such bands loses no pair.
-Larger corpora get more bands, which keeps cells small; a cell that is still large is cut into tiles.
+The *pivot table* holds each fingerprint's Hamming distances to 64 fixed fingerprints, the pivots.
+By the triangle inequality two fingerprints are at least as far apart as their rows differ in any
+column, so a pair is discarded by its largest difference and only the survivors are verified.
+
+The table also says which fingerprints must meet in one task. Each pivot has a *twin* that differs
+in two bits, so a fingerprint's *tilt*, its distance to the pivot less that to the twin, depends on
+these two bits alone. Fingerprints within ``d`` bits thus differ in at most ``d`` tilts. With the
+tilts dealt to bands, they agree on all but ``d`` bands, and a *cell* for each choice of such bands
+loses no pair. Larger corpora get more bands, which keeps cells small; a cell that is still large is
+cut into tiles.
 """
 
 from __future__ import annotations
@@ -37,7 +38,8 @@ HASH_SEED = 42
 _TWINS = 32
 _BASES = [random.Random(number).getrandbits(64) for number in range(_TWINS)]
 PIVOTS = np.array(
-    [*_BASES, *(base ^ (1 << bit | 1 << bit + _TWINS) for bit, base in enumerate(_BASES))], np.uint64
+    [*_BASES, *(base ^ (1 << bit) ^ (1 << (bit + _TWINS)) for bit, base in enumerate(_BASES))],
+    np.uint64,
 )
 
 # The chance that unrelated fingerprints have the same tilt, and how many of them may share a cell.
@@ -66,9 +68,9 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 def fingerprint_of(text: Column | str, shingle_words: int = 3) -> Column:
     """The 64-bit SimHash of each whole text, as a ``bigint``.
 
-    Letters A to Z are lowered and words are split at ASCII white space. A bit is set if over half of
-    the shingles, repeats included, have it in their XXH64. A text with too few words is one shingle,
-    and a null text or one without words has the fingerprint 0.
+    Letters A to Z are lowered and words are split at ASCII white space. A bit is set if over half
+    of the shingles, repeats included, have it in their XXH64. A text with too few words is one
+    shingle, and a null text or one without words has the fingerprint 0.
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:
@@ -85,8 +87,8 @@ def near_duplicate_groups(
 
     Fingerprints are linked if at most ``max_distance`` bits differ, and ``component_id`` is the
     smallest id that links lead to. Texts without words have fingerprint 0 and are linked like any
-    other. A row without an id links others but names no group; a group of such rows alone has a null
-    ``component_id``. Other columns are ignored, and an empty table gives no rows.
+    other. A row without an id links others but names no group; a group of such rows alone has a
+    null ``component_id``. Other columns are ignored, and an empty table gives no rows.
 
     Tiles hold about twice ``tile_rows`` fingerprints, which never alters the result.
     """
@@ -109,7 +111,9 @@ def drop_near_duplicates(
     return kept.dropDuplicates([key]).drop(key)
 
 
-def _groups(documents: DataFrame, shingle_words: int, max_distance: int, tile_rows: int) -> DataFrame:
+def _groups(
+    documents: DataFrame, shingle_words: int, max_distance: int, tile_rows: int
+) -> DataFrame:
     """``(key, fingerprint, leader)``, where ``leader`` is the first key in the row's group."""
     if shingle_words < 1:
         raise ValueError("shingle_words must be at least 1")
@@ -130,7 +134,7 @@ def _groups(documents: DataFrame, shingle_words: int, max_distance: int, tile_ro
 
 
 def link_fingerprints(distinct: DataFrame, max_distance: int, *, tile_rows: int = 512) -> DataFrame:
-    """Edges ``(a, b)`` that connect a table's distinct ``fingerprint`` values as all close pairs do.
+    """Edges ``(a, b)`` that connect the distinct ``fingerprint`` values as all close pairs do.
 
     Each task reports a spanning forest of the pairs that it verified, never the pairs themselves.
     """

@@ -12,9 +12,9 @@ shard's FM-index would cost the square of the corpus, so shards are formed by co
 
 Hashes only decide where a passage goes; the index compares the words themselves.
 
-Boilerplate and mass copies would overfill a shard. Windows with such a *crowded* anchor are anchored
-by their own hash instead. Their first occurrence is then the only source, and is repeated to as many
-shards as the probes need.
+Boilerplate and mass copies would overfill a shard. Windows with such a *crowded* anchor are
+anchored by their own hash instead. Their first occurrence is then the only source, and is repeated
+to as many shards as the probes need.
 """
 
 from __future__ import annotations
@@ -53,16 +53,16 @@ def remove_repeated_passages(
     """Remove each word that lies in a window which a document with a smaller id has too.
 
     Returns ``(doc_id, text, n_words, n_removed, removed)`` for every input row. ``removed`` lists
-    the intervals of word numbers, from 0 and with the stop excluded; a space takes the place of each
-    in ``text``. Words are runs of anything but ASCII white space, compared unchanged. Windows are
-    judged on the input, and a repeat within one document stays.
+    the intervals of word numbers, from 0 and with the stop excluded; a space takes the place of
+    each in ``text``. Words are runs of anything but ASCII white space, compared unchanged. Windows
+    are judged on the input, and a repeat within one document stays.
 
     Null, empty and short texts come back unchanged, and an empty table gives no rows. Rows with the
     same id are not earlier than each other. A row without an id neither loses words nor causes a
     loss. Other columns are ignored.
 
-    ``shard_words`` is the most that a shard is expected to hold, and an anchor is crowded from about
-    ``crowd`` holders on. They divide the work and never alter the result.
+    ``shard_words`` is the most that a shard is expected to hold, and an anchor is crowded from
+    about ``crowd`` holders on. They divide the work and never alter the result.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
@@ -104,7 +104,7 @@ def remove_repeated_passages(
 
 
 def _anchor_runs(texts: DataFrame, min_words: int, crowded: KeyFilter | None = None) -> DataFrame:
-    """``(key, anchor, start, stop)``: the windows that start at words ``start:stop`` share an anchor.
+    """``(key, anchor, start, stop)``: the windows at the words ``start:stop`` share an anchor.
 
     The anchor is odd if it is the hash of a whole window.
     """
@@ -148,8 +148,9 @@ def _crowded_anchors(texts: DataFrame, min_words: int, crowd: int) -> KeyFilter:
 def _shared_anchors(runs: DataFrame, min_words: int, crowd: int) -> DataFrame:
     """The anchors in several documents: who has them first and last, and what they weigh.
 
-    ``home`` stands for the stretch of the first document that the anchor is in. The probes are dealt
-    to ``spread`` shards; it is a power of two so that neighbouring windows tend to agree on it.
+    ``home`` stands for the stretch of the first document that the anchor is in. The probes are
+    dealt to ``spread`` shards; it is a power of two so that neighbouring windows tend to agree on
+    it.
     """
     totals = runs.groupBy("anchor").agg(
         F.min("key.doc_id").alias("first_id"),
@@ -194,7 +195,7 @@ def _routes(runs: DataFrame, shared: DataFrame, shards: int) -> DataFrame:
 
 
 def _join_up(start: np.ndarray, stop: np.ndarray, *groups: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Merge the intervals that touch within a group: the first member and the stop of each union."""
+    """Merge intervals that touch within a group: the first member and the stop of each union."""
     order = np.lexsort((start, *reversed(groups)))
     bounds = run_bounds(*(group[order] for group in groups))
     lift = np.repeat(np.arange(len(bounds) - 1) << 32, np.diff(bounds))

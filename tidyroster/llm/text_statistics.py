@@ -84,7 +84,7 @@ def _byte_shares(words: Words) -> np.ndarray:
 
 
 def _occurrences(words: Words, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct sequence of ``width`` words in a text: the text, and how often it occurs."""
+    """For each distinct sequence of ``width`` words in a text: the text, and its count there."""
     text, first = words.windows(width)
     grams = (gram_hashes(hashes, width)[first] >> np.uint64(24)).view(np.int64)
     keys = np.sort(text << 40 | grams)

@@ -32,6 +32,10 @@ class _Side:
         inside = 0 <= place < len(self.tokens)
         return self.tokens[place] if inside and not self.marked[place] else None
 
+    def matches(self, place: int, other: _Side, other_place: int) -> bool:
+        token = self.free_token(place)
+        return token is not None and token == other.free_token(other_place)
+
     def running_hashes(self, width: int) -> Iterator[tuple[int, int]]:
         """The start and hash of every ``width`` unmarked tokens, each from the one before."""
         outgoing = pow(_BASE, width, _MODULUS)
@@ -84,7 +88,7 @@ def _maximal_matches(pattern: _Side, text: _Side, width: int) -> list[Tile]:
                 if pattern.tokens[start : start + width] != text.tokens[at : at + width]:
                     continue
                 length = width
-                while None is not pattern.free_token(start + length) == text.free_token(at + length):
+                while pattern.matches(start + length, text, at + length):
                     length += 1
                 matches.append(Tile(start, at, length))
                 if length > 2 * width:
@@ -100,7 +104,8 @@ def _mark_longest_first(
     while queue:
         negated, start, at = heapq.heappop(queue)
         length = -negated
-        taken = list(map(max, pattern.marked[start : start + length], text.marked[at : at + length]))
+        marks = zip(pattern.marked[start : start + length], text.marked[at : at + length])
+        taken = list(map(any, marks))
         if not any(taken):
             pattern.marked[start : start + length] = text.marked[at : at + length] = [True] * length
             yield Tile(start, at, length)

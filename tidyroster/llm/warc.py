@@ -1,9 +1,9 @@
 """Web archives as a Spark data source.
 
 A record is a row. The columns in ``HEADERS`` hold its standard headers, and any other string column
-holds the header of that name, with ``_`` for ``-``. ``http_head`` is the HTTP message's start line and
-headers, if the record has any, and ``payload`` the rest of the block as it was stored. ``file`` names
-the archive. A missing header is null.
+holds the header of that name, with ``_`` for ``-``. ``http_head`` is the HTTP message's start line
+and headers, if the record has any, and ``payload`` the rest of the block as it was stored. ``file``
+names the archive. A missing header is null.
 
 Predicates on headers are pushed down. The reader tests them before it touches a block, and touches
 no block at all if the schema has neither ``payload`` nor ``http_head``. Paths are anything that
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidyroster.llm.arrays import row_slices
 from tidyroster.llm.warc_records import BLANK_LINE, encode_record, read_records
 
 HEADERS = {
@@ -46,7 +47,10 @@ BLOCK_COLUMNS = ("http_head", "payload")
 COLUMNS = (*HEADERS, *BLOCK_COLUMNS, "file")
 
 _TYPES = {"content_length": "bigint", "payload": "binary"}
+_SUFFIXES = (".warc", ".warc.gz")
 _BATCH_BYTES = 4 << 20
+_FILE_BYTES = 128 << 20
+_GZIP_LEVEL = 3
 
 _COMPARISONS = {
     datasource.EqualTo: operator.eq,
@@ -75,8 +79,8 @@ def read_warc(
     """The records of an archive, or of all ``.warc`` and ``.warc.gz`` files under a folder.
 
     ``where`` is pushed down, and filters added later are not. Spark 4.1 keeps what was last pushed
-    into a Python source for all queries on that DataFrame, which would lose rows. For the same reason
-    the bare format takes predicates only with the option ``push_filters``.
+    into a Python source for all queries on that DataFrame, which would lose rows. For the same
+    reason the bare format takes predicates only with the option ``push_filters``.
     """
     register(spark)
     records = spark.read.format("warc").schema(_schema(columns)).load(
@@ -89,8 +93,10 @@ def read_warc(
     return records if where is None else records.where(where).where(F.spark_partition_id() >= 0)
 
 
-def write_warc(records: DataFrame, path: str, *, file_bytes: int = 128 << 20, level: int = 3) -> None:
-    """Add gzipped archives of about ``file_bytes`` to a folder; they appear once all tasks are done.
+def write_warc(
+    records: DataFrame, path: str, *, file_bytes: int = _FILE_BYTES, level: int = _GZIP_LEVEL
+) -> None:
+    """Add gzipped archives of about ``file_bytes`` to a folder, once all tasks are done.
 
     ``record_type``, ``record_id`` and ``date`` are required, and a null payload is an empty one.
     """
@@ -161,7 +167,7 @@ class WarcReader(datasource.DataSourceReader):
     def __init__(self, schema: StructType, options: Mapping[str, str]) -> None:
         self._schema = schema
         self._path = options["path"]
-        self._partition_bytes = int(options.get("partition_bytes", 128 << 20))
+        self._partition_bytes = int(options.get("partition_bytes", _FILE_BYTES))
         self._min_partitions = int(options.get("min_partitions", 1))
         self._push_filters = options.get("push_filters", "").lower() == "true"
         self._predicates: list[datasource.Filter] = []
@@ -179,7 +185,7 @@ class WarcReader(datasource.DataSourceReader):
         found = [files.get_file_info(path)]
         if not found[0].is_file:
             listed = files.get_file_info(fs.FileSelector(path, recursive=True))
-            found = [one for one in listed if one.is_file and one.path.endswith((".warc", ".warc.gz"))]
+            found = [one for one in listed if one.is_file and one.path.endswith(_SUFFIXES)]
 
         target = min(self._partition_bytes, sum(one.size for one in found) / self._min_partitions)
         partitions, filled = [Archives([])], 0
@@ -234,21 +240,23 @@ class Drafts(datasource.WriterCommitMessage):
 
 
 class WarcWriter(datasource.DataSourceArrowWriter):
-    """Each attempt writes drafts of its own, and only those of the accepted attempts are renamed."""
+    """Each attempt writes drafts of its own, and only those of accepted attempts are renamed."""
 
     def __init__(self, options: Mapping[str, str]) -> None:
         self._path = options["path"]
-        self._file_bytes = int(options.get("file_bytes", 128 << 20))
-        self._level = int(options.get("level", 3))
+        self._file_bytes = int(options.get("file_bytes", _FILE_BYTES))
+        self._level = int(options.get("level", _GZIP_LEVEL))
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Drafts:
         files, folder = _locate(self._path)
         files.create_dir(folder)
-        records = (self._encode(row) for batch in iterator for row in _rows_of(batch))
+        rows = chain.from_iterable(some.to_pylist() for some in row_slices(iterator, 256))
+        records = map(self._encode, rows)
         drafts = []
         for first in records:
-            drafts.append(f"{folder}/{TaskContext.get().partitionId():06d}-{uuid4().hex}.warc.gz.draft")
-            with files.open_output_stream(drafts[-1], compression=None, buffer_size=1 << 20) as file:
+            name = f"{TaskContext.get().partitionId():06d}-{uuid4().hex}"
+            drafts.append(f"{folder}/{name}.warc.gz.draft")
+            with files.open_output_stream(drafts[-1], buffer_size=1 << 20) as file:
                 size = 0
                 for record in chain([first], records):
                     size += file.write(record)
@@ -271,8 +279,3 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         row.pop("file", None)
         headers = {_header_of(name): str(value) for name, value in row.items() if value is not None}
         return encode_record(headers, block, self._level)
-
-
-def _rows_of(batch: pa.RecordBatch) -> Iterator[dict[str, object]]:
-    for start in range(0, len(batch), 256):
-        yield from batch.slice(start, 256).to_pylist()

@@ -44,7 +44,7 @@ def encode_record(headers: Mapping[str, str], block: bytes, level: int) -> bytes
 
 
 def read_records(file: BinaryIO) -> Iterator[Record]:
-    """The records of a seekable file, plain or gzipped. A block must be read before the next record.
+    """The records of a seekable file, plain or gzipped. Read a block before the next record.
 
     A block that is not asked for is stepped over. In gzip members without a length it has to be
     inflated for that, but is not kept. Anything cut off or malformed raises an error.
@@ -55,7 +55,8 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
         head = file.read(_MEMBER_HEAD_BYTES)
         file.seek(start)
         if head[:4] + head[10:-8] != _MEMBER_START[:4] + _MEMBER_START[10:]:
-            yield from _in_sequence(gzip.GzipFile(fileobj=file) if head[:2] == _GZIP_MAGIC else file)
+            is_gzipped = head.startswith(_GZIP_MAGIC)
+            yield from _in_sequence(gzip.GzipFile(fileobj=file) if is_gzipped else file)
             return
         length, _ = struct.unpack(_TWO_NUMBERS, head[-8:])
         start += length

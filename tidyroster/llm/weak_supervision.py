@@ -37,7 +37,9 @@ class WeakClassifier:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
-def learn_from_votes(rows: DataFrame, votes: Sequence[str], traits: Sequence[str]) -> WeakClassifier:
+def learn_from_votes(
+    rows: DataFrame, votes: Sequence[str], traits: Sequence[str]
+) -> WeakClassifier:
     """Fit both models to columns of ``votes`` (1, -1, or 0 to abstain) and boolean ``traits``.
 
     A row on which all labelers abstain is taken for negative.
