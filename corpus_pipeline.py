@@ -2,6 +2,9 @@
 
 Each stage takes all that the stage before it kept, and is written as Parquet before the next one
 reads it. Run it with ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``.
+
+In every stage texts are read whole, an empty table stays empty, and a null id is carried along. All
+but the last return the columns that they were given, whatever their names.
 """
 
 from __future__ import annotations
@@ -19,22 +22,32 @@ from tidyroster.sources.files import join_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' own labels, and drop the texts that fit none clearly."""
+    """Learn the languages from the documents' own labels, and drop texts that fit none clearly.
+
+    Ties go, and so do texts that are null or have no letter. A row with a null ``lang`` is judged
+    but teaches nothing, so without any label nothing stays. Repeated rows stay or go together.
+    """
     return language.drop_unidentified(docs, language.learn_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of close SimHash fingerprints."""
+    """Keep the row with the smallest id in each group of close SimHash fingerprints.
+
+    One of any repeated rows stays, and null and empty texts are one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half of a benchmark item or more."""
+    """Drop every row that holds half of a benchmark item or more; null and empty texts stay."""
     return leaks.drop_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and keep ``n_chars`` true to the new text."""
+    """Replace personal data by tags, and keep ``n_chars`` true to the new text.
+
+    Every row stays, and a null text stays null.
+    """
     redacted = personal_data.redact_personal_data(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -43,7 +56,10 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and place their pieces in sequences of 1,024 tokens."""
+    """Tokenize the documents, and place their pieces in sequences of 1,024 tokens.
+
+    Every row is packed, a null or empty text as the end-of-document token alone.
+    """
     return training_pieces(docs)
 
 
