@@ -76,7 +76,8 @@ def test_any_mix_of_appends_and_changes_equals_a_dictionary(spark, store, monkey
             written, *deleted = draw.sample(range(5), 3)
             gone = pairs(spark, *((key, None) for key in deleted))
             upsert["table"] = Changes("id", pairs(spark, (written, f"put {step}")), gone)
-            table = {key: table[key] for key in table if key not in deleted} | {written: f"put {step}"}
+            table = {key: value for key, value in table.items() if key not in deleted}
+            table[written] = f"put {step}"
         if step % 3:
             added = {key: f"added {step}" for key in draw.sample(range(5), 4) if key not in table}
             append["table"] = pairs(spark, *added.items())
@@ -110,12 +111,21 @@ def test_a_lost_file_is_noticed(spark, store):
     assert not store.is_intact(part)
 
 
+def cluster_session(checkpoint_folder, warehouse):
+    context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
+    settings = {"spark.checkpoint.dir": checkpoint_folder, "spark.sql.warehouse.dir": warehouse}
+    return SimpleNamespace(sparkContext=context, conf=settings)
+
+
 @pytest.mark.parametrize("named", ["hdfs:///shared", None])
 def test_scratch_space_is_in_the_shared_folder_or_the_warehouse(named):
-    context = SimpleNamespace(applicationId="app", getCheckpointDir=lambda: None)
-    settings = {"spark.checkpoint.dir": named, "spark.sql.warehouse.dir": "hdfs:///warehouse"}
-    session = SimpleNamespace(sparkContext=context, conf=settings)
-    assert scratch_folder(session, "x").startswith(f"{named or 'hdfs:///warehouse'}/")
+    folder = scratch_folder(cluster_session(named, "hdfs:///warehouse"), "x")
+    assert folder.startswith(f"{named or 'hdfs:///warehouse'}/")
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster_session(None, "file:/home/spark-warehouse"), "x")
 
 
 def test_only_the_steps_made_meanwhile_are_discarded(spark):

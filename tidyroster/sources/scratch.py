@@ -20,11 +20,13 @@ _steps: dict[str, list[str]] = defaultdict(list)
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    return (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or join_path(spark.conf.get("spark.sql.warehouse.dir"), "tidyroster-scratch")
-    )
+    context = spark.sparkContext
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return configured
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return join_path(warehouse, "tidyroster-scratch")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
