@@ -22,8 +22,8 @@ def user(username):
 
 
 def change(change_id, change_type, user_id, day, **fields):
-    moment = datetime(2024, 12, day)
-    return dict(fields, change_id=change_id, change_type=change_type, user_id=user_id, updated_at=moment)
+    fields["updated_at"] = datetime(2024, 12, day)
+    return dict(fields, change_id=change_id, change_type=change_type, user_id=user_id)
 
 
 @pytest.mark.parametrize(
@@ -36,7 +36,9 @@ def change(change_id, change_type, user_id, day, **fields):
         (feeds.reclean_after_updates, "profile_updates", None),
     ],
 )
-def test_two_batches_store_what_one_does(spark, make_export, awkward_export, tmp_path, query, feed, order):
+def test_two_batches_store_what_one_does(
+    spark, make_export, awkward_export, tmp_path, query, feed, order
+):
     tables = awkward_tables()
     rows = random.Random(0).sample(tables[feed], len(tables[feed]))
     if order:
@@ -60,7 +62,8 @@ def test_a_username_given_up_earlier_is_free(spark, make_export, store):
 
 
 def test_a_late_delete_does_not_erase_a_user_who_was_updated_since(spark, make_export, store):
-    for batch in ([change(3, "update", 1, 5)], [change(1, "delete", 1, 3), change(2, "delete", 2, 3)]):
+    deletes = [change(1, "delete", 1, 3), change(2, "delete", 2, 3)]
+    for batch in ([change(3, "update", 1, 5)], deletes):
         export = make_export(users=[{"id": 1}, {"id": 2}], profile_updates=batch)
         feeds.cascade_user_deletes(spark, export, store.folder.location)
     assert bag(store.read("users").select("id")) == {(1,): 1}

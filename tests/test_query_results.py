@@ -66,7 +66,8 @@ def test_query_equals_its_statement(results, export, name):
     columns, rows = run_sql(export, statement(name))
     types, found = results[name].result()
     assert (list(dict(types)), found) == (columns, bag(rows))
-    assert [family(kind) for _, kind in types] == list(map(family, sql_types(export, statement(name))))
+    stated_types = sql_types(export, statement(name))
+    assert [family(kind) for _, kind in types] == list(map(family, stated_types))
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCED)

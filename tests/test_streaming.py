@@ -110,7 +110,7 @@ def numbered_rows(numbers: range) -> dict[str, list[dict]]:
         ("stream_unlogged_updates", "unlogged_updates", 505),
     ],
 )
-def test_a_batch_reads_none_of_the_stored_rows(spark, store, tmp_path, monkeypatch, name, table, rows):
+def test_a_batch_reads_no_stored_row(spark, store, tmp_path, monkeypatch, name, table, rows):
     def catch_up(numbers):
         for source, arrived in numbered_rows(numbers).items():
             deliver(tmp_path, source, numbers.start, arrived)

@@ -31,7 +31,8 @@ def rows_of(columns, rows):
 def test_a_pause_of_over_half_an_hour_ends_a_session(either_spark, make_export):
     start, pause = JANUARY - timedelta(minutes=10), timedelta(minutes=30)
     later = start + 2 * pause + INSTANT
-    entries = [(1, later), (1, start), (1, start), (1, start + pause), (2, start), (None, start), (1, None)]
+    entries = [(1, later), (1, start), (1, start), (1, start + pause), (2, start)]
+    entries += [(None, start), (1, None)]
     export = make_export(user_logs=rows_of("user_id created_at", entries))
     assert bag(workforce.user_sessions(either_spark, export)) == bag(
         [(1, start, start + pause, 3), (1, later, later, 1), (2, start, start, 1)]
@@ -53,7 +54,12 @@ def test_an_entry_counts_for_the_division_at_its_time(either_spark, make_export)
         user_logs=rows_of("user_id created_at", entries),
     )
     assert bag(workforce.activity_by_division_at_time(either_spark, export)) == bag(
-        [("2023-12", "", 1, 1), ("2024-01", "HR", 1, 1), ("2024-02", "Tech", 2, 1), ("2024-03", "", 2, 1)]
+        [
+            ("2023-12", "", 1, 1),
+            ("2024-01", "HR", 1, 1),
+            ("2024-02", "Tech", 2, 1),
+            ("2024-03", "", 2, 1),
+        ]
     )
 
 
@@ -64,14 +70,16 @@ def test_one_user_s_page_shows_the_division_entered_last(spark, make_export):
         user_divisions=rows_of("user_id division_name", [(1, "Ops"), (1, "HR"), (2, "Tech")]),
     )
     page = lookups.user_latest_division(spark, export, user_id=1)
-    assert bag(page.select("id", "role", "division_name")) == bag([(1, "user", "HR"), (1, "admin", "HR")])
+    shown = page.select("id", "role", "division_name")
+    assert bag(shown) == bag([(1, "user", "HR"), (1, "admin", "HR")])
 
 
-def test_stored_profiles_are_written_again_only_when_the_export_changes(spark, make_export, tmp_path):
+def test_stored_profiles_are_rewritten_only_when_the_export_changes(spark, make_export, tmp_path):
     export = make_export(users=[{"id": 1, "username": "old"}])
 
     def look_up():
-        return lookups.stored_profile_lookup(spark, export, 1, str(tmp_path), "served").first().username
+        profile = lookups.stored_profile_lookup(spark, export, 1, str(tmp_path), "served")
+        return profile.first().username
 
     assert look_up() == "old"
     written = files_under(tmp_path)
@@ -82,7 +90,11 @@ def test_stored_profiles_are_written_again_only_when_the_export_changes(spark, m
 
 @pytest.mark.parametrize(
     ("key", "value", "kind"),
-    [("n", "1" * 1001, "number"), ("k" * 50_001, "null", "null"), ("a", "[" * 1000 + "]" * 1000, "array")],
+    [
+        ("n", "1" * 1001, "number"),
+        ("k" * 50_001, "null", "null"),
+        ("a", "[" * 1000 + "]" * 1000, "array"),
+    ],
     ids=["long number", "long key", "deep nesting"],
 )
 def test_extreme_json_is_valid_everywhere(spark, make_export, key, value, kind):

@@ -171,7 +171,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     clean = command("clean", _clean, "input", "output", dated=True)
     clean.add_argument("--database", default="clean_accounts", help="serves the cleaned tables")
-    clean.add_argument("--run-name", default="clean", help="a new name cleans the same input afresh")
+    clean.add_argument("--run-name", default="clean", help="a new name cleans the same input again")
 
     validate = command("validate", _validate, "input", dated=True)
 

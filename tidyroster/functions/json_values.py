@@ -6,9 +6,9 @@ every string in the text is given a one-letter mark before ``from_json`` sees it
 character of a parsed *value* then tells its type, and an unmarked string appended to the text is
 an end marker that the text cannot imitate.
 
-Spark's parser also gives up on valid text with very long numbers, keys or strings, or with very deep
-nesting. A rejected text that is long enough for that is read a second time, token by token. This is
-slower, and has no limits.
+Spark's parser also gives up on valid text with very long numbers, keys or strings, or with very
+deep nesting. A rejected text that is long enough for that is read a second time, token by token.
+This is slower, and has no limits.
 
 Values are opaque outside this module: get one from ``parse_value`` or ``member`` and read it with
 ``kind`` or ``as_string``.

@@ -127,7 +127,7 @@ def split_erased(
 def cleaned_differences(
     users: DataFrame, auth: DataFrame, cleaned: DataFrame, effective: DataFrame, today: date
 ) -> DataFrame:
-    """How ``effective`` changes to raw ``users`` alter their ``cleaned`` form, by ``compare_by_id``.
+    """How ``effective`` changes to raw ``users`` alter their ``cleaned`` form: ``compare_by_id``.
 
     Users affect one another only through a shared username. So only the changed users are cleaned
     again, together with all who hold a username that one of those gave up or took.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,7 +93,7 @@ def _tally(user: DataFrame, own: AccountTables) -> DataFrame:
         nothing = "array(struct(string(NULL) AS label, 0 AS slice, 1L AS count))"
         return f"if(size({found}) > 0, {found}, {nothing}) AS {table}"
 
-    counts = [f"sum(if(source = '{table}', count, 0)) AS {name}" for table, name in uncounted.items()]
+    counts = [f"sum(if(source = '{table}', count, 0)) AS {uncounted[table]}" for table in uncounted]
     return (
         facts.groupBy(facts.columns)
         .count()

@@ -6,8 +6,8 @@ and adaptive execution splits a skewed join only in some plan shapes. The operat
 such *hot keys* in a sample and treat them apart. The sample only decides where rows are processed:
 every row takes part, and the result is the same whichever keys are found.
 
-Looking costs one narrow scan when the operator is called. It is skipped if the whole input is counted
-to fit one task. Joins that multiply rows never skip it, and count every key exactly.
+Looking costs one narrow scan when the operator is called. It is skipped if the whole input is
+counted to fit one task. Joins that multiply rows never skip it, and count every key exactly.
 """
 
 from __future__ import annotations
@@ -160,7 +160,7 @@ def over_group(
 
 
 def _large_products(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[HotKeys]:
-    """For each table, how to slice the keys whose rows in all tables multiply to a hot key's worth."""
+    """For each table, how to slice the keys whose rows multiply to more than a hot key has."""
     spark, hash_sql = tables[0].sparkSession, _hash_sql(tables[0], keys)
     hot_rows, most = HOT_KEY_ROWS.of(spark), most_slices(spark)
     tagged = union_all(

@@ -62,7 +62,9 @@ class CleaningRun:
     If any of the three differs, it cleans afresh.
     """
 
-    def __init__(self, raw: AccountTables, store: TableStore, today: date, name: str = "clean") -> None:
+    def __init__(
+        self, raw: AccountTables, store: TableStore, today: date, name: str = "clean"
+    ) -> None:
         self.raw, self.store, self.today = raw, store, today
         self._input = _input_version(raw)
         self.name = f"{name}-{today}-{self._input}"
@@ -187,7 +189,7 @@ class CleaningRun:
             self._show({name: Part(*part) for name, part in recorded.items()})
             return
         tables = {f"{group}/{name}": rows for name, rows in build().items()}
-        parts = for_each(self.store.spark, tables, lambda name: self.store.write(name, tables[name]))
+        parts = for_each(self.store.spark, tables, lambda one: self.store.write(one, tables[one]))
         self.store.commit(parts, notes=self._progress(group, parts))
         _log.info("run %s: stored %s", self.name, group)
 

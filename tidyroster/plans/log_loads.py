@@ -51,7 +51,8 @@ def ingest_log_lines(store: TableStore, lines: DataFrame) -> DataFrame:
     entries = parsed.select("line_id", *_LOG_COLUMNS)
     judged = materialize(judge_lines(entries, store.read("user_logs")))
     place = "line_number" if "line_number" in lines.columns else "line_id"
-    malformed = parsed.where("id IS NULL").selectExpr(f"{place} AS line_id", "file_name", "line_text")
+    malformed = parsed.where("id IS NULL").withColumn("line_id", F.col(place))
+    malformed = malformed.select(SCHEMAS["log_lines"].names)
     store.publish(
         append={
             "user_logs": judged.where("outcome = 'inserted'").select(_LOG_COLUMNS),

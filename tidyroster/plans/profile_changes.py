@@ -31,7 +31,7 @@ def newly_invalid(store: TableStore, batch: DataFrame) -> dict[str, DataFrame]:
 def _new_changes(
     store: TableStore, job: str, users: DataFrame, batch: DataFrame
 ) -> tuple[DataFrame, dict[str, Changes]]:
-    """The effective changes that outrank those ``job`` has applied, and the upsert that notes them."""
+    """The effective changes that outrank those ``job`` has applied, and an upsert to note them."""
     memory = f"applied_changes/{job}"
     candidates = changes.effective_changes(users, batch)
     remembered = ("id", changes.precedence().alias("applied"))

@@ -16,9 +16,11 @@ _VERSION = "tidyroster.input"
 
 
 def store_profiles(tables: AccountTables, database: str, location: str, version: str = "") -> None:
-    """Write every profile to the keyed table ``user_profiles``, and note the input's ``version``."""
-    write_keyed({PROFILES: profiles.user_profiles(tables)}, {PROFILES: Layout("id")}, database, location)
-    noting = f"ALTER TABLE {sql_name(database, PROFILES)} SET TBLPROPERTIES ('{_VERSION}' = :version)"
+    """Write every profile to the keyed table ``user_profiles``, noting the input's ``version``."""
+    everyone = {PROFILES: profiles.user_profiles(tables)}
+    write_keyed(everyone, {PROFILES: Layout("id")}, database, location)
+    table = sql_name(database, PROFILES)
+    noting = f"ALTER TABLE {table} SET TBLPROPERTIES ('{_VERSION}' = :version)"
     tables.users.sparkSession.sql(noting, args={"version": version})
 
 

@@ -14,7 +14,7 @@ def join_path(folder: str, *names: str) -> str:
 
 
 def files_version(spark: SparkSession, locations: Iterable[str]) -> str:
-    """A digest of the path, length and modification time of every file at or under the locations."""
+    """A digest of the path, length and modification time of all files at or under the locations."""
     path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     pending, states = [path_class(location) for location in locations], []

@@ -40,8 +40,8 @@ class Part(NamedTuple):
 class Changes(NamedTuple):
     """Rows to add or replace and keys to delete; a key occurs at most once in both together.
 
-    ``key`` is a column or an SQL expression, the same for all of a table's changes. They affect every
-    row published earlier with that key, and none that is appended later.
+    ``key`` is a column or an SQL expression, the same for all of a table's changes. They affect
+    every row published earlier with that key, and none that is appended later.
     """
 
     key: str
@@ -108,7 +108,8 @@ class TableStore:
         """The rows that these parts make up, whether or not they are published."""
         rows = self._appended_rows(parts)
         if changed := [part for part in parts if part.key]:
-            return rows.union(self._last_changes(changed).where("NOT _deleted").select(rows.columns))
+            current = self._last_changes(changed).where("NOT _deleted")
+            return rows.union(current.select(rows.columns))
         return rows
 
     def write(self, name: str, rows: DataFrame) -> Part:
@@ -195,13 +196,16 @@ class TableStore:
         kept = MAX_PARTS // 2
         while kept and parts[kept - 1].size <= sum(part.size for part in parts[kept:]):
             kept -= 1
-        # The changes go on affecting the kept parts. Rows that they have been applied to follow them.
+        # The changes go on affecting the kept parts. Rows that they have been applied to follow
+        # them.
         folded, newest = parts[:kept], parts[kept:]
         changed = [part for part in newest if part.key]
         if changed and kept:
-            folded.append(self.write(name, self._last_changes(changed))._replace(key=changed[0].key))
+            last_changes = self.write(name, self._last_changes(changed))
+            folded.append(last_changes._replace(key=changed[0].key))
         if changed != newest:
-            folded.append(self.write(name, self._appended_rows(newest) if kept else self.read(name)))
+            rows = self._appended_rows(newest) if kept else self.read_parts(*newest)
+            folded.append(self.write(name, rows))
         self._release_parts({name: folded})
 
     def _release_parts(

@@ -69,7 +69,7 @@ def keep_oldest_credentials(
 
     created = store.create_missing({"auth": no_rows(auth)})
     if not (created or has_published(store, "auth") or store.read("auth").isEmpty()):
-        raise ValueError(f"{store.folder.location} has credentials that this stream did not put there")
+        raise ValueError(f"{store.folder.location} has credentials from another job")
     both = usable.unionByName(tallies, allowMissingColumns=True)
     return start_stream(both, store, "auth", apply, output_mode="update", interval=interval)
 
@@ -92,8 +92,8 @@ def upsert_profiles(
 ) -> StreamingQuery:
     """Apply the change feed to the store's ``users``, which starts as a copy of ``users``.
 
-    The stream's state has the precedence of each user's deciding change, or of the stored row until a
-    change outranks it. So no batch reads the stored table, and an older change that arrives late
+    The stream's state has the precedence of each user's deciding change, or of the stored row until
+    a change outranks it. So no batch reads the stored table, and an older change that arrives late
     neither revives a deleted user nor wins a tie.
     """
     store.create_missing({"users": users})

@@ -57,7 +57,8 @@ def flag_unlogged_updates(
         with cached(batch.select("*", F.inline("claims")).drop("claims")) as touched:
             covered = "coalesce(updated_at >= covered_from OR updated_at <= covered_until, false)"
             flagged = touched.where(f"NOT {covered}").select(updates.columns)
-            publish(upsert={UNLOGGED_UPDATES: Changes("change_id", flagged, touched.where(covered))})
+            changes = Changes("change_id", flagged, deleted=touched.where(covered))
+            publish(upsert={UNLOGGED_UPDATES: changes})
 
     store.create_missing({UNLOGGED_UPDATES: no_rows(updates)})
     return start_stream(
