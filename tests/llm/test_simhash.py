@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -76,6 +77,19 @@ def test_links_connect_what_all_close_pairs_do(spark, monkeypatch, distance, ban
     assert groups_of(values, links) == groups_of(values, close(values, distance))
 
 
+def test_a_mass_of_near_copies_is_divided_without_losing_a_pair(spark):
+    draw = random.Random(0)
+    weak_bits = sum(1 << bit for bit in draw.sample(range(64), 14))
+    values = np.unique(np.array([draw.getrandbits(64) & weak_bits for _ in range(1500)], np.uint64))
+    values = values.view(np.int64).tolist()
+    members = simhash.shared_cells(stored_frame(spark, "fingerprint bigint", zip(values)), 3, 100)
+    cells = defaultdict(set)
+    for cell, value, size in members.collect():
+        assert size <= 100
+        cells[value].add(cell)
+    assert all(cells[a] & cells[b] for a, b in close(values, 3))
+
+
 def test_larger_corpora_get_more_bands():
     counts = [simhash.band_count(10**power, 3) for power in range(12)]
     assert counts == sorted(counts) and counts[0] == 4 and 6 < counts[-1] <= 10

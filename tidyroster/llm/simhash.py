@@ -8,8 +8,10 @@ The table also says which fingerprints must meet in one task. Each pivot has a *
 in two bits, so a fingerprint's *tilt*, its distance to the pivot less that to the twin, depends on
 these two bits alone. Fingerprints within ``d`` bits thus differ in at most ``d`` tilts. With the
 tilts dealt to bands, they agree on all but ``d`` bands, and a *cell* for each choice of such bands
-loses no pair. Larger corpora get more bands, which keeps cells small; a cell that is still large is
-cut into tiles.
+loses no pair.
+
+Larger corpora get more bands, which keeps cells small. A mass of near copies still crowds some, and
+those are divided again with other pivots. Last, cells are cut into tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -28,31 +30,41 @@ from pyspark.sql import functions as F
 
 from tidyroster.llm.documents import document_key, unused_name
 from tidyroster.operators.components import connected_components
+from tidyroster.operators.frames import union_all
 from tidyroster.operators.skew import spread_join
 from tidyroster.session import shuffle_partitions
 from tidyroster.sources.scratch import materialize
 
 HASH_SEED = 42
 
-# Pivot i and its twin differ in the bits i and i + 32.
 _TWINS = 32
-_BASES = [random.Random(number).getrandbits(64) for number in range(_TWINS)]
-PIVOTS = np.array(
-    [*_BASES, *(base ^ (1 << bit) ^ (1 << (bit + _TWINS)) for bit, base in enumerate(_BASES))],
-    np.uint64,
-)
 
 # The chance that unrelated fingerprints have the same tilt, and how many of them may share a cell.
 _SAME_TILT = 3 / 8
 _STRANGERS_PER_CELL = 128
 
-# The bands stop growing before a fingerprint is sent to more cells than this; tiles take over.
+# The bands stop growing before a fingerprint is sent to more cells than this.
 _MOST_CELLS = 128
 
+# A cell with more rows than this many tiles is divided, up to this many times.
+_CROWDED_TILES = 16
+_MOST_DIVISIONS = 6
+
 # Shingle hashes are unpacked into bits this many at a time.
 _UNPACKED_HASHES = 65_535
 
 
+def _pivots(seed: int) -> np.ndarray:
+    """32 random pivots and then their twins. Each bit sets one twin apart from its pivot."""
+    draw = random.Random(seed)
+    pivots, bits = [draw.getrandbits(64) for _ in range(_TWINS)], draw.sample(range(64), 64)
+    twins = [pivot ^ (1 << bits.pop()) ^ (1 << bits.pop()) for pivot in pivots]
+    return np.array(pivots + twins, np.uint64)
+
+
+PIVOTS = _pivots(0)
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     width = min(shingle_words, len(words))
@@ -140,15 +152,13 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, *, tile_rows: int
     """
     if not 0 <= max_distance < _TWINS:
         raise ValueError(f"max_distance must be from 0 to {_TWINS - 1}")
-    members = _cell_members(distinct, band_count(distinct.count(), max_distance), max_distance)
-    sizes = members.groupBy("cell").count().where("count > 1")
-    cells = sizes.select("cell", F.ceil(F.col("count") / tile_rows).cast("int").alias("slices"))
 
     # A tile joins two slices of a cell, or holds a cell that has only one.
     own, other = F.col("slice"), F.col("other")
     tile = F.xxhash64("cell", F.least(own, other), F.greatest(own, other))
     return (
-        spread_join(members, cells, ["cell"], "inner", row_key=["fingerprint"])
+        shared_cells(distinct, max_distance, _CROWDED_TILES * tile_rows)
+        .withColumn("slices", F.ceil(F.col("count") / tile_rows).cast("int"))
         .withColumn("slice", F.pmod(F.hash("fingerprint"), F.col("slices")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         .where((own != other) | (F.col("slices") == 1))
@@ -170,15 +180,31 @@ def band_count(fingerprints: int, max_distance: int) -> int:
     return bands
 
 
-def _cell_members(distinct: DataFrame, bands: int, max_distance: int) -> DataFrame:
-    """``(cell, fingerprint)``; any two fingerprints within ``max_distance`` share a cell."""
-    distances = [f"bit_count(fingerprint ^ {pivot}L)" for pivot in PIVOTS.view(np.int64)]
+def shared_cells(distinct: DataFrame, max_distance: int, crowd: int) -> DataFrame:
+    """``(cell, fingerprint, count)``; any two fingerprints within ``max_distance`` share a cell."""
+    crowded = distinct.select(F.lit(0).alias("cell"), "fingerprint")
+    bands, settled = band_count(distinct.count(), max_distance), []
+    is_crowded = F.col("count") > crowd
+    while True:
+        members = _divide(crowded, _pivots(len(settled)), bands, max_distance)
+        sizes = materialize(members.groupBy("cell").count().where("count > 1"))
+        sized = spread_join(members, sizes, ["cell"], "inner", row_key=["fingerprint"])
+        if len(settled) == _MOST_DIVISIONS or sizes.where(is_crowded).isEmpty():
+            return union_all([*settled, sized])
+        sized = materialize(sized)
+        settled.append(sized.where(~is_crowded))
+        crowded, bands = sized.where(is_crowded), max_distance + 1
+
+
+def _divide(members: DataFrame, pivots: np.ndarray, bands: int, max_distance: int) -> DataFrame:
+    """Move each ``(cell, fingerprint)`` to a smaller cell for each choice of agreeing bands."""
+    distances = [f"bit_count(fingerprint ^ {pivot}L)" for pivot in pivots.view(np.int64)]
     tilts = [f"{own} - {twin}" for own, twin in zip(distances, distances[_TWINS:])]
     names = [f"band{band}" for band in range(bands)]
     banded = [f"xxhash64({', '.join(tilts[band::bands])}) AS band{band}" for band in range(bands)]
     choices = enumerate(combinations(names, bands - max_distance))
-    cells = F.array(*(F.xxhash64(F.lit(number), *chosen) for number, chosen in choices))
-    return distinct.selectExpr("fingerprint", *banded).select(
+    cells = F.array(*(F.xxhash64("cell", F.lit(number), *chosen) for number, chosen in choices))
+    return members.selectExpr("cell", "fingerprint", *banded).select(
         F.explode(cells).alias("cell"), "fingerprint"
     )
 
