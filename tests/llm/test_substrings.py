@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import corpus_sql, documents, executed_plan, odd_rows, prose, words_of
@@ -113,3 +115,11 @@ def test_the_query_equals_its_statement_and_shuffles_the_texts_once(spark, sampl
     assert executed_plan(result).count("documents.parquet") == 1
     columns, rows = corpus_sql(sample_export, "documents", SUBSTRING_DEDUP_SQL)
     assert (result.columns, bag(result.collect())) == (columns, bag(rows))
+
+
+def test_the_query_digests_null_and_oddly_spaced_texts(spark, tmp_path):
+    texts = [text for _, text in odd_rows()] + ["  a \x0b\x0cb\rc\x1fd\x85e "]
+    table = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(table, tmp_path / "documents.parquet")
+    _, rows = corpus_sql(str(tmp_path), "documents", SUBSTRING_DEDUP_SQL)
+    assert bag(substring_dedup(spark, str(tmp_path))) == bag(rows)

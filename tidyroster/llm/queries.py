@@ -120,8 +120,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages of 50 words that an earlier one has."""
     kept = remove_repeated_passages(read_corpus_table(spark, folder, "documents"), min_words=50)
-    any_gap_but_one_space = r"\s(?:\s++|(?<! ))"
-    digest = F.sha2(F.trim(F.regexp_replace("text", any_gap_but_one_space, " ")), 256)
+    text, any_gap_but_one_space = F.coalesce("text", F.lit("")), r"\s(?:\s++|(?<! ))"
+    digest = F.sha2(F.trim(F.regexp_replace(text, any_gap_but_one_space, " ")), 256)
     return kept.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
