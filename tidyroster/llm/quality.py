@@ -56,6 +56,13 @@ class QualityModel:
     weights: np.ndarray
     ridge_scores: Sequence[float]
     probabilities: Sequence[float]
+    label_count: int
+
+    def probability(self, statistics: pa.ListArray) -> np.ndarray:
+        """The calibrated score. A trace of the ridge score, worth one label, orders the ties."""
+        ridge = self.features(statistics) @ self.weights
+        calibrated = np.interp(ridge, self.ridge_scores, self.probabilities)
+        return (self.label_count * calibrated + 0.5 + 0.5 * np.tanh(ridge)) / (self.label_count + 1)
 
 
 def learn_quality(
@@ -85,7 +92,8 @@ def learn_quality(
     inverse = np.linalg.inv(gram + penalty * np.eye(len(gram)))
     weights = inverse @ moments
     steps = _held_out_steps(examples, features, weights, inverse)
-    return QualityModel(features, weights, *isotonic_fit(steps or [(0.0, 0.5, 1)]))
+    corners = isotonic_fit(steps or [(0.0, 0.5, 1)])
+    return QualityModel(features, weights, *corners, sum(count for _, _, count in steps))
 
 
 def score_quality(statistics: DataFrame, model: QualityModel) -> DataFrame:
@@ -93,9 +101,8 @@ def score_quality(statistics: DataFrame, model: QualityModel) -> DataFrame:
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches, _FEATURE_ROWS):
-            ridge_scores = model.features(batch["statistics"]) @ model.weights
-            scores = np.interp(ridge_scores, model.ridge_scores, model.probabilities)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores.round(6)})
+            scores = model.probability(batch["statistics"]).round(9)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
     return statistics.mapInArrow(score, "doc_id bigint, score double")
 
