@@ -14,7 +14,6 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward_rows import awkward_tables
 from tests.support import bag, expected, write_rows
 from tidyroster import TableStore
-from tidyroster.plans.profile_changes import INVALID_CHANGES
 from tidyroster.queries import streams
 from tidyroster.sources.files import Folder
 from tidyroster.sources.parquet import stream_table
@@ -75,7 +74,7 @@ def test_shuffled_arrivals_with_crashes(spark, store, tmp_path, monkeypatch, awk
         rejected = store.read(logs.REJECTED_LOGS).select("id", "reason")
         assert bag(rejected) == bag(row[1:] for row in removed if row[0] == "user_logs")
     if name == "stream_profile_upserts":
-        assert set(bag(store.read(INVALID_CHANGES)).values()) == {1}
+        assert set(bag(store.read(accounts.INVALID_CHANGES)).values()) == {1}
 
 
 def test_a_delete_outlasts_an_older_update_that_comes_later(spark, store, tmp_path):

@@ -26,19 +26,20 @@ CHANGE_TYPES = ("insert", "update", "delete")
 _HISTORY_FIELDS = ("username", "full_name", "phone_number", "address")
 
 
-def _is_valid() -> Column:
+def is_valid() -> Column:
+    """Whether a change has a user, a time and a known type; never null."""
     filled = F.isnotnull("change_type") & F.isnotnull("user_id") & F.isnotnull("updated_at")
     return filled & F.col("change_type").isin(*CHANGE_TYPES)
 
 
 def valid_changes(changes: DataFrame) -> DataFrame:
     """The changes that can be applied, with ``user_id`` renamed to ``id``."""
-    return changes.where(_is_valid()).withColumnRenamed("user_id", "id")
+    return changes.where(is_valid()).withColumnRenamed("user_id", "id")
 
 
 def invalid_changes(changes: DataFrame) -> DataFrame:
     """The changes without a user, a time or a known type, each once."""
-    return changes.where(~_is_valid()).dropDuplicates(["change_id"])
+    return changes.where(~is_valid()).dropDuplicates(["change_id"])
 
 
 def precedence() -> Column:

@@ -22,12 +22,6 @@ ERASED_ROWS = "reports/erased_rows"
 RAW_USERS = "raw_users"
 
 
-def newly_invalid(store: TableStore, batch: DataFrame) -> dict[str, DataFrame]:
-    """What to append to the quarantine: the batch's invalid changes that are not there yet."""
-    invalid = changes.invalid_changes(batch)
-    return {INVALID_CHANGES: store.unseen(INVALID_CHANGES, invalid, "change_id")}
-
-
 def _new_changes(
     store: TableStore, job: str, users: DataFrame, batch: DataFrame
 ) -> tuple[DataFrame, dict[str, Changes]]:
@@ -45,7 +39,8 @@ def merge_updates(store: TableStore, users: DataFrame, batch: DataFrame) -> Data
     """Publish and return ``users`` with the batch merged in; invalid changes are quarantined."""
     effective, noted = _new_changes(store, "merge", users, batch)
     merged = changes.apply_changes(users, effective)
-    store.publish({"users": merged}, append=newly_invalid(store, batch), upsert=noted)
+    invalid = store.unseen(INVALID_CHANGES, changes.invalid_changes(batch), "change_id")
+    store.publish({"users": merged}, append={INVALID_CHANGES: invalid}, upsert=noted)
     return store.read("users")
 
 

@@ -12,12 +12,12 @@ from tidyroster.operators import changes, cleaning
 from tidyroster.operators.frames import no_rows
 from tidyroster.operators.skew import spread_join
 from tidyroster.operators.validation import defect_counts
-from tidyroster.plans.profile_changes import newly_invalid
 from tidyroster.sources.store import Changes, Part, TableStore
 from tidyroster.streaming.batches import Publish, cached, has_published, start_stream
 from tidyroster.threads import for_each
 
 QUALITY_COUNTERS = "quality_counters"
+INVALID_CHANGES = "quarantine/streamed_profile_updates"
 
 
 def monitor_users(
@@ -112,7 +112,9 @@ def upsert_profiles(
             effective = once.join(deciding, "change_id", "left_semi")
             written, deleted = changes.written_users(effective), changes.deleted_users(effective)
             upsert = {"users": Changes("id", written, deleted)}
-            publish(append=newly_invalid(store, arrived), upsert=upsert)
+            publish(append={INVALID_CHANGES: changes.invalid_changes(arrived)}, upsert=upsert)
 
-    both = feed.unionByName(leading, allowMissingColumns=True)
+    # The state also lets each invalid change through only once.
+    screened = feed.where(changes.is_valid()).union(changes.invalid_changes(feed))
+    both = screened.unionByName(leading, allowMissingColumns=True)
     return start_stream(both, store, "users", apply, output_mode="update", interval=interval)
