@@ -11,6 +11,7 @@ from tidyroster.operators.frames import stack
 from tidyroster.operators.statistics import column_inventory
 from tidyroster.plans import stable_cleaning
 from tidyroster.plans.cleaning_run import CleaningRun
+from tidyroster.plans.conforming_tables import publish_conforming
 from tidyroster.plans.setup import create_tables
 from tidyroster.queries.defaults import NOW, TODAY, database_name, output_folder, output_store
 from tidyroster.sources.parquet import load_checked_tables, load_tables, read_tables
@@ -60,6 +61,14 @@ def clean_until_stable(
     return stable_cleaning.clean_until_stable(raw, output_store(spark, output), today)
 
 
+def enforce_declared_constraints(
+    spark: SparkSession, folder: str, output: str | None = None, today: date = TODAY
+) -> DataFrame:
+    """Publish cleaned tables that keep every declared constraint; list the rows that it cost."""
+    cleaned = cleaning.clean_tables(load_checked_tables(spark, folder), today)
+    return publish_conforming(cleaned, output_store(spark, output))
+
+
 def validate_patterns(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Show the first five users with a bad email, with a bad phone and with a bad birth date."""
     return validation.validate_patterns(*read_tables(spark, folder, "users", "auth"), today)
