@@ -200,3 +200,65 @@ def reclean_after_updates(export: str) -> Iterator[tuple]:
         if before != after:
             kind = "changed" if before and after else "removed" if before else "added"
             yield user, kind, before.get("username"), after.get("username")
+
+
+def enforce_declared_constraints(export: str) -> Iterator[tuple]:
+    limits = {"email": 100, "password": 255, "full_name": 100, "username": 50}
+    limits |= {"role": 50, "division_name": 100, "action": 100}
+    single = {"email": "unique", "username": "unique", "auth_id": "one_to_one"}
+    kept = {}
+
+    def own_fault(row: dict) -> str | None:
+        texts = {column: row[column] for column in limits if column in row}
+        if None in texts.values():
+            return "not_null"
+        if any(len(text) > limits[column] for column, text in texts.items()):
+            return "max_length"
+        links = {"auth": row.get("auth_id"), "users": row.get("user_id")}
+        if any(link is not None and link not in kept[parent] for parent, link in links.items()):
+            return "foreign_key"
+        return None
+
+    def is_altered(row: dict) -> bool:
+        profile, phone = row.get("profile_json"), row.get("phone_number") or ""
+        return len(phone) > 20 or (profile is not None and parse_json(profile) is INVALID)
+
+    for table, statement in CLEANED.items():
+        rows = expected_rows(export, statement)
+        rows.sort(key=lambda row: (row["created_at"] or datetime.max, row["id"]))
+        outcomes = {row["id"]: own_fault(row) for row in rows}
+        for column, rule in single.items():
+            holders = {}
+            for row in rows:
+                if row.get(column) is not None and not outcomes[row["id"]]:
+                    is_first = holders.setdefault(row[column], row["id"]) == row["id"]
+                    outcomes[row["id"]] = None if is_first else rule
+        kept[table] = {row_id for row_id, outcome in outcomes.items() if not outcome}
+        for row in rows:
+            if outcomes[row["id"]] or is_altered(row):
+                yield table, row["id"], outcomes[row["id"]] or "field_cleared"
+
+
+def load_feeds_and_reclean(export: str) -> Iterator[tuple]:
+    raw = {table: read_rows(export, table) for table in CLEANED}
+    loaded = {table: list(rows) for table, rows in raw.items()}
+    loaded["users"] = expected_rows(export, "merge_profile_updates")
+
+    signups, sent = read_rows(export, "signups"), dict(_requests(export))
+    fields = "email full_name username birth_date phone_number created_at updated_at".split()
+    with tempfile.TemporaryDirectory() as folder:
+        outcomes = dict(admit_signups(write_export(Path(folder), {**loaded, "signups": signups})))
+        accepted = [row for row in signups if outcomes[row["request_id"]] == "accepted"]
+        write_export(Path(folder), {**loaded, "signups": accepted})
+        for request, user_id, auth_id, *values in append_signups_with_defaults(folder):
+            row = dict(zip(fields, values), auth_id=auth_id, password=sent[request]["password"])
+            loaded["auth"].append({**row, "id": auth_id})
+            loaded["users"].append({**row, "id": user_id})
+    lines = expected_rows(export, "ingest_log_files")
+    loaded["user_logs"] += [line for line in lines if line["outcome"] == "inserted"]
+
+    for number, tables in enumerate([raw, loaded], 1):
+        for table, rows in _cleaned(tables).items():
+            cells = [cell for row in rows for cell in row.values()]
+            totals = cells.count(None), sum(len(cell) for cell in cells if isinstance(cell, str))
+            yield number, table, len(tables[table]), len(rows), *totals, len(raw[table])

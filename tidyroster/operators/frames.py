@@ -13,7 +13,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)
 
 
-def stack(frames: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
+def stack(frames: Mapping[str | int, DataFrame], label: str = "table_name") -> DataFrame:
     """The union of the frames, with each frame's name in a first column called ``label``."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 

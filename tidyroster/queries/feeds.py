@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyroster.model import AccountTables
 from tidyroster.operators import changes, cleaning
+from tidyroster.operators.frames import stack
 from tidyroster.plans import log_loads, profile_changes, signup_loads
+from tidyroster.plans.recurring_run import RecurringRun
 from tidyroster.queries.defaults import NOW, TODAY, output_store
-from tidyroster.sources.parquet import load_tables, read_table, read_tables
+from tidyroster.sources.parquet import load_checked_tables, load_tables, read_table, read_tables
 
 
 def admit_signups(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -77,3 +79,18 @@ def reclean_after_updates(
         store.publish({"users": cleaning.clean_users(users, survivors, today)})
     store.create_missing({profile_changes.RAW_USERS: users})
     return profile_changes.reclean_users(store, auth, batch, today)
+
+
+def load_feeds_and_reclean(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    today: date = TODAY,
+    now: datetime = NOW,
+    feeds: str | None = None,
+) -> DataFrame:
+    """Clean the stored tables, load all three feeds and clean again; give both runs' totals."""
+    run = RecurringRun(output_store(spark, output), load_checked_tables(spark, folder))
+    before = run.clean(today)
+    run.load(feeds or folder, now)
+    return stack({1: before, 2: run.clean(today)}, "run_number")
