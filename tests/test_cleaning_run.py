@@ -8,15 +8,17 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import CLEANED, bag, expected, files_under, local_path, write_rows
+from tests.support import CLEANED, bag, expected, expected_rows, files_under, local_path, write_rows
 from tidyroster import TableStore, load_tables
 from tidyroster.model import TABLE_NAMES
 from tidyroster.operators.cleaning import clean_tables
 from tidyroster.operators.constraints import broken_references
 from tidyroster.plans import backups
 from tidyroster.plans.cleaning_run import CleaningRun
+from tidyroster.plans.conforming_tables import ConstraintViolation, publish_conforming
 from tidyroster.plans.stable_cleaning import clean_until_stable
 from tidyroster.queries import commands
+from tidyroster.queries.column_statistics import record_planner_statistics
 
 TODAY = date(2025, 1, 1)
 
@@ -127,3 +129,24 @@ def test_stable_tables_have_no_dangling_rows_and_are_clean_at_once(spark, raw, s
     passes = clean_until_stable(stable, second, TODAY)
     assert bag(passes.select("pass_number", "rows_removed", "rows_changed")) == {(1, 0, 0): 5}
     assert_same_rows(second.read_accounts(), stable)
+
+
+def test_tables_that_still_break_a_constraint_are_not_published(spark, store, make_export):
+    # Nothing repairs a repeated id. The credentials are made up.
+    twins = [{"id": 1, "email": f"{name}@x.example", "password": "p"} for name in "ab"]
+    with pytest.raises(ConstraintViolation, match="auth.id breaks primary_key"):
+        publish_conforming(load_tables(spark, make_export(auth=twins)), store)
+    assert store.names() == []
+
+
+def test_statistics_follow_the_tables(spark, awkward_export, empty_export, tmp_path, catalog_db):
+    for export in (awkward_export, empty_export):
+        recorded = record_planner_statistics(spark, export, str(tmp_path), database=catalog_db)
+        cleaned = {table: expected_rows(export, name) for table, name in CLEANED.items()}
+        assert recorded.count() == 29
+        for table, column, rows, nulls, distinct, least, greatest in recorded.collect():
+            values = [row[column] for row in cleaned[table] if row[column] is not None]
+            numbers = [value for value in values if isinstance(value, int)]
+            assert (rows, rows - nulls) == (len(cleaned[table]), len(values))
+            assert distinct == pytest.approx(len(set(values)), rel=0.2, abs=2)
+            assert (least, greatest) == (min(numbers, default=None), max(numbers, default=None))

@@ -24,7 +24,7 @@ INEXACT = {
     *("approx_distinct_stats", "approx_histogram_bounds", "approx_common_values"),
     *("approx_active_users", "sampled_defect_rates", "unusual_account_detection"),
     *("learn_duplicate_matcher", "learn_missing_divisions", "learn_account_dormancy"),
-    "resolve_people_with_matcher",
+    *("resolve_people_with_matcher", "record_planner_statistics"),
 }
 
 SETTINGS = {"sample_export": {}, "awkward_export": SPREAD_SETTINGS, "empty_export": {}}

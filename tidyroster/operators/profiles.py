@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyroster.model import CHILD_TABLES, COUNT_COLUMNS, LABELS, AccountTables
 from tidyroster.operators.counts import child_counts
-from tidyroster.operators.frames import count_rows, union_all
+from tidyroster.operators.frames import count_rows, no_rows, union_all
 from tidyroster.operators.profiling import credential_emails
 from tidyroster.operators.skew import fan_out, most_slices, spread_join
 from tidyroster.session import shuffle_partitions
@@ -124,10 +125,22 @@ def _one_profile(user: DataFrame, own: AccountTables) -> DataFrame:
     )
 
 
+def profile_of(own: AccountTables) -> DataFrame:
+    """The rows of ``user_profiles`` for tables that hold the rows of one user only."""
+    return _one_profile(own.users, own)
+
+
 def user_profile(tables: AccountTables, user_id: int) -> DataFrame:
     """The rows of ``user_profiles`` for one user."""
+    return profile_of(only_user(tables, user_id))
+
+
+def user_page(tables: AccountTables, user_id: int) -> DataFrame:
+    """The rows of ``user_latest_division`` for one user."""
     own = only_user(tables, user_id)
-    return _one_profile(own.users, own)
+    latest = own.user_divisions.orderBy(F.desc("id")).limit(1)
+    shown = replace(own, user_divisions=latest, user_logs=no_rows(own.user_logs))
+    return profile_of(shown).select(*_PAGE_COLUMNS)
 
 
 def user_profile_correlated(tables: AccountTables, user_id: int) -> DataFrame:

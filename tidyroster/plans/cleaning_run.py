@@ -23,18 +23,19 @@ from pyspark.sql import DataFrame
 
 from tidyroster.model import TABLE_NAMES, AccountTables
 from tidyroster.operators import cleaning, profiling, validation
-from tidyroster.operators.estimates import approx_distinct_stats
 from tidyroster.operators.frames import stack
 from tidyroster.operators.id_sets import IdSet
 from tidyroster.operators.statistics import reconcile
 from tidyroster.plans import monitoring
 from tidyroster.plans.backups import backup_name, backup_tables
-from tidyroster.sources.catalog import sql_name
+from tidyroster.sources.catalog import recorded_statistics, sql_name
 from tidyroster.sources.files import files_version
 from tidyroster.sources.keyed_layout import cluster_tables
 from tidyroster.sources.store import Part, TableStore
 from tidyroster.threads import for_each, together
 
+KEYED_FOLDER = "keyed"
+
 _log = logging.getLogger(__name__)
 
 
@@ -51,7 +52,7 @@ def _input_version(raw: AccountTables) -> str:
         if not own and not rows.isEmpty():
             return uuid4().hex
         files += map(unquote, own)
-    return files_version(raw.users.sparkSession, files)
+    return files_version(raw.spark, files)
 
 
 class CleaningRun:
@@ -132,24 +133,23 @@ class CleaningRun:
         self._store_once("reports/after", reports)
 
     def serve(self, database: str) -> None:
-        """Store statistics, and offer keyed tables and the standing checks in ``database``."""
-        spark, cleaned = self.store.spark, self.cleaned()
+        """Offer keyed tables with statistics, and the standing checks, in ``database``."""
+        spark, served = self.store.spark, f"served/{database}"
         users, auth = sql_name(database, "users"), sql_name(database, "auth")
+        # A catalog that lives in memory forgets the tables along with the session.
+        if self.store.note(served) != self.name or not spark.catalog.tableExists(users):
+            cluster_tables(self.cleaned(), database, self.store.folder.path(KEYED_FOLDER))
+            self.store.commit(notes={served: self.name})
 
-        def describe() -> None:
-            self._store_once("statistics", lambda: {"columns": approx_distinct_stats(cleaned)})
+        def statistics() -> dict[str, DataFrame]:
+            return {"columns": recorded_statistics(spark, database, TABLE_NAMES).coalesce(1)}
 
-        def lay_out() -> None:
-            # A catalog that lives in memory forgets the tables along with the session.
-            served = f"served/{database}"
-            if self.store.note(served) != self.name or not spark.catalog.tableExists(users):
-                cluster_tables(cleaned, database, self.store.folder.path("keyed"))
-                self.store.commit(notes={served: self.name})
+        def register_checks() -> None:
             for scope in (database, None):
                 monitoring.register_quality_monitor(spark, users, database=scope)
                 monitoring.register_validation_check(spark, users, auth, database=scope)
 
-        together(spark, describe, lay_out)
+        together(spark, register_checks, partial(self._store_once, "statistics", statistics))
 
     def cleaned(self) -> AccountTables:
         """The tables that this run wrote."""

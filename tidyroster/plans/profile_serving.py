@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyroster.model import AccountTables
+from tidyroster.model import CHILD_TABLES, AccountTables
 from tidyroster.operators import profiles
 from tidyroster.sources.catalog import sql_name
-from tidyroster.sources.keyed_layout import Layout, write_keyed
+from tidyroster.sources.keyed_layout import KeyedTables, Layout, write_keyed
 
 PROFILES = "user_profiles"
 
@@ -37,7 +37,10 @@ def stored_profile(spark: SparkSession, database: str, user_id: int) -> DataFram
     return spark.sql(f"SELECT * FROM {sql_name(database, PROFILES)} WHERE id = {user_id:d}")
 
 
-def keyed_profile(spark: SparkSession, database: str, user_id: int) -> DataFrame:
-    """One user's profile from the five keyed tables that a cleaning run serves in ``database``."""
-    tables = AccountTables.from_reader(lambda table: spark.table(sql_name(database, table)))
-    return profiles.user_profile(tables, user_id)
+def keyed_profile(spark: SparkSession, location: str, user_id: int) -> DataFrame:
+    """One user's profile from one bucket of each of the five keyed tables in ``location``."""
+    keyed = KeyedTables(spark, location)
+    own = {table: keyed.rows_with(table, user_id) for table in ("users", *CHILD_TABLES)}
+    links = own["users"].select("auth_id").collect()
+    auth = keyed.rows_with("auth", links[0].auth_id if links else None)
+    return profiles.profile_of(AccountTables(auth, **own))

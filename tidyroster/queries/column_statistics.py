@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tidyroster.model import TABLE_NAMES, AccountTables
 from tidyroster.operators import estimates, statistics
 from tidyroster.operators.cleaning import clean_tables
-from tidyroster.queries.defaults import TODAY, output_store
+from tidyroster.queries.defaults import TODAY, database_name, output_folder, output_store
+from tidyroster.sources.catalog import recorded_statistics
+from tidyroster.sources.keyed_layout import cluster_tables
 from tidyroster.sources.parquet import load_tables, read_table
 from tidyroster.threads import for_each
 
@@ -27,6 +29,20 @@ def table_stats(
     return store.read("table_stats")
 
 
+def record_planner_statistics(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    today: date = TODAY,
+    database: str | None = None,
+) -> DataFrame:
+    """Serve the cleaned tables, and show the column statistics that queries are planned with."""
+    database = database_name(database)
+    cleaned = clean_tables(load_tables(spark, folder), today)
+    cluster_tables(cleaned, database, output_folder(spark, output))
+    return recorded_statistics(spark, database, TABLE_NAMES)
+
+
 def approx_distinct_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Row and null counts of every raw column, with an estimate of its distinct values."""
     return estimates.approx_distinct_stats(load_tables(spark, folder))

@@ -50,11 +50,17 @@ def user_profile_correlated(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.user_profiles_correlated(load_tables(spark, folder))
 
 
+def user_profile_page(spark: SparkSession, folder: str, user_id: int = USER_ID) -> DataFrame:
+    """One user's profile page: each of their roles, with the division entered last."""
+    return profiles.user_page(load_tables(spark, folder), user_id)
+
+
 def user_latest_division(spark: SparkSession, folder: str, user_id: int | None = None) -> DataFrame:
-    """The profile page of one user or of all: each role, with the division entered last."""
-    tables = load_tables(spark, folder)
-    own = tables if user_id is None else profiles.only_user(tables, user_id)
-    return profiles.user_latest_division(own.users, own.auth, own.user_roles, own.user_divisions)
+    """The profile page of every user, or of one."""
+    if user_id is not None:
+        return user_profile_page(spark, folder, user_id)
+    tables = read_tables(spark, folder, "users", "auth", "user_roles", "user_divisions")
+    return profiles.user_latest_division(*tables)
 
 
 def users_in_division(spark: SparkSession, folder: str, division: str = DIVISION) -> DataFrame:

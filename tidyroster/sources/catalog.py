@@ -5,10 +5,20 @@ All tables are external, so dropping or replacing an entry never deletes a file.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import json
+from collections.abc import Iterable
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidyroster.sources.files import Folder
+from tidyroster.threads import for_each
+
+_FIGURES = ("row_count", "null_count", "distinct_estimate", "min_value", "max_value")
+_STATISTICS = pa.schema(
+    {"table_name": pa.string(), "column_name": pa.string(), **dict.fromkeys(_FIGURES, pa.int64())}
+)
 
 
 def sql_name(*parts: str) -> str:
@@ -43,3 +53,25 @@ def replace_table(spark: SparkSession, name: str, replacement: str) -> None:
             raise ValueError(f"{name} is not an external table; dropping it could delete its data")
         spark.sql(f"DROP TABLE {name}")
     spark.sql(f"ALTER TABLE {replacement} RENAME TO {name}")
+
+
+def recorded_statistics(spark: SparkSession, database: str, tables: Iterable[str]) -> DataFrame:
+    """What the catalog tells the planner about each column of tables that have been analysed.
+
+    The least and greatest values are given for ``bigint`` columns only.
+    """
+
+    def describe(table: str) -> list[dict]:
+        name, rows = sql_name(database, table), []
+        details = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
+        for column in (entry["name"] for entry in details["columns"]):
+            facts = dict(spark.sql(f"DESCRIBE EXTENDED {name} {sql_name(column)}").collect())
+            wanted = ["num_nulls", "distinct_count"]
+            if facts["data_type"] == "bigint" and facts["min"] != "NULL":
+                wanted += ["min", "max"]
+            figures = [details["statistics"]["num_rows"], *(int(facts[fact]) for fact in wanted)]
+            rows.append(dict(zip(_STATISTICS.names, [table, column, *figures])))
+        return rows
+
+    described = [row for rows in for_each(spark, tables, describe).values() for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(described, _STATISTICS))

@@ -15,13 +15,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyroster.model import AccountTables
 from tidyroster.sources.catalog import create_database, replace_table, sql_name
 from tidyroster.sources.files import Folder
 from tidyroster.sources.sizes import input_bytes
+from tidyroster.sources.store import MissingTable, TableStore
 from tidyroster.threads import for_each
 
 
@@ -32,6 +33,15 @@ class Layout(NamedTuple):
     filtered: Sequence[str] = ()
 
 
+class _Listing(NamedTuple):
+    folder: str
+    schema: str
+    key: str
+    buckets: int
+
+
+_LISTINGS = "keyed_tables"
+
 ACCOUNT_LAYOUTS = {
     "auth": Layout("id", ["email"]),
     "users": Layout("id", ["auth_id", "username"]),
@@ -77,8 +87,9 @@ def write_keyed(
 ) -> dict[str, DataFrame]:
     """Write tables under ``location`` in their layouts, as catalog tables of ``database``.
 
-    The catalog learns their sizes and the statistics of their keys, for planning joins. An earlier
-    version of a table goes on serving until all new ones are written.
+    The catalog learns their sizes and column statistics, for planning queries. The location lists
+    them too, for ``KeyedTables``. An earlier version goes on serving until all new tables are
+    written.
     """
     spark = next(iter(tables.values())).sparkSession
     create_database(spark, database, location)
@@ -88,12 +99,19 @@ def write_keyed(
     def write(table: str) -> str:
         draft = sql_name(database, f"{table}_{version}")
         _write(tables[table], layouts[table], draft, folder.path(f"{table}/{version}"), buckets)
-        keys = ", ".join(map(sql_name, [layouts[table].key, *layouts[table].filtered]))
-        spark.sql(f"ANALYZE TABLE {draft} COMPUTE STATISTICS FOR COLUMNS {keys}")
+        spark.sql(f"ANALYZE TABLE {draft} COMPUTE STATISTICS FOR ALL COLUMNS")
         return draft
 
     for table, draft in for_each(spark, tables, write).items():
         replace_table(spark, sql_name(database, table), draft)
+
+    def listing(table: str) -> _Listing:
+        schema = tables[table].schema.toNullable().toDDL()
+        return _Listing(f"{table}/{version}", schema, layouts[table].key, buckets)
+
+    store = TableStore(spark, location)
+    listings = store.note(_LISTINGS, {}) | {table: listing(table) for table in tables}
+    store.commit(notes={_LISTINGS: listings})
     return {table: spark.table(sql_name(database, table)) for table in tables}
 
 
@@ -103,3 +121,22 @@ def cluster_tables(
     """``write_keyed`` for the five account tables."""
     keyed = write_keyed(tables.by_name(), ACCOUNT_LAYOUTS, database, location, buckets)
     return AccountTables(**keyed)
+
+
+class KeyedTables:
+    """What ``write_keyed`` left in a location, in whichever session. It needs no catalog."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._store = TableStore(spark, location)
+        self._listings = self._store.note(_LISTINGS, {})
+
+    def rows_with(self, table: str, value: int | None) -> DataFrame:
+        """The rows whose key is ``value``, from the files of its bucket alone."""
+        spark, location = self._store.spark, self._store.folder
+        if table not in self._listings:
+            raise MissingTable(f"no keyed table {table} is in {location.location}")
+        folder, schema, key, buckets = self._listings[table]
+        literal = "NULL" if value is None else f"{value:d}L"
+        [(bucket,)] = spark.sql(f"VALUES pmod(hash({literal}), {buckets})").collect()
+        reader = spark.read.schema(schema).option("pathGlobFilter", f"*_{bucket:05d}.*")
+        return reader.parquet(location.path(folder)).where(f"{key} = {literal}")
