@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -37,7 +39,8 @@ def test_clean_then_report_then_restore(command, awkward_export, tmp_path, catal
     assert ["after", "table_rows", "users", survivors] in printed
     assert command("report", tmp_path)[0][1] == survivors
     [(user_id, *_), *_] = expected(awkward_export, "clean_users")
-    assert {row[0] for row in command("lookup", catalog_db, user_id)} == {str(user_id)}
+    assert {row[0] for row in command("lookup", tmp_path, user_id)} == {str(user_id)}
+    assert command("lookup", tmp_path, 987_654_321) == []
     command("restore", tmp_path)
     assert command("report", tmp_path)[0][1] == "131"
 
@@ -57,7 +60,7 @@ def test_a_relational_database_is_exported_and_cleaned(
     survivors = str(expected(awkward_export, "clean_users").total())
     assert command("analyze", database.url) == command("analyze", awkward_export)
     assert command("validate", database.url) == command("validate", awkward_export)
-    assert command("report", database.url)[0][1] == survivors
+    assert command("report", database.url)[0][1] == "131"
     assert command("clean-database", database.url)[-1][:3] == ["users", "131", survivors]
 
 
@@ -69,6 +72,19 @@ def test_log_files_are_ingested(spark, command, empty_export, store, tmp_path):
     assert bag(store.read("user_logs")) == {(7, 1, "first", None): 1}
 
 
+def test_feeds_are_loaded_and_cleaned_once(command, make_export, tmp_path):
+    lines = [{"line_id": 1, "file_name": "log.csv", "line_text": "7,1, Login,"}]
+    # The request and its password are made up.
+    request = {"email": "A@x.example", "password": "p", "full_name": "N", "username": "u"}
+    signups = [{"request_id": 1, "payload": json.dumps(request)}]
+    feeds = make_export(signups=signups, log_lines=lines)
+    totals = command("update", feeds, feeds, tmp_path)
+    assert ["user_logs", "1", "1", "1", "5", "0"] in totals
+    stored = files_under(tmp_path)
+    assert command("update", feeds, feeds, tmp_path) == totals
+    assert files_under(tmp_path) == stored
+
+
 def test_a_query_takes_parameters_and_saves_its_result(spark, command, awkward_export, tmp_path):
     saved = tmp_path / "result"
     command("query", "users_in_division", awkward_export, "--division", "HR", "--save", saved)

@@ -19,13 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tidyroster.model import AccountTables
 from tidyroster.operators import cleaning, profiling, validation
 from tidyroster.plans.backups import restore_tables
-from tidyroster.plans.cleaning_run import CleaningRun
+from tidyroster.plans.cleaning_run import KEYED_FOLDER, CleaningRun
 from tidyroster.plans.database_cleaning import clean_database, export_database, read_database
 from tidyroster.plans.log_loads import ingest_log_lines, read_log_files
 from tidyroster.plans.profile_serving import keyed_profile
+from tidyroster.plans.recurring_run import RecurringRun
 from tidyroster.plans.setup import create_tables
 from tidyroster.queries.registry import QUERIES
 from tidyroster.session import build_session
+from tidyroster.sources.files import join_path
 from tidyroster.sources.jdbc import Database
 from tidyroster.sources.parquet import load_checked_tables
 from tidyroster.sources.scratch import discard_steps
@@ -41,13 +43,14 @@ _QUERY_PARAMETERS = {
     "database": str,
     "user_id": int,
     "division": str,
+    "feeds": str,
     "interval": str,
     "batch_bytes": int,
 }
 
 
 def _is_published(spark: SparkSession, location: str) -> bool:
-    return not location.startswith("jdbc:") and "users" in TableStore(spark, location)
+    return "users" in TableStore(spark, location)
 
 
 def _database(url: str, args: argparse.Namespace) -> Database:
@@ -86,9 +89,9 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """show the sizes of the tables after cleaning; raw tables are cleaned as a dry run"""
+    """show the sizes of the tables; for an export, the sizes that cleaning would leave"""
     tables = _open(spark, args)
-    if _is_published(spark, args.input):
+    if args.input.startswith("jdbc:") or _is_published(spark, args.input):
         sizes = validation.table_sizes(tables)
     else:
         sizes = cleaning.cleaned_sizes(tables)
@@ -102,8 +105,15 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _lookup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """show one user's profile from the keyed tables that a clean serves"""
-    return keyed_profile(spark, args.database, args.user_id)
+    """show one user's profile from the keyed tables that an earlier clean wrote"""
+    return keyed_profile(spark, join_path(args.output, KEYED_FOLDER), args.user_id)
+
+
+def _update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """load profile changes, signups and log lines into a copy of INPUT, and clean that again"""
+    run = RecurringRun(TableStore(spark, args.output), load_checked_tables(spark, args.input))
+    run.load(args.feeds, datetime.now())
+    return run.clean(args.today)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -178,8 +188,9 @@ def build_parser() -> argparse.ArgumentParser:
     report = command("report", _report, "input")
     report.add_argument("--now", type=datetime.fromisoformat, help="the time put on the report")
 
-    command("lookup", _lookup, "database").add_argument("user_id", type=int, metavar="USER_ID")
+    command("lookup", _lookup, "output").add_argument("user_id", type=int, metavar="USER_ID")
     command("restore", _restore, "output")
+    command("update", _update, "input", "feeds", "output", dated=True)
     command("ingest", _ingest, "files", "output")
 
     export = command("export", _export, "url", "folder")
