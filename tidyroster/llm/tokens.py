@@ -43,6 +43,8 @@ class TokenEncoder:
     """Encodes texts without adding special tokens, truncating or padding."""
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, so the tokenizer's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -86,7 +88,7 @@ class TokenEncoder:
         return [stream[start:stop].view(ID_TYPE) for start, stop in pairwise(text_bounds)]
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _look_up(self, pieces: pa.Array) -> pa.Array:
         """The ids of each piece. The earliest seen, which are the commonest, are remembered."""
