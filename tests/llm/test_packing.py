@@ -1,4 +1,4 @@
-"""Tokenizing and packing: exact ids, limits kept, and little padding."""
+"""Tokenizing and packing: exact ids, limits kept, little padding. All chat turns are made up."""
 
 from __future__ import annotations
 

@@ -1,7 +1,7 @@
 """Learning a classifier from the votes of unreliable labelers, without any true label.
 
 Spark counts how often each combination of votes and traits occurs among all rows. These counts are
-all that either model needs, and their number is bounded by the combinations and not by the data.
+all that either model needs, and their number is bounded by the combinations, not by the data.
 """
 
 from __future__ import annotations
