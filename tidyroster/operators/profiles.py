@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,13 +82,15 @@ def _tally(user: DataFrame, own: AccountTables) -> DataFrame:
     """
     slices = math.isqrt(most_slices(user.sparkSession))
     uncounted = {table: name for table, name in COUNT_COLUMNS.items() if name not in user.columns}
-    email = own.auth.select("email").scalar().alias("email")
-    facts = user.select(F.struct("*", email).alias("profile"))
+    profile = f"struct({', '.join(user.columns)})"
+    sources = [
+        user.selectExpr("'users' AS source", "'' AS label", "0 AS slice", f"{profile} AS profile"),
+        own.auth.selectExpr("'auth'", "email", "0", "NULL"),
+    ]
     for table in sorted({*_PAIRED_TABLES, *uncounted}):
-        columns = [f"'{table}' AS source"]
-        if table in _PAIRED_TABLES:
-            columns += [f"{LABELS[table]} AS label", f"pmod(hash(id), {slices}) AS slice"]
-        facts = facts.unionByName(own[table].selectExpr(*columns), allowMissingColumns=True)
+        is_paired = table in _PAIRED_TABLES
+        tally = (LABELS[table], f"pmod(hash(id), {slices})") if is_paired else ("''", "0")
+        sources.append(own[table].selectExpr(f"'{table}'", *tally, "NULL"))
 
     def tallies(table: str) -> str:
         found = f"collect_list(struct(label, slice, count)) FILTER (WHERE source = '{table}')"
@@ -95,13 +98,15 @@ def _tally(user: DataFrame, own: AccountTables) -> DataFrame:
         return f"if(size({found}) > 0, {found}, {nothing}) AS {table}"
 
     counts = [f"sum(if(source = '{table}', count, 0)) AS {uncounted[table]}" for table in uncounted]
+    single = ["first(profile, true) AS profile", "max(if(source = 'auth', label, NULL)) AS email"]
     return (
-        facts.groupBy(facts.columns)
+        reduce(lambda upper, lower: upper.union(lower), sources)
+        .groupBy("source", "label", "slice", "profile")
         .count()
         .coalesce(1)
-        .selectExpr("first(profile, true) AS profile", *counts, *map(tallies, _PAIRED_TABLES))
+        .selectExpr(*single, *counts, *map(tallies, _PAIRED_TABLES))
         .where("profile IS NOT NULL")
-        .selectExpr("profile.*", *uncounted.values(), *_PAIRED_TABLES)
+        .selectExpr("profile.*", "email", *uncounted.values(), *_PAIRED_TABLES)
     )
 
 
