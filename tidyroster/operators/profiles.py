@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import replace
 from functools import reduce
 
@@ -74,44 +75,41 @@ def _assemble(tables: AccountTables, *details: DataFrame) -> DataFrame:
     return profiles.selectExpr(*tables.users.columns, "email", "role", "division_name", *counts)
 
 
-def _tally(user: DataFrame, own: AccountTables) -> DataFrame:
-    """At most one row: the ``user`` with email, the counts that it lacks, and its tallied labels.
+def _tally(own: AccountTables, counted: Mapping[str, str]) -> DataFrame:
+    """At most one row: the user with email, the ``counted`` tables' counts, and tallied labels.
 
     Each table is scanned once and nothing is joined. What meets in one task grows only with the
     user's distinct labels: a tally is ``(label, slice, count)``, or a single null label.
     """
-    slices = math.isqrt(most_slices(user.sparkSession))
-    uncounted = {table: name for table, name in COUNT_COLUMNS.items() if name not in user.columns}
-    profile = f"struct({', '.join(user.columns)})"
-    sources = [
-        user.selectExpr("'users' AS source", "'' AS label", "0 AS slice", f"{profile} AS profile"),
-        own.auth.selectExpr("'auth'", "email", "0", "NULL"),
-    ]
-    for table in sorted({*_PAIRED_TABLES, *uncounted}):
-        is_paired = table in _PAIRED_TABLES
-        tally = (LABELS[table], f"pmod(hash(id), {slices})") if is_paired else ("''", "0")
-        sources.append(own[table].selectExpr(f"'{table}'", *tally, "NULL"))
+    own_slice = f"pmod(hash(id), {math.isqrt(most_slices(own.spark))})"
+    sources = {
+        "users": ("'' AS label", "0 AS slice", "struct(*) AS profile"),
+        "auth": ("email", "0", "NULL"),
+        **{table: ("''", "0", "NULL") for table in counted},
+        **{table: (LABELS[table], own_slice, "NULL") for table in _PAIRED_TABLES},
+    }
 
     def tallies(table: str) -> str:
         found = f"collect_list(struct(label, slice, count)) FILTER (WHERE source = '{table}')"
         nothing = "array(struct(string(NULL) AS label, 0 AS slice, 1L AS count))"
         return f"if(size({found}) > 0, {found}, {nothing}) AS {table}"
 
-    counts = [f"sum(if(source = '{table}', count, 0)) AS {uncounted[table]}" for table in uncounted]
+    facts = (own[table].selectExpr(f"'{table}' AS source", *sources[table]) for table in sources)
     single = ["first(profile, true) AS profile", "max(if(source = 'auth', label, NULL)) AS email"]
+    counts = [f"sum(if(source = '{table}', count, 0)) AS {name}" for table, name in counted.items()]
     return (
-        reduce(lambda upper, lower: upper.union(lower), sources)
+        reduce(lambda upper, lower: upper.union(lower), facts)
         .groupBy("source", "label", "slice", "profile")
         .count()
         .coalesce(1)
         .selectExpr(*single, *counts, *map(tallies, _PAIRED_TABLES))
         .where("profile IS NOT NULL")
-        .selectExpr("profile.*", "email", *uncounted.values(), *_PAIRED_TABLES)
+        .selectExpr("profile.*", "* EXCEPT (profile)")
     )
 
 
-def _one_profile(user: DataFrame, own: AccountTables) -> DataFrame:
-    """The profile rows of one user. Each pair of slices is multiplied out in a task of its own."""
+def _multiply_out(tallied: DataFrame) -> DataFrame:
+    """The profile rows for a ``_tally``. The pairs of its slices are spread over all tasks."""
 
     def each_slice(table: str) -> str:
         of_slice = f"one -> filter({table}, tally -> tally.slice = one)"
@@ -121,18 +119,19 @@ def _one_profile(user: DataFrame, own: AccountTables) -> DataFrame:
         repeated = "tally -> array_repeat(tally.label, int(tally.count))"
         return f"explode(flatten(transform(some_{table}, {repeated}))) AS {LABELS[table]}"
 
-    details, counts = [*own.users.columns, "email"], COUNT_COLUMNS.values()
+    counts = COUNT_COLUMNS.values()
+    unsliced = ", ".join(_PAIRED_TABLES)
+    placed_last = ", ".join([*counts, *(f"some_{table}" for table in _PAIRED_TABLES)])
     return (
-        _tally(user, own)
-        .selectExpr(*details, *counts, *map(each_slice, _PAIRED_TABLES))
-        .repartition(shuffle_partitions(user.sparkSession))
-        .selectExpr(*details, *map(each_label, _PAIRED_TABLES), *counts)
+        tallied.selectExpr(f"* EXCEPT ({unsliced})", *map(each_slice, _PAIRED_TABLES))
+        .repartition(shuffle_partitions(tallied.sparkSession))
+        .selectExpr(f"* EXCEPT ({placed_last})", *map(each_label, _PAIRED_TABLES), *counts)
     )
 
 
 def profile_of(own: AccountTables) -> DataFrame:
     """The rows of ``user_profiles`` for tables that hold the rows of one user only."""
-    return _one_profile(own.users, own)
+    return _multiply_out(_tally(own, COUNT_COLUMNS))
 
 
 def user_profile(tables: AccountTables, user_id: int) -> DataFrame:
@@ -151,7 +150,7 @@ def user_page(tables: AccountTables, user_id: int) -> DataFrame:
 def user_profile_correlated(tables: AccountTables, user_id: int) -> DataFrame:
     """The rows of ``user_profiles_correlated`` for one user."""
     own = only_user(tables, user_id)
-    return _one_profile(_with_correlated_counts(own.users, own), own)
+    return _multiply_out(_with_correlated_counts(_tally(own, {}), own))
 
 
 def user_profiles(tables: AccountTables) -> DataFrame:
