@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import bag, read_rows, run_sql
+from tests.support import bag, read_rows, read_rows, run_sql
 from tidyroster import TableStore
 from tidyroster.learning import divisions, dormancy, matcher, people
 from tidyroster.queries import predictions
@@ -186,3 +186,14 @@ def test_planted_odd_accounts_stand_out(spark, sample_export, make_export):
     assert top[bot].is_unusual and top[bot].main_signal in ("busiest_day", "failed_logins")
     assert top[imported].is_unusual and top[imported].main_signal == "role_count"
     assert scores.where("is_unusual").count() < 0.03 * scores.count()
+
+
+def test_accounts_that_moderators_rejected_rank_high(spark, large_export):
+    scored = predictions.unusual_account_detection(spark, large_export)
+    scores = dict(scored.select("id", "anomaly_score").collect())
+    verdicts = read_rows(large_export, "account_reviews")
+    known = [row for row in verdicts if row["user_id"] in scores]
+    for suspicion in ("bot", "test", "faulty_import"):
+        judged = [row for row in known if row["verdict"] in ("genuine", suspicion)]
+        ranked = [(scores[row["user_id"]], row["verdict"] == suspicion) for row in judged]
+        assert area_under_roc(ranked) > 0.75, suspicion

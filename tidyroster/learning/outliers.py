@@ -6,7 +6,7 @@ distribution and needs no labels, and one enormous account cannot mask the other
 means and variances.
 
 Signals of one *aspect* rise together: a busy user also has more failed logins. So only the greatest
-surprise of each aspect counts, and the score is the sum of those three.
+surprise of each aspect counts, and the score is the sum of those four.
 """
 
 from __future__ import annotations
@@ -31,15 +31,17 @@ ASPECTS = {
     "activity": ("log_count", "busiest_day", "failed_logins", "broken_entries"),
     # Gives away imports that ran more than once.
     "assignments": ("role_count", "division_count"),
-    # Gives away test accounts and imports into the wrong columns.
-    "profile": ("same_username", "profile_defects", "profile_kilobytes"),
+    # Gives away test accounts.
+    "username": ("same_username", "username_length"),
+    # Gives away imports into the wrong columns.
+    "profile": ("profile_defects", "impossible_birth_date", "profile_kilobytes"),
 }
 SIGNALS = tuple(signal for signals in ASPECTS.values() for signal in signals)
 
 FAILED_LOGIN_ACTION = "login_failed"
 
 # Were the aspects independent, one account in a hundred would reach this score (Fisher's method).
-UNUSUAL_SCORE = 3.65
+UNUSUAL_SCORE = 4.36
 
 # Values are graded on a logarithmic scale, so a signal has at most 256 levels.
 _LEVELS_PER_DOUBLING = 4
@@ -60,12 +62,14 @@ def _activity_signals(logs: DataFrame) -> DataFrame:
 
 
 def _profile_signals(users: DataFrame, today: date) -> DataFrame:
-    defects = sum(F.when(test, 1).otherwise(0) for test in user_defects(today).values())
+    defects = {name: F.when(test, 1).otherwise(0) for name, test in user_defects(today).items()}
     text = F.concat_ws("", "full_name", "bio", "long_bio", "profile_json", "address")
     measured = users.select(
         "id",
         comparable_username().alias("username"),
-        defects.alias("profile_defects"),
+        F.length("username").alias("username_length"),
+        sum(defects.values()).alias("profile_defects"),
+        defects["invalid_birth_date"].alias("impossible_birth_date"),
         F.floor(F.octet_length(text) / 1024).alias("profile_kilobytes"),
     )
     holders = over_group(measured, ["username"], {"holders": F.count("username")})
