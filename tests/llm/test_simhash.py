@@ -5,13 +5,13 @@ from __future__ import annotations
 import random
 import re
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 import xxhash
 
-from tests.llm.corpora import documents, odd_rows, prose, with_clashing, words_of
+from tests.llm.corpora import documents, executed_plan, odd_rows, prose, with_clashing, words_of
 from tests.support import bag, read_rows, stored_frame
 from tidyroster.llm import simhash
 from tidyroster.llm.queries import simhash_groups
@@ -111,6 +111,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert bag(kept) == bag(with_clashing([rows[1], *rows[4:]]))
 
 
+def test_texts_are_shuffled_once(spread_spark):
+    stored = stored_frame(spread_spark, "doc_id bigint, text string", [(1, "a"), (2, "b")])
+    plan = executed_plan(simhash.drop_near_duplicates(stored)).splitlines()
+    assert sum("Exchange" in line and "text#" in below for line, below in pairwise(plan)) == 1
+
+
 def test_an_empty_table(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).count() == 0
 

@@ -119,8 +119,9 @@ def drop_near_duplicates(
     groups = _groups(documents, shingle_words, max_distance, tile_rows)
     key = unused_name(documents, "key")
     leaders = groups.where("key = leader").select(F.col("key").alias(key))
-    kept = documents.withColumn(key, document_key()).join(leaders, key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    # With exactly the stored type, the key needs no cast in the join, and one shuffle serves twice.
+    keyed = documents.withColumn(key, document_key().cast(leaders.schema[key].dataType))
+    return keyed.join(leaders, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def _groups(
