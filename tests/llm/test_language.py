@@ -6,6 +6,7 @@ import random
 import zlib
 
 import pytest
+import xxhash
 
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing
 from tests.support import bag, frame, read_rows
@@ -79,6 +80,30 @@ def test_a_language_of_mostly_copies_is_still_learned(spark):
     assert sorted(learn(spark, rows, sample_documents=3).dictionaries) == ["aa", "bb"]
 
 
+@pytest.mark.parametrize("wanted", [1, 2_000])
+def test_only_a_few_hashes_of_a_dominant_language_are_ranked(spark, wanted):
+    copied = "xxhash64(least(id, 100000)) AS draw"
+    draws = spark.range(150_000).selectExpr("if(id < 9, 'rare', 'common') AS lang", copied)
+    sizes = frame(spark, "lang string, texts bigint", [("rare", 9), ("common", 110_000)])
+    low, everything = language.low_draws(draws, sizes, wanted).collect(), bag(draws)
+    assert len(low) < 2 * wanted + 200
+    for lang in ("rare", "common"):
+        least = sorted(draw for own, draw in everything if own == lang)[:wanted]
+        assert sorted(draw for own, draw in low if own == lang)[:wanted] == least
+
+
+def test_the_sample_is_the_distinct_texts_with_the_least_hashes(spark):
+    words = sorted(set(prose("sample", 600).split()))
+    hashes = {word: xxhash.xxh64_intdigest(word.encode(), 42) ^ 1 << 63 for word in words}
+    learned = learn(spark, [("aa", word) for word in words * 2], sample_documents=20)
+    assert set(learned.dictionaries["aa"].decode().split()) == {*sorted(words, key=hashes.get)[:20]}
+
+
+def test_a_label_column_of_too_many_values_is_refused(spark):
+    with pytest.raises(ValueError, match="more than 512"):
+        learn(spark, [(str(number), "word") for number in range(language.MAX_LANGUAGES + 1)])
+
+
 def test_the_query_is_accurate_on_held_out_documents(spark, sample_export):
     truth = {row["doc_id"]: row["lang"] for row in read_rows(sample_export, "documents")}
     found = language_predictions(spark, sample_export).collect()

@@ -23,6 +23,9 @@ UNDETERMINED = "und"
 # With dictionaries of the default size, a model is at most 32 MB.
 MAX_LANGUAGES = 512
 
+# Hashes beyond those that a sample needs, so that chance does not leave even a small one short.
+_SPARE_DRAWS = 64
+
 # Texts are compressed in blocks, or a long one would serve as its own dictionary.
 _BLOCK_BYTES = 2048
 _LEVEL = 6
@@ -60,17 +63,18 @@ def learn_languages(
     language.
     """
     rows = labelled.select("lang", "text").dropna().withColumn("draw", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = rows.select("lang", "draw").distinct().withColumn("place", place)
-    taken = drawn.where(F.col("place") <= sample_documents).groupBy("lang")
-    quotas = materialize(taken.agg(F.count("*").alias("texts"), F.max("draw").alias("last")))
-    # The more texts a language has, the lower the hash at which its sample is full.
-    languages = quotas.orderBy(F.desc("texts"), "last", "lang").take(MAX_LANGUAGES + 1)
+    draws = materialize(rows.select("lang", "draw"))
+    sizes = materialize(draws.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
+    languages = sizes.orderBy(F.desc("texts"), "lang").take(MAX_LANGUAGES + 1)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    ranked = low_draws(draws, sizes, sample_documents).withColumn("place", place)
+    taken = ranked.where(F.col("place") <= sample_documents)
+    quotas = materialize(taken.groupBy("lang").agg(F.max("draw").alias("last")))
     sample = rows.join(F.broadcast(quotas), "lang").where("draw <= last").distinct()
 
-    # No more words than this can fit, which lets each task drop the rest before the shuffle.
     commonest = Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("word"), "word")
     chosen = (
         sample.mapInArrow(_dictionary_entries, "lang string, words array<binary>")
@@ -78,7 +82,6 @@ def learn_languages(
         .groupBy("lang", "word")
         .count()
         .withColumn("place", F.row_number().over(commonest))
-        .where(F.col("place") <= dictionary_bytes // 2)
         .withColumn("filled", F.sum(F.length("word") + 1).over(commonest))
         .where(F.col("filled") < dictionary_bytes)
     )
@@ -89,6 +92,17 @@ def learn_languages(
     return LanguageModel({lang: b" ".join([b"", *words[lang], b""]) for lang in known})
 
 
+def low_draws(draws: DataFrame, sizes: DataFrame, wanted: int) -> DataFrame:
+    """Each language's least distinct hashes ``(lang, draw)``: about twice as many as ``wanted``.
+
+    ``sizes (lang, texts)`` estimates how many each of at most ``MAX_LANGUAGES`` has. Hashes are
+    uniform, so a filter finds the least, and no task has to rank a whole language.
+    """
+    expected_place = (F.col("draw") / 2.0**64 + 0.5) * F.col("texts")
+    low = draws.join(F.broadcast(sizes), "lang").where(expected_place <= 2 * wanted + _SPARE_DRAWS)
+    return low.select("lang", "draw").distinct()
+
+
 def _dictionary_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def entries(text: str) -> list[bytes]:
         return [
