@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import io
 import random
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql.datasource import EqualTo
 from pyspark.sql.types import StructType
 
 from tests.llm.corpora import corpus_sql, prose
-from tests.support import bag, frame
+from tests.support import bag, frame, session_with
 from tidyroster.llm.page_archive import archive_pages, read_pages
 from tidyroster.llm.queries import WARC_ROUND_TRIP_SQL, warc_round_trip
 from tidyroster.llm.warc import WarcReader, read_warc, write_warc
@@ -48,6 +49,59 @@ def test_archives_of_other_writers(archive):
     assert notes == ["two lines", None, None]
 
 
+def blocks_by_stretch(archive, stretch_bytes):
+    file, starts = io.BytesIO(archive), range(0, len(archive), stretch_bytes)
+    return [[read() for _, read in read_records(file, at, at + stretch_bytes)] for at in starts]
+
+
+def as_foreign(member):
+    return gzip.compress(gzip.decompress(member), compresslevel=0)
+
+
+@pytest.mark.parametrize("stretch_bytes", [1, 7, 100, 10_000])
+def test_stretches_give_each_record_once_wherever_they_are_cut(stretch_bytes):
+    blocks = [b"", b"\x1f\x8b\x08" * 9, *(prose(n, n).encode() for n in range(12))]
+    members = [encode_record({}, block, level % 4) for level, block in enumerate(blocks, 3)]
+    plain = b"".join(map(gzip.decompress, members))
+    archives = [
+        b"".join(members),
+        b"".join(map(as_foreign, members)),
+        b"".join(gzip.compress(plain[at : at + 50]) for at in range(0, len(plain) + 50, 50)),
+        gzip.compress(plain),
+        plain,
+    ]
+    for archive in archives:
+        assert sum(blocks_by_stretch(archive, stretch_bytes), []) == blocks
+
+
+@pytest.mark.parametrize("stored_as", [bytes, as_foreign, gzip.decompress])
+def test_the_records_of_an_archived_archive_are_not_taken_for_the_file_s_own(stored_as):
+    inner = [encode_record({}, random.Random(n).randbytes(3_000), 3) for n in range(60)]
+    blocks = [b"first", b"".join(inner), b"middle", inner[0], b"".join(inner[:9])]
+    archive = b"".join(stored_as(encode_record({}, block, 0)) for block in blocks)
+    assert archive.count(inner[0]) == 3
+    assert sum(blocks_by_stretch(archive, 5_000), []) == blocks
+
+
+def test_damage_is_reported_by_one_of_the_stretches():
+    # One record's checksum is deliberately spoiled.
+    members = [as_foreign(encode_record({}, bytes(5_000), 3)) for _ in range(60)]
+    members[30] = members[30][:-8] + bytes(8)
+    with pytest.raises(gzip.BadGzipFile):
+        blocks_by_stretch(b"".join(members), 4_000)
+
+
+def test_one_large_archive_is_divided_among_tasks(spark, tmp_path):
+    blocks = [random.Random(n).randbytes(1_000) for n in range(400)]
+    members = (as_foreign(encode_record({}, block, 3)) for block in blocks)
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "50000"})
+    records = read_warc(session, str(tmp_path), ["payload"])
+    found = records.selectExpr("payload", "spark_partition_id() AS task").collect()
+    assert sorted(row.payload for row in found) == sorted(blocks)
+    assert max(Counter(row.task for row in found).values()) < len(blocks) / 6
+
+
 def test_written_records_are_plain_gzip_and_headers_cannot_be_forged():
     member = encode_record({"WARC-Target-URI": "a\r\nWARC-Type: b"}, b"xyz", 3)
     head = b"WARC/1.1\r\nWARC-Target-URI: a%0D%0AWARC-Type: b\r\nContent-Length: 3"
@@ -99,7 +153,7 @@ def test_files_roll_over_and_are_dealt_to_partitions(spark, tmp_path):
 
     options = {"path": str(tmp_path), "partition_bytes": "4000", "push_filters": "true"}
     reader = WarcReader(StructType(), options)
-    dealt = [partition.paths for partition in reader.partitions()]
+    dealt = [[one.path for one in partition.stretches] for partition in reader.partitions()]
     assert sorted(sum(dealt, [])) == sorted(map(str, tmp_path.glob("*.warc.gz")))
     assert 1 < len(dealt) < len(sum(dealt, []))
     on_payload = EqualTo(("payload",), b"")

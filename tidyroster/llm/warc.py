@@ -8,6 +8,8 @@ names the archive. A missing header is null.
 Predicates on headers are pushed down. The reader tests them before it touches a block, and touches
 no block at all if the schema has neither ``payload`` nor ``http_head``. Paths are anything that
 ``pyarrow.fs`` opens and that all executors can reach.
+
+Small archives share a task, and a large gzipped one is divided among several.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ import operator
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
+from typing import NamedTuple
 from urllib.parse import quote, urlparse
 from uuid import uuid4
 
@@ -50,6 +53,7 @@ _TYPES = {"content_length": "bigint", "payload": "binary"}
 _SUFFIXES = (".warc", ".warc.gz")
 _BATCH_BYTES = 4 << 20
 _FILE_BYTES = 128 << 20
+_LEAST_STRETCH_BYTES = 4 << 20
 _GZIP_LEVEL = 3
 
 _COMPARISONS = {
@@ -137,11 +141,30 @@ class WarcDataSource(datasource.DataSource):
         return WarcWriter(self.options)
 
 
+class Stretch(NamedTuple):
+    """Some bytes of an archive, which stand for the records that begin in them."""
+
+    path: str
+    start: int
+    stop: int
+
+    @property
+    def size(self) -> int:
+        return self.stop - self.start
+
+
 @dataclass
 class Archives(datasource.InputPartition):
-    """The files that one task reads."""
+    """The files, or parts of files, that one task reads."""
 
-    paths: list[str]
+    stretches: list[Stretch]
+
+
+def _stretches(archive: fs.FileInfo, stretch_bytes: float) -> list[Stretch]:
+    """A gzipped archive in equal parts. In a plain one, nothing tells a record from a payload."""
+    count = max(1, round(archive.size / stretch_bytes)) if archive.extension == "gz" else 1
+    cuts = [archive.size * number // count for number in range(count + 1)]
+    return [Stretch(archive.path, start, stop) for start, stop in pairwise(cuts)]
 
 
 def _holds(predicate: datasource.Filter, row: Mapping[str, object]) -> bool | None:
@@ -162,7 +185,7 @@ def _holds(predicate: datasource.Filter, row: Mapping[str, object]) -> bool | No
 
 
 class WarcReader(datasource.DataSourceReader):
-    """Plans partitions of whole files, and reads the records that pass the pushed predicates."""
+    """Plans partitions of even size, and reads the records that pass the pushed predicates."""
 
     def __init__(self, schema: StructType, options: Mapping[str, str]) -> None:
         self._schema = schema
@@ -188,19 +211,21 @@ class WarcReader(datasource.DataSourceReader):
             found = [one for one in listed if one.is_file and one.path.endswith(_SUFFIXES)]
 
         target = min(self._partition_bytes, sum(one.size for one in found) / self._min_partitions)
+        stretch_bytes = min(self._partition_bytes, max(target, _LEAST_STRETCH_BYTES))
+        stretches = [part for archive in found for part in _stretches(archive, stretch_bytes)]
         partitions, filled = [Archives([])], 0
-        for archive in sorted(found, key=lambda one: (-one.size, one.path)):
-            if filled and filled + archive.size > target:
+        for stretch in sorted(stretches, key=lambda one: (-one.size, one)):
+            if filled and filled + stretch.size > target:
                 partitions.append(Archives([]))
                 filled = 0
-            partitions[-1].paths.append(archive.path)
-            filled += archive.size
+            partitions[-1].stretches.append(stretch)
+            filled += stretch.size
         return partitions
 
     def read(self, partition: Archives) -> Iterator[pa.RecordBatch]:
         schema = to_arrow_schema(self._schema)
         rows, size = [], 0
-        for row in chain.from_iterable(map(self._rows, partition.paths)):
+        for row in chain.from_iterable(map(self._rows, partition.stretches)):
             rows.append(row)
             size += len(row.get("payload", b"")) + 1024
             if size >= _BATCH_BYTES:
@@ -209,12 +234,13 @@ class WarcReader(datasource.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    def _rows(self, path: str) -> Iterator[dict[str, object]]:
+    def _rows(self, stretch: Stretch) -> Iterator[dict[str, object]]:
+        path, start, stop = stretch
         names = self._schema.names
         wanted = {name: _header_of(name).lower() for name in names if name not in BLOCK_COLUMNS}
         with io.BufferedReader(_locate(self._path)[0].open_input_file(path), 1 << 16) as file:
             try:
-                for headers, read_block in read_records(file):
+                for headers, read_block in read_records(file, start, stop):
                     row = {name: headers.get(header) for name, header in wanted.items()}
                     row.update(file=path, content_length=int(headers["content-length"]))
                     if all(_holds(predicate, row) for predicate in self._predicates):

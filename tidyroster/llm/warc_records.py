@@ -2,6 +2,10 @@
 
 Each record is written as a gzip member of its own. The member's header has the customary ``sl``
 field with its length, which lets a reader step over it without inflating it.
+
+A file with a member per record can be read in stretches, whoever wrote it. The readers of two
+neighbouring stretches search for the same *seam*, the first record at or after the cut. If a seam
+were false, the earlier stretch would end inside a record, which is an error and not a wrong result.
 """
 
 from __future__ import annotations
@@ -11,19 +15,26 @@ import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 BLANK_LINE = b"\r\n\r\n"
 
-_GZIP_MAGIC = b"\x1f\x8b"
-# Deflate with an extra field; no time or system; twelve extra bytes, of which eight are "sl".
-_MEMBER_START = _GZIP_MAGIC + b"\x08\x04" + b"\0\0\0\0\0\xff" + b"\x0c\0sl\x08\0"
+_RECORD_START = b"WARC/"
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+# An extra field; no time or system; twelve extra bytes, of which eight are "sl".
+_MEMBER_START = _GZIP_MAGIC + b"\x04" + b"\0\0\0\0\0\xff" + b"\x0c\0sl\x08\0"
 _TWO_NUMBERS = "<II"
 _MEMBER_HEAD_BYTES = len(_MEMBER_START) + 8
 
 # Headers are looked for in this many compressed bytes at a time.
 _PEEK_BYTES = 512
 
+# Seams are looked for in this many bytes at a time.
+_SEARCH_BYTES = 1 << 16
+
+# The most bytes that deflate stores verbatim before it puts a block header in between.
+_VERBATIM_BYTES = 65_535
+
 # The headers by their names in lower case, and a function that reads the block.
 Record = tuple[dict[str, str], Callable[[], bytes]]
 
@@ -43,28 +54,84 @@ def encode_record(headers: Mapping[str, str], block: bytes, level: int) -> bytes
     return b"".join([_MEMBER_START, lengths, body, trailer])
 
 
-def read_records(file: BinaryIO) -> Iterator[Record]:
+def read_records(file: BinaryIO, start: int = 0, stop: int | None = None) -> Iterator[Record]:
     """The records of a seekable file, plain or gzipped. Read a block before the next record.
 
     A block that is not asked for is stepped over. In gzip members without a length it has to be
     inflated for that, but is not kept. Anything cut off or malformed raises an error.
+
+    Stretches of bytes ``start:stop`` that cover the file give each record once. If the file is
+    plain or a single member, the first stretch gives them all.
     """
-    size, start = file.seek(0, 2), 0
-    while start < size:
-        file.seek(start)
-        head = file.read(_MEMBER_HEAD_BYTES)
-        file.seek(start)
+    size = file.seek(0, 2)
+    stop = size if stop is None else min(stop, size)
+    if start:
+        start = _first_seam(file, start, stop, size)
+    if start < stop:
+        stop = _first_seam(file, stop, size, size)
+    while start < stop:
+        head = _peek(file, start, _MEMBER_HEAD_BYTES)
         if head[:4] + head[10:-8] != _MEMBER_START[:4] + _MEMBER_START[10:]:
-            is_gzipped = head.startswith(_GZIP_MAGIC)
-            yield from _in_sequence(gzip.GzipFile(fileobj=file) if is_gzipped else file)
+            is_plain = not head.startswith(_GZIP_MAGIC)
+            yield from _in_sequence(file if is_plain else gzip.GzipFile(fileobj=_UpTo(file, stop)))
             return
         length, _ = struct.unpack(_TWO_NUMBERS, head[-8:])
         start += length
-        if length <= len(head) or start > size:
+        if length <= len(head) or start > stop:
             raise ValueError("a record is cut off")
         yield _member(file, start)
 
 
+class _UpTo(NamedTuple):
+    """A file that seems to end at ``stop``."""
+
+    file: BinaryIO
+    stop: int
+
+    def read(self, count: int) -> bytes:
+        return self.file.read(min(count, self.stop - self.file.tell()))
+
+
+def _peek(file: BinaryIO, start: int, count: int) -> bytes:
+    file.seek(start)
+    data = file.read(count)
+    file.seek(start)
+    return data
+
+
+def _first_seam(file: BinaryIO, start: int, stop: int, size: int) -> int:
+    """The first place in ``start:stop`` where a gzip member opens a record, or else ``stop``."""
+    if _peek(file, 0, len(_GZIP_MAGIC)) != _GZIP_MAGIC:
+        return stop
+    for at in range(start, stop, _SEARCH_BYTES):
+        data = _peek(file, at, min(_SEARCH_BYTES, stop - at) + len(_GZIP_MAGIC) - 1)
+        for found in re.finditer(_GZIP_MAGIC, data):
+            if _is_seam(file, at + found.start(), size):
+                return at + found.start()
+    return stop
+
+
+def _is_seam(file: BinaryIO, start: int, size: int) -> bool:
+    """Whether sound members begin here with a record, and go on for longer than stored bytes can.
+
+    An archived archive has members that look like the file's own, but deflate interrupts them.
+    """
+    at, opening = start, b""
+    while at < min(size, start + _VERBATIM_BYTES + 1):
+        file.seek(at)
+        inflater = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS)
+        while not inflater.eof:
+            data = file.read(_PEEK_BYTES)
+            try:
+                opening = (opening + inflater.decompress(data))[: len(_RECORD_START)]
+            except zlib.error:
+                return False
+            if not data or not _RECORD_START.startswith(opening):
+                return False
+        at = file.tell() - len(inflater.unused_data)
+    return opening == _RECORD_START
+
+
 def _member(file: BinaryIO, end: int) -> Record:
     inflater, seen = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS), b""
     while BLANK_LINE not in seen and file.tell() < end:
