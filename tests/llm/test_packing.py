@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import documents, odd_rows, prose
-from tests.support import frame, read_rows
+from tests.support import bag, frame, read_rows
 from tidyroster.llm import tokens
 from tidyroster.llm.packing import (
     Limits,
@@ -125,6 +125,30 @@ def test_pieces_are_joined_into_padded_sequences(spark, definition, ids_of):
     assert list(sequence.loss_mask) == [0, 0, 0, 1, 1, 0, 0, 0, 0]
 
 
+def test_conversations_get_the_same_places_in_whatever_order_they_arrive(spark, definition):
+    # With over 128 groups, Spark would happen to sort them itself.
+    rows = [(conv_id or None, turn, "user", "hi") for conv_id in range(40) for turn in range(3)]
+
+    def packed(rows):
+        turns = frame(spark, TURNS, rows).coalesce(1)
+        return bag(pack_conversations(turns, definition, 0, Limits(tokens=16), example_turns=2))
+
+    assert packed(rows) == packed(rows[::-1])
+
+
+def test_sequences_from_two_attempts_hold_every_piece_once(spark, definition, ids_of):
+    def in_any_order(batches):
+        return (batch.take(np.random.default_rng().permutation(len(batch))) for batch in batches)
+
+    rows = [(doc_id, prose(doc_id, 2)) for doc_id in range(200)]
+    table = frame(spark, "doc_id bigint, text string", rows).coalesce(1)
+    shuffled = table.mapInArrow(in_any_order, table.schema)
+    sequences = as_sequences(pack_documents(shuffled, definition, 0, Limits(tokens=32)), 0, 0)
+    even, odd = (sequences.where(f"sequence_id % 2 = {half}").collect() for half in (0, 1))
+    placed = np.frombuffer(b"".join(row.token_ids for row in even + odd), "<u4")
+    assert Counter(placed.tolist()) == Counter(one for _, text in rows for one in ids_of(text))
+
+
 def test_an_endless_conversation_becomes_several_examples(spark, definition):
     turns = frame(spark, TURNS, [(1, turn, "user", "hi") for turn in range(100)])
     pieces = pack_conversations(turns, definition, 0, example_turns=10).collect()

@@ -5,7 +5,8 @@ one at a time with the piece whose demands have the largest weighted dot product
 (Panigrahy, Talwar, Uyeda and Wieder, "Heuristics for Vector Bin Packing", 2011).
 
 Each task tokenizes its own rows and packs them in pools of bounded size, so documents are never
-shuffled.
+shuffled. Places thus depend on the order of a task's rows, which must be the same if Spark repeats
+the task after losing an executor. That holds for a stored table, and conversations are sorted.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidyroster.llm.arrays import portions, text_slices
 from tidyroster.llm.tokens import ID_TYPE, TokenEncoder
+from tidyroster.sources.scratch import materialize
 
 POOL_TOKENS = 2_000_000
 
@@ -139,13 +141,13 @@ def pack_conversations(
                     yield Example(conv_id, np.concatenate(parts), mask)
 
     turn = F.struct("turn", "role", "text")
-    alone = F.when(F.isnull("conv_id"), F.xxhash64(turn))
-    part = F.floor(F.zeroifnull("turn") / example_turns)
+    alone = F.when(F.isnull("conv_id"), F.xxhash64(turn)).alias("alone")
+    part = F.floor(F.zeroifnull("turn") / example_turns).alias("part")
     rows = turns.groupBy("conv_id", part, alone).agg(
         F.sort_array(F.collect_set(turn)).alias("turns"),
         F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("size"),
     )
-    rows = rows.select("conv_id", "turns", "size")
+    rows = rows.sortWithinPartitions("conv_id", "part", "alone").select("conv_id", "turns", "size")
     return pack_examples(rows, examples, "conv_id", limits, pool_tokens=pool_tokens)
 
 
@@ -181,6 +183,9 @@ def as_sequences(pieces: DataFrame, length: int, pad_id: int) -> DataFrame:
     """``(sequence_id, segment_lengths, token_ids, loss_mask)``: the pieces joined up.
 
     Each sequence is filled up to ``length`` tokens with ``pad_id``, which bears no loss.
+
+    The pieces are stored first. Were a packing task repeated halfway through the shuffle, with its
+    rows in another order, sequences of both attempts would mix and lose or double some pieces.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "token_ids", "loss_mask")))
 
@@ -189,7 +194,7 @@ def as_sequences(pieces: DataFrame, length: int, pad_id: int) -> DataFrame:
         size = F.greatest(F.length(whole), F.lit(length * len(padding)))
         return F.rpad(whole, size, F.lit(padding)).alias(column)
 
-    return pieces.groupBy("sequence_id").agg(
+    return materialize(pieces).groupBy("sequence_id").agg(
         parts["length"].alias("segment_lengths"),
         joined("token_ids", np.array(pad_id, ID_TYPE).tobytes()),
         joined("loss_mask", b"\0"),
