@@ -61,6 +61,19 @@ def test_ties_among_mass_copies_go_to_the_smallest_ids(spark):
     assert bag(found) == bag(brute_force(vectors, range(0, 400, 20), 5))
 
 
+@pytest.mark.parametrize("repeated_ids", [range(1), range(40)], ids=["one row", "every row"])
+def test_repeated_rows_neither_empty_nor_flood_the_samples(spark, repeated_ids):
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(40, 4)).tolist()))
+
+    def leaves_and_visits(rows):
+        table = embeddings(spark, rows)
+        index = build_index(table, sample_rows=30, leaf_rows=3)
+        return index.tree.leaf_count, calibrate_visits(index, table, 5, 0.95, trial_queries=20)
+
+    repeats = [rows[vec_id] for vec_id in repeated_ids] * 200
+    assert leaves_and_visits(rows + repeats) == leaves_and_visits(rows)
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_all_come_back(spark):
     vectors = {0: [1.0, 0.0], 1: [-2.0, 1.0], 2: [0.5, 3.0], 3: [0.5, -3.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0] * 3]

@@ -77,13 +77,14 @@ def build_index(
     embeddings: DataFrame, *, sample_rows: int = 16_384, branching: int = 16, leaf_rows: int = 12
 ) -> VectorIndex | None:
     """Index every usable row, if there is any. The tree sees at most ``sample_rows`` of them."""
-    lengths = _usable(embeddings).groupBy(F.size("embedding").alias("dimensions")).count()
+    shapes = _usable(embeddings).select("vec_id", F.size("embedding").alias("dimensions"))
+    lengths = shapes.distinct().groupBy("dimensions").count()
     commonest = lengths.orderBy(F.desc("count"), "dimensions").first()
     if commonest is None:
         return None
-    dimensions, rows = commonest
+    dimensions, ids = commonest
     vectors = _usable(embeddings, dimensions)
-    sample = _matrix(_sample(vectors, rows, sample_rows).toArrow()["embedding"].combine_chunks())
+    sample = _matrix(_sample(vectors, ids, sample_rows).toArrow()["embedding"].combine_chunks())
     tree = KMeansTree(sample, branching, leaf_rows)
 
     def leaves_of(points: pa.Array) -> pa.Array:
@@ -110,7 +111,7 @@ def calibrate_visits(
     Recall is measured against brute force for a sample of at most ``trial_queries``.
     """
     usable = _usable(queries, index.dimensions)
-    trial = materialize(_sample(usable, usable.count(), trial_queries))
+    trial = materialize(_sample(usable, usable.select("vec_id").distinct().count(), trial_queries))
     exact = search(index, trial, k, index.tree.leaf_count, block_rows=block_rows)
     wanted = dict(exact.groupBy("query_id").agg(F.collect_list("leaf")).collect())
     walks = [
@@ -181,10 +182,13 @@ def _usable(embeddings: DataFrame, dimensions: int | None = None) -> DataFrame:
     return rows if dimensions is None else rows.where(F.size("embedding") == dimensions)
 
 
-def _sample(vectors: DataFrame, rows: int, most: int) -> DataFrame:
-    """At most ``most`` of a table's ``rows``, the same ones however it is partitioned."""
+def _sample(vectors: DataFrame, ids: int, most: int) -> DataFrame:
+    """At most ``most`` distinct rows of a table with that many ``ids``.
+
+    They are the same however it is partitioned, and however often its rows repeat.
+    """
     draw = F.xxhash64("vec_id")
-    return vectors.where(F.pmod(draw, max(rows, 1)) < most).orderBy(draw).limit(most)
+    return vectors.where(F.pmod(draw, max(ids, 1)) < most).distinct().orderBy(draw).limit(most)
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
