@@ -16,7 +16,7 @@ from tests.llm.corpora import corpus_sql, prose
 from tests.support import bag, frame, session_with
 from tidyroster.llm.page_archive import archive_pages, read_pages
 from tidyroster.llm.queries import WARC_ROUND_TRIP_SQL, warc_round_trip
-from tidyroster.llm.warc import WarcReader, read_warc, write_warc
+from tidyroster.llm.warc import WarcReader, read_warc, register, write_warc
 from tidyroster.llm.warc_records import encode_record, read_records
 
 FETCHED_AT = datetime(2024, 5, 6)
@@ -102,6 +102,24 @@ def test_one_large_archive_is_divided_among_tasks(spark, tmp_path):
     assert max(Counter(row.task for row in found).values()) < len(blocks) / 6
 
 
+@pytest.mark.parametrize("known_to_active", [False, True])
+def test_a_session_that_is_not_the_active_one_reads_and_writes(spark, tmp_path, known_to_active):
+    (tmp_path / "a.warc").write_bytes(b"".join(FOREIGN_RECORDS))
+    session, active, sessions = spark.newSession(), spark.newSession(), spark._jvm.SparkSession
+    sessions.setActiveSession(active._jsparkSession)
+    try:
+        if known_to_active:
+            register(active)
+        records = read_warc(session, f"{tmp_path}/a.warc", ["record_type", "payload"])
+        dated = records.selectExpr("*", "'<urn:1>' AS record_id", "'2024-05-06T00:00:00Z' AS date")
+        write_warc(dated, f"{tmp_path}/copy")
+        copied = read_warc(session, f"{tmp_path}/copy", ["payload"]).collect()
+        assert sorted(row.payload for row in copied) == [b"", b"\r\n\r\nWARC/1.0", b"info"]
+        assert sessions.getActiveSession().get().equals(active._jsparkSession)
+    finally:
+        sessions.setActiveSession(spark._jsparkSession)
+
+
 def test_written_records_are_plain_gzip_and_headers_cannot_be_forged():
     member = encode_record({"WARC-Target-URI": "a\r\nWARC-Type: b"}, b"xyz", 3)
     head = b"WARC/1.1\r\nWARC-Target-URI: a%0D%0AWARC-Type: b\r\nContent-Length: 3"

@@ -18,6 +18,7 @@ import io
 import operator
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import chain, pairwise
 from typing import NamedTuple
@@ -68,10 +69,26 @@ _COMPARISONS = {
 }
 
 
+@contextmanager
+def _active(spark: SparkSession) -> Iterator[None]:
+    """Make ``spark`` the thread's active session meanwhile: Spark looks Python formats up there."""
+    sessions = spark._jvm.SparkSession
+    before = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        yield
+    finally:
+        if before.isDefined():
+            sessions.setActiveSession(before.get())
+        else:
+            sessions.clearActiveSession()
+
+
 def register(spark: SparkSession) -> None:
     """Make the format ``warc`` known to a session, and let it push filters into Python sources."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(WarcDataSource)
+    with _active(spark):
+        spark.dataSource.register(WarcDataSource)
 
 
 def read_warc(
@@ -105,7 +122,8 @@ def write_warc(
     ``record_type``, ``record_id`` and ``date`` are required, and a null payload is an empty one.
     """
     register(records.sparkSession)
-    records.write.format("warc").mode("append").save(path, file_bytes=file_bytes, level=level)
+    with _active(records.sparkSession):
+        records.write.format("warc").mode("append").save(path, file_bytes=file_bytes, level=level)
 
 
 def _schema(columns: Iterable[str]) -> str:
