@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import bag, read_rows, read_rows, run_sql
 from tidyroster import TableStore
-from tidyroster.learning import divisions, dormancy, matcher, people
+from tidyroster.learning import divisions, dormancy, matcher, outliers, people
 from tidyroster.queries import predictions
 from tidyroster.sources.parquet import read_table, read_tables
 from tidyroster.sources.scratch import materialize
@@ -188,6 +188,24 @@ def test_planted_odd_accounts_stand_out(spark, sample_export, make_export):
     assert scores.where("is_unusual").count() < 0.03 * scores.count()
 
 
+@pytest.mark.parametrize(
+    ("signal", "value", "unusual"),
+    [
+        ("failed_logins", "if(id = 0, 900, id % 20)", [0]),
+        ("role_count", "if(id = 0, 90000, if(id < 3, 900, id % 20))", [0, 1, 2]),
+        ("failed_logins", "if(id = 0, 40, id % 20)", []),
+        ("failed_logins", "if(id < 100, 900, id % 20)", []),
+        ("profile_kilobytes", "if(id = 0, 900, id % 20)", []),
+    ],
+    ids=["one far out", "several far out", "merely the highest", "a large group", "a long text"],
+)
+def test_a_few_accounts_with_far_more_rows_than_the_rest_are_unusual(spark, signal, value, unusual):
+    others = (f"0L AS {other}" for other in outliers.SIGNALS if other != signal)
+    signals = spark.range(500).selectExpr("id", f"{value} AS {signal}", *others)
+    flagged = outliers.score_accounts(signals).where("is_unusual")
+    assert sorted(row.id for row in flagged.collect()) == unusual
+
+
 def test_accounts_that_moderators_rejected_rank_high(spark, large_export):
     scored = predictions.unusual_account_detection(spark, large_export)
     scores = dict(scored.select("id", "anomaly_score").collect())

@@ -7,6 +7,10 @@ means and variances.
 
 Signals of one *aspect* rise together: a busy user also has more failed logins. So only the greatest
 surprise of each aspect counts, and the score is the sum of those four.
+
+A share says how few accounts reach a value, but not how far they are from the rest: no surprise
+exceeds the logarithm of the number of accounts. So a few accounts that stand far *apart* in their
+activity or assignments are unusual whatever their score.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +51,13 @@ UNUSUAL_SCORE = 4.36
 # Values are graded on a logarithmic scale, so a signal has at most 256 levels.
 _LEVELS_PER_DOUBLING = 4
 
+# These signals count rows, which a program can add without bound.
+_ROW_COUNTS = (*ASPECTS["activity"], *ASPECTS["assignments"])
+
+# At most one account in a hundred can stand apart, and only by an order of magnitude or more.
+_APART_SHARE = 0.01
+_APART_LEVELS = math.log2(10) * _LEVELS_PER_DOUBLING
+
 
 def _activity_signals(logs: DataFrame) -> DataFrame:
     days = logs.groupBy(F.col("user_id").alias("id"), F.to_date("created_at").alias("day")).agg(
@@ -93,12 +105,17 @@ def _level(signal: str) -> Column:
     return (F.log2(F.col(signal) + 1) * _LEVELS_PER_DOUBLING).cast("int")
 
 
-def _surprises(signals: DataFrame) -> dict[str, list[float]]:
-    """For each signal, the surprise at each level, from a histogram of fixed size."""
+def _histograms(signals: DataFrame) -> dict[str, dict[int, int]]:
+    """For each signal, the number of accounts at each level; the size is fixed."""
     values = signals.unpivot([], list(SIGNALS), "signal", "value")
     histograms = defaultdict(dict)
     for signal, level, accounts in values.groupBy("signal", _level("value")).count().collect():
         histograms[signal][level] = accounts
+    return {signal: histograms[signal] for signal in SIGNALS}
+
+
+def _surprises(histograms: dict[str, dict[int, int]]) -> dict[str, list[float]]:
+    """For each signal, the surprise at each level."""
 
     def by_level(histogram: dict[int, int]) -> list[float]:
         reaching = everyone = sum(histogram.values())
@@ -111,12 +128,23 @@ def _surprises(signals: DataFrame) -> dict[str, list[float]]:
     return {signal: by_level(histograms[signal]) for signal in SIGNALS}
 
 
+def _stands_apart(signal: str, histogram: dict[int, int]) -> Column:
+    """Whether an account is one of the few beyond a wide gap in a signal's levels."""
+    reaching = everyone = sum(histogram.values())
+    for below, level in pairwise(sorted(histogram)):
+        reaching -= histogram[below]
+        if level - below >= _APART_LEVELS and reaching <= _APART_SHARE * everyone:
+            return _level(signal) >= level
+    return F.lit(False)
+
+
 def score_accounts(signals: DataFrame, unusual_score: float = UNUSUAL_SCORE) -> DataFrame:
     """Add ``anomaly_score``, ``is_unusual`` and the ``main_signal`` to ``account_signals``."""
     signals = materialize(signals)
+    histograms = _histograms(signals)
     surprises = {
         signal: F.expr(f"array({', '.join(f'{value}D' for value in by_level)})")[_level(signal)]
-        for signal, by_level in _surprises(signals).items()
+        for signal, by_level in _surprises(histograms).items()
     }
     strongest = F.greatest(
         *(
@@ -125,10 +153,11 @@ def score_accounts(signals: DataFrame, unusual_score: float = UNUSUAL_SCORE) ->
         )
     )
     score = sum(F.greatest(*map(surprises.get, aspect)) for aspect in ASPECTS.values())
+    apart = F.greatest(*(_stands_apart(signal, histograms[signal]) for signal in _ROW_COUNTS))
     return signals.select(
         "id",
         score.alias("anomaly_score"),
-        (score >= unusual_score).alias("is_unusual"),
+        ((score >= unusual_score) | apart).alias("is_unusual"),
         F.when(strongest["surprise"] > 0, strongest["signal"]).alias("main_signal"),
         *SIGNALS,
     )
